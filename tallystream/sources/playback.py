@@ -1,0 +1,71 @@
+"""Playing stored history back as a stream, in order and in batches of a chosen size.
+
+A stream over a stored table takes all its history as the first batch. A backfill that should save
+its progress, or a backtest that needs time to pass, plays the history back instead: it is cut into
+batches once, and these are delivered one at a time. Each function yields the stream after each
+delivery, for the caller to run its jobs on. A later run on the same folder goes on where it was.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallystream.operators.ordered import numbered
+from tallystream.schemas import TOPIC_ORDER
+from tallystream.sources.files import Files
+from tallystream.sources.inputs import read_input, stream_files, stream_input
+from tallystream.sources.lakehouse import Lakehouse
+
+_ARRIVAL_ORDER = {
+    "transactions_raw": ("arrival_seq",),
+    "transaction_events": TOPIC_ORDER,
+    "fraud_reviews": ("reviewed_at", "review_id"),
+}
+
+
+def deliveries(
+    lake: Lakehouse, data_dir: str, name: str, batch_size: int | None
+) -> Iterator[DataFrame]:
+    """An input table as a stream: where it lies, or played back if a batch size is given."""
+    if batch_size is None:
+        return iter([stream_input(lake.spark, data_dir, name)])
+    history = read_input(lake.spark, data_dir, name)
+    return play_in_order(history, f"{lake.root}/playback/{name}", _ARRIVAL_ORDER[name], batch_size)
+
+
+def play_in_order(
+    history: DataFrame, folder: str, order: Sequence[str], batch_size: int
+) -> Iterator[DataFrame]:
+    """Deliver batches of ``batch_size`` rows, and a last one of the rest."""
+    if batch_size < 1:
+        raise ValueError("batch_size must be at least 1")
+
+    def cut() -> DataFrame:
+        rows = numbered(history, order, "batch")
+        return rows.withColumn("batch", F.expr(f"batch DIV {batch_size}"))
+
+    return _play(history, folder, cut)
+
+
+def play_by(history: DataFrame, folder: str, batch_no: Column) -> Iterator[DataFrame]:
+    """Deliver one batch for each value of a non-null integer expression, in ascending order."""
+    return _play(history, folder, lambda: history.withColumn("batch", batch_no))
+
+
+def _play(history: DataFrame, folder: str, cut: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    spark = history.sparkSession
+    files, waiting, delivered = Files(spark, folder), f"{folder}/waiting", f"{folder}/delivered"
+    if not files.exists(waiting):
+        draft = files.new_draft(folder)
+        cut().write.partitionBy("batch").parquet(draft)
+        files.publish(draft, waiting)
+
+    stream = stream_files(spark, f"{delivered}/*", dict(history.dtypes))
+    numbers = sorted(int(path.rpartition("=")[2]) for path in files.glob(f"{waiting}/batch=*"))
+    if not numbers or files.exists(delivered):
+        # An interrupted job first finishes the batch that it was given last.
+        yield stream
+    for number in numbers:
+        files.publish(f"{waiting}/batch={number}", f"{delivered}/{number}")
+        yield stream
