@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
-_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
-_COMPLETE = rf"^{_DATE}T{_CLOCK}{_SECONDS}(?:{_OFFSET})$"
-_READABLE = rf"^\s*({_DATE})(?:[T ]({_CLOCK})({_SECONDS})?({_OFFSET})?)?\s*$"
+_CLOCK = r"[T ]\d\d:\d\d"
+_SECONDS = r"(?::\d\d(?:\.\d+)?)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_WITH_OFFSET = rf"^\s*{_DATE}{_CLOCK}{_SECONDS}{_OFFSET}\s*$"
+_WITHOUT_OFFSET = rf"^\s*{_DATE}(?:{_CLOCK}{_SECONDS})?\s*$"
 
 
 def micros(span: timedelta) -> int:
@@ -22,15 +22,22 @@ def parse_instant(text: str) -> Column:
     """The instant that an ISO-8601 text column names, or null if it is unreadable.
 
     Missing parts default to midnight and UTC. A plain cast would not do: it applies the session's
-    time zone, and reads a bare clock time as a time of today.
+    time zone, and reads a bare clock time as a time of today. The form that nearly all senders
+    use, microseconds and ``+00:00``, is recognised without a pattern or a zone lookup.
     """
 
-    def part(group: int, default: str) -> str:
-        return f"coalesce(nullif(regexp_extract({text}, r'{_READABLE}', {group}), ''), {default})"
-
-    parts = [part(1, "NULL"), "'T'", part(2, "'00:00'"), part(3, "':00'"), part(4, "'Z'")]
-    completed = f"IF({text} RLIKE r'{_COMPLETE}', {text}, concat({', '.join(parts)}))"
-    return F.expr(f"try_cast({completed} AS TIMESTAMP)")
+    def in_utc(local: str) -> str:
+        elapsed = f"try_cast({local} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+        return f"timestamp_micros(({elapsed}) DIV INTERVAL '0.000001' SECOND)"
+
+    is_usual = f"substr({text}, 27) = '+00:00' AND substr({text}, 11, 1) = 'T'"
+    with_seconds = f"regexp_replace({text}, r'({_CLOCK})(?=[Z+-])', '$1:00')"
+    return F.expr(f"""
+        CASE WHEN {is_usual} THEN {in_utc(f"substr({text}, 1, 26)")}
+             WHEN {text} RLIKE r'{_WITH_OFFSET}' THEN try_cast({with_seconds} AS TIMESTAMP)
+             WHEN {text} RLIKE r'{_WITHOUT_OFFSET}' THEN {in_utc(text)}
+        END
+    """)
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -68,21 +68,30 @@ def update_effects(lake: Lakehouse, raw: DataFrame) -> DataFrame:
 
 
 def compare_contents(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Row counts of two states of some tables, and whether any row differs, processing times aside."""
-
-    def compare(name: str) -> DataFrame:
-        old, new = (state[name].drop(*_PROCESSING_TIMES) for state in (before, after))
-        return (
-            old.withColumn("is_new", F.lit(False))
-            .union(new.withColumn("is_new", F.lit(True)))
-            .groupBy(*old.columns)
-            .agg(F.expr("count_if(NOT is_new) AS old_copies"), F.count_if("is_new").alias("copies"))
-            .selectExpr(
-                f"'{name}' AS table_name",
-                "coalesce(sum(old_copies), 0) AS rows_before",
-                "coalesce(sum(copies), 0) AS rows_after",
-                "count_if(copies != old_copies) > 0 AS changed",
-            )
+    """Row counts of two states of some tables, and whether they differ, processing times aside.
+
+    Each state is reduced to its count and the sum of its rows' 64-bit hashes, so no row is
+    shuffled. Hashing skips nulls; which columns are null is therefore hashed too.
+    """
+
+    def hashes(rows: DataFrame, name: str, is_after: bool) -> DataFrame:
+        columns = rows.drop(*_PROCESSING_TIMES).columns
+        values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in columns)
+        return rows.selectExpr(
+            f"'{name}' AS table_name",
+            f"{is_after} AS is_after",
+            "count(*) AS row_count",
+            f"coalesce(sum(CAST(xxhash64({values}) AS DECIMAL(28))), 0) AS checksum",
         )
 
-    return reduce(DataFrame.union, map(compare, before))
+    states = [hashes(before[name], name, False) for name in before]
+    states += [hashes(after[name], name, True) for name in before]
+    return (
+        reduce(DataFrame.union, states)
+        .groupBy("table_name")
+        .agg(
+            F.min_by("row_count", "is_after").alias("rows_before"),
+            F.max_by("row_count", "is_after").alias("rows_after"),
+            F.expr("min(row_count) != max(row_count) OR min(checksum) != max(checksum) AS changed"),
+        )
+    )

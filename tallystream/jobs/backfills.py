@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream import schemas
+from tallystream.functions.rules import is_valid
 from tallystream.functions.times import utc_date
 from tallystream.jobs.repairs import REPAIRS
 from tallystream.operators import silver
-from tallystream.operators.dedup import first_per_key
+from tallystream.operators.dedup import first_arrivals
 from tallystream.operators.messages import with_payload_keys
 from tallystream.reports.quality import strict_routes
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
+from tallystream.streaming.medallion import SIDE_LOAD, in_clean_form
 
 REBUILT_CLEAN = TableSpec(
     "transactions_rebuilt",
@@ -33,6 +35,17 @@ class RowsLostError(RuntimeError):
     """A job wrote another number of rows than it had to. Its output was not published."""
 
 
+def load_clean(lake: Lakehouse, raw: DataFrame) -> None:
+    """Fill the empty clean table from history in one batch, which needs no stream state.
+
+    The clean stream can take over afterwards: it learns the loaded ids and won't book them again.
+    """
+    if lake.clean.version():
+        raise ValueError(f"{lake.clean.path} is not empty")
+    lake.clean.append(first_arrivals(in_clean_form(lake, raw)).where(is_valid()), SIDE_LOAD)
+    lake.register(lake.clean)
+
+
 def rebuild_clean(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """Rebuild the clean transactions, validating first so that valid retries survive."""
     rows = silver.clean(raw, validate_first=True).withColumns(
@@ -62,7 +75,7 @@ def add_payload_column(lake: Lakehouse, raw: DataFrame, key: str) -> DataFrame:
         repaired = lake.table(REPAIRS).read().select("transaction_id", "raw_payload")
         landed = raw.select("transaction_id", "raw_payload", "arrival_seq")
         values = with_payload_keys(landed.unionByName(repaired, allowMissingColumns=True), [key])
-        own = first_per_key(values, ["transaction_id"], ["arrival_seq"]).select("transaction_id", key)
+        own = first_arrivals(values).select("transaction_id", key)
         stored = lake.clean.read()
         lake.clean.replace(
             stored.join(own, "transaction_id", "left"),

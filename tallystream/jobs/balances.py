@@ -17,12 +17,14 @@ from tallystream.sources.tables import KeyedTable
 CARRIED_BALANCES = replace(
     BALANCES, name="carried_balances", comment="Balances of older history plus the clean table"
 )
+_LABEL_PREFIX = "clean-"
 
 
 def recompute_balances(lake: Lakehouse) -> None:
-    """Replace the balance table with the sums over the whole clean table."""
-    version = lake.clean.version()
-    lake.balances.replace(gold.balances(lake.clean.read(version)), _label(version))
+    """Replace the balance table with the sums over the whole clean table, unless it is just that."""
+    version, latest = lake.clean.version(), lake.balances.changes.latest()
+    if not (latest and latest.replaces and latest.label == _label(version)):
+        lake.balances.replace(gold.balances(lake.clean.read(version)), _label(version))
     lake.register(lake.balances)
 
 
@@ -31,8 +33,8 @@ def apply_new_transactions(lake: Lakehouse, balances: KeyedTable) -> DataFrame:
 
     Returns those accounts with the number of rows ``applied`` and the balance before and after.
     """
-    commits = balances.changes.commits()
-    reflected = int(commits[-1].label.removeprefix(_label(""))) if commits else 0
+    latest = balances.changes.latest()
+    reflected = int(latest.label.removeprefix(_LABEL_PREFIX)) if latest else 0
     version = lake.clean.version()
     before, written = balances.read(), []
     if version > reflected:
@@ -65,5 +67,5 @@ def merge_into_opening(lake: Lakehouse, opening: DataFrame) -> DataFrame:
     return merged.withColumn("merge_action", merge_action).drop("earlier")
 
 
-def _label(clean_version: int | str) -> str:
-    return f"clean-{clean_version}"
+def _label(clean_version: int) -> str:
+    return f"{_LABEL_PREFIX}{clean_version}"

@@ -13,7 +13,7 @@ from tallystream.operators.dedup import first_arrivals, first_per_key, last_per_
 from tallystream.operators.messages import decode
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
-from tallystream.streaming.medallion import REPAIR_LABEL, in_clean_form
+from tallystream.streaming.medallion import SIDE_LOAD, in_clean_form
 
 REPAIRS = TableSpec(
     "repaired_events",
@@ -21,17 +21,16 @@ REPAIRS = TableSpec(
     "silver",
     "Events that a repair job accepted, with their origin",
 )
-_CORRECTABLE = ("transaction_id", "user_id", "type", "amount")
 
 
 def corrected_rows(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """The quarantined rows that have a correction, with the latest one's values in their place."""
     latest = last_per_key(corrections, ["arrival_seq"], ["submitted_at", "correction_id"])
-    fixes = latest.select("arrival_seq", "correction_id", F.struct(*_CORRECTABLE).alias("fix"))
+    fix = F.struct(*schemas.JUDGED_COLUMNS).alias("fix")
     return (
         silver.quarantined(raw)
-        .join(fixes, "arrival_seq")
-        .withColumns({name: F.coalesce(f"fix.{name}", name) for name in _CORRECTABLE})
+        .join(latest.select("arrival_seq", "correction_id", fix), "arrival_seq")
+        .withColumns({name: F.coalesce(f"fix.{name}", name) for name in schemas.JUDGED_COLUMNS})
         .drop("fix", "error_reason")
     )
 
@@ -65,9 +64,9 @@ def still_quarantined(lake: Lakehouse) -> DataFrame:
 def _admit(lake: Lakehouse, candidates: DataFrame) -> DataFrame:
     """Log and append the candidates whose id the clean table lacks. Their ids must be distinct."""
     log = lake.table(REPAIRS)
-    logged = log.append(_without_ids_of(candidates, lake.clean.read()), REPAIR_LABEL)
+    logged = log.append(_without_ids_of(candidates, lake.clean.read()), SIDE_LOAD)
     admitted = in_clean_form(lake, log.read_commits([logged]))
-    lake.clean.append(admitted, REPAIR_LABEL)
+    lake.clean.append(admitted, SIDE_LOAD)
     lake.register(lake.clean)
     return admitted
 

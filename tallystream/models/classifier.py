@@ -86,7 +86,7 @@ def train_and_score(
     is_past = F.col("ingested_at") < F.lit(cutoff)
 
     files, folder = Files(lake.spark, lake.root), f"{lake.root}/fraud_models"
-    number = len(files.glob(f"{folder}/model-*")) + 1
+    number = len(list(files.glob_descending(f"{folder}/model-*"))) + 1
     draft, path = files.new_draft(folder), f"{folder}/model-{number}"
     train(rows.where(is_past)).save(draft)
     files.publish(draft, path)

@@ -2,17 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def per_key(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """A window over the rows of each key.
+
+    A hash of the key leads the sort. Spark compares eight leading bytes before it looks at whole
+    rows, and those say little about ids that all begin alike.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Null keys count as one key.
 
     Spark plans this as a group limit that also runs before the shuffle, so each map task sends at
     most one row per key, however many copies a key has.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(per_key(keys, order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

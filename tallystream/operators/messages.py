@@ -1,13 +1,13 @@
 """Decoding topic messages and judging them at the front door. No payload can fail a job."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.json_values import json_number
 from tallystream.functions.rules import FRONT_DOOR_FAULTS, MALFORMED_JSON, first_fault
-from tallystream.schemas import MESSAGE_KEYS, ddl
+from tallystream.schemas import EVENT, JUDGED_COLUMNS, MESSAGE_KEYS, ddl
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -33,14 +33,14 @@ def with_json_body(rows: DataFrame, text: str, body_type: str) -> DataFrame:
     )
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the event columns and ``is_object`` to messages, and call the payload ``raw_payload``.
+def decode(messages: DataFrame, columns: Collection[str] = EVENT) -> DataFrame:
+    """Add event columns and ``is_object`` to messages, and call the payload ``raw_payload``.
 
     A text column holds a string unescaped and any other value as JSON text. Absent keys, and all
     keys of a payload that is no JSON object, give null.
     """
-    keys = dict.fromkeys(MESSAGE_KEYS.values(), "string") | {"amount": "variant"}
-    fields = {column: F.col(f"body.{key}") for column, key in MESSAGE_KEYS.items()}
+    keys = {MESSAGE_KEYS[column]: "string" for column in columns} | {"amount": "variant"}
+    fields = {column: F.col(f"body.{MESSAGE_KEYS[column]}") for column in columns}
     fields |= {"amount": json_number("body.amount"), "is_object": F.isnotnull("body")}
     return (
         with_json_body(messages, "payload", f"struct<{ddl(keys)}>")
@@ -51,9 +51,9 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def screen(messages: DataFrame) -> DataFrame:
-    """Decode messages and add the front door's ``error_reason``, which is null for good ones."""
+    """Decode what the front door looks at and add its ``error_reason``, null for good messages."""
     faults = {MALFORMED_JSON: "NOT is_object"} | FRONT_DOOR_FAULTS
-    return decode(messages).withColumn("error_reason", first_fault(faults))
+    return decode(messages, JUDGED_COLUMNS).withColumn("error_reason", first_fault(faults))
 
 
 def with_payload_keys(rows: DataFrame, keys: Sequence[str], text: str = "raw_payload") -> DataFrame:

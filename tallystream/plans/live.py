@@ -74,7 +74,7 @@ def stream_bounded_dedup(
     """Deduplicate with bounded memory, sending rows that come too late to a side output."""
     lake = Lakehouse(spark, target)
     for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
-        bounded_dedup.start_bounded_dedup(lake, raw).awaitTermination()
+        bounded_dedup.deduplicate(lake, raw)
     return bounded_dedup.routed_events(lake)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystream import schemas
 from tallystream.jobs import audits
+from tallystream.jobs.backfills import load_clean
 from tallystream.jobs.balances import recompute_balances
 from tallystream.jobs.update import dashboard, update
 from tallystream.reports.topic import archive_by_day
@@ -67,7 +68,10 @@ def clean_stream_job(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
     """Keep the typed and valid table in which each transaction appears once, and return it."""
-    return with_clean_table(spark, data_dir, target, batch_size).clean.read().drop("processed_at")
+    lake = Lakehouse(spark, target)
+    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
+        medallion.start_clean(lake, raw).awaitTermination()
+    return lake.clean.read().drop("processed_at")
 
 
 def fraud_alert_stream_job(
@@ -124,13 +128,13 @@ def idempotency_proof(spark: SparkSession, data_dir: str, *, target: str | None
     return audits.idempotency_proof(lake, read_raw(spark, data_dir))
 
 
-def with_clean_table(
-    spark: SparkSession, data_dir: str, target: str | None, batch_size: int | None = None
-) -> Lakehouse:
-    """The lakehouse at ``target``, with its clean table brought up to the raw table."""
+def with_clean_table(spark: SparkSession, data_dir: str, target: str | None) -> Lakehouse:
+    """The lakehouse at ``target``, with its clean table loaded or brought up to the raw table."""
     lake = Lakehouse(spark, target)
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
-        medallion.start_clean(lake, raw).awaitTermination()
+    if lake.clean.version() == 0:
+        load_clean(lake, read_raw(spark, data_dir))
+    else:
+        medallion.start_clean(lake, stream_raw(spark, data_dir)).awaitTermination()
     return lake
 
 

@@ -9,6 +9,8 @@ CURRENCY = "NGN"
 
 PROFILE = ("user_name", "bank", "account_number")
 ACCOUNT_KEY = ("user_id", *PROFILE)
+# The columns that decide whether an event is valid.
+JUDGED_COLUMNS = ("transaction_id", "user_id", "type", "amount")
 TOPIC_ORDER = ("broker_time", "shard_id", "shard_offset")
 
 

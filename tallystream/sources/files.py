@@ -1,6 +1,7 @@
 """The few file operations that the library needs, on whichever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +24,10 @@ class Files:
         """The path with its scheme, so that the catalog and the executors agree on it."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match, in ascending order."""
-        matches = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+    def glob_descending(self, pattern: str) -> Iterator[str]:
+        """The paths that match, last name first. Each is fetched from the JVM when it is needed."""
+        for match in reversed(self._fs.globStatus(self._path(pattern)) or []):
+            yield match.getPath().toString()
 
     def size(self, path: str) -> int:
         """The bytes in and below a path."""

@@ -1,6 +1,7 @@
 """Small records about the jobs themselves, one JSON file each."""
 
 import json
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,8 @@ class Journal:
 
     def recent(self, series: str, count: int) -> list[dict]:
         """Up to ``count`` entries with the highest numbers, oldest first."""
-        paths = self._files.glob(f"{self.path}/{series}-*.json")
-        return [json.loads(self._files.read_text(path)) for path in paths[-count:]]
+        paths = islice(self._files.glob_descending(f"{self.path}/{series}-*.json"), count)
+        return [json.loads(self._files.read_text(path)) for path in paths][::-1]
 
     def latest(self, series: str) -> dict | None:
         """The entry with the highest number, if there is one."""

@@ -62,7 +62,8 @@ def _play(history: DataFrame, folder: str, cut: Callable[[], DataFrame]) -> Iter
         files.publish(draft, waiting)
 
     stream = stream_files(spark, f"{delivered}/*", dict(history.dtypes))
-    numbers = sorted(int(path.rpartition("=")[2]) for path in files.glob(f"{waiting}/batch=*"))
+    batches = files.glob_descending(f"{waiting}/batch=*")
+    numbers = sorted(int(path.rpartition("=")[2]) for path in batches)
     if not numbers or files.exists(delivered):
         # An interrupted job first finishes the batch that it was given last.
         yield stream

@@ -13,8 +13,9 @@ has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ from tallystream.schemas import Columns, ddl
 from tallystream.sources.files import Files
 from tallystream.sources.inputs import stream_files
 
+_BATCH_PREFIX = "stream-"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -42,7 +45,14 @@ class TableSpec:
         return f"COMMENT {json.dumps(self.comment)} TBLPROPERTIES ('quality' = '{self.quality}')"
 
 
+def batch_label(batch_id: int) -> str:
+    """The label of the commit that holds a stream's batch."""
+    return f"{_BATCH_PREFIX}{batch_id}"
+
+
 class Commit(NamedTuple):
+    """One finished write, as its folder's name describes it."""
+
     number: int
     replaces: bool
     label: str
@@ -57,6 +67,12 @@ class Commit(NamedTuple):
     def version_folder(self) -> str:
         return self.path.rpartition("/")[0]
 
+    @property
+    def batch_id(self) -> int | None:
+        """The stream's batch that the commit holds; none if a batch job wrote it."""
+        streamed = self.label.startswith(_BATCH_PREFIX)
+        return int(self.label.removeprefix(_BATCH_PREFIX)) if streamed else None
+
 
 class Table:
     """A table that is appended to or replaced as a whole."""
@@ -69,28 +85,42 @@ class Table:
         self.checkpoint = f"{self.path}/_checkpoint"
         self._files = Files(spark, root)
 
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        return [Commit.at(path) for path in self._files.glob(f"{self.path}/v*/commit=*")]
+    def history(self) -> Iterator[Commit]:
+        """The commits, newest first. An older version is listed only when it is reached."""
+        for folder in self._files.glob_descending(f"{self.path}/v*"):
+            yield from map(Commit.at, self._files.glob_descending(f"{folder}/commit=*"))
 
-    def live_commits(self, version: int | None = None) -> list[Commit]:
-        """The commits that make up the table now, or as of an earlier version."""
-        known = [c for c in self.commits() if version is None or c.number <= version]
-        return [c for c in known if c.version_folder == known[-1].version_folder]
+    def latest(self) -> Commit | None:
+        """The newest commit, if there is one."""
+        return next(self.history(), None)
 
     def version(self) -> int:
-        """The number of the latest commit, 0 before the first."""
-        return max((commit.number for commit in self.commits()), default=0)
+        """The number of the newest commit, 0 before the first."""
+        latest = self.latest()
+        return latest.number if latest else 0
 
-    def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
+    def live_commits(self, version: int | None = None) -> list[Commit]:
+        """The commits that make up the table now, or as of an earlier version, oldest first."""
+        live = []
+        for commit in self.history():
+            if version is None or commit.number <= version:
+                live.append(commit)
+                if commit.replaces:
+                    break
+        return live[::-1]
+
+    def last_batch(self) -> int:
+        """The id of the last batch that a stream has committed, -1 before the first."""
+        batch_ids = (commit.batch_id for commit in self.history())
+        return next((batch_id for batch_id in batch_ids if batch_id is not None), -1)
 
     def size(self, commit: Commit) -> int:
+        """The bytes of a commit's files."""
         return self._files.size(commit.path)
 
     def columns(self) -> Columns:
         """The declared columns, and any that were added since."""
-        return self._columns_of(self.commits())
+        return self._columns_at(self.latest())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as of an earlier version. Later commits never change the result."""
@@ -98,15 +128,16 @@ class Table:
 
     def read_added(self, after: int, through: int) -> DataFrame:
         """The rows that were appended between two versions."""
-        return self.read_commits(
-            [c for c in self.commits() if after < c.number <= through and not c.replaces]
-        )
+        since = takewhile(lambda commit: commit.number > after, self.history())
+        return self.read_commits([c for c in since if c.number <= through and not c.replaces])
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        columns = self._columns_of(commits)
+        """The rows that some commits wrote."""
+        newest = max(commits, default=None)
+        columns = self._columns_at(newest)
         reader = self.spark.read.schema(ddl(columns))
-        if commits and self.spec.partition_by:
-            reader = reader.option("basePath", commits[-1].version_folder)
+        if newest and self.spec.partition_by:
+            reader = reader.option("basePath", newest.version_folder)
         return reader.parquet(*(commit.path for commit in commits)).selectExpr(*_quoted(columns))
 
     def stream(self, label: str = "*") -> DataFrame:
@@ -114,11 +145,12 @@ class Table:
         return stream_files(self.spark, f"{self.path}/v*/commit=*.add.{label}", self.spec.columns)
 
     def append(self, rows: DataFrame, label: str) -> Commit:
-        commits = self.commits()
-        number = commits[-1].number + 1 if commits else 1
-        path = f"{self._folder_of(commits)}/commit={number:08d}.add.{label}"
+        """Add rows to the table."""
+        latest = self.latest()
+        number = latest.number + 1 if latest else 1
+        path = f"{self._folder_of(latest)}/commit={number:08d}.add.{label}"
         draft = self._files.new_draft(self.path)
-        self._write(rows, self._columns_of(commits), draft)
+        self._write(rows, self._columns_at(latest), draft)
         self._files.publish(draft, path)
         return Commit.at(path)
 
@@ -143,8 +175,8 @@ class Table:
 
     def register(self, database: str) -> None:
         """Enter an unpartitioned table in the catalog, or bring its entry up to date."""
-        name, commits = f"{database}.{self.spec.name}", self.commits()
-        columns, folder = self._columns_of(commits), self._folder_of(commits)
+        name, latest = f"{database}.{self.spec.name}", self.latest()
+        columns, folder = self._columns_at(latest), self._folder_of(latest)
         if not self.spark.catalog.tableExists(name):
             self._files.make_folder(folder)
             self.spark.sql(
@@ -157,11 +189,11 @@ class Table:
         if added := {column: kind for column, kind in columns.items() if column not in listed}:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
 
-    def _folder_of(self, commits: Sequence[Commit]) -> str:
-        return commits[-1].version_folder if commits else f"{self.path}/v{0:08d}"
+    def _folder_of(self, commit: Commit | None) -> str:
+        return commit.version_folder if commit else f"{self.path}/v{0:08d}"
 
-    def _columns_of(self, commits: Sequence[Commit]) -> Columns:
-        path = f"{self._folder_of(commits)}/_columns.json"
+    def _columns_at(self, commit: Commit | None) -> Columns:
+        path = f"{self._folder_of(commit)}/_columns.json"
         if self._files.exists(path):
             return json.loads(self._files.read_text(path))
         return self.spec.columns
@@ -190,8 +222,8 @@ class KeyedTable:
     def version(self) -> int:
         return self.changes.version()
 
-    def has(self, label: str) -> bool:
-        return self.changes.has(label)
+    def last_batch(self) -> int:
+        return self.changes.last_batch()
 
     def read(self, version: int | None = None, *, reached: Column | None = None) -> DataFrame:
         """The table now, or as of an earlier version.

@@ -17,8 +17,8 @@ from tallystream.operators.silver import typed
 from tallystream.session import materialize
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import Table, TableSpec
-from tallystream.streaming.memory import first_copies, with_tallies
-from tallystream.streaming.runner import start_filling
+from tallystream.streaming.memory import first_copies, with_markers
+from tallystream.streaming.runner import running, start_filling
 
 _KEY = ["transaction_id", "event_time"]
 _COLUMNS = {
@@ -32,38 +32,43 @@ _COLUMNS = {
 ACCEPTED = TableSpec("accepted_events", _COLUMNS, "silver", "Timely valid events, each once")
 LATE = TableSpec("late_events", _COLUMNS, "silver", "Valid events too late to be deduplicated")
 
+HORIZON = timedelta(hours=4)
 _CLOCK_SLACK = timedelta(minutes=5)
 
 
-def start_bounded_dedup(
-    lake: Lakehouse,
-    raw: DataFrame,
-    horizon: timedelta = timedelta(hours=4),
-    *,
-    every: str | None = None,
+def start_accepting(
+    lake: Lakehouse, raw: DataFrame, horizon: timedelta = HORIZON, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append the first timely copy of each valid event to one table, and late rows to another."""
-    accepted, late = lake.table(ACCEPTED), lake.table(LATE)
-    timely = (micros_between("event_time", "ingested_at") <= micros(horizon)).eqNullSafe(True)
-    rows = (
-        typed(raw.where(is_valid()))
-        .withColumnRenamed("event_timestamp", "event_time")
-        .select(*_COLUMNS, "ingested_at", (~timely).alias("is_late"))
-    )
+    """Append the first timely copy of each valid event to the table ``accepted_events``."""
+    accepted = lake.table(ACCEPTED)
+    timely = _judged(raw, horizon).where("is_timely")
     # Spark goes by the lower of two watermarks, so an event dated far ahead expires no keys early.
     delay = f"{(horizon + _CLOCK_SLACK).total_seconds():.0f} seconds"
-    sightings = rows.where("NOT is_late").select(*_KEY).withWatermark("event_time", delay)
-    tallied = with_tallies(rows.withWatermark("ingested_at", delay), sightings)
+    rows = with_markers(
+        timely.withWatermark("ingested_at", delay),
+        sightings=timely.select(*_KEY).withWatermark("event_time", delay),
+    )
 
     def write(batch: DataFrame, label: str) -> None:
-        batch = materialize(batch)
-        if not late.has(label):
-            late.append(batch.where("is_late"), label)
-        firsts = first_copies(batch.where("is_late IS NOT TRUE"), _KEY)
-        accepted.append(_unseen(firsts, accepted), label)
+        accepted.append(_unseen(first_copies(batch, _KEY), accepted), label)
+
+    lake.register(accepted)
+    return start_filling(accepted, rows, write, every, mode="update")
+
+
+def start_side_output(
+    lake: Lakehouse, raw: DataFrame, horizon: timedelta = HORIZON, *, every: str | None = None
+) -> StreamingQuery:
+    """Append every valid row that is late, copies too, to the table ``late_events``."""
+    late = lake.table(LATE)
+    lake.register(late)
+    return start_filling(late, _judged(raw, horizon).where("NOT is_timely"), late.append, every)
+
 
-    lake.register(accepted, late)
-    return start_filling(accepted, tallied, write, every, mode="update")
+def deduplicate(lake: Lakehouse, raw: DataFrame, horizon: timedelta = HORIZON) -> None:
+    """Fill both outputs, side by side, from the rows that have arrived since the last run."""
+    with running(start_side_output(lake, raw, horizon)):
+        start_accepting(lake, raw, horizon).awaitTermination()
 
 
 def routed_events(lake: Lakehouse) -> DataFrame:
@@ -72,6 +77,16 @@ def routed_events(lake: Lakehouse) -> DataFrame:
     return accepted.union(lake.table(LATE).read().withColumn("route", F.lit("late")))
 
 
+def _judged(raw: DataFrame, horizon: timedelta) -> DataFrame:
+    """The valid rows, with ``is_timely``."""
+    is_timely = micros_between("event_time", "ingested_at") <= micros(horizon)
+    return (
+        typed(raw.where(is_valid()))
+        .withColumnRenamed("event_timestamp", "event_time")
+        .select(*_COLUMNS, "ingested_at", is_timely.eqNullSafe(True).alias("is_timely"))
+    )
+
+
 def _unseen(firsts: DataFrame, accepted: Table) -> DataFrame:
     """The first copies whose key has not been accepted before.
 
@@ -81,7 +96,7 @@ def _unseen(firsts: DataFrame, accepted: Table) -> DataFrame:
     if accepted.version() == 0:
         return firsts
     firsts = materialize(firsts)
-    new, forgotten = firsts.where("earlier_copies = 0"), firsts.where("earlier_copies IS NULL")
+    new, forgotten = firsts.where("is_new"), firsts.where("is_new IS NULL")
     if forgotten.isEmpty():
         return new
     return new.unionByName(forgotten.join(accepted.read(), _KEY, "left_anti"))

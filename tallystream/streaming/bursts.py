@@ -59,10 +59,12 @@ def start_burst_alerts(
 
     def write(batch: DataFrame, label: str) -> None:
         events = batch.withColumn("is_new", F.lit(True))
-        if earlier := [commit for commit in activity.commits() if commit.label != label]:
+        stored = activity.live_commits()
+        earlier = [commit for commit in stored if commit.label != label]
+        if earlier:
             nearby = _around(activity.read_commits(earlier), batch, span)
             events = materialize(events.unionByName(nearby.withColumn("is_new", F.lit(False))))
-        if not activity.has(label):
+        if earlier == stored:
             dated = batch.withColumn("event_date", utc_date("event_timestamp"))
             activity.append(dated.hint("rebalance", "event_date"), label)
         raised = (_newly_qualified(events, pattern) for pattern in patterns)

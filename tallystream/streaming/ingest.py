@@ -48,7 +48,7 @@ def ingest(lake: Lakehouse, messages: DataFrame) -> None:
 
 def _last_arrival(raw: Table) -> int:
     """The highest ``arrival_seq`` so far, from the newest commit that has rows."""
-    for commit in reversed(raw.commits()):
+    for commit in raw.history():
         highest = raw.read_commits([commit]).agg(F.max("arrival_seq")).first()[0]
         if highest is not None:
             return highest

@@ -15,10 +15,11 @@ from tallystream.operators.messages import with_payload_keys
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import Table
 from tallystream.streaming.health import FAILURE_COUNTS, BatchMeter, Listener, log_batch
-from tallystream.streaming.memory import first_copies, with_tallies
+from tallystream.streaming.memory import first_copies, with_markers
 from tallystream.streaming.runner import start_batches, write_once
 
-REPAIR_LABEL = "repair"
+# The label of what batch jobs append to the clean table. Its stream learns those ids.
+SIDE_LOAD = "side-load"
 
 
 def start_bronze(
@@ -45,17 +46,19 @@ def start_clean(
     """Append the first copy of each id to the clean table, if it meets the expectations.
 
     Ids are remembered for good, so a copy is dropped however late it comes. That includes ids
-    which a repair job has put into the table. Failures are counted per rule for every batch.
+    which a batch job has put into the table. Failures are counted per rule for every batch.
     """
+    failures = {name: F.count_if(~rules.passes(rule)) for rule, name in FAILURE_COUNTS.items()}
 
     def newcomers(batch: DataFrame, meter: BatchMeter) -> DataFrame:
-        firsts = first_copies(batch, ["transaction_id"]).where("earlier_copies = 0")
-        failures = {count: F.count_if(~rules.passes(rule)) for rule, count in FAILURE_COUNTS.items()}
+        firsts = first_copies(batch, ["transaction_id"]).where("is_new")
         return meter.measure(firsts, new_ids=F.count("*"), **failures).where(rules.is_valid())
 
-    repaired = lake.clean.stream(REPAIR_LABEL)
-    sightings = raw.select("transaction_id").union(repaired.select("transaction_id"))
-    rows = with_tallies(in_clean_form(lake, raw).drop("raw_payload"), sightings)
+    rows = with_markers(
+        in_clean_form(lake, raw).select(*lake.clean.columns(), "arrival_seq", "ingested_at"),
+        sightings=raw.select("transaction_id"),
+        known=lake.clean.stream(SIDE_LOAD).select("transaction_id"),
+    )
     return _start_appending(lake, lake.clean, rows, newcomers, every, on_batch, mode="update")
 
 
@@ -101,7 +104,8 @@ def _start_appending(
     def handle(batch: DataFrame, batch_id: int) -> None:
         meter = BatchMeter(table.spec.name, batch_id)
         selected = select(meter.measure(batch, **intake), meter)
-        write_once(table, meter.measure(selected, rows_written=F.count("*")), batch_id, table.append)
+        counted = meter.measure(selected, rows_written=F.count("*"))
+        write_once(table, counted, batch_id, table.append)
         on_batch(meter.record(lake))
 
     lake.register(table)

@@ -1,38 +1,48 @@
 """Remembering keys across batches, so that the first copy of each wins.
 
-``dropDuplicates`` keeps an arbitrary copy among those of one batch, and sends all copies of a key to
-one task. Here the state store holds only a *tally* per key, which Spark adds up before the shuffle.
-The tallies of the keys that a batch touches travel with its rows. A key is new if the batch itself
-accounts for its whole tally.
+``dropDuplicates`` keeps an arbitrary copy among those of one batch, and sends all copies of a key
+to one task. Here the state store holds, for each key, the times of the first and the last batch
+that saw it; Spark reduces those before the shuffle. A key is new while the two are the same. That
+verdict travels with the rows of the batch as one *marker* row per key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystream.operators.dedup import per_key
 
-def with_tallies(rows: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Add to a stream one row for each key, given by all columns of ``sightings``, that is seen.
 
-    Write the result in update mode, and pass its batches to ``first_copies``.
+def with_markers(
+    rows: DataFrame, sightings: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
+    """Add to a stream a marker for each key that a batch sees. Write the result in update mode.
+
+    All columns of ``sightings`` form the key. The keys that the stream ``known`` brings are never
+    new. A batch keeps its time when it is run again, so a restart repeats its verdicts.
     """
-    tallies = sightings.groupBy(*sightings.columns).agg(F.count("*").alias("_tally"))
-    return rows.unionByName(tallies, allowMissingColumns=True)
+    seen = sightings.withColumn("_batch_time", F.unix_millis(F.current_timestamp()))
+    if known is not None:
+        seen = seen.unionByName(known.withColumn("_batch_time", F.lit(-1)))
+    markers = seen.groupBy(*sightings.columns).agg(
+        F.expr("min(_batch_time) = max(_batch_time) AS _marker")
+    )
+    return rows.unionByName(markers, allowMissingColumns=True)
 
 
 def first_copies(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch's first row of each key, with the number of ``earlier_copies`` in other batches.
+    """The first row of each key in a batch of ``with_markers``, and whether the key ``is_new``.
 
-    That number is null for a key that a watermark has expired.
+    That is null for a key that a watermark has expired, which gets no marker. A marker has no
+    ``arrival_seq`` and so comes first. Each map task sends at most two rows per key.
     """
-    row = F.struct(*batch.drop(*keys, "_tally").columns)
+    arrivals = per_key(keys, ["arrival_seq"])
+    so_far = arrivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        batch.groupBy(*keys)
-        .agg(
-            F.min_by(row, "arrival_seq").alias("_first"),
-            F.expr("max(_tally) - count(arrival_seq)").alias("earlier_copies"),
+        batch.withColumns(
+            {"_place": F.row_number().over(arrivals), "is_new": F.first("_marker").over(so_far)}
         )
-        .where("_first IS NOT NULL")
-        .select(*keys, "_first.*", "earlier_copies")
+        .where("_place <= 2 AND _place = IF(is_new IS NULL, 1, 2)")
+        .drop("_place", "_marker")
     )

@@ -11,18 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallystream.session import is_local
-from tallystream.sources.tables import KeyedTable, Table
+from tallystream.sources.tables import KeyedTable, Table, batch_label
 
-# Used for a job unless the session sets them itself. State outgrows the heap, hence RocksDB;
-# timestamps in microseconds get Parquet statistics, by which later batches skip old files.
+# Used for a job unless the session sets them itself. State outgrows the heap, hence RocksDB, where
+# counting the keys would cost a read per write. Timestamps in microseconds get Parquet statistics,
+# by which later batches skip old files.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# On a mounted file system, Hadoop's other interface starts a process for every rename.
+_MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+class LostProgressError(RuntimeError):
+    """A stream's checkpoint is older than the table that it fills."""
 
 
 def start(
@@ -30,7 +42,7 @@ def start(
 ) -> StreamingQuery:
     """Start a job that keeps its progress and state in ``checkpoint``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _stream_defaults(spark):
+    with _stream_defaults(spark, checkpoint):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -69,13 +81,16 @@ def write_once(
 ) -> None:
     """Write a batch unless the table has it already.
 
-    A repeated batch is still computed, because that is what advances the stream's state.
+    A repeated batch is still computed, because that is what advances the stream's state. Only the
+    last batch can come again; an earlier id would mean new rows under a used label.
     """
-    label = f"stream-{batch_id}"
-    if table.has(label):
+    stored = table.last_batch()
+    if batch_id < stored:
+        raise LostProgressError(f"{table.spec.name} holds batch {stored}, but got {batch_id}")
+    if batch_id == stored:
         rows.write.format("noop").mode("append").save()
     else:
-        write(rows, label)
+        write(rows, batch_label(batch_id))
 
 
 @contextmanager
@@ -89,9 +104,9 @@ def running(query: StreamingQuery) -> Iterator[None]:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Apply the defaults while a job starts and takes its copy of the session's settings."""
-    defaults = dict(_STREAM_DEFAULTS)
+    defaults = _STREAM_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoint.startswith("file:") else {})
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
