@@ -40,7 +40,10 @@ def distribution(value: str, size: int = 8192) -> Summary:
 
 
 def frequent_values(value: str, tracked: int) -> Summary:
-    """A frequent-items sketch whose counts are off by less than ``3 / tracked`` of all rows."""
+    """A frequent-items sketch whose counts are off by less than ``3 / tracked`` of all rows.
+
+    Summarize with at least one key: without any, Spark fails on merging an empty partition.
+    """
     return Summary(
         f"approx_top_k_accumulate({value}, {tracked})", f"approx_top_k_combine({{}}, {tracked})"
     )

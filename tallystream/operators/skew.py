@@ -30,14 +30,12 @@ class Salting:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         budget = min(partitions * _PIECES_PER_PARTITION, _MOST_PIECES)
         summary = sketches.summarize(
-            rows.select(F.xxhash64(*keys).alias("key")),
-            [],
+            rows.select(F.lit("all").alias("scope"), F.xxhash64(*keys).alias("key")),
+            ["scope"],
             total=sketches.row_count(),
             sketch=sketches.frequent_values("key", 4 * budget),
         )
-        leaders = summary.where("total > 0").select(
-            "total", F.inline(sketches.most_frequent("sketch", budget))
-        )
+        leaders = summary.select("total", F.inline(sketches.most_frequent("sketch", budget)))
         tiers = defaultdict(list)
         for total, key, count in leaders.collect():
             if count * budget > total:

@@ -18,11 +18,14 @@ _SAME_RESULT = {
 }
 
 
-def statements(folder: Path = _FOLDER) -> dict[str, str]:
-    """A self-contained statement for each plan that has a file in the folder."""
+def statement(query: str) -> str:
+    """A query over the common relations as a self-contained statement."""
     common = (_FOLDER / "_common.sql").read_text(encoding="utf-8")
-    found = {
-        path.stem: f"{common}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(folder.glob("[!_]*.sql"))
-    }
+    return f"{common}SELECT * FROM (\n{query})"
+
+
+def statements(folder: Path = _FOLDER) -> dict[str, str]:
+    """A statement for each plan that has a file in the folder."""
+    files = sorted(folder.glob("[!_]*.sql"))
+    found = {path.stem: statement(path.read_text(encoding="utf-8")) for path in files}
     return found | {job: found[plan] for job, plan in _SAME_RESULT.items() if plan in found}

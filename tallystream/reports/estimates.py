@@ -86,16 +86,12 @@ def heavy_senders(
     Counts are off by less than a fifth of that share, so the cut lies at three quarters of it.
     """
     summary = sketches.summarize(
-        raw,
-        [],
+        raw.unpivot([], list(columns), "key_name", "key_value"),
+        ["key_name"],
         total_rows=sketches.row_count(),
-        **{name: sketches.frequent_values(name, 15 * one_in) for name in columns},
+        sketch=sketches.frequent_values("key_value", 15 * one_in),
     )
-    leaders = {name: sketches.most_frequent(name, 2 * one_in) for name in columns}
-    return (
-        summary.where("total_rows > 0")
-        .withColumns(leaders)
-        .unpivot("total_rows", list(columns), "key_name", "leaders")
-        .select("key_name", F.inline("leaders").alias("key_value", "row_count"), "total_rows")
-        .where(f"key_value IS NOT NULL AND 4 * {one_in} * row_count >= 3 * total_rows")
+    leaders = F.inline(sketches.most_frequent("sketch", 2 * one_in))
+    return summary.select("key_name", leaders.alias("key_value", "row_count"), "total_rows").where(
+        f"key_value IS NOT NULL AND 4 * {one_in} * row_count >= 3 * total_rows"
     )

@@ -26,8 +26,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows in a fixed order, with times as UTC without a zone and NaN as text."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
+    rows = _as_arrow(result).to_pylist()
+    rows = [{name: _plain(value) for name, value in row.items()} for row in rows]
     return sorted(rows, key=lambda row: [repr(v) for name, v in row.items() if name not in _RATIOS])
 
 
@@ -36,14 +36,17 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in records(result.select(*columns or "*"))]
 
 
-def assert_same(found: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns in the same order, and the same rows in any order."""
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert found.columns == names
-    found_rows, expected_rows = records(found), records(expected)
-    assert len(found_rows) == len(expected_rows), f"{len(found_rows)} != {len(expected_rows)} rows"
-    for row, wanted in zip(found_rows, expected_rows):
-        assert all(_equal(name, row[name], wanted[name]) for name in names), f"{row} != {wanted}"
+    found, expected = _as_arrow(found), _as_arrow(expected)
+    assert found.column_names == expected.column_names
+    assert found.num_rows == expected.num_rows
+    for row, wanted in zip(records(found), records(expected)):
+        assert all(_equal(name, row[name], wanted[name]) for name in row), f"{row} != {wanted}"
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _plain(value):
