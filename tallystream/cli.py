@@ -1,104 +1,209 @@
-"""The command line: ``python -m tallystream --help``, or this file's ``main`` under spark-submit."""
+"""The command line: ``python -m tallystream --help``, also under spark-submit."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tallystream.jobs.update import follow
+from tallystream.functions.rules import LARGE_AMOUNT, AlertRule, Policy
+from tallystream.jobs.audits import reconcile, table_summary
+from tallystream.jobs.compaction import compact
+from tallystream.jobs.update import dashboard, follow, update
 from tallystream.plans.catalog import PLANS
 from tallystream.session import build_session
-from tallystream.sources.inputs import stream_input
+from tallystream.sources.catalog import stream_raw_table
 from tallystream.sources.kafka import kafka_options, stream_kafka
 from tallystream.sources.lakehouse import Lakehouse
-from tallystream.streaming.ingest import start_archive, start_landing
+from tallystream.streaming import ingest
+from tallystream.streaming.health import batch_health
+from tallystream.streaming.live_tables import LIVE_BALANCES
+from tallystream.streaming.playback import in_place
 
-_PLAN_OPTIONS = ("target", "archive", "batch_size")
+_PLAN_OPTIONS = ("target", "archive", "batch_size", "moment", "cutoff", "key")
+_SHOWN_ROWS = 40
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, plan in PLANS.items():
-            print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
-        return
-    if options.command == "run":
-        accepted = inspect.signature(PLANS[options.plan]).parameters
-        if refused := [name for name in _plan_options(options) if name not in accepted]:
-            parser.error(f"{options.plan} takes no --{refused[0].replace('_', '-')}")
-
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tallystream").setLevel(logging.INFO)
-    options.handle(build_session(), options)
+    options.handle(options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallystream", description="Payment events on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the plans and what they do")
-
-    run = commands.add_parser("run", help="run one plan over a data folder")
-    run.add_argument("plan", choices=PLANS, metavar="plan")
-    run.add_argument("data_dir", help="the folder with the input tables")
-    run.add_argument("--target", help="the lakehouse to write to, or to go on with")
-    run.add_argument("--archive", help="where bad messages go, if outside the lakehouse")
-    run.add_argument("--batch-size", type=int, help="play the input back in batches of this size")
-    run.set_defaults(handle=_run)
-
-    sql = commands.add_parser("sql", help="query the tables of a lakehouse")
-    sql.add_argument("target", help="the lakehouse to read")
-    sql.add_argument("query")
-    sql.set_defaults(handle=_sql)
-
-    for command in (run, sql):
-        command.add_argument("--output", help="a new folder for the whole result, as Parquet")
-
-    live = commands.add_parser("follow", help="keep a lakehouse current from a topic until stopped")
-    live.add_argument("target", help="the lakehouse to write to")
-    source = live.add_mutually_exclusive_group(required=True)
+    commands = parser.add_subparsers(required=True)
+
+    def command(handle: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        name = handle.__name__.removeprefix("_")
+        added = commands.add_parser(name, help=handle.__doc__, description=handle.__doc__)
+        added.set_defaults(handle=handle, refuse=added.error)
+        for add_options in option_groups:
+            add_options(added)
+        return added
+
+    command(_list)
+    command(_describe).add_argument("plan", choices=PLANS, metavar="plan")
+    command(_run, _plan_options, _output_option)
+    command(_update, _lake_option, _source_options, _policy_options, _output_option)
+    command(_follow, _lake_option, _source_options, _policy_options).add_argument(
+        "--every", default="10 seconds", help="the interval between batches"
+    )
+    command(_sql, _lake_option, _output_option).add_argument("query")
+    command(_dashboard, _lake_option, _output_option)
+    command(_health, _lake_option, _output_option)
+    command(_audit, _lake_option, _policy_options)
+    command(_compact, _lake_option)
+    return parser
+
+
+def _plan_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("plan", choices=PLANS, metavar="plan")
+    parser.add_argument("data_dir", help="the folder with the input tables")
+    parser.add_argument("--target", help="the lakehouse to write to, or to go on with")
+    parser.add_argument("--archive", help="where bad messages go, if outside the lakehouse")
+    parser.add_argument("--batch-size", type=int, help="play the input back in such batches")
+    parser.add_argument("--moment", type=_instant, help="the earlier moment of balances_as_of")
+    parser.add_argument("--cutoff", type=_instant, help="where fraud_classifier stops learning")
+    parser.add_argument("--key", help="the payload key of payload_field_backfill")
+
+
+def _lake_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("target", help="the root folder of the lakehouse")
+    parser.add_argument("--database", help="the catalog database that lists its tables")
+
+
+def _source_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="the topic's brokers")
     source.add_argument("--data-dir", help="a folder whose transaction_events stand for the topic")
-    live.add_argument("--topic", default="transaction_events")
-    live.add_argument("--archive", help="where bad messages go, if outside the lakehouse")
-    live.add_argument("--batch-size", type=int, help="the most Kafka messages in a batch")
-    live.add_argument("--every", default="10 seconds", help="the pause between batches")
-    live.set_defaults(handle=_follow)
-    return parser
+    source.add_argument("--raw-table", help="a catalog table in which the events have landed")
+    parser.add_argument("--topic", default="transaction_events", help="the Kafka topic")
+    parser.add_argument("--batch-size", type=int, help="the most Kafka messages in a batch")
+    parser.add_argument("--archive", help="where bad messages go, if outside the lakehouse")
 
 
-def _plan_options(options: argparse.Namespace) -> dict:
-    given = {name: getattr(options, name) for name in _PLAN_OPTIONS}
-    return {name: value for name, value in given.items() if value is not None}
+def _policy_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--threshold", type=int, default=LARGE_AMOUNT, help="of large amounts")
+    parser.add_argument("--strict-alerts", action="store_true", help="only large withdrawals")
+    parser.add_argument("--lossless", action="store_true", help="keep null types and valid retries")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = PLANS[options.plan](spark, options.data_dir, **_plan_options(options))
-    _deliver(result, options.output)
+def _output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(Lakehouse(spark, options.target).sql(options.query), options.output)
+def _list(_: argparse.Namespace) -> None:
+    """List the plans and what they do."""
+    for name, plan in PLANS.items():
+        print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
 
 
-def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake = Lakehouse(spark, options.target, archive=options.archive)
-    if options.kafka:
-        source = kafka_options(options.kafka, options.topic, options.batch_size)
-        messages = stream_kafka(spark, source)
-    else:
-        messages = stream_input(spark, options.data_dir, "transaction_events")
-    start_landing(lake, messages, every=options.every)
-    start_archive(lake, messages, every=options.every)
-    follow(lake, lake.raw.stream(), options.every)
-    spark.streams.awaitAnyTermination()
+def _describe(options: argparse.Namespace) -> None:
+    """Say what a plan returns and which options it takes."""
+    plan = PLANS[options.plan]
+    print(inspect.getdoc(plan))
+    if accepted := [name for name in _PLAN_OPTIONS if name in inspect.signature(plan).parameters]:
+        print("\nOptions:", *map(_flag, accepted))
+
+
+def _run(options: argparse.Namespace) -> None:
+    """Run one plan over a data folder."""
+    plan = PLANS[options.plan]
+    given = {name: value for name in _PLAN_OPTIONS if (value := getattr(options, name)) is not None}
+    for name in given.keys() - inspect.signature(plan).parameters.keys():
+        options.refuse(f"{options.plan} takes no {_flag(name)}")
+    _deliver(plan(build_session(), options.data_dir, **given), options)
+
+
+def _update(options: argparse.Namespace) -> None:
+    """Carry what has arrived since the last update through all tables, and stop."""
+    lake = _lake(options)
+    if not options.raw_table:
+        ingest.ingest(lake, _messages(lake, options))
+    update(lake, _raw_rows(lake, options), _policy(options))
+    _deliver(table_summary(lake), options)
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Keep the silver tables and the live balances current until stopped."""
+    lake = _lake(options)
+    if not options.raw_table:
+        messages = _messages(lake, options)
+        ingest.start_landing(lake, messages, every=options.every)
+        ingest.start_archive(lake, messages, every=options.every)
+    follow(lake, _raw_rows(lake, options), options.every, _policy(options))
+    lake.spark.streams.awaitAnyTermination()
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Query the raw table, the five medallion tables and the live balances."""
+    lake = _lake(options)
+    _deliver(lake.sql(options.query, lake.keyed_table(LIVE_BALANCES)), options)
+
 
+def _dashboard(options: argparse.Namespace) -> None:
+    """Show the five widgets as of the last finished update."""
+    _deliver(dashboard(_lake(options)), options)
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
+
+def _health(options: argparse.Namespace) -> None:
+    """Show what each batch read, rejected and wrote, newest first."""
+    _deliver(batch_health(_lake(options)).orderBy("batch_id", ascending=False), options)
+
+
+def _audit(options: argparse.Namespace) -> None:
+    """Check each table against the one above it, and fail if any differs."""
+    tables = reconcile(_lake(options), _policy(options)).collect()
+    for name, expected, missing, surplus in tables:
+        print(f"{name}: {expected} rows expected, {missing} missing, {surplus} surplus")
+    if any(table.missing_rows or table.surplus_rows for table in tables):
+        raise SystemExit(1)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the tables that consist mostly of small files."""
+    print("compacted:", *compact(_lake(options)) or ["nothing"])
+
+
+def _lake(options: argparse.Namespace) -> Lakehouse:
+    archive = getattr(options, "archive", None)
+    return Lakehouse(build_session(), options.target, database=options.database, archive=archive)
+
+
+def _messages(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+    if options.data_dir:
+        return in_place(lake, options.data_dir, "transaction_events")
+    lake.keep_to_source("transaction_events", f"the Kafka topic {options.topic}")
+    return stream_kafka(lake.spark, kafka_options(options.kafka, options.topic, options.batch_size))
+
+
+def _raw_rows(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+    if not options.raw_table:
+        return ingest.landed(lake)
+    lake.keep_to_source("transactions_raw", f"the table {options.raw_table}")
+    return stream_raw_table(lake.spark, options.raw_table)
+
+
+def _policy(options: argparse.Namespace) -> Policy:
+    return Policy(AlertRule(options.threshold, options.strict_alerts), options.lossless)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        result.show(truncate=40)
+        result.show(_SHOWN_ROWS, truncate=40)
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"

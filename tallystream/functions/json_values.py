@@ -25,7 +25,8 @@ def json_text(value: str) -> Column:
 def json_number(value: str) -> Column:
     """The value if it is a finite number or a bare NaN. A quoted number gives null.
 
-    Written back as JSON, only a finite number can be cast; that is far cheaper than ``variant_get``.
+    Written back as JSON, only a finite number can be cast; that is cheaper than ``variant_get``.
     """
     is_nan = f"""schema_of_variant({value}) = 'DOUBLE' AND to_json({value}) = '"NaN"'"""
-    return F.expr(f"coalesce(try_cast(to_json({value}) AS DOUBLE), IF({is_nan}, double('NaN'), NULL))")
+    finite = f"try_cast(to_json({value}) AS DOUBLE)"
+    return F.expr(f"coalesce({finite}, IF({is_nan}, double('NaN'), NULL))")

@@ -3,7 +3,7 @@
 Two different sets of faults judge every event. The front door, which fills the archive, treats
 empty ids and a zero amount as missing and lets NaN through. The quarantine accepts empty ids,
 catches NaN, and does not catch a null type, although such a row is not clean either. The strict set
-closes that gap.
+closes that gap, and a lossless ``Policy`` uses it.
 """
 
 from dataclasses import dataclass
@@ -92,3 +92,20 @@ class AlertRule:
         return F.expr(
             f"IF(amount > {self.threshold}, 'large_withdrawal', 'high_value_transaction')"
         )
+
+
+@dataclass(frozen=True)
+class Policy:
+    """The choices that decide which silver tables a row goes to.
+
+    By default, two kinds of rows reach none: those whose only fault is a null type, and valid
+    retries of an id whose first copy was invalid. A ``lossless`` policy quarantines the former and
+    books the latter.
+    """
+
+    alert_rule: AlertRule = AlertRule()
+    lossless: bool = False
+
+    @property
+    def faults(self) -> dict[str, str]:
+        return STRICT_FAULTS if self.lossless else QUARANTINE_FAULTS

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.money import cents, money
+from tallystream.functions.rules import Policy
+from tallystream.jobs.repairs import REPAIRS
 from tallystream.jobs.update import finished_tables, finished_updates, update
+from tallystream.operators import gold, silver
+from tallystream.operators.dedup import without_ids_of
 from tallystream.reports.duplicates import id_uniqueness, repeated_ids
+from tallystream.schemas import EVENT
 from tallystream.sources.lakehouse import RAW, Lakehouse
 from tallystream.sources.tables import TableSpec
 
@@ -42,7 +47,9 @@ def table_summary(lake: Lakehouse) -> DataFrame:
 def update_history(lake: Lakehouse, updates: int = 3) -> DataFrame:
     """The stored rows of each table after each of the last finished updates."""
     counts = (
-        rows.selectExpr(f"{number} AS update_no", f"'{name}' AS table_name", "count(*) AS row_count")
+        rows.selectExpr(
+            f"{number} AS update_no", f"'{name}' AS table_name", "count(*) AS row_count"
+        )
         for number, tables in finished_updates(lake, updates).items()
         for name, rows in tables.items()
     )
@@ -60,6 +67,29 @@ def idempotency_proof(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     return id_uniqueness(raw, RAW.name).union(id_uniqueness(stored, lake.clean.spec.name))
 
 
+def reconcile(lake: Lakehouse, policy: Policy = Policy()) -> DataFrame:
+    """Derive each silver and gold table anew from the stored table above it, and compare the two.
+
+    One row per table counts the rows that it should hold, those that it lacks and those that it
+    shouldn't hold; a wrong value counts as one of each. Transactions that a repair job added don't
+    come from the bronze table, and are left out of the clean table's comparison. Run this between
+    updates.
+    """
+    bronze, clean = lake.bronze.read(), lake.clean.read()
+    repaired_ids = lake.table(REPAIRS).read().select("transaction_id")
+
+    def streamed(transactions: DataFrame) -> DataFrame:
+        return without_ids_of(transactions.select(*EVENT), repaired_ids)
+
+    pairs = {
+        lake.quarantine: (silver.quarantined(bronze, policy.faults), lake.quarantine.read()),
+        lake.clean: (streamed(silver.clean(bronze, policy.lossless)), streamed(clean)),
+        lake.alerts: (silver.alerts(clean, policy.alert_rule), lake.alerts.read()),
+        lake.balances: (gold.balances(clean), lake.balances.read()),
+    }
+    return reduce(DataFrame.union, (_differences(t.spec.name, *pairs[t]) for t in pairs))
+
+
 def update_effects(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """Run one more update, and say for each table whether that changed its contents."""
     before = finished_tables(lake)
@@ -71,17 +101,15 @@ def compare_contents(before: Mapping[str, DataFrame], after: Mapping[str, DataFr
     """Row counts of two states of some tables, and whether they differ, processing times aside.
 
     Each state is reduced to its count and the sum of its rows' 64-bit hashes, so no row is
-    shuffled. Hashing skips nulls; which columns are null is therefore hashed too.
+    shuffled.
     """
 
     def hashes(rows: DataFrame, name: str, is_after: bool) -> DataFrame:
-        columns = rows.drop(*_PROCESSING_TIMES).columns
-        values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in columns)
         return rows.selectExpr(
             f"'{name}' AS table_name",
             f"{is_after} AS is_after",
             "count(*) AS row_count",
-            f"coalesce(sum(CAST(xxhash64({values}) AS DECIMAL(28))), 0) AS checksum",
+            f"coalesce(sum(CAST({_row_hash(rows)} AS DECIMAL(28))), 0) AS checksum",
         )
 
     states = [hashes(before[name], name, False) for name in before]
@@ -95,3 +123,26 @@ def compare_contents(before: Mapping[str, DataFrame], after: Mapping[str, DataFr
             F.expr("min(row_count) != max(row_count) OR min(checksum) != max(checksum) AS changed"),
         )
     )
+
+
+def _differences(table_name: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare two tables as multisets. Only a hash of each row is shuffled."""
+    row = f"{_row_hash(stored)} AS row_hash"
+    return (
+        expected.selectExpr(row, "TRUE AS is_expected")
+        .union(stored.selectExpr(row, "FALSE AS is_expected"))
+        .groupBy("row_hash")
+        .agg(F.expr("count_if(is_expected) AS due"), F.expr("count_if(NOT is_expected) AS held"))
+        .selectExpr(
+            f"'{table_name}' AS table_name",
+            "coalesce(sum(due), 0) AS expected_rows",
+            "coalesce(sum(greatest(due - held, 0)), 0) AS missing_rows",
+            "coalesce(sum(greatest(held - due, 0)), 0) AS surplus_rows",
+        )
+    )
+
+
+def _row_hash(rows: DataFrame) -> str:
+    """SQL for a hash of all but the processing times. Hashing skips nulls, so they are marked."""
+    columns = (name for name in rows.columns if name not in _PROCESSING_TIMES)
+    return f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)})"

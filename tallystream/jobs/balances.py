@@ -21,7 +21,7 @@ _LABEL_PREFIX = "clean-"
 
 
 def recompute_balances(lake: Lakehouse) -> None:
-    """Replace the balance table with the sums over the whole clean table, unless it is just that."""
+    """Replace the balance table with the sums over the clean table, unless it is just that."""
     version, latest = lake.clean.version(), lake.balances.changes.latest()
     if not (latest and latest.replaces and latest.label == _label(version)):
         lake.balances.replace(gold.balances(lake.clean.read(version)), _label(version))
@@ -38,8 +38,8 @@ def apply_new_transactions(lake: Lakehouse, balances: KeyedTable) -> DataFrame:
     version = lake.clean.version()
     before, written = balances.read(), []
     if version > reflected:
-        moved = gold.moved_balances(before, lake.clean.read_added(reflected, version))
-        written.append(balances.upsert(moved, _label(version)))
+        added = lake.clean.read_added(reflected, version) if reflected else lake.clean.read(version)
+        written.append(balances.upsert(gold.moved_balances(before, added), _label(version)))
         lake.register(balances)
     return gold.with_earlier(balances.changes.read_commits(written), before).select(
         *ACCOUNT_KEY,
@@ -63,7 +63,7 @@ def merge_into_opening(lake: Lakehouse, opening: DataFrame) -> DataFrame:
         .when(F.col("transaction_count") == F.col("earlier.transaction_count"), "unchanged")
         .otherwise("updated")
     )
-    merged = gold.with_earlier(table.read(), table.read(version=1))
+    merged = gold.with_earlier(table.read(), opening)
     return merged.withColumn("merge_action", merge_action).drop("earlier")
 
 

@@ -1,0 +1,26 @@
+"""Merging the many small files that short batches leave behind, so that reads stay fast."""
+
+from tallystream.sources.lakehouse import Lakehouse
+from tallystream.sources.tables import KeyedTable, Table
+
+SMALL_COMMIT_BYTES = 128 * 2**20
+
+
+def compact(lake: Lakehouse, *tables: Table | KeyedTable) -> list[str]:
+    """Rewrite the tables that are mostly made of small commits, and return their names.
+
+    Without tables, the raw and the medallion tables are looked at. Run this between updates. The
+    rows stay the same, streams that follow a table don't see the rewrite, and the new commit takes
+    over the last one's label, so that the table's writer goes on where it was.
+    """
+    compacted = []
+    for table in tables or (lake.raw, *lake.medallion):
+        stored = table.changes if isinstance(table, KeyedTable) else table
+        commits = stored.live_commits()
+        if len(commits) < 2 or sum(map(stored.size, commits)) > len(commits) * SMALL_COMMIT_BYTES:
+            continue
+        table.replace(table.read().hint("rebalance", *table.spec.partition_by), commits[-1].label)
+        if not table.spec.partition_by:
+            lake.register(table)
+        compacted.append(table.spec.name)
+    return compacted

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallystream import schemas
 from tallystream.functions.rules import is_valid
 from tallystream.operators import silver
-from tallystream.operators.dedup import first_arrivals, first_per_key, last_per_key
+from tallystream.operators.dedup import first_arrivals, first_per_key, last_per_key, without_ids_of
 from tallystream.operators.messages import decode
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
@@ -44,12 +44,12 @@ def replay_quarantine(lake: Lakehouse, raw: DataFrame, corrections: DataFrame) -
 
 
 def catch_up(lake: Lakehouse, raw: DataFrame, messages: DataFrame) -> DataFrame:
-    """Add the first message of each id that never landed, if it is valid, and return those added."""
+    """Add the first message of each id that never landed, if valid, and return those added."""
     identified = decode(messages).where("transaction_id IS NOT NULL")
     unlanded = (
         first_per_key(identified, ["transaction_id"], schemas.TOPIC_ORDER)
         .where(is_valid())
-        .transform(_without_ids_of, raw)
+        .transform(without_ids_of, raw)
     )
     no_origin = dict.fromkeys(["arrival_seq", "correction_id"], F.lit(None).cast("bigint"))
     return _admit(lake, unlanded.withColumns(no_origin))
@@ -64,19 +64,8 @@ def still_quarantined(lake: Lakehouse) -> DataFrame:
 def _admit(lake: Lakehouse, candidates: DataFrame) -> DataFrame:
     """Log and append the candidates whose id the clean table lacks. Their ids must be distinct."""
     log = lake.table(REPAIRS)
-    logged = log.append(_without_ids_of(candidates, lake.clean.read()), SIDE_LOAD)
+    logged = log.append(without_ids_of(candidates, lake.clean.read()), SIDE_LOAD)
     admitted = in_clean_form(lake, log.read_commits([logged]))
     lake.clean.append(admitted, SIDE_LOAD)
     lake.register(lake.clean)
     return admitted
-
-
-def _without_ids_of(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """Drop the candidates whose id is known.
-
-    An outer join stands in for the anti-join, which the optimizer would move below the
-    deduplication of the candidates, where one id may still have any number of copies.
-    """
-    known_ids = known.select("transaction_id").distinct().withColumn("is_known", F.lit(True))
-    joined = candidates.join(known_ids, "transaction_id", "left")
-    return joined.where("is_known IS NULL").drop("is_known")

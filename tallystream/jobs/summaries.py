@@ -30,7 +30,7 @@ def store_daily_users(lake: Lakehouse, transactions: DataFrame) -> DataFrame:
 
 
 def store_seen_ids(lake: Lakehouse, raw: DataFrame, headroom: int = 2) -> None:
-    """Replace the filter with one over the rows' ids that has room for ``headroom`` times as many."""
+    """Replace the filter with one over the rows' ids, sized for ``headroom`` times as many."""
     shape = BloomFilter.sized_for("transaction_id", headroom * raw.count())
     lake.table(SEEN_IDS).replace(_words(shape, raw), "history")
 

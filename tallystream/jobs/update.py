@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.functions.rules import AlertRule
+from tallystream.functions.rules import Policy
 from tallystream.jobs.balances import recompute_balances
 from tallystream.reports.dashboard import widgets
 from tallystream.sources.lakehouse import Lakehouse
@@ -16,21 +16,19 @@ _SERIES = "update"
 
 
 def update(
-    lake: Lakehouse,
-    raw: DataFrame,
-    rule: AlertRule = AlertRule(),
-    *,
-    on_batch: Listener = log_batch,
+    lake: Lakehouse, raw: DataFrame, policy: Policy = Policy(), *, on_batch: Listener = log_batch
 ) -> int:
     """Carry the new rows of a raw stream through all five tables, and return the update's number.
 
     Each table is fed from the stored table above it, and tables that don't depend on each other
     are updated side by side. After a failure, the next call finishes what was left.
     """
+    lake.keep_to_source("silver", "bronze")
     medallion.start_bronze(lake, raw, on_batch=on_batch).awaitTermination()
-    with running(medallion.start_quarantine(lake, lake.bronze.stream(), on_batch=on_batch)):
-        medallion.start_clean(lake, lake.bronze.stream(), on_batch=on_batch).awaitTermination()
-        with running(medallion.start_alerts(lake, rule, on_batch=on_batch)):
+    bronze = lake.bronze.stream()
+    with running(medallion.start_quarantine(lake, bronze, policy, on_batch=on_batch)):
+        medallion.start_clean(lake, bronze, policy, on_batch=on_batch).awaitTermination()
+        with running(medallion.start_alerts(lake, policy.alert_rule, on_batch=on_batch)):
             recompute_balances(lake)
 
     previous = lake.updates.latest(_SERIES)
@@ -41,18 +39,31 @@ def update(
 
 
 def follow(
-    lake: Lakehouse, raw: DataFrame, every: str, rule: AlertRule = AlertRule()
+    lake: Lakehouse, raw: DataFrame, every: str, policy: Policy = Policy()
 ) -> list[StreamingQuery]:
-    """Keep the bronze and silver tables and the live balances current until the jobs are stopped."""
+    """Keep the bronze and silver tables and the live balances current until the jobs stop."""
+    lake.keep_to_source("silver", "bronze")
     return [
         medallion.start_bronze(lake, raw, every=every),
-        medallion.start_quarantine(lake, lake.bronze.stream(), every=every),
-        medallion.start_clean(lake, lake.bronze.stream(), every=every),
-        medallion.start_alerts(lake, rule, every=every),
+        medallion.start_quarantine(lake, lake.bronze.stream(), policy, every=every),
+        medallion.start_clean(lake, lake.bronze.stream(), policy, every=every),
+        medallion.start_alerts(lake, policy.alert_rule, every=every),
         start_live_balances(lake, every=every),
     ]
 
 
+def silver_source(lake: Lakehouse, raw: DataFrame) -> DataFrame:
+    """The stream for a silver job that runs on its own.
+
+    In a lakehouse that keeps a bronze table, that is the bronze table, brought up to date first.
+    Elsewhere the job reads the raw rows themselves, which saves a copy of them.
+    """
+    if lake.settle("silver", "bronze" if lake.bronze.version() else "raw") == "raw":
+        return raw
+    medallion.start_bronze(lake, raw).awaitTermination()
+    return lake.bronze.stream()
+
+
 def finished_updates(lake: Lakehouse, count: int) -> dict[int, dict[str, DataFrame]]:
     """For each of the last ``count`` finished updates, the five tables by name as it left them."""
     return {
@@ -65,7 +76,7 @@ def finished_updates(lake: Lakehouse, count: int) -> dict[int, dict[str, DataFra
 
 
 def finished_tables(lake: Lakehouse) -> dict[str, DataFrame]:
-    """The five tables by name, as the last finished update left them, whatever was written since."""
+    """The five tables by name as the last finished update left them, whatever was written since."""
     for tables in finished_updates(lake, 1).values():
         return tables
     raise LookupError(f"no update has finished in {lake.root}")

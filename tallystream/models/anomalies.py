@@ -47,9 +47,8 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
             "user_id",
             *(F.coalesce(s, F.lit(0.0)).alias(c) for c, s in zip(columns, surprises.values())),
         )
-        .selectExpr(
-            "*", f"{' + '.join(columns)} AS anomaly_score", f"greatest({ranked}).name AS main_reason"
-        )
+        .withColumn("anomaly_score", F.expr(" + ".join(columns)))
+        .withColumn("main_reason", F.expr(f"greatest({ranked}).name"))
     )
 
 

@@ -3,13 +3,13 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.models import features
+from tallystream.models.evaluation import score_quality
 from tallystream.operators import silver
 from tallystream.session import materialize
 from tallystream.sources.files import Files
@@ -28,49 +28,34 @@ def examples(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
         "user_id",
         "amount",
         "ingested_at",
-        array_to_vector(features.feature_array(FEATURES)).alias("features"),
+        features.feature_array(FEATURES).alias("features"),
     )
     return silver.with_verdicts(rows, reviews)
 
 
-def train(rows: DataFrame) -> LogisticRegressionModel:
+def train(rows: DataFrame) -> GeneralizedLinearRegressionModel:
     """Fit a logistic regression to the examples that have a verdict.
 
-    One neutral example of each class is added as a prior, so that there is a finite model even when
-    all verdicts agree or there are none.
+    With so few features, reweighted least squares needs a handful of passes where gradient descent
+    needs dozens. One neutral example of each class is added as a prior, so that there is a finite
+    model even when all verdicts agree or there are none.
     """
-    prior = rows.sparkSession.range(2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES))), F.col("id").cast("double")
+    prior = rows.sparkSession.range(2, numPartitions=1).selectExpr(
+        f"array_repeat(0D, {len(FEATURES)}) AS features", "id = 1 AS is_fraud"
     )
-    labelled = rows.where("is_fraud IS NOT NULL").selectExpr("features", "double(is_fraud) AS label")
-    return LogisticRegression(regParam=0.01, tol=1e-8).fit(labelled.union(prior))
-
-
-def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """Add ``fraud_score``, the probability of fraud, to examples."""
-    fraud_score = vector_to_array(F.col("probability"))[1].alias("fraud_score")
-    return model.transform(rows).select(*rows.columns, fraud_score)
-
-
-def evaluate(scored: DataFrame) -> dict:
-    """The area under the ROC curve of the score, and of the bare amount to compare it with."""
-    judged = materialize(
-        scored.where("is_fraud IS NOT NULL").selectExpr(
-            "fraud_score", "amount", "double(is_fraud) AS label"
-        )
+    labelled = (
+        rows.where("is_fraud IS NOT NULL")
+        .select("features", "is_fraud")
+        .union(prior)
+        .select(array_to_vector("features").alias("features"), F.expr("double(is_fraud) AS label"))
     )
-    verdicts, frauds = judged.selectExpr("count(*)", "count_if(label = 1)").first()
+    return GeneralizedLinearRegression(family="binomial", regParam=0.001).fit(materialize(labelled))
 
-    def area(column: str) -> float | None:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=column)
-        return evaluator.evaluate(judged) if 0 < frauds < verdicts else None
 
-    return {
-        "verdicts": verdicts,
-        "frauds": frauds,
-        "auc": area("fraud_score"),
-        "amount_auc": area("amount"),
-    }
+def score(model: GeneralizedLinearRegressionModel, rows: DataFrame) -> DataFrame:
+    """Add ``fraud_score``, the probability of fraud, to examples."""
+    chance = features.logistic(model.intercept, model.coefficients.toArray().tolist())
+    return rows.withColumn("fraud_score", chance)
 
 
 def quality_reports(lake: Lakehouse) -> Journal:
@@ -91,8 +76,8 @@ def train_and_score(
     train(rows.where(is_past)).save(draft)
     files.publish(draft, path)
 
-    scored = score(LogisticRegressionModel.load(path), rows.where(~is_past))
-    report = {"path": path, "cutoff": cutoff.isoformat()} | evaluate(scored)
+    scored = score(GeneralizedLinearRegressionModel.load(path), rows.where(~is_past))
+    report = {"path": path, "cutoff": cutoff.isoformat()} | score_quality(scored)
     quality_reports(lake).record("model", number, report)
     _log.info("fraud model on held-out verdicts: %s", report)
     return scored.select("transaction_id", "user_id", "fraud_score")

@@ -1,6 +1,6 @@
 """What the fraud models know about a transaction, as SQL expressions by name."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,3 +71,9 @@ def feature_array(features: Mapping[str, str]) -> Column:
     """The features as an array of doubles, with 0 for what is unknown."""
     values = (f"coalesce(CAST(({value}) AS DOUBLE), 0)" for value in features.values())
     return F.expr(f"array({', '.join(values)})")
+
+
+def logistic(intercept: float, weights: Sequence[float]) -> Column:
+    """The probability that a logistic regression gives the array ``features``."""
+    terms = " + ".join(f"{weight!r}D * features[{i}]" for i, weight in enumerate(weights))
+    return F.expr(f"1 / (1 + exp(-({intercept!r}D + {terms})))")

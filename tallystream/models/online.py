@@ -1,7 +1,7 @@
 """Scoring transactions as they stream in, with a model that follows the verdicts.
 
-Two independent jobs share a journal of models. The learner matches verdicts with their transactions,
-whichever comes first, and refits after each batch. The scorer applies the newest model.
+Two independent jobs share a journal of models. The learner matches verdicts with their
+transactions, whichever comes first, and refits after each batch. The scorer applies the newest one.
 
 The features take a bounded number of combinations, and the verdicts counted per combination are all
 that a logistic regression depends on. Spark does the counting; the fit on those few thousand counts
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.functions.times import micros, time_slot
-from tallystream.models.features import OWN_FEATURES, feature_array, with_hour
+from tallystream.models.features import OWN_FEATURES, feature_array, logistic, with_hour
 from tallystream.schemas import REVIEW
 from tallystream.sources.journal import Journal
 from tallystream.sources.lakehouse import Lakehouse
-from tallystream.sources.playback import play_by
 from tallystream.sources.tables import KeyedTable, TableSpec
+from tallystream.streaming.playback import play_by
 from tallystream.streaming.runner import running, start_batches, start_filling, write_once
 
 EXAMPLES = TableSpec(
@@ -63,8 +63,7 @@ class OnlineModel:
     weights: tuple[float, ...] = (0.0,) * len(OWN_FEATURES)
 
     def score(self) -> Column:
-        terms = " + ".join(f"{weight!r}D * features[{i}]" for i, weight in enumerate(self.weights))
-        return F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {terms})))")
+        return logistic(self.intercept, self.weights)
 
 
 def newest_model(lake: Lakehouse) -> OnlineModel:

@@ -35,7 +35,8 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
     wanted = min(segments, points.count())
     kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=3e-3, maxIter=300)
     for attempt in range(_ATTEMPTS):
-        model = kmeans.setSeed(attempt).setInitMode("random" if attempt else "k-means||").fit(points)
+        start = "random" if attempt else "k-means||"
+        model = kmeans.setSeed(attempt).setInitMode(start).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model
     raise RuntimeError(f"k-means left a segment empty in {_ATTEMPTS} attempts")

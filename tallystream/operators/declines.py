@@ -4,9 +4,11 @@ Each decision depends on all earlier ones, so one user's decisions can't be take
 sequential part is kept small instead. Call an outflow's *shortfall* the amount by which the balance
 would be below zero after it, had nothing ever been declined; that is a plain running sum. The
 outflow is declined exactly if its shortfall exceeds the sum declined before it. So deposits and
-covered outflows drop out, and the rest is sorted and packed into segments in parallel. Only one
-comparison per packed outflow is sequential, and a long history takes it in legs of bounded size,
-one job after the other.
+covered outflows drop out, and the rest is sorted and packed into segments in parallel.
+
+Nearly all users have one segment, which is decided on the spot. The further segments of a long
+history cost one comparison per packed outflow, and are taken in legs of bounded size, one job after
+the other.
 """
 
 from collections.abc import Iterator
@@ -22,6 +24,17 @@ from tallystream.session import stage
 SEGMENT_LINES = 50_000
 SEGMENTS_PER_LEG = 400
 
+_DECIDE_SEGMENT = """
+    aggregate(
+        outflows,
+        struct(0L AS declined_count, 0L AS declined_cents),
+        (so_far, outflow) -> IF(
+            outflow.shortfall > so_far.declined_cents,
+            struct(so_far.declined_count + 1 AS declined_count,
+                   so_far.declined_cents + outflow.cents AS declined_cents),
+            so_far))
+"""
+
 
 def declined_totals(
     shortfalls: DataFrame,
@@ -30,48 +43,39 @@ def declined_totals(
 ) -> DataFrame:
     """``declined_count`` and ``declined_cents`` per user.
 
-    ``shortfalls`` has ``user_id``, ``line_no``, ``shortfall`` and ``cents`` for every outflow with a
-    positive shortfall.
+    ``shortfalls`` has ``user_id``, ``line_no``, ``shortfall`` and ``cents`` for every outflow with
+    a positive shortfall.
     """
     outflow = F.struct("line_no", "shortfall", "cents")
     segments = stage(
         shortfalls.groupBy("user_id", F.expr(f"line_no DIV {segment_lines}").alias("segment"))
         .agg(F.sort_array(F.collect_list(outflow)).alias("outflows"))
-        .selectExpr(
-            "user_id",
-            "segment",
-            "outflows.shortfall",
-            "outflows.cents",
-            "0L AS declined_count",
-            "0L AS declined_cents",
-            f"segment DIV {segments_per_leg} AS leg",
-        ),
+        .withColumn("leg", F.expr(f"(segment + {segments_per_leg - 1}) DIV {segments_per_leg}")),
         "leg",
     )
-    first_leg = _decide(segments.where("leg = 0"))
+    opening = segments.where("leg = 0").selectExpr("user_id", f"inline(array({_DECIDE_SEGMENT}))")
     later = segments.where("leg > 0")
     later_legs = sorted(row.leg for row in later.select("leg").distinct().collect())
     if not later_legs:
-        return first_leg
+        return opening
 
-    first_leg = stage(first_leg)
+    opening = stage(opening)
     long_histories = stage(later.select("user_id").distinct())
-    so_far = first_leg.join(long_histories, "user_id", "left_semi")
+    so_far = opening.join(long_histories, "user_id", "left_semi")
     for leg in later_legs:
-        carried = so_far.selectExpr("*", "-1 AS segment", "array() AS shortfall", "array() AS cents")
-        so_far = stage(_decide(segments.where(f"leg = {leg}").drop("leg").unionByName(carried)))
-    return first_leg.join(long_histories, "user_id", "left_anti").unionByName(so_far)
+        so_far = stage(_decide_leg(segments.where(f"leg = {leg}"), so_far))
+    return opening.join(long_histories, "user_id", "left_anti").unionByName(so_far)
 
 
-def _decide(work: DataFrame) -> DataFrame:
-    """Run through each user's segments in order, starting from the totals that they carry."""
+def _decide_leg(segments: DataFrame, so_far: DataFrame) -> DataFrame:
+    """Run through each user's segments in order, starting from the totals so far."""
 
     def run_through(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def totals(user_id, segments):
+        def totals(user_id, pieces):
             count = declined = 0
-            for segment in segments:
-                count, declined = count + segment.declined_count, declined + segment.declined_cents
-                for shortfall, cents in zip(segment.shortfall.tolist(), segment.cents.tolist()):
+            for piece in pieces:
+                count, declined = count + piece.declined_count, declined + piece.declined_cents
+                for shortfall, cents in zip(piece.shortfall.tolist(), piece.cents.tolist()):
                     if shortfall > declined:
                         count, declined = count + 1, declined + cents
             return user_id, count, declined
@@ -81,8 +85,12 @@ def _decide(work: DataFrame) -> DataFrame:
         while chunk := list(islice(users, 10_000)):
             yield pd.DataFrame(chunk, columns=["user_id", "declined_count", "declined_cents"])
 
+    carried = so_far.selectExpr("*", "-1 AS segment", "array() AS shortfall", "array() AS cents")
     return (
-        work.repartition("user_id")
+        segments.select("user_id", "segment", "outflows.shortfall", "outflows.cents")
+        .selectExpr("*", "0L AS declined_count", "0L AS declined_cents")
+        .unionByName(carried)
+        .repartition("user_id")
         .sortWithinPartitions("user_id", "segment")
         .mapInPandas(run_through, "user_id string, declined_count bigint, declined_cents bigint")
     )

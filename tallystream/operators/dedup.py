@@ -33,3 +33,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """The copy of each transaction id that arrived first."""
     return first_per_key(rows, ["transaction_id"], ["arrival_seq"])
+
+
+def without_ids_of(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop the deduplicated candidates whose transaction id occurs in ``known``.
+
+    An outer join stands in for the anti-join, which the optimizer would move below the
+    deduplication of the candidates, where one id may still have any number of copies.
+    """
+    known_ids = known.select("transaction_id").distinct().withColumn("is_known", F.lit(True))
+    joined = candidates.join(known_ids, "transaction_id", "left")
+    return joined.where("is_known IS NULL").drop("is_known")

@@ -7,7 +7,6 @@ Windows run inside the blocks, and what earlier blocks hand on is added afterwar
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,17 +86,17 @@ class Ordering:
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
-    """Number all rows consecutively in the given order, with one shuffle and no global window."""
-    blocks = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    # One row per partition. Within a partition the generated ids are consecutive.
-    extents = sorted(blocks.groupBy(BLOCK).agg(F.min(name), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in extents), initial=first)
-    shifts = [0] * (extents[-1][0] + 1 if extents else 1)
-    for (block, lowest_id, _), start in zip(extents, starts):
-        shifts[block] = start - lowest_id
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[{BLOCK}]"
-    return blocks.withColumn(name, F.expr(f"{name} + {shift}")).drop(BLOCK)
+    """Number all rows consecutively in the given order, without a global window."""
+    ordering = Ordering([], order)
+    counted = ordering.scan(ordering.split(rows), sums={name: F.lit(1)})
+    return counted.withColumn(name, F.col(name) + (first - 1)).drop(BLOCK)
+
+
+def sequenced(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
+    """Number all rows in the given order, with gaps. This costs one shuffle and nothing else.
+
+    ``order`` must tell all rows apart, so that a retried task gives the same numbers. Another
+    action on the result may cut the partitions elsewhere, so write the result once and read that.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn(name, F.monotonically_increasing_id() + first)

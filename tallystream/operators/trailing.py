@@ -1,7 +1,7 @@
 """Totals over the window that ends at each row's event time, both ends included.
 
 Spark's sliding range frame holds a whole key in one task and adds up every frame anew, which is
-quadratic for a busy key. Both operators here are linear and split every key.
+quadratic for a busy key. The operators here are linear and split every key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.times import floor_div, micros
+from tallystream.operators.dedup import per_key
 from tallystream.operators.ordered import Ordering
 
 _SPANS_PER_SLOT = 5
@@ -19,32 +20,43 @@ _SPANS_PER_SLOT = 5
 def trailing_counts(
     rows: DataFrame, keys: Sequence[str], span: timedelta, counts: Mapping[str, Column]
 ) -> DataFrame:
-    """For each key and event time, how many rows in the window meet each condition.
+    """For each key and event time, how many rows in the window meet each condition."""
+    moments = (
+        rows.where("event_timestamp IS NOT NULL")
+        .groupBy(*keys, "event_timestamp")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    )
+    return with_trailing_totals(moments, keys, span, {name: name for name in counts})
+
+
+def with_trailing_totals(
+    moments: DataFrame, keys: Sequence[str], span: timedelta, totals: Mapping[str, str]
+) -> DataFrame:
+    """Add the window's sums of some columns to a table with one row per key and event time.
 
-    Meant for spans of seconds. Rows are counted per instant first and then cut into slots of five
-    spans, so a group never holds more rows than six spans have microseconds.
+    Meant for spans of seconds. Time is cut into slots of five spans, each with a copy of the span
+    before it, so a group never holds more rows than six spans have microseconds. A row without a
+    time has an empty window.
     """
     reach = micros(span)
     width = reach * _SPANS_PER_SLOT
     instant = F.col("_instant")
     own_slot = floor_div(instant, width)
-    instants = (
-        rows.where("event_timestamp IS NOT NULL")
-        .groupBy(*keys, F.unix_micros("event_timestamp").alias("_instant"))
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
-        .withColumn("_slot", F.explode(F.sequence(own_slot, floor_div(instant + reach, width))))
-    )
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(instant)
+    in_slot = per_key([*keys, "_slot"], [instant])
     until_now = in_slot.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before_window = in_slot.rangeBetween(Window.unboundedPreceding, -reach - 1)
-    in_window = {
-        name: F.sum(name).over(until_now) - F.coalesce(F.sum(name).over(before_window), F.lit(0))
-        for name in counts
-    }
+
+    def in_window(value: str) -> Column:
+        earlier = F.coalesce(F.sum(value).over(before_window), F.lit(0))
+        return F.when(instant.isNull(), 0).otherwise(F.sum(value).over(until_now) - earlier)
+
+    slots = F.sequence(own_slot, floor_div(instant + reach, width))
     return (
-        instants.withColumns(in_window)
-        .where(F.col("_slot") == own_slot)
-        .select(*keys, F.timestamp_micros(instant).alias("event_timestamp"), *counts)
+        moments.withColumn("_instant", F.unix_micros("event_timestamp"))
+        .withColumn("_slot", F.explode_outer(slots))
+        .withColumns({name: in_window(value) for name, value in totals.items()})
+        .where(own_slot.eqNullSafe(F.col("_slot")))
+        .drop("_instant", "_slot")
     )
 
 

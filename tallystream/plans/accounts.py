@@ -9,49 +9,85 @@ from tallystream.sources.inputs import read_clean, read_input
 
 
 def balances_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One balance row per customer, with the latest profile, however often the profile varied."""
+    """One balance row per customer, with the latest profile, however often the profile varied.
+
+    The profile is that of the transaction with the greatest event time. ``profile_count`` says into
+    how many rows the balance table splits the customer.
+    """
     return balances.balances_by_user(read_clean(spark, data_dir))
 
 
 def balances_as_of(
     spark: SparkSession, data_dir: str, *, moment: datetime = datetime(2025, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """The balance table as it stood at an earlier moment, next to the current one."""
+    """The balance table as it stood at an earlier moment, next to the current one.
+
+    The earlier figures cover what had landed before the moment, whatever its event time, so later
+    rows never change them. They are null and 0 for an account that did not exist yet.
+    """
     return balances.balances_as_of(read_clean(spark, data_dir), moment)
 
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statement lines: each transaction and the balance after it, in the order things happened."""
+    """Statement lines: each transaction and the balance after it, in the order things happened.
+
+    Each customer starts from their opening balances. A late event takes its place by event time,
+    and one without a time comes last.
+    """
     return statements.running_balance(*_clean_and_opening(spark, data_dir))
 
 
 def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's flows and closing balance on every business day, idle ones included."""
+    """Each customer's flows and closing balance on every business day, idle ones included.
+
+    A business day is a UTC day on which anybody transacted. A customer's rows begin with their
+    first transaction, on top of their opening balances.
+    """
     return balances.daily_closing_balances(*_clean_and_opening(spark, data_dir))
 
 
 def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a customer's running balance was below zero."""
+    """The stretches in which a customer's running balance was below zero.
+
+    One row per stretch, with the transaction that began it and the lowest balance. ``ended_at`` is
+    null while it lasts.
+    """
     return statements.overdraft_episodes(*_clean_and_opening(spark, data_dir))
 
 
 def funds_checked_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What balances would be if outflows without enough funds had been declined on arrival."""
+    """What balances would be if outflows without enough funds had been declined on arrival.
+
+    One row per customer, from their opening balances on. A declined outflow changes nothing and is
+    not retried.
+    """
     return statements.funds_checked_balances(*_clean_and_opening(spark, data_dir))
 
 
 def late_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed days that late transactions changed afterwards, per bank, and by how much."""
+    """The closed days that late transactions changed afterwards, per bank, and by how much.
+
+    A transaction is late here if it landed on a later UTC day than it happened. One row per day and
+    bank that has any, with the net flow at the close and in the end.
+    """
     return lateness.late_restatements(read_clean(spark, data_dir))
 
 
 def bank_channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volumes, flows and customers by bank and channel, with subtotals and a grand total."""
+    """Volumes, flows and customers by bank and channel, with subtotals and a grand total.
+
+    ``grain`` tells the four levels apart, also from a bank or channel that is null in the data.
+    Customers are counted exactly at each level.
+    """
     return balances.bank_channel_rollup(read_clean(spark, data_dir))
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's names, banks and accounts over time, which is why balances split into rows."""
+    """Each customer's names, banks and accounts over time, which is why balances split into rows.
+
+    One row per run of consecutive transactions under the same profile, valid until the next run
+    begins. Returning to an earlier profile starts a new version.
+    """
     return profiles.profile_history(read_clean(spark, data_dir))
 
 

@@ -8,20 +8,28 @@ from tallystream.functions.rules import AlertRule
 from tallystream.operators import gold, messages, silver
 from tallystream.operators.dedup import first_arrivals
 from tallystream.reports import dashboard
-from tallystream.sources.inputs import read_clean, read_input, read_raw
+from tallystream.sources.inputs import read_clean, read_raw, read_topic
 
 _ALERT_COLUMNS = schemas.without(schemas.ALERT, "flagged_at")
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the topic with its payload decoded, for a look at what is yet to land."""
-    decoded = messages.decode(read_input(spark, data_dir, "transaction_events"))
+    """Every message of the topic with its payload decoded, for a look at what is yet to land.
+
+    One row per shard and offset. A payload that is no JSON object has ``is_object`` false and no
+    other values. A quoted amount is null.
+    """
+    decoded = messages.decode(read_topic(spark, data_dir))
     return decoded.select(*schemas.TOPIC_POSITION, "is_object", *schemas.EVENT)
 
 
 def ingest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The front door's verdict on every message: ``ok``, or the reason to archive it."""
-    screened = messages.screen(read_input(spark, data_dir, "transaction_events"))
+    """The front door's verdict on every message: ``ok``, or the reason to archive it.
+
+    The checks are, in order: a JSON object, a non-empty transaction id and user id, an amount that
+    is a number and not 0, one that is not negative, and a known type.
+    """
+    screened = messages.screen(read_topic(spark, data_dir))
     verdict = F.coalesce("error_reason", F.lit("ok")).alias("verdict")
     return screened.select(*schemas.TOPIC_POSITION, "transaction_id", verdict)
 
@@ -32,7 +40,10 @@ def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dlq_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invalid raw rows, each with the first rule it breaks."""
+    """The invalid raw rows, each with the first rule it breaks.
+
+    Copies count. A row whose only fault is a null type is not among them.
+    """
     rows = silver.quarantined(read_raw(spark, data_dir))
     return rows.select(*schemas.without(schemas.QUARANTINE, "failed_at"))
 
@@ -43,12 +54,20 @@ def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed and valid transactions, each once."""
+    """The typed and valid transactions, each once.
+
+    An id's first arrival decides, so an id whose first copy is invalid is absent. An unreadable
+    event time becomes null and the row stays.
+    """
     return read_clean(spark, data_dir).select(*schemas.EVENT)
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean withdrawals and large amounts, with their category."""
+    """The clean withdrawals and large amounts, with their category.
+
+    The category goes by the amount alone: ``large_withdrawal`` above 100,000, whatever the type,
+    and ``high_value_transaction`` for every smaller withdrawal.
+    """
     return silver.alerts(read_clean(spark, data_dir)).select(*_ALERT_COLUMNS)
 
 
@@ -59,30 +78,50 @@ def large_withdrawal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance, totals and last activity of each account, straight from the raw table."""
+    """Balance, totals and last activity of each account, straight from the raw table.
+
+    One row per user, name, bank and account number, so a customer whose profile varies has several.
+    Transfers count as withdrawals and credit nobody.
+    """
     return gold.balances(read_clean(spark, data_dir))
 
 
 def total_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many transactions were received and how many were processed."""
+    """How many transactions were received and how many were processed.
+
+    One row: all raw rows, the clean ones, their distinct users and the sum of their amounts.
+    """
     return dashboard.total_processed(read_raw(spark, data_dir), read_clean(spark, data_dir))
 
 
 def duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of valid events that are repeats, which deduplication catches."""
+    """The share of valid events that are repeats, which deduplication catches.
+
+    One row: the valid rows, their distinct ids, the difference and its share.
+    ``approx_duplicate_rate`` gives the same without a shuffle of the ids.
+    """
     return dashboard.duplicate_rate(read_raw(spark, data_dir))
 
 
 def quarantine_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine by error reason."""
+    """The quarantine by error reason.
+
+    One row per reason that occurs, with its rows and their share. Every copy of a bad event counts.
+    """
     return dashboard.quarantine_breakdown(dlq_events(spark, data_dir))
 
 
 def alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraud alerts by category."""
+    """The fraud alerts by category.
+
+    One row per category, with its alerts, how many of them are withdrawals, their users and money.
+    """
     return dashboard.alert_breakdown(fraud_alerts(spark, data_dir))
 
 
 def top_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest balances."""
+    """The ten highest balances.
+
+    Places count from 1. Equal balances go by user, name, bank and account number.
+    """
     return dashboard.top_balances(user_balances(spark, data_dir))

@@ -5,41 +5,64 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystream.jobs import summaries
 from tallystream.operators.messages import topic_ids
 from tallystream.reports import estimates
-from tallystream.sources.inputs import read_clean, read_input, read_raw
+from tallystream.sources.inputs import read_clean, read_raw, read_topic
 from tallystream.sources.lakehouse import Lakehouse
 
 
 def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duplicate rate, estimated without keeping or shuffling the ids."""
+    """The duplicate rate, estimated without keeping or shuffling the ids.
+
+    The valid rows are exact, and their distinct ids are good to within 2%.
+    """
     return estimates.duplicate_rate(read_raw(spark, data_dir))
 
 
 def approx_active_users(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Daily and trailing weekly active customers, from stored daily sketches."""
+    """Daily and trailing weekly active customers, from stored daily sketches.
+
+    One row per UTC day, good to within 5%. The sketches combine into any longer period without
+    another look at the transactions.
+    """
     stored = summaries.store_daily_users(Lakehouse(spark, target), read_clean(spark, data_dir))
     return estimates.active_users(stored)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme amounts per type and channel, to calibrate alert thresholds."""
+    """Typical and extreme amounts per type and channel, to calibrate alert thresholds.
+
+    The median and the 90th and 99th percentile are amounts that occurred, within 0.1% of their
+    rank.
+    """
     return estimates.amount_quantiles(read_clean(spark, data_dir))
 
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long transactions take to land, by day, which shows outages and the late tail."""
+    """How long transactions take to land, by day, which shows outages and the late tail.
+
+    One row per UTC day of landing. The greatest lag is exact, and the percentiles are within 0.1%
+    of their rank.
+    """
     return estimates.ingest_lag(read_clean(spark, data_dir))
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users and transaction ids that flood the input, such as a client in a retry loop."""
+    """The users and transaction ids that flood the input, such as a client in a retry loop.
+
+    Every value that fills a thousandth of the raw rows appears, and none with less than half of
+    that.
+    """
     return estimates.heavy_senders(read_raw(spark, data_dir))
 
 
 def approx_seen_ids(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Screen the topic's ids against a stored filter, so that only possible repeats need history."""
+    """Screen the topic's ids against a stored filter, so that only possible repeats need history.
+
+    One row per id on the topic. ``maybe_seen`` is true for every id that has landed, and for under
+    1% of the others.
+    """
     lake = Lakehouse(spark, target)
     summaries.store_seen_ids(lake, read_raw(spark, data_dir))
-    ids = topic_ids(read_input(spark, data_dir, "transaction_events")).drop("first_broker_time")
+    ids = topic_ids(read_topic(spark, data_dir)).drop("first_broker_time")
     return summaries.screen_ids(lake, ids)

@@ -11,50 +11,84 @@ from tallystream.sources.lakehouse import Lakehouse
 
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-frequency fraud: six or more transactions by one user within two seconds."""
+    """High-frequency fraud: six or more transactions by one user within two seconds.
+
+    One row per transaction that ends such a window, by event time and with both ends included.
+    Resends add nothing.
+    """
     transactions = read_clean(spark, data_dir)
     return bursts.burst_alerts(transactions, bursts.HIGH_FREQUENCY, "events_in_window")
 
 
 def repeated_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated-amount fraud: one amount three or more times by one user within two seconds."""
+    """Repeated-amount fraud: one amount three or more times by one user within two seconds.
+
+    One row per transaction that ends such a window. Other amounts in between don't matter.
+    """
     transactions = read_clean(spark, data_dir)
     return bursts.burst_alerts(transactions, bursts.REPEATED_AMOUNT, "repeats_in_window")
 
 
 def user_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A watch list of the users with bursts, repeated amounts or large withdrawals."""
+    """A watch list of the users with bursts, repeated amounts or large withdrawals.
+
+    One row per user with any hit. ``flagged_amount`` counts each transaction once, however many
+    patterns it matches.
+    """
     return bursts.user_risk_summary(read_clean(spark, data_dir))
 
 
 def split_outflow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outflows that each stay within the alert threshold but together exceed it within a day."""
+    """Outflows that each stay within the alert threshold but together exceed it within a day.
+
+    One row per small withdrawal or transfer at which its user's small outflows of the last 24 hours
+    add up to more than 100,000.
+    """
     return amounts.split_outflows(read_clean(spark, data_dir))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts above ten times the customer's median, which one threshold for everyone misses."""
+    """Amounts above ten times the customer's median, which one threshold for everyone misses.
+
+    The median is the exact lower one. Customers with fewer than ten transactions are not judged.
+    """
     return amounts.amount_outliers(read_clean(spark, data_dir))
 
 
 def profile_mismatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions on an account other than the one registered for the user at that time."""
+    """Transactions on an account other than the one registered for the user at that time.
+
+    ``finding`` is ``no_profile``, ``other_bank`` or ``other_account``, against the version of the
+    register that was in effect when the transaction happened. Names are not compared.
+    """
     register = read_input(spark, data_dir, "user_profiles")
     return profiles.profile_mismatches(read_clean(spark, data_dir), register)
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert rule and its strict variant at several thresholds, against analysts' verdicts."""
+    """The alert rule and its strict variant at several thresholds, against analysts' verdicts.
+
+    One row per rule and threshold. ``hit_rate`` is the share of fraud among its reviewed alerts,
+    and ``recall`` the share of confirmed fraud that it would have flagged.
+    """
     return amounts.threshold_sweep(*_clean_and_reviews(spark, data_dir))
 
 
 def linked_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of users who are linked, directly or through others, by using the same account."""
+    """The groups of users who are linked, directly or through others, by using the same account.
+
+    One row per user. A ring is named after its lowest user id, and a user without links is a ring
+    of one.
+    """
     return network.account_rings(read_clean(spark, data_dir))
 
 
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of confirmed fraud, spread to users who share accounts, to rank whom to check."""
+    """The risk of confirmed fraud, spread to users who share accounts, to rank whom to check.
+
+    One row per user. ``own_risk`` is the share of fraud among their verdicts, and ``risk`` is what
+    ten steps of averaging over shared accounts make of it.
+    """
     return network.propagate_risk(*_clean_and_reviews(spark, data_dir))
 
 
@@ -65,7 +99,12 @@ def fraud_classifier(
     target: str | None = None,
     cutoff: datetime = datetime(2025, 1, 6, tzinfo=UTC),
 ) -> DataFrame:
-    """Learn from the verdicts on transactions before the cutoff, and score those from then on."""
+    """Learn from the verdicts on transactions before the cutoff, and score those from then on.
+
+    One row per clean transaction that landed from the cutoff on, with its probability of fraud. The
+    model is saved in the lakehouse, next to a report of how it did on the held-out verdicts. No
+    score depends on those verdicts or on later arrivals.
+    """
     lake = Lakehouse(spark, target)
     return classifier.train_and_score(lake, *_clean_and_reviews(spark, data_dir), cutoff)
 
@@ -73,17 +112,28 @@ def fraud_classifier(
 def online_fraud_model(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Score transactions as they stream in, while verdicts refresh the model week by week."""
+    """Score transactions as they stream in, while verdicts refresh the model week by week.
+
+    One row per clean transaction, with its score, the model that gave it and the number of verdicts
+    which that model had seen. Before the first verdict, every score is 0.5.
+    """
     return online.backtest(Lakehouse(spark, target), *_clean_and_reviews(spark, data_dir))
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each transaction is from its customer's usual amounts, pace, hours and channels."""
+    """How far each transaction is from its customer's usual amounts, pace, hours and channels.
+
+    One row per clean transaction, with a surprise for each of the four, their sum and the name of
+    the greatest. It needs no verdicts.
+    """
     return anomalies.anomaly_scores(read_clean(spark, data_dir))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of customers by activity and flows, so that each can get its own thresholds."""
+    """Five groups of customers by activity and flows, so that each can get its own thresholds.
+
+    One row per customer, with their totals and a segment from 0 to 4. The numbers carry no order.
+    """
     return segments.user_segments(read_clean(spark, data_dir))
 
 

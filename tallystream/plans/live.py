@@ -5,18 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.jobs.update import update
+from tallystream.plans.medallion import silver_deliveries, updated
 from tallystream.sources.inputs import read_raw, stream_input
 from tallystream.sources.lakehouse import Lakehouse
-from tallystream.sources.playback import deliveries
 from tallystream.streaming import bounded_dedup, bursts, cases, health, live_tables, pass_through
 from tallystream.streaming.medallion import start_clean
+from tallystream.streaming.playback import deliveries
 
 
 def stream_balance_upsert(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep the balances current by upserting the accounts that each batch touches."""
+    """Keep the balances current by upserting the accounts that each batch touches.
+
+    The table ``live_balances`` equals the recomputed one, at a cost that goes with the batch rather
+    than with history. Readers never see half a batch.
+    """
     lake = Lakehouse(spark, target)
     _after_clean(lake, data_dir, batch_size, live_tables.start_live_balances)
     return lake.keyed_table(live_tables.LIVE_BALANCES).read()
@@ -25,7 +29,10 @@ def stream_balance_upsert(
 def stream_hourly_volume(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep hourly counts and amounts per channel and type, correcting hours for late events."""
+    """Keep hourly counts and amounts per channel and type, correcting hours for late events.
+
+    Hours are UTC hours of event time, and a late row counts in its own hour however late it is.
+    """
     lake = Lakehouse(spark, target)
     _after_clean(lake, data_dir, batch_size, live_tables.start_hourly_volume)
     return lake.keyed_table(live_tables.HOURLY_VOLUME).read()
@@ -34,7 +41,11 @@ def stream_hourly_volume(
 def stream_burst_alerts(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Raise burst alerts as events arrive, also when a burst spans batches or is out of order."""
+    """Raise burst alerts as events arrive, also when a burst spans batches or is out of order.
+
+    One row per transaction and pattern: six transactions, or three of one amount, by a user within
+    two seconds. A late row can raise alerts on rows that arrived before it.
+    """
     lake = Lakehouse(spark, target)
     _after_clean(lake, data_dir, batch_size, bursts.start_burst_alerts)
     return lake.table(bursts.BURST_ALERTS).read()
@@ -43,7 +54,11 @@ def stream_burst_alerts(
 def stream_alert_cases(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Bundle each user's alerts that lie close in time, so that analysts review them as one."""
+    """Bundle each user's alerts that lie close in time, so that analysts review them as one.
+
+    One row per case. A pause of more than 30 minutes starts a new one, and a late alert may merge
+    two.
+    """
     lake = Lakehouse(spark, target)
     _after_clean(lake, data_dir, batch_size, cases.start_alert_cases)
     return lake.keyed_table(cases.ALERT_CASES).read()
@@ -52,7 +67,11 @@ def stream_alert_cases(
 def stream_pass_through(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Match large deposits with the outflows that pass them on within minutes, as both arrive."""
+    """Match large deposits with the outflows that pass them on within minutes, as both arrive.
+
+    One row per deposit of at least 50,000 and outflow of 90% to 100% of it by the same user within
+    ten minutes. Either may arrive first.
+    """
     lake = Lakehouse(spark, target)
     _after_clean(lake, data_dir, batch_size, pass_through.start_pass_throughs)
     return lake.table(pass_through.PASS_THROUGHS).read()
@@ -61,7 +80,11 @@ def stream_pass_through(
 def stream_alert_status(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep the review queue current by merging the stream of verdicts into that of the alerts."""
+    """Keep the review queue current by merging the stream of verdicts into that of the alerts.
+
+    One row per alert: confirmed, cleared or open, by the latest decided review. A review may come
+    before its alert.
+    """
     lake = Lakehouse(spark, target)
     reviews = stream_input(spark, data_dir, "fraud_reviews")
     _after_clean(lake, data_dir, batch_size, live_tables.start_review_queue, reviews)
@@ -71,7 +94,11 @@ def stream_alert_status(
 def stream_bounded_dedup(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Deduplicate with bounded memory, sending rows that come too late to a side output."""
+    """Deduplicate with bounded memory, sending rows that come too late to a side output.
+
+    Valid rows that land within four hours of their event time are ``accepted``, once per id and
+    time. All other valid rows are ``late``, copies too, so none is lost.
+    """
     lake = Lakehouse(spark, target)
     for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
         bounded_dedup.deduplicate(lake, raw)
@@ -81,7 +108,11 @@ def stream_bounded_dedup(
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Watch the share of bad messages on the topic over a sliding hour."""
+    """Watch the share of bad messages on the topic over a sliding hour.
+
+    One row per window that starts on a UTC quarter hour and has messages. Bad ones are those that
+    the archive takes.
+    """
     lake = Lakehouse(spark, target)
     for messages in deliveries(lake, data_dir, "transaction_events", batch_size):
         live_tables.start_topic_quality(lake, messages).awaitTermination()
@@ -95,11 +126,8 @@ def stream_health_metrics(
 
     The figures are about change from batch to batch, so by default history comes in three batches.
     """
-    lake = Lakehouse(spark, target)
     batch_size = batch_size or read_raw(spark, data_dir).count() // 3 + 1
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
-        update(lake, raw)
-    return health.batch_health(lake)
+    return health.batch_health(updated(Lakehouse(spark, target), data_dir, batch_size))
 
 
 def _after_clean(
@@ -110,6 +138,6 @@ def _after_clean(
     *inputs: DataFrame,
 ) -> None:
     """Run each delivery through the clean stream and then through a job that follows its table."""
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
+    for raw in silver_deliveries(lake, data_dir, batch_size):
         start_clean(lake, raw).awaitTermination()
         start_job(lake, *inputs).awaitTermination()

@@ -1,18 +1,21 @@
 """The main flow: from the topic through the bronze and silver tables to the balances."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream import schemas
+from tallystream.functions.rules import Policy
 from tallystream.jobs import audits
 from tallystream.jobs.backfills import load_clean
 from tallystream.jobs.balances import recompute_balances
-from tallystream.jobs.update import dashboard, update
+from tallystream.jobs.update import dashboard, silver_source, update
 from tallystream.reports.topic import archive_by_day
 from tallystream.sources.archive import read_archive
-from tallystream.sources.inputs import read_raw, stream_raw
+from tallystream.sources.inputs import read_raw
 from tallystream.sources.lakehouse import Lakehouse
-from tallystream.sources.playback import deliveries
 from tallystream.streaming import ingest, medallion
+from tallystream.streaming.playback import deliveries
 
 
 def topic_ingest_job(
@@ -23,7 +26,11 @@ def topic_ingest_job(
     archive: str | None = None,
     batch_size: int | None = None,
 ) -> DataFrame:
-    """Land every message once and unfiltered, archive the bad ones, and return the raw table."""
+    """Land every message once and unfiltered, archive the bad ones, and return the raw table.
+
+    One row per shard and offset. Resent, invalid and broken messages all land, so that any later
+    rule can be applied to the whole history. A broken one has only its ``raw_payload``.
+    """
     lake = Lakehouse(spark, target, archive=archive)
     for messages in deliveries(lake, data_dir, "transaction_events", batch_size):
         ingest.ingest(lake, messages)
@@ -31,23 +38,39 @@ def topic_ingest_job(
 
 
 def bad_event_archive_job(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    archive: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
-    """Archive the messages that fail at the front door, and return the archive read back."""
-    return _archived(Lakehouse(spark, target), data_dir, batch_size).drop("archive_date")
+    """Archive the messages that fail at the front door, and return the archive read back.
+
+    One JSON record per bad message, with the verbatim payload and the first check that it failed,
+    in folders by the UTC day on which the topic took it.
+    """
+    lake = Lakehouse(spark, target, archive=archive)
+    return _archived(lake, data_dir, batch_size).drop("archive_date")
 
 
 def archive_daily_report(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession, data_dir: str, *, target: str | None = None, archive: str | None = None
 ) -> DataFrame:
-    """Query the archive where it lies: bad messages and their senders by day, reason and channel."""
-    return archive_by_day(_archived(Lakehouse(spark, target), data_dir))
+    """Query the archive where it lies: bad messages and their senders by day, reason and channel.
+
+    The archive is brought up to date first. The day comes from the folders' names.
+    """
+    return archive_by_day(_archived(Lakehouse(spark, target, archive=archive), data_dir))
 
 
 def bronze_stream_job(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Follow the raw table, and return the bronze table that the silver jobs read."""
+    """Follow the raw table, and return the bronze table that the silver jobs read.
+
+    Rows are appended unchanged. The copy shields the silver jobs from rewrites of the source.
+    """
     lake = Lakehouse(spark, target)
     for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
         medallion.start_bronze(lake, raw).awaitTermination()
@@ -57,9 +80,12 @@ def bronze_stream_job(
 def quarantine_stream_job(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Quarantine each invalid event with the first rule it breaks, and return that table."""
+    """Quarantine each invalid event with the first rule it breaks, and return that table.
+
+    A bad event that was sent twice is there twice, each time with its payload for a repair.
+    """
     lake = Lakehouse(spark, target)
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
+    for raw in silver_deliveries(lake, data_dir, batch_size):
         medallion.start_quarantine(lake, raw).awaitTermination()
     return lake.quarantine.read().drop("failed_at")
 
@@ -67,9 +93,13 @@ def quarantine_stream_job(
 def clean_stream_job(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep the typed and valid table in which each transaction appears once, and return it."""
+    """Keep the typed and valid table in which each transaction appears once, and return it.
+
+    An id's first arrival decides. Later copies are dropped however late they come and whatever
+    they change, also after a restart.
+    """
     lake = Lakehouse(spark, target)
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
+    for raw in silver_deliveries(lake, data_dir, batch_size):
         medallion.start_clean(lake, raw).awaitTermination()
     return lake.clean.read().drop("processed_at")
 
@@ -77,16 +107,24 @@ def clean_stream_job(
 def fraud_alert_stream_job(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Flag withdrawals and large amounts as they reach the clean table, and return the alerts."""
+    """Flag withdrawals and large amounts as they reach the clean table, and return the alerts.
+
+    The alerts follow the stored clean table alone, so no invalid row or resend ever raises one.
+    """
     lake = Lakehouse(spark, target)
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
+    for raw in silver_deliveries(lake, data_dir, batch_size):
         medallion.start_clean(lake, raw).awaitTermination()
         medallion.start_alerts(lake).awaitTermination()
     return lake.alerts.read().drop("flagged_at")
 
 
-def user_balances_job(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Recompute the serving table of balances from the whole clean table, and return it."""
+def user_balances_job(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Recompute the serving table of balances from the whole clean table, and return it.
+
+    One row per user, name, bank and account number. Readers see the old table or the new one.
+    """
     lake = with_clean_table(spark, data_dir, target)
     recompute_balances(lake)
     return lake.balances.read()
@@ -95,49 +133,107 @@ def user_balances_job(spark: SparkSession, data_dir: str, *, target: str | None
 def medallion_update_job(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Update all five tables from the raw table, and return what each of them then holds."""
-    lake = Lakehouse(spark, target)
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
-        update(lake, raw)
+    """Update all five tables from the raw table, and return what each of them then holds.
+
+    Bronze, quarantine, clean and alerts take only the raw rows that are new; the balances are
+    recomputed. One row per table gives its quality tag and its stored rows, users and money.
+    """
+    return audits.table_summary(updated(Lakehouse(spark, target), data_dir, batch_size))
+
+
+def lossless_update_job(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
+) -> DataFrame:
+    """Update all five tables so that nothing but true repeats is dropped, and summarize them.
+
+    Unlike ``medallion_update_job``, this quarantines rows with a null type, and books a valid retry
+    that follows an invalid first copy.
+    """
+    lake = updated(Lakehouse(spark, target), data_dir, batch_size, Policy(lossless=True))
     return audits.table_summary(lake)
 
 
 def topic_to_balances_job(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    archive: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
-    """Go from the topic to the balances in one run, moving each balance once per transaction."""
-    lake = Lakehouse(spark, target)
+    """Go from the topic to the balances in one run, moving each balance once per transaction.
+
+    This lands and archives the new messages, updates all five tables from the landed rows and
+    returns the balance table. Copies of an id count in the order in which the topic took them.
+    """
+    lake = Lakehouse(spark, target, archive=archive)
     for messages in deliveries(lake, data_dir, "transaction_events", batch_size):
         ingest.ingest(lake, messages)
-        update(lake, lake.raw.stream())
+        update(lake, ingest.landed(lake))
     return lake.balances.read()
 
 
 def dashboard_refresh_job(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Update the stored tables, and return the five dashboard widgets from that one state."""
-    lake = Lakehouse(spark, target)
-    update(lake, stream_raw(spark, data_dir))
-    return dashboard(lake)
+    """Update the stored tables, and return the five dashboard widgets from that one state.
+
+    The widgets are the transactions processed, the duplicate rate, the quarantine by reason, the
+    alerts by category and the ten highest balances, as rows of widget, label, place and figure.
+    """
+    return dashboard(updated(Lakehouse(spark, target), data_dir))
 
 
-def idempotency_proof(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Show that ids repeat in the raw table and never in the stored clean table."""
+def idempotency_proof(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Show that ids repeat in the raw table and never in the stored clean table.
+
+    One row for each of the two. Should a clean id repeat, ``repeated_clean_ids`` lists it.
+    """
     lake = with_clean_table(spark, data_dir, target)
     return audits.idempotency_proof(lake, read_raw(spark, data_dir))
 
 
+def table_reconciliation(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Update the stored tables, and check each against what the table above it says it should hold.
+
+    One row per silver and gold table. Any missing or surplus row means that something was lost,
+    doubled or altered on the way.
+    """
+    return audits.reconcile(updated(Lakehouse(spark, target), data_dir))
+
+
+def updated(
+    lake: Lakehouse, data_dir: str, batch_size: int | None = None, policy: Policy = Policy()
+) -> Lakehouse:
+    """The lakehouse, with all five tables brought up to the data folder's raw table."""
+    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
+        update(lake, raw, policy)
+    return lake
+
+
 def with_clean_table(spark: SparkSession, data_dir: str, target: str | None) -> Lakehouse:
     """The lakehouse at ``target``, with its clean table loaded or brought up to the raw table."""
     lake = Lakehouse(spark, target)
     if lake.clean.version() == 0:
         load_clean(lake, read_raw(spark, data_dir))
     else:
-        medallion.start_clean(lake, stream_raw(spark, data_dir)).awaitTermination()
+        for raw in silver_deliveries(lake, data_dir):
+            medallion.start_clean(lake, raw).awaitTermination()
     return lake
 
 
+def silver_deliveries(
+    lake: Lakehouse, data_dir: str, batch_size: int | None = None
+) -> Iterator[DataFrame]:
+    """The data folder's raw table, delivered to a silver job that runs on its own."""
+    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
+        yield silver_source(lake, raw)
+
+
 def _archived(lake: Lakehouse, data_dir: str, batch_size: int | None = None) -> DataFrame:
     for messages in deliveries(lake, data_dir, "transaction_events", batch_size):
         ingest.start_archive(lake, messages).awaitTermination()

@@ -3,76 +3,165 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.reports import backlog, duplicates, lateness, quality, topic
-from tallystream.sources.inputs import read_clean, read_input, read_raw
+from tallystream.sources.inputs import read_clean, read_input, read_raw, read_topic
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows pass and fail each validation rule, before and after deduplication."""
+    """How many rows pass and fail each validation rule, before and after deduplication.
+
+    One row per rule. The ``raw_`` counts cover all rows; the others cover the first copy of each
+    id, which is what the clean job judges. A row can fail several rules.
+    """
     return quality.expectation_metrics(read_raw(spark, data_dir))
 
 
 def routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each day's rows went, so that none is dropped without a trace."""
+    """Where each day's rows went, so that none is dropped without a trace.
+
+    One row per UTC day of landing. Its rows split into quarantined, unrouted (a null type), clean,
+    duplicates of a clean row, and valid rows shadowed by an invalid first copy.
+    """
     return quality.routing_audit(read_raw(spark, data_dir))
 
 
 def event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares of normal, duplicate, late, large and each kind of malformed event."""
+    """The shares of normal, duplicate, late, large and each kind of malformed event.
+
+    Every raw row has the first kind that fits: its quarantine reason, unrouted, duplicate, late by
+    an hour or more, large, normal.
+    """
     return quality.event_mix(read_raw(spark, data_dir))
 
 
 def rule_set_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Front-door against quarantine verdicts, which explains why their counts differ."""
+    """Front-door against quarantine verdicts, which explains why their counts differ.
+
+    One row per pair of verdicts that occurs among the raw rows, agreeing pairs too.
+    """
     return quality.rule_set_disagreement(read_raw(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event column's nulls, NaNs and empty texts, so that no kind of gap goes unseen."""
+    """Each event column's nulls, NaNs and empty texts, so that no kind of gap goes unseen.
+
+    One row per column. The counts of null, NaN, empty and present values add up to the table's
+    rows, and the distinct present values are counted exactly.
+    """
     return quality.column_profile(read_raw(spark, data_dir))
 
 
+def missing_amount_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What senders really sent where an amount landed as null or as NaN.
+
+    One row per way of landing and of sending. An absent amount that landed as NaN was changed by
+    the loader, and slips past every check for null.
+    """
+    return quality.missing_amount_origins(read_raw(spark, data_dir))
+
+
 def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the quarantine still needs attention, by reason and age."""
+    """How much of the quarantine still needs attention, by reason and age.
+
+    One row per reason and status: a valid copy exists, a correction was handed in, or the row is
+    open. Rows count as overdue seven days before the latest landing.
+    """
     corrections = read_input(spark, data_dir, "dlq_corrections")
     return backlog.quarantine_backlog(read_raw(spark, data_dir), corrections)
 
 
 def duplicate_ids_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that landed more than once, as plain resends or as copies that disagree."""
+    """The ids that landed more than once, as plain resends or as copies that disagree.
+
+    One row per such id. ``versions`` counts its different combinations of user, type, amount and
+    time, so 1 means plain resends.
+    """
     return duplicates.resent_ids(read_raw(spark, data_dir))
 
 
 def shadowed_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid retries that never reach the clean table because an invalid copy came first."""
+    """Valid retries that never reach the clean table because an invalid copy came first.
+
+    One row per such id, with the arrival that blocks it and its first valid copy.
+    ``lossless_update_job`` books these.
+    """
     return duplicates.shadowed_retries(read_raw(spark, data_dir))
 
 
 def suspected_double_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments booked twice under different ids, which deduplication by id can't catch."""
+    """Payments booked twice under different ids, which deduplication by id can't catch.
+
+    One row per clean transaction that has the user, type, amount and instant of an earlier one,
+    with the earliest one's id.
+    """
     return duplicates.double_posts(read_clean(spark, data_dir))
 
 
+def respelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resends that were booked again because their id came back recased or padded.
+
+    Deduplication compares ids exactly. This gives one row per clean transaction whose id equals an
+    earlier one's but for case and surrounding spaces, with the earliest spelling.
+    """
+    return duplicates.respelled_ids(read_clean(spark, data_dir))
+
+
 def dedup_horizon_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a limited memory for ids would cost in escaped copies and refused transactions."""
+    """What a limited memory for ids would cost in escaped copies and refused transactions.
+
+    One row each for 1, 3, 4, 24 and 168 hours: the copies that land later than that after their
+    first, and the clean transactions that land later than that after they happened.
+    """
     return duplicates.horizon_sizing(read_raw(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that arrived an hour or more behind the newest event time already seen."""
+    """The transactions that arrived an hour or more behind the newest event time already seen.
+
+    One row per such clean transaction. The newest time is that of any user's earlier arrivals, so
+    these are the rows that a watermark of one hour would put at risk.
+    """
     return lateness.late_arrivals(read_clean(spark, data_dir))
 
 
+def landing_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of more than an hour in which nothing landed, and balances stood still.
+
+    One row per stretch, from the last landing before it to the first one after it.
+    """
+    return lateness.landing_outages(read_raw(spark, data_dir))
+
+
 def topic_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions on the topic that never landed, told apart into loss and backlog."""
-    messages = read_input(spark, data_dir, "transaction_events")
-    return topic.unlanded_ids(messages, read_raw(spark, data_dir))
+    """The transactions on the topic that never landed, told apart into loss and backlog.
+
+    One row per such id. It is ``lost`` if rows have landed since the topic first took it, and
+    ``pending`` otherwise.
+    """
+    return topic.unlanded_ids(read_topic(spark, data_dir), read_raw(spark, data_dir))
+
+
+def topic_shard_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shard's share of the topic and the gaps in its offsets.
+
+    One row per shard. A high share means that senders choose their keys badly, and a missing offset
+    that a message was lost before it could land.
+    """
+    return topic.shard_health(read_input(spark, data_dir, "transaction_events"))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types that senders really use, and when each first appeared."""
-    return topic.schema_drift(read_input(spark, data_dir, "transaction_events"))
+    """The keys and value types that senders really use, and when each first appeared.
+
+    One row per top-level key and JSON type, with its messages, its first and last time, and whether
+    the message contract expects it.
+    """
+    return topic.schema_drift(read_topic(spark, data_dir))
 
 
 def message_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every breach of the message contract by each message, not just the first."""
-    return topic.contract_breaches(read_input(spark, data_dir, "transaction_events"))
+    """Every breach of the message contract by each message, not just the first.
+
+    One row per message and key that is missing, has the wrong type or has a bad value. A payload
+    that is no JSON object gives a single row. Further keys are allowed.
+    """
+    return topic.contract_breaches(read_topic(spark, data_dir))

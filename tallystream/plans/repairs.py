@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from tallystream import schemas
 from tallystream.jobs import backfills, balances, repairs
 from tallystream.plans.medallion import with_clean_table
-from tallystream.sources.inputs import read_input, read_raw
+from tallystream.sources.inputs import read_input, read_raw, read_topic
 from tallystream.sources.lakehouse import Lakehouse
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Add the quarantined events that staff have corrected to the clean table, and return them."""
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Add the quarantined events that staff have corrected to the clean table, and return them.
+
+    A row's latest correction replaces the values that it names. The row is added if it is valid
+    then and its id is not booked yet; otherwise it stays in quarantine.
+    """
     return _replay(with_clean_table(spark, data_dir, target), data_dir).select(
         *("transaction_id", "arrival_seq", "correction_id", "user_id", "type", "amount"),
         F.col("event_timestamp").alias("event_time"),
@@ -21,7 +27,10 @@ def quarantine_replay(spark: SparkSession, data_dir: str, *, target: str | None
 def balances_after_replay(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Carry a replay through to the balance table, and return its accounts before and after."""
+    """Carry a replay through to the balance table, and return its accounts before and after.
+
+    Only the accounts of replayed rows are upserted, and only those are returned.
+    """
     lake = with_clean_table(spark, data_dir, target)
     balances.apply_new_transactions(lake, lake.balances)
     _replay(lake, data_dir)
@@ -30,16 +39,24 @@ def balances_after_replay(
 
 
 def topic_catch_up(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Add the topic's lost and not yet landed transactions to the clean table, and return them."""
+    """Add the topic's lost and not yet landed transactions to the clean table, and return them.
+
+    For each id that the raw table lacks, the topic's first message is added if it is valid. Should
+    it land later, the clean stream won't book it again.
+    """
     lake = with_clean_table(spark, data_dir, target)
-    messages = read_input(spark, data_dir, "transaction_events")
+    messages = read_topic(spark, data_dir)
     return repairs.catch_up(lake, read_raw(spark, data_dir), messages).select(*schemas.EVENT)
 
 
 def opening_balance_merge(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Merge the clean transactions into the carried-over balances, and return the merged table."""
+    """Merge the clean transactions into the carried-over balances, and return the merged table.
+
+    ``merge_action`` says whether an account was inserted, updated or left unchanged. A merge that
+    fails leaves the earlier table as it was.
+    """
     lake = with_clean_table(spark, data_dir, target)
     return balances.merge_into_opening(lake, read_input(spark, data_dir, "opening_balances"))
 
@@ -47,7 +64,11 @@ def opening_balance_merge(
 def payload_field_backfill(
     spark: SparkSession, data_dir: str, *, target: str | None = None, key: str = "device_id"
 ) -> DataFrame:
-    """Add a key that survived only in the raw payload to the clean table, for all history."""
+    """Add a key that survived only in the raw payload to the clean table, for all history.
+
+    Each transaction takes the value from its own payload, never from a later copy's. Returns the
+    new column next to the transaction and user ids.
+    """
     lake = with_clean_table(spark, data_dir, target)
     table = backfills.add_payload_column(lake, read_raw(spark, data_dir), key)
     return table.select("transaction_id", "user_id", key)
@@ -56,7 +77,11 @@ def payload_field_backfill(
 def strict_row_routing(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Send every raw row to exactly one output, so that null types and retries aren't lost."""
+    """Send every raw row to exactly one output, so that null types and retries aren't lost.
+
+    The routes are quarantine, clean and duplicate, each in a folder of its own. The output is
+    published only if they add up to the input. Returns each row's route.
+    """
     routed = backfills.route_strictly(Lakehouse(spark, target), read_raw(spark, data_dir))
     return routed.select("arrival_seq", "transaction_id", "route", "error_reason", "duplicate_of")
 
@@ -64,7 +89,11 @@ def strict_row_routing(
 def clean_backfill_validate_first(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the clean transactions by day, validating first so that valid retries survive."""
+    """Rebuild the clean transactions by day, validating first so that valid retries survive.
+
+    This writes the table ``transactions_rebuilt`` in folders by the UTC day of the event, and
+    returns it. It holds every row of the clean table and the shadowed retries.
+    """
     rebuilt = backfills.rebuild_clean(Lakehouse(spark, target), read_raw(spark, data_dir))
     return rebuilt.drop("processed_at")
 

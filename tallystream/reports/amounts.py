@@ -45,14 +45,15 @@ def amount_outliers(transactions: DataFrame, factor: int = 10, min_rows: int = 1
     return (
         salted_join(rows, medians, ["user_id"], "transaction_id")
         .where(F.col("cents") > factor * F.col("median"))
-        .select("transaction_id", "user_id", "type", "amount", money("median").alias("median_amount"))
+        .withColumn("median_amount", money("median"))
+        .select("transaction_id", "user_id", "type", "amount", "median_amount")
     )
 
 
 def threshold_sweep(
     transactions: DataFrame, reviews: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS
 ) -> DataFrame:
-    """The default and the strict alert rule at each threshold, against the verdicts, in one pass."""
+    """The default and the strict rule at each threshold, against the verdicts, in one pass."""
 
     def outcome(rule: AlertRule):
         alerted, fraud = rule.matches(), F.col("is_fraud")

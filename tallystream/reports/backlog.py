@@ -13,14 +13,15 @@ _OVERDUE_AFTER = timedelta(days=7)
 
 
 def quarantine_backlog(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Quarantined rows by reason and status: ``has_valid_copy``, ``correction_submitted`` or ``open``.
+    """Quarantined rows by reason and status.
 
-    Age is measured against the latest landing. Rows are counted per id before the ids are looked
-    up, so an id that floods the quarantine reaches the join as a few rows.
+    The status is ``has_valid_copy``, ``correction_submitted`` or ``open``, and age is measured
+    against the latest landing. Rows are counted per id before the ids are looked up, so an id that
+    floods the quarantine reaches the join as a few rows.
     """
     rows = silver.typed(raw)
-    corrected = corrections.select("arrival_seq", F.lit(True).alias("is_corrected")).distinct()
-    valid_ids = raw.where(is_valid()).select("transaction_id", F.lit(True).alias("is_ok")).distinct()
+    corrected = corrections.selectExpr("arrival_seq", "TRUE AS is_corrected").distinct()
+    valid_ids = raw.where(is_valid()).selectExpr("transaction_id", "TRUE AS is_ok").distinct()
     age = micros_between("ingested_at", rows.agg(F.max("ingested_at")).scalar())
     status = (
         F.when(F.col("is_ok"), "has_valid_copy")

@@ -60,7 +60,9 @@ def daily_closing_balances(transactions: DataFrame, opening: DataFrame) -> DataF
     calendar = flows.select("day").distinct().agg(F.sort_array(F.collect_list("day"))).scalar()
     by_day = Window.partitionBy("user_id").orderBy("day")
     net_so_far = F.expr("sum(paid_in - paid_out)").over(by_day)
-    covered = F.expr("filter(calendar, d -> d >= day AND (next_day IS NULL OR d < next_day))")
+    first = F.expr("int(array_position(calendar, day))")
+    beyond = F.expr("int(coalesce(array_position(calendar, next_day), size(calendar) + 1))")
+    covered = F.slice("calendar", first, beyond - first)
     active = F.col("balance_date") == F.col("day")
     return (
         flows.withColumns({"net": net_so_far, "next_day": F.lead("day").over(by_day)})

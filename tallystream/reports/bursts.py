@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.money import cents, money
 from tallystream.functions.rules import AlertRule
-from tallystream.operators.trailing import trailing_counts
+from tallystream.operators.trailing import trailing_counts, with_trailing_totals
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,11 @@ class BurstPattern:
         windows = trailing_counts(transactions, self.keys, self.span, {count_name: F.lit(True)})
         return windows.where(F.col(count_name) >= self.min_rows)
 
+    def with_hits(self, moments: DataFrame, name: str) -> DataFrame:
+        """Add to moments of ``n`` transactions each how many of them end a burst: all or none."""
+        windows = with_trailing_totals(moments, self.keys, self.span, {name: "n"})
+        return windows.withColumn(name, F.expr(f"IF({name} >= {self.min_rows}, n, 0)"))
+
 
 HIGH_FREQUENCY = BurstPattern("high_frequency", ("user_id",), 6)
 REPEATED_AMOUNT = BurstPattern("repeated_amount", ("user_id", "amount"), 3)
@@ -43,17 +48,31 @@ def burst_alerts(transactions: DataFrame, pattern: BurstPattern, count_name: str
 
 
 def user_risk_summary(transactions: DataFrame) -> DataFrame:
-    """The users with bursts or large withdrawals: hits per pattern, and the money flagged."""
+    """The users with bursts or large withdrawals: hits per pattern, and the money flagged.
+
+    Transactions of one user, amount and instant share all their windows. They are counted together
+    from the start and then rolled up step by step, so nothing has to be joined back to them.
+    """
+    same_amount = transactions.groupBy(*REPEATED_AMOUNT.moment).agg(
+        F.count("*").alias("n"), F.count_if(AlertRule(strict=True).matches()).alias("large")
+    )
+    same_instant = (
+        REPEATED_AMOUNT.with_hits(same_amount, "repeated")
+        .groupBy(*HIGH_FREQUENCY.moment)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n", "large", "repeated")),
+            F.sum(cents() * F.col("n")).alias("all_cents"),
+            F.sum(cents() * F.greatest("repeated", "large")).alias("flagged_cents"),
+        )
+    )
     return (
-        transactions.join(HIGH_FREQUENCY.bursts(transactions, "fast"), HIGH_FREQUENCY.moment, "left")
-        .join(REPEATED_AMOUNT.bursts(transactions, "repeated"), REPEATED_AMOUNT.moment, "left")
-        .withColumn("is_large", AlertRule(strict=True).matches())
-        .where("fast IS NOT NULL OR repeated IS NOT NULL OR is_large")
+        HIGH_FREQUENCY.with_hits(same_instant, "fast")
+        .where("fast + repeated + large > 0")
         .groupBy("user_id")
         .agg(
-            F.count("fast").alias("velocity_hits"),
-            F.count("repeated").alias("repeat_hits"),
-            F.count_if("is_large").alias("large_withdrawals"),
-            money(F.sum(cents())).alias("flagged_amount"),
+            F.sum("fast").alias("velocity_hits"),
+            F.sum("repeated").alias("repeat_hits"),
+            F.sum("large").alias("large_withdrawals"),
+            money(F.expr("sum(IF(fast > 0, all_cents, flagged_cents))")).alias("flagged_amount"),
         )
     )

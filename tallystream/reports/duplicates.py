@@ -71,26 +71,16 @@ def shadowed_retries(raw: DataFrame) -> DataFrame:
 
 
 def double_posts(transactions: DataFrame) -> DataFrame:
-    """Transactions that equal an earlier one in user, type, amount and instant, under another id.
+    """Transactions that equal an earlier one in user, type, amount and instant, but not in id."""
+    dated = transactions.where("event_timestamp IS NOT NULL")
+    payments = dated.withColumnRenamed("event_timestamp", "event_time")
+    return _later_twins(payments, ["user_id", "type", "amount", "event_time"])
 
-    Each names only the earliest of its twins, so the result grows with the rows, not their pairs.
-    """
-    payment = ["user_id", "type", "amount", "event_time"]
-    rows = materialize(
-        transactions.withColumnRenamed("event_timestamp", "event_time")
-        .where("event_time IS NOT NULL")
-        .select("transaction_id", "arrival_seq", *payment)
-    )
-    originals = (
-        rows.groupBy(*payment)
-        .agg(F.min_by("transaction_id", "arrival_seq").alias("original_id"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    return (
-        salted_join(rows, originals, payment, "arrival_seq")
-        .where("transaction_id != original_id")
-        .select("transaction_id", "original_id", *payment)
-    )
+
+def respelled_ids(transactions: DataFrame) -> DataFrame:
+    """Transactions whose id is an earlier one's but for case and surrounding spaces."""
+    rows = transactions.withColumn("plain_id", F.lower(F.trim("transaction_id")))
+    return _later_twins(rows, ["plain_id"], "user_id", "type", "amount").drop("plain_id")
 
 
 def horizon_sizing(raw: DataFrame, horizon_hours: Sequence[int] = HORIZON_HOURS) -> DataFrame:
@@ -130,3 +120,21 @@ def horizon_sizing(raw: DataFrame, horizon_hours: Sequence[int] = HORIZON_HOURS)
 
     delays = waits.unionByName(lags, allowMissingColumns=True)
     return delays.select(F.inline(F.array(*map(figures, horizon_hours))))
+
+
+def _later_twins(transactions: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
+    """The transactions that agree with an earlier one in ``keys``, with ``original_id``.
+
+    Each names only the earliest of its twins, so the result grows with the rows, not their pairs.
+    """
+    rows = materialize(transactions.select("transaction_id", "arrival_seq", *keys, *details))
+    originals = (
+        rows.groupBy(*keys)
+        .agg(F.expr("min_by(transaction_id, arrival_seq) AS original_id"), F.expr("count(*) AS n"))
+        .where("n > 1")
+    )
+    return (
+        salted_join(rows, originals, keys, "arrival_seq")
+        .where("transaction_id != original_id")
+        .select("transaction_id", "original_id", *keys, *details)
+    )

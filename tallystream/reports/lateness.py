@@ -1,4 +1,4 @@
-"""Transactions that arrived late, and what they changed."""
+"""Transactions that arrived late, what they changed, and the outages that held rows up."""
 
 from datetime import timedelta
 
@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.money import money, signed_cents
-from tallystream.functions.times import floor_div, micros, micros_between, utc_date
+from tallystream.functions.times import (
+    floor_div,
+    micros,
+    micros_between,
+    parse_instant,
+    time_slot,
+    utc_date,
+)
 from tallystream.operators.ordered import BLOCK, Ordering
 
 LATE_AFTER = timedelta(hours=1)
+OUTAGE_AFTER = timedelta(hours=1)
 
 
 def with_newest_seen(transactions: DataFrame) -> DataFrame:
@@ -52,3 +60,24 @@ def late_restatements(transactions: DataFrame) -> DataFrame:
         )
         .where("late_rows > 0")
     )
+
+
+def landing_outages(raw: DataFrame, longer_than: timedelta = OUTAGE_AFTER) -> DataFrame:
+    """Each stretch ``longer_than`` the limit between two landings, in which no row landed.
+
+    No such stretch fits inside a slot as wide as the limit, so each slot is first reduced to its
+    first and last landing.
+    """
+    slots = (
+        raw.select(parse_instant("ingested_at").alias("landed"))
+        .groupBy(time_slot("landed", longer_than).alias("slot"))
+        .agg(F.min("landed").alias("first_landed"), F.max("landed").alias("last_landed"))
+    )
+    in_time = Ordering([], ["slot"])
+    silence = micros_between("silent_from", "silent_until")
+    return (
+        in_time.scan(in_time.split(slots), previous={"before": ["last_landed"]})
+        .selectExpr("before.last_landed AS silent_from", "first_landed AS silent_until")
+        .where(silence > micros(longer_than))
+        .withColumn("silent_seconds", floor_div(silence, 1_000_000))
+    )

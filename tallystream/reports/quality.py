@@ -1,11 +1,14 @@
 """How good the landed rows are, and where each of them went."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions import rules
+from tallystream.functions.json_values import json_number, json_type
 from tallystream.functions.times import parse_instant, utc_date
 from tallystream.operators import silver
+from tallystream.operators.dedup import per_key
+from tallystream.operators.messages import with_json_body
 from tallystream.operators.skew import salted_join
 from tallystream.reports.dashboard import with_shares
 from tallystream.reports.lateness import is_late, with_newest_seen
@@ -47,7 +50,8 @@ def routing_audit(raw: DataFrame) -> DataFrame:
     Rows are counted per id and day first, so the window sees at most one row per day for any id.
     """
     days = (
-        raw.withColumns({"verdict": rules.quarantine_verdict(), "landed": parse_instant("ingested_at")})
+        raw.withColumn("verdict", rules.quarantine_verdict())
+        .withColumn("landed", parse_instant("ingested_at"))
         .groupBy("transaction_id", utc_date("landed").alias("ingest_date"))
         .agg(
             F.count("*").alias("raw_rows"),
@@ -57,12 +61,13 @@ def routing_audit(raw: DataFrame) -> DataFrame:
             F.min("arrival_seq").alias("first_seq"),
         )
     )
-    by_arrival = Window.partitionBy("transaction_id").orderBy("first_seq")
+    by_arrival = per_key(["transaction_id"], ["first_seq"])
+    is_first_day = F.row_number().over(by_arrival) == 1
     return (
         days.withColumns(
             {
                 "id_is_clean": F.first("opens_valid").over(by_arrival),
-                "clean": (F.col("opens_valid") & (F.row_number().over(by_arrival) == 1)).cast("int"),
+                "clean": (F.col("opens_valid") & is_first_day).cast("int"),
             }
         )
         .groupBy("ingest_date")
@@ -137,7 +142,7 @@ def rule_set_disagreement(raw: DataFrame) -> DataFrame:
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """For each event column: nulls, NaNs, empty texts, other values, and how many of those differ."""
+    """Per event column: nulls, NaNs, empty texts, other values, and how many of those differ."""
     cells = ", ".join(
         f"'{name}', {name}, double(NULL)" if kind == "string" else f"'{name}', string(NULL), {name}"
         for name, kind in EVENT.items()
@@ -164,3 +169,24 @@ def column_profile(raw: DataFrame) -> DataFrame:
             F.expr(f"count_if({present}) AS distinct_count"),
         )
     )
+
+
+def missing_amount_origins(raw: DataFrame) -> DataFrame:
+    """The rows without an amount, counted by how it ``landed_as`` and how it was ``sent_as``.
+
+    The first is ``null`` or ``nan``. The second is ``absent``, ``nan``, ``malformed_json`` or the
+    JSON type of the payload's amount. Only the payloads of these rows are parsed.
+    """
+    sent_as = (
+        F.when(F.isnull("body"), rules.MALFORMED_JSON)
+        .when(~F.map_contains_key("body", "amount"), "absent")
+        .when(F.isnan(json_number("body.amount")), "nan")
+        .otherwise(json_type("body.amount"))
+    )
+    landed_as = F.when(F.isnull("amount"), "null").otherwise("nan")
+    missing = raw.where(rules.QUARANTINE_FAULTS["missing_amount"])
+    return (
+        with_json_body(missing, "raw_payload", "map<string, variant>")
+        .groupBy(landed_as.alias("landed_as"), sent_as.alias("sent_as"))
+        .agg(F.count("*").alias("row_count"))
+    )

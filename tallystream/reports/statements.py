@@ -14,7 +14,7 @@ _BY_ARRIVAL = Ordering(["user_id"], ["arrival_seq"])
 
 
 def running_balance(transactions: DataFrame, opening: DataFrame) -> DataFrame:
-    """Statement lines: each transaction and the balance after it, by event time, undated ones last."""
+    """Each transaction and the balance after it, by event time and with undated ones last."""
     return _statement(transactions, opening).select(
         "transaction_id",
         "user_id",

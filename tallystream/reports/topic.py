@@ -8,6 +8,7 @@ from tallystream.functions.json_values import json_number, json_text, json_type
 from tallystream.functions.rules import MALFORMED_JSON
 from tallystream.functions.times import parse_instant
 from tallystream.operators.messages import topic_ids, with_json_body, with_payload_keys
+from tallystream.reports.dashboard import with_shares
 
 # The JSON type that the message contract asks for under each key.
 CONTRACT_TYPES = dict.fromkeys(schemas.MESSAGE_KEYS.values(), "string") | {"amount": "number"}
@@ -30,7 +31,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 
 def contract_breaches(messages: DataFrame) -> DataFrame:
-    """Every key of every message that is ``missing``, of the ``wrong_type`` or has a ``bad_value``."""
+    """Each key of each message that is ``missing``, of the ``wrong_type`` or a ``bad_value``."""
     amount = json_number("body.amount")
     bad_values = {
         "transaction_id": json_text("body.transaction_id") == "",
@@ -66,11 +67,26 @@ def contract_breaches(messages: DataFrame) -> DataFrame:
 
 
 def unlanded_ids(messages: DataFrame, raw: DataFrame) -> DataFrame:
-    """The ids on the topic that no raw row has: ``lost`` if landing has moved on, else ``pending``."""
+    """The topic's ids that no raw row has: ``lost`` if landing has moved on, else ``pending``."""
     latest_landing = raw.agg(F.max(parse_instant("ingested_at"))).scalar()
     status = F.when(F.col("first_broker_time") <= latest_landing, "lost").otherwise("pending")
     landed = raw.select("transaction_id").distinct()
-    return topic_ids(messages).join(landed, "transaction_id", "left_anti").withColumn("status", status)
+    unlanded = topic_ids(messages).join(landed, "transaction_id", "left_anti")
+    return unlanded.withColumn("status", status)
+
+
+def shard_health(messages: DataFrame) -> DataFrame:
+    """Each shard's share of the messages, its range of offsets, and how many of those it lacks.
+
+    This needs only the positions, so it also checks a raw table that was landed from the topic.
+    """
+    shards = messages.groupBy("shard_id").agg(
+        F.min("shard_offset").alias("first_offset"),
+        F.max("shard_offset").alias("last_offset"),
+        F.expr("max(shard_offset) - min(shard_offset) + 1 - count(*) AS missing_offsets"),
+        F.count("*").alias("row_count"),
+    )
+    return with_shares(shards).withColumnRenamed("row_count", "messages")
 
 
 def archive_by_day(archive: DataFrame) -> DataFrame:

@@ -15,11 +15,13 @@ INPUT_TABLES = {
     "user_profiles": schemas.REGISTERED_PROFILE,
     "opening_balances": schemas.BALANCE,
 }
+# By default, Spark cuts no file into pieces of fewer bytes than this.
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(_path(data_dir, name))
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,24 +34,32 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean(read_raw(spark, data_dir))
 
 
+def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's messages, in enough partitions to decode them on all cores.
+
+    Payloads compress well and decode slowly, so a topic too small for Spark to split is dealt out.
+    A larger one is read as it lies.
+    """
+    messages = read_input(spark, data_dir, "transaction_events")
+    path, cores = _path(data_dir, "transaction_events"), spark.sparkContext.defaultParallelism
+    if Files(spark, path).size(path) < cores * _SMALLEST_SPLIT:
+        return messages.repartition(cores, *schemas.TOPIC_POSITION)
+    return messages
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream.
 
     Its owner may rewrite its files. Files that have gone are skipped, and their successors are
     delivered like new ones; deduplication absorbs the repeats.
     """
-    path = f"{data_dir}/{name}.parquet"
+    path = _path(data_dir, name)
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a pattern, but no plain file.
         path = f"{data_dir}/{{{name}.parquet}}"
     return stream_files(spark, path, INPUT_TABLES[name], ignoreMissingFiles="true")
 
 
-def stream_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw landing table as a stream."""
-    return stream_input(spark, data_dir, "transactions_raw")
-
-
 def stream_files(spark: SparkSession, path: str, columns: Columns, **options: str) -> DataFrame:
     """Follow the Parquet files below a folder or pattern.
 
@@ -62,3 +72,7 @@ def stream_files(spark: SparkSession, path: str, columns: Columns, **options: st
         .options(recursiveFileLookup="true", maxFileAge="36500d", **options)
         .parquet(path)
     )
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -17,11 +17,13 @@ class Journal:
         self.path = path
         self._files = Files(spark, path)
 
-    def record(self, series: str, number: int, entry: dict) -> None:
-        """Store an entry, unless an earlier attempt has stored this number already."""
+    def record(self, series: str, number: int, entry: dict) -> bool:
+        """Store an entry unless this number is there already, and say whether it was stored."""
         path = f"{self.path}/{series}-{number:010d}.json"
-        if not self._files.exists(path):
+        is_new = not self._files.exists(path)
+        if is_new:
             self._files.write_text(path, json.dumps(entry))
+        return is_new
 
     def recent(self, series: str, count: int) -> list[dict]:
         """Up to ``count`` entries with the highest numbers, oldest first."""

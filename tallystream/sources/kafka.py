@@ -27,5 +27,6 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 
 def stream_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
-    """A topic as a stream of messages."""
+    """A topic as a stream of messages. A hot shard is read by several tasks."""
+    options = {"minPartitions": str(spark.sparkContext.defaultParallelism)} | options
     return as_messages(spark.readStream.format("kafka").options(**options).load())

@@ -9,7 +9,7 @@ from tallystream import schemas
 from tallystream.session import scratch_path
 from tallystream.sources.files import Files
 from tallystream.sources.journal import Journal
-from tallystream.sources.tables import KeyedTable, Table, TableSpec
+from tallystream.sources.tables import KeyedTable, Table, TableSpec, sql_text
 
 RAW = TableSpec(
     "transactions_raw",
@@ -38,6 +38,10 @@ BALANCES = TableSpec(
 )
 
 
+class ChangedSourceError(ValueError):
+    """A job was pointed at another source than the one whose progress it has recorded."""
+
+
 class Lakehouse:
     """The core tables and journals below ``root``, listed in the catalog under ``database``.
 
@@ -105,15 +109,30 @@ class Lakehouse:
         """What each batch of the streaming jobs read and wrote."""
         return Journal(self.spark, f"{self.root}/batches")
 
+    def settle(self, choice: str, wish: str) -> str:
+        """The value of a choice that holds for the life of the lakehouse. The first wish wins."""
+        choices = Journal(self.spark, f"{self.root}/choices")
+        return wish if choices.record(choice, 0, {choice: wish}) else choices.latest(choice)[choice]
+
+    def keep_to_source(self, consumer: str, source: str) -> None:
+        """Record where some streams get their rows, or fail if they have got them elsewhere.
+
+        A stream's progress names the files that it has read. Fed the same rows from other files,
+        it would take them all again.
+        """
+        if (settled := self.settle(consumer, source)) != source:
+            raise ChangedSourceError(f"{consumer} in {self.root} is fed by {settled}, not {source}")
+
     def register(self, *tables: Table | KeyedTable) -> None:
         """List tables in the catalog with their comment and quality, as they are now."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
+        location = sql_text(self.root)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         for table in tables:
             table.register(self.database)
 
-    def sql(self, query: str) -> DataFrame:
-        """Run a query that names the raw table and the five medallion tables without a database."""
-        self.register(self.raw, *self.medallion)
+    def sql(self, query: str, *further: Table | KeyedTable) -> DataFrame:
+        """Run a query that names the raw, the medallion and further tables without a database."""
+        self.register(self.raw, *self.medallion, *further)
         catalog = self.spark.catalog
         before = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.database)

@@ -42,7 +42,12 @@ class TableSpec:
 
     def describe(self) -> str:
         """The clauses that give a catalog entry its comment and quality tag."""
-        return f"COMMENT {json.dumps(self.comment)} TBLPROPERTIES ('quality' = '{self.quality}')"
+        return f"COMMENT {sql_text(self.comment)} TBLPROPERTIES ('quality' = '{self.quality}')"
+
+
+def sql_text(text: str) -> str:
+    """A text as a SQL literal."""
+    return json.dumps(text, ensure_ascii=False)
 
 
 def batch_label(batch_id: int) -> str:
@@ -177,17 +182,20 @@ class Table:
         """Enter an unpartitioned table in the catalog, or bring its entry up to date."""
         name, latest = f"{database}.{self.spec.name}", self.latest()
         columns, folder = self._columns_at(latest), self._folder_of(latest)
+        location = f"LOCATION {sql_text(folder)}"
         if not self.spark.catalog.tableExists(name):
             self._files.make_folder(folder)
             self.spark.sql(
                 f"CREATE TABLE {name} ({ddl(columns)}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) LOCATION '{folder}' {self.spec.describe()}"
+                f"OPTIONS (recursiveFileLookup true) {location} {self.spec.describe()}"
             )
             return
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        self.spark.sql(f"ALTER TABLE {name} SET {location}")
         listed = self.spark.table(name).columns
         if added := {column: kind for column, kind in columns.items() if column not in listed}:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+        # Looking at the columns has made the session remember the table's present files.
+        self.spark.catalog.refreshTable(name)
 
     def _folder_of(self, commit: Commit | None) -> str:
         return commit.version_folder if commit else f"{self.path}/v{0:08d}"
@@ -205,9 +213,9 @@ class Table:
 class KeyedTable:
     """A table with one row per key, in which an upsert writes only the rows that it changes.
 
-    Changes are appended to the table ``<name>_changes``, and readers see the latest row of each key.
-    The changes are folded together once they outweigh the rest, so that over time writing costs in
-    proportion to the changes and reading in proportion to the table.
+    Changes are appended to the table ``<name>_changes``, and readers see the latest row of each
+    key. The changes are folded together once they outweigh the rest, so that over time writing
+    costs in proportion to the changes and reading in proportion to the table.
     """
 
     FOLD_AFTER = 8
@@ -216,7 +224,8 @@ class KeyedTable:
         self.spark = spark
         self.spec = spec
         columns = spec.columns | {"_version": "bigint", "_removed": "boolean"}
-        self.changes = Table(spark, root, replace(spec, name=f"{spec.name}_changes", columns=columns))
+        changes = replace(spec, name=f"{spec.name}_changes", columns=columns)
+        self.changes = Table(spark, root, changes)
         self.checkpoint = self.changes.checkpoint
 
     def version(self) -> int:
@@ -228,19 +237,26 @@ class KeyedTable:
     def read(self, version: int | None = None, *, reached: Column | None = None) -> DataFrame:
         """The table now, or as of an earlier version.
 
-        ``reached`` is a filter that is applied in the scan. It must be one that stays true for a key
-        once it has become true.
+        Only the changes since the last fold are deduplicated; the bulk of the table is merely
+        checked against their keys. ``reached`` is a filter that is applied in the scan. It must be
+        one that stays true for a key once it has become true.
         """
+
+        def scan(commits: list[Commit]) -> DataFrame:
+            rows = self.changes.read_commits(commits)
+            return rows if reached is None else rows.where(reached)
+
         commits = self.changes.live_commits(version)
-        rows = self.changes.read_commits(commits)
-        if reached is not None:
-            rows = rows.where(reached)
+        rows = scan(commits[:1])
         if len(commits) > 1:
-            rows = last_per_key(rows, self.spec.key, ["_version"])
+            key = F.struct(*self.spec.key)
+            changed = last_per_key(scan(commits[1:]), self.spec.key, ["_version"])
+            changed_keys = changed.select(key.alias("_key"))
+            rows = rows.join(changed_keys, key == F.col("_key"), "left_anti").union(changed)
         return rows.where("NOT _removed").drop("_version", "_removed")
 
     def upsert(self, rows: DataFrame, label: str, *, removed: Column | None = None) -> Commit:
-        """Update or insert rows with distinct keys; remove the keys of those that are ``removed``."""
+        """Update or insert rows with distinct keys, but drop the keys of the ``removed`` ones."""
         commit = self.changes.append(self._stamped(rows, removed), label)
         base, *later = self.changes.live_commits()
         size = self.changes.size
@@ -252,7 +268,7 @@ class KeyedTable:
         self.changes.replace(self._stamped(rows), label)
 
     def register(self, database: str) -> None:
-        """Enter the changes in the catalog, and a view of the current rows under the table's name."""
+        """Enter the changes in the catalog, and a view of the current rows under the name."""
         self.changes.register(database)
         self.spark.sql(f"""
             CREATE VIEW IF NOT EXISTS {database}.{self.spec.name} {self.spec.describe()} AS

@@ -1,8 +1,8 @@
 """Bundling each user's alerts that lie close in time into cases.
 
-Spark's session windows either drop late rows or rewrite all sessions in every batch. Here the stored
-cases are the state: a batch merges its alerts with the cases that they can reach, upserts the
-results and removes the cases that those swallowed.
+Spark's session windows either drop late rows or rewrite all sessions in every batch. Here the
+stored cases are the state: a batch merges its alerts with the cases that they can reach, upserts
+the results and removes the cases that those swallowed.
 """
 
 from datetime import timedelta

@@ -16,7 +16,7 @@ Listener = Callable[[dict], None]
 
 FAILURE_COUNTS = {name: f"failed_{name}" for name in EXPECTATIONS}
 _ENTRY = {"table_name": "string"} | dict.fromkeys(
-    ["batch_id", "rows_read", "rows_written", "new_ids", "source_ms", "finished_ms"]
+    ["batch_id", "rows_read", "rows_valid", "rows_written", "new_ids", "source_ms", "finished_ms"]
     + list(FAILURE_COUNTS.values()),
     "bigint",
 )
@@ -60,7 +60,7 @@ def batch_health(lake: Lakehouse) -> DataFrame:
         "rows_read",
         "rows_written",
         *FAILURE_COUNTS.values(),
-        F.expr("rows_read - new_ids AS duplicates_dropped"),
+        F.expr("coalesce(rows_valid, rows_read) - new_ids AS duplicates_dropped"),
         F.sum("new_ids").over(so_far).alias("remembered_ids"),
         F.timestamp_millis("source_ms").alias("source_time"),
         F.expr("(finished_ms - source_ms) / 1000 AS delay_seconds"),

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.functions.times import iso_text
 from tallystream.operators.messages import decode
-from tallystream.operators.ordered import numbered
+from tallystream.operators.ordered import sequenced
 from tallystream.schemas import TOPIC_ORDER
 from tallystream.sources.archive import archive_writer
 from tallystream.sources.lakehouse import Lakehouse
@@ -19,12 +19,13 @@ def start_landing(
 ) -> StreamingQuery:
     """Append every message, broken ones too, to the raw table.
 
-    ``arrival_seq`` counts on from batch to batch; within one it follows broker time, shard and
-    offset. Messages are decoded after the shuffle, so that only the payload crosses it.
+    ``arrival_seq`` rises from batch to batch; within one it follows broker time, shard and offset.
+    Messages are decoded after that sort, so only the payload is shuffled, and a hot shard is
+    decoded by all tasks.
     """
 
     def land(batch: DataFrame, label: str) -> None:
-        arrivals = numbered(batch, TOPIC_ORDER, "arrival_seq", _last_arrival(lake.raw) + 1)
+        arrivals = sequenced(batch, TOPIC_ORDER, "arrival_seq", _last_arrival(lake.raw) + 1)
         rows = decode(arrivals).withColumn("ingested_at", iso_text(F.current_timestamp()))
         lake.raw.append(rows, label)
 
@@ -46,6 +47,12 @@ def ingest(lake: Lakehouse, messages: DataFrame) -> None:
         start_landing(lake, messages).awaitTermination()
 
 
+def landed(lake: Lakehouse) -> DataFrame:
+    """The lakehouse's own raw table, as the stream that feeds its other tables."""
+    lake.keep_to_source("transactions_raw", "the topic")
+    return lake.raw.stream()
+
+
 def _last_arrival(raw: Table) -> int:
     """The highest ``arrival_seq`` so far, from the newest commit that has rows."""
     for commit in raw.history():

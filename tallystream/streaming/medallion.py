@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream import schemas
 from tallystream.functions import rules
-from tallystream.functions.rules import AlertRule
+from tallystream.functions.rules import AlertRule, Policy
 from tallystream.functions.times import parse_instant
 from tallystream.operators import silver
 from tallystream.operators.messages import with_payload_keys
@@ -30,36 +30,60 @@ def start_bronze(
 
 
 def start_quarantine(
-    lake: Lakehouse, raw: DataFrame, *, every: str | None = None, on_batch: Listener = log_batch
+    lake: Lakehouse,
+    raw: DataFrame,
+    policy: Policy = Policy(),
+    *,
+    every: str | None = None,
+    on_batch: Listener = log_batch,
 ) -> StreamingQuery:
     """Append each invalid row of a stream to the quarantine table."""
 
     def rejects(batch: DataFrame, _: BatchMeter) -> DataFrame:
-        return silver.quarantined(batch).withColumn("failed_at", F.current_timestamp())
+        invalid = silver.quarantined(batch, policy.faults)
+        return invalid.withColumn("failed_at", F.current_timestamp())
 
     return _start_appending(lake, lake.quarantine, raw, rejects, every, on_batch)
 
 
 def start_clean(
-    lake: Lakehouse, raw: DataFrame, *, every: str | None = None, on_batch: Listener = log_batch
+    lake: Lakehouse,
+    raw: DataFrame,
+    policy: Policy = Policy(),
+    *,
+    every: str | None = None,
+    on_batch: Listener = log_batch,
 ) -> StreamingQuery:
     """Append the first copy of each id to the clean table, if it meets the expectations.
 
     Ids are remembered for good, so a copy is dropped however late it comes. That includes ids
-    which a batch job has put into the table. Failures are counted per rule for every batch.
+    which a batch job has put into the table. Failures are counted per rule for every batch: among
+    first copies, or among all rows if the policy is lossless and so validates first.
     """
-    failures = {name: F.count_if(~rules.passes(rule)) for rule, name in FAILURE_COUNTS.items()}
+    is_row = F.isnotnull("arrival_seq")
+    failures = {
+        name: F.count_if(is_row & ~rules.passes(rule)) for rule, name in FAILURE_COUNTS.items()
+    }
+
+    def firsts(batch: DataFrame) -> DataFrame:
+        return first_copies(batch, ["transaction_id"]).where("is_new")
+
+    def first_if_valid(batch: DataFrame, meter: BatchMeter) -> DataFrame:
+        judged = meter.measure(firsts(batch), new_ids=F.count("*"), **failures)
+        return judged.where(rules.is_valid())
 
-    def newcomers(batch: DataFrame, meter: BatchMeter) -> DataFrame:
-        firsts = first_copies(batch, ["transaction_id"]).where("is_new")
-        return meter.measure(firsts, new_ids=F.count("*"), **failures).where(rules.is_valid())
+    def first_valid(batch: DataFrame, meter: BatchMeter) -> DataFrame:
+        judged = meter.measure(batch, rows_valid=F.count_if(rules.is_valid()), **failures)
+        return meter.measure(firsts(judged.where(rules.is_valid() | ~is_row)), new_ids=F.count("*"))
 
+    remembered = raw.where(rules.is_valid()) if policy.lossless else raw
     rows = with_markers(
         in_clean_form(lake, raw).select(*lake.clean.columns(), "arrival_seq", "ingested_at"),
-        sightings=raw.select("transaction_id"),
+        sightings=remembered.select("transaction_id"),
         known=lake.clean.stream(SIDE_LOAD).select("transaction_id"),
     )
-    return _start_appending(lake, lake.clean, rows, newcomers, every, on_batch, mode="update")
+    select = first_valid if policy.lossless else first_if_valid
+    return _start_appending(lake, lake.clean, rows, select, every, on_batch, mode="update")
 
 
 def start_alerts(

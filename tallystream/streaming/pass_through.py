@@ -40,9 +40,9 @@ class PassThroughRule:
 def pass_throughs(transactions: DataFrame, rule: PassThroughRule = PassThroughRule()) -> DataFrame:
     """Pair deposits with the outflows that pass them on, in a batch or a stream.
 
-    The join key is the user, a slot of time and a band of amounts, both as wide as the rule's range.
-    A deposit looks into the slots and bands that its range touches, so a busy user's rows are spread
-    out and meet only rows that match or nearly match.
+    The join key is the user, a slot of time and a band of amounts, both as wide as the rule's
+    range. A deposit looks into the slots and bands that its range touches, so a busy user's rows
+    are spread out and meet only rows that match or nearly match.
     """
     reach = micros(rule.within)
     band_width = math.log(101 / rule.min_percent)

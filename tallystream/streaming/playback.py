@@ -1,0 +1,103 @@
+"""Playing stored history back as a stream, in order and in batches of a chosen size.
+
+A stream over a stored table takes all its history as the first batch. A backfill that should save
+its progress, or a backtest that needs time to pass, plays the history back instead: rows are cut
+into batches as they turn up, and these are delivered one at a time. Each function yields the stream
+after each delivery, for the caller to run its jobs on. A later run on the same folder goes on where
+the last one stopped.
+"""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallystream.operators.ordered import numbered
+from tallystream.schemas import TOPIC_ORDER
+from tallystream.sources.files import Files
+from tallystream.sources.inputs import stream_files, stream_input
+from tallystream.sources.lakehouse import Lakehouse
+from tallystream.streaming.runner import start_batches
+
+_ARRIVAL_ORDER = {
+    "transactions_raw": ("arrival_seq",),
+    "transaction_events": TOPIC_ORDER,
+    "fraud_reviews": ("reviewed_at", "review_id"),
+}
+
+
+def in_place(lake: Lakehouse, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream over its own files."""
+    lake.keep_to_source(name, Files(lake.spark, data_dir).absolute(data_dir))
+    return stream_input(lake.spark, data_dir, name)
+
+
+def deliveries(
+    lake: Lakehouse, data_dir: str, name: str, batch_size: int | None = None
+) -> Iterator[DataFrame]:
+    """An input table as a stream: where it lies, or played back if a batch size is given.
+
+    A lakehouse that began with a batch size may change or omit it later. One that began without
+    can't take one up, because the played-back files would all count as new.
+    """
+    rows = stream_input(lake.spark, data_dir, name)
+    folder = Files(lake.spark, data_dir).absolute(data_dir)
+    if batch_size is None and lake.settle(name, folder) == folder:
+        return iter([rows])
+    lake.keep_to_source(name, f"a playback of {folder}")
+    return play_in_order(rows, f"{lake.root}/playback/{name}", _ARRIVAL_ORDER[name], batch_size)
+
+
+def play_in_order(
+    history: DataFrame, folder: str, order: Sequence[str], batch_size: int | None
+) -> Iterator[DataFrame]:
+    """Deliver batches of ``batch_size`` rows, and a last one of the rest.
+
+    If the history is a stream, each run takes the rows that are new in it.
+    """
+    if batch_size is not None and batch_size < 1:
+        raise ValueError("batch_size must be at least 1")
+
+    def cut(rows: DataFrame, intake: int) -> None:
+        if batch_size is None:
+            _shelve(rows.withColumn("batch", F.lit(0)), folder, intake)
+        else:
+            batch_no = F.expr(f"batch DIV {batch_size}")
+            _shelve(numbered(rows, order, "batch").withColumn("batch", batch_no), folder, intake)
+
+    if history.isStreaming:
+        start_batches(history, f"{folder}/_checkpoint", cut, every=None).awaitTermination()
+    else:
+        cut(history, 0)
+    return _deliver(history, folder)
+
+
+def play_by(history: DataFrame, folder: str, batch_no: Column) -> Iterator[DataFrame]:
+    """Deliver fixed rows, one batch for each value of a non-null integer, in ascending order."""
+    _shelve(history.withColumn("batch", batch_no), folder, 0)
+    return _deliver(history, folder)
+
+
+def _shelve(rows: DataFrame, folder: str, intake: int) -> None:
+    """Write one folder per ``batch`` to wait for delivery, unless an earlier attempt has."""
+    files, shelf = Files(rows.sparkSession, folder), f"{folder}/waiting/intake={intake}"
+    if not files.exists(shelf):
+        draft = files.new_draft(folder)
+        rows.write.partitionBy("batch").parquet(draft)
+        files.publish(draft, shelf)
+
+
+def _deliver(history: DataFrame, folder: str) -> Iterator[DataFrame]:
+    def place(path: str) -> list[int]:
+        return [int(part.partition("=")[2]) for part in path.split("/")[-2:]]
+
+    files, delivered = Files(history.sparkSession, folder), f"{folder}/delivered"
+    stream = stream_files(history.sparkSession, f"{delivered}/*", dict(history.dtypes))
+    waiting = sorted(files.glob_descending(f"{folder}/waiting/intake=*/batch=*"), key=place)
+    if not waiting or files.exists(delivered):
+        # An interrupted job first finishes the batch that it was given last.
+        yield stream
+    for path in waiting:
+        intake, batch = place(path)
+        files.publish(path, f"{delivered}/{intake}.{batch}")
+        yield stream

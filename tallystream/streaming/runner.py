@@ -28,7 +28,8 @@ _STREAM_DEFAULTS = {
 # On a mounted file system, Hadoop's other interface starts a process for every rename.
 _MOUNTED_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     ),
 }
 

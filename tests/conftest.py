@@ -15,11 +15,12 @@ from tests import samples
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with summer time, and with more partitions than its rows need.
 
-    No result may depend on either, and small inputs must still be cut into several blocks.
+    No result may depend on either, and small inputs must still be cut into several blocks. As on a
+    cluster, a failed task is tried again.
     """
     session = build_session(
         {
-            "spark.master": "local[8]",
+            "spark.master": "local[8, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

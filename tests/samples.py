@@ -155,7 +155,7 @@ def _awkward_raw(draw: random.Random) -> list[dict]:
         for repeat in range(_mostly(draw, 1, [4, 14], 0.03)):
             row = raw_row(
                 10**12 + 1000 * len(rows),
-                _mostly(draw, f"t-{number}-{repeat}", [None, "", "T-1-0"], 0.03),
+                _mostly(draw, f"t-{number}-{repeat}", [None, "", "T-1-0", " t-2-0", "Hot "], 0.03),
                 user_id=_mostly(draw, user, [None]),
                 **_profile(draw, user),
                 type=_mostly(draw, draw.choice(schemas.TRANSACTION_TYPES), _BAD_TYPES),

@@ -2,10 +2,30 @@
 
 import pytest
 
+from tallystream import schemas
 from tallystream.cli import main
 from tallystream.plans.catalog import PLANS
 from tests.comparison import tuples
-from tests.samples import message, payload, raw_row, write_folder
+from tests.samples import at, frame, message, payload, raw_row, write_folder
+
+
+@pytest.fixture
+def data_dir(tmp_path) -> str:
+    rows = [raw_row(seq, id_, 60 * seq) for seq, id_ in enumerate("aab")]
+    topic = [message(offset, payload(row)) for offset, row in enumerate(rows)]
+    return write_folder(tmp_path / "data", {"transactions_raw": rows, "transaction_events": topic})
+
+
+@pytest.fixture
+def result_of(spark, tmp_path_factory):
+    """Run a command with ``--output``, and read that output."""
+
+    def run(*arguments: str):
+        output = str(tmp_path_factory.mktemp("command") / "result")
+        main([*arguments, "--output", output])
+        return spark.read.parquet(output)
+
+    return run
 
 
 def test_list_names_every_plan(capsys):
@@ -13,18 +33,46 @@ def test_list_names_every_plan(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(PLANS)
 
 
+def test_describe_names_a_plans_options(capsys):
+    main(["describe", "clean_stream_job"])
+    assert "Options: --target --batch-size" in capsys.readouterr().out
+
+
 def test_an_option_that_the_plan_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "top_balances", "data", "--batch-size", "5"])
     assert "takes no --batch-size" in capsys.readouterr().err
 
 
-def test_a_run_fills_a_lakehouse_that_sql_can_query(spark, tmp_path, capsys):
-    topic = [message(offset, payload(raw_row(0, id_))) for offset, id_ in enumerate("aab")]
-    data_dir = write_folder(tmp_path / "data", {"transaction_events": topic})
-    target, output = str(tmp_path / "lake"), str(tmp_path / "result")
+def test_a_moment_without_an_offset_is_in_utc(result_of, data_dir):
+    moment = at(60).replace(tzinfo=None).isoformat()
+    found = result_of("run", "balances_as_of", data_dir, "--moment", moment)
+    assert tuples(found, "balance_then", "balance_now") == [(10.0, 20.0)]
 
-    main(["run", "topic_to_balances_job", data_dir, "--target", target, "--output", output])
-    assert tuples(spark.read.parquet(output), "user_id", "balance") == [("ada", 20.0)]
-    main(["sql", target, "SELECT count(*) AS landed FROM transactions_raw"])
+
+def test_a_run_fills_a_lakehouse_that_sql_can_query(result_of, lake, data_dir, capsys):
+    balances = result_of("run", "topic_to_balances_job", data_dir, "--target", lake.root)
+    assert tuples(balances, "user_id", "balance") == [("ada", 20.0)]
+    main(["sql", lake.root, "SELECT count(*) AS landed FROM transactions_raw"])
     assert "|     3|" in capsys.readouterr().out
+
+
+def test_an_update_from_the_topic_can_be_shown_and_audited(result_of, lake, data_dir):
+    result_of("update", lake.root, "--data-dir", data_dir, "--threshold", "5")
+    assert ("alerts", 2.0) in tuples(result_of("dashboard", lake.root), "widget", "figure")
+    assert ("fraud_alerts", 2) in tuples(result_of("health", lake.root), "table_name", "rows_read")
+
+    main(["compact", lake.root])
+    main(["audit", lake.root, "--threshold", "5"])
+    with pytest.raises(SystemExit, match="1"):
+        main(["audit", lake.root])
+
+
+def test_an_update_takes_a_raw_table_from_the_catalog(result_of, lake, tmp_path):
+    lake.register()
+    name, columns = f"{lake.database}.landed", schemas.without(schemas.RAW, "arrival_seq")
+    landed = frame(lake.spark, [raw_row(0, "a"), raw_row(0, "b", type=None)], columns)
+    landed.write.saveAsTable(name, "parquet", path=str(tmp_path / "landed"))
+
+    summary = result_of("update", lake.root, "--raw-table", name, "--lossless")
+    assert dict(tuples(summary, "table_name", "row_count"))["dlq_transactions"] == 1

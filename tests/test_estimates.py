@@ -83,7 +83,7 @@ def test_heavy_senders(spark, data_dir):
     rows = exact(data_dir, "SELECT user_id, transaction_id FROM landed")
     counts = Counter(pair for row in rows for pair in zip(("user_id", "transaction_id"), row))
     found = tuples(estimates.approx_heavy_senders(spark, data_dir))
-    heavy = {key for key, count in counts.items() if key[1] is not None and count >= len(rows) / 1000}
+    heavy = {key for key, n in counts.items() if key[1] is not None and n >= len(rows) / 1000}
     assert heavy <= {(name, value) for name, value, *_ in found}
     for name, value, estimate, total in found:
         assert total == len(rows) and value is not None

@@ -5,12 +5,10 @@ from pathlib import Path
 import pytest
 
 from tallystream import schemas
-from tallystream.sources.playback import play_in_order
 from tallystream.streaming import bounded_dedup, bursts, cases, live_tables, pass_through
 from tallystream.streaming.medallion import start_clean
-from tallystream.streaming.runner import start_filling
-from tests.comparison import records, tuples
-from tests.samples import Feed, at, frame, raw_row
+from tests.comparison import tuples
+from tests.samples import Feed, at, raw_row
 
 HOUR, DAY = 3600, 86400
 
@@ -120,20 +118,3 @@ def test_bounded_dedup_forgets_keys_without_booking_them_twice(lake, tmp_path):
     assert routes == dict.fromkeys([1, 3, 5, 7, 9], "accepted") | {6: "late"}
     state = lake.spark.read.format("statestore").load(lake.table(bounded_dedup.ACCEPTED).checkpoint)
     assert tuples(state, "key.transaction_id") == [("b",), ("c",), ("future",)]
-
-
-def test_playback_goes_on_where_it_stopped_and_ends_with_a_partial_batch(lake, tmp_path):
-    history = frame(lake.spark, [raw_row(seq, "t") for seq in (50, 10, 40, 20, 30)])
-
-    def play():
-        return play_in_order(history, str(tmp_path / "playback"), ["arrival_seq"], batch_size=2)
-
-    start_filling(lake.bronze, next(play()), lake.bronze.append, None).awaitTermination()
-    for stream in play():
-        start_filling(lake.bronze, stream, lake.bronze.append, None).awaitTermination()
-    batches = (lake.bronze.read_commits([commit]) for commit in lake.bronze.live_commits())
-    assert [[row["arrival_seq"] for row in records(batch)] for batch in batches] == [
-        [10, 20],
-        [30, 40],
-        [50],
-    ]

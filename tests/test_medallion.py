@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallystream import schemas
+from tallystream.functions.rules import Policy
 from tallystream.jobs import audits, backfills, balances, repairs
+from tallystream.jobs.compaction import compact
 from tallystream.jobs.update import dashboard, follow, update
-from tallystream.sources.inputs import stream_raw
+from tallystream.sources.inputs import stream_input
 from tallystream.streaming import health, medallion
 from tallystream.streaming.live_tables import LIVE_BALANCES
 from tests.comparison import records, tuples
@@ -70,6 +72,19 @@ def test_each_batch_reports_its_failures_and_duplicates(lake, feed):
     ]
 
 
+def test_a_lossless_update_books_a_later_retry_and_quarantines_a_null_type(lake, feed):
+    policy = Policy(lossless=True)
+    update(lake, feed.deliver(*FIRST), policy)
+    update(lake, feed.deliver(*SECOND), policy)
+    assert tuples(lake.clean.read(), "transaction_id") == [("a",), ("b",), ("c",), ("e",)]
+    assert tuples(lake.quarantine.read(), "arrival_seq") == [(3,), (5,)]
+
+    batches = health.batch_health(lake).where("table_name = 'transactions_clean'")
+    figures = ["rows_read", "rows_written", "duplicates_dropped", "failed_valid_type"]
+    assert tuples(batches, "batch_id", *figures) == [(0, 5, 2, 1, 1), (1, 3, 2, 1, 0)]
+    assert set(tuples(audits.reconcile(lake, policy), "missing_rows", "surplus_rows")) == {(0, 0)}
+
+
 @pytest.mark.parametrize("crashing", list(ROW_COUNTS)[:4])
 def test_a_crash_after_any_write_doubles_and_loses_nothing(lake, feed, crashing):
     def crash(batch: dict) -> None:
@@ -127,6 +142,36 @@ def test_tables_are_listed_with_comment_and_quality_and_answer_sql(lake, feed):
     assert lake.sql(repeats.format("transactions_stream")).count() == 3
 
 
+def test_the_catalog_shows_the_rows_of_the_latest_update(lake, feed):
+    for rows, expected in ((FIRST, 2), (SECOND, 3)):
+        update(lake, feed.deliver(*rows))
+        assert lake.spark.table(f"{lake.database}.transactions_clean").count() == expected
+
+
+def test_reconciliation_finds_a_doubled_row_and_what_it_should_have_caused(lake, feed):
+    update(lake, feed.deliver(*FIRST))
+    lake.clean.append(lake.clean.read().where("transaction_id = 'c'"), "mistake")
+    assert tuples(audits.reconcile(lake)) == [
+        ("dlq_transactions", 1, 0, 0),
+        ("fraud_alerts", 2, 1, 0),
+        ("transactions_clean", 2, 0, 1),
+        ("user_balances", 1, 1, 1),
+    ]
+
+
+def test_compaction_changes_no_row_and_the_streams_go_on(lake, feed):
+    update(lake, feed.deliver(*FIRST[:2]))
+    assert compact(lake) == []
+    update(lake, feed.deliver(*FIRST[2:]))
+    before = [records(table.read()) for table in lake.medallion]
+
+    assert compact(lake) == list(ROW_COUNTS)[:4]
+    assert [len(table.live_commits()) for table in lake.medallion[:4]] == [1] * 4
+    assert [records(table.read()) for table in lake.medallion] == before
+    update(lake, feed.deliver(*SECOND))
+    assert row_counts(lake) == ROW_COUNTS
+
+
 def test_the_proof_lists_an_id_that_was_stored_twice(lake, feed):
     run_clean(lake, feed.deliver(*FIRST))
     lake.clean.append(lake.clean.read().where("transaction_id = 'a'"), "mistake")
@@ -151,7 +196,7 @@ def test_running_streams_keep_the_balances_current(lake, feed):
 def test_the_stream_takes_over_from_a_batch_load(lake, tmp_path):
     backfills.load_clean(lake, frame(lake.spark, FIRST))
     data_dir = write_folder(tmp_path / "data", {"transactions_raw": FIRST + SECOND})
-    found = run_clean(lake, stream_raw(lake.spark, data_dir))
+    found = run_clean(lake, stream_input(lake.spark, data_dir, "transactions_raw"))
     assert found == [("a", 10.0), ("c", 4.0), ("e", 200_000.0)]
     with pytest.raises(ValueError, match="not empty"):
         backfills.load_clean(lake, frame(lake.spark, FIRST))
@@ -177,6 +222,7 @@ def test_a_replay_books_each_repair_once(lake, feed):
     assert balances.apply_new_transactions(lake, lake.balances).isEmpty()
     update(lake, feed.deliver(raw_row(9, "new", amount=1000.0)))
     assert tuples(lake.balances.read(), "balance", "transaction_count") == [(19.0, 4)]
+    assert set(tuples(audits.reconcile(lake), "missing_rows", "surplus_rows")) == {(0, 0)}
 
 
 def test_a_caught_up_message_is_not_booked_again_when_it_lands(lake, feed):
@@ -198,12 +244,15 @@ def test_opening_balances_take_each_transaction_once(lake, feed):
     )
 
     def merge() -> list[tuple]:
-        return tuples(balances.merge_into_opening(lake, opening), "user_id", "balance", "merge_action")
+        merged = balances.merge_into_opening(lake, opening)
+        return tuples(merged, "user_id", "balance", "merge_action")
 
     run_clean(lake, feed.deliver(*FIRST))
-    assert merge() == merge() == [("ada", 7.0, "updated"), ("idle", 1.0, "unchanged")]
+    carried_over = [("ada", 7.0, "updated"), ("idle", 1.0, "unchanged")]
+    assert merge() == merge() == carried_over
+    assert compact(lake, lake.keyed_table(balances.CARRIED_BALANCES)) == ["carried_balances"]
     run_clean(lake, feed.deliver(raw_row(9, "z", user_id="zed")))
-    assert merge() == [("ada", 7.0, "updated"), ("idle", 1.0, "unchanged"), ("zed", 10.0, "inserted")]
+    assert merge() == [*carried_over, ("zed", 10.0, "inserted")]
 
 
 def test_an_added_column_is_backfilled_once_and_then_kept_by_the_stream(lake, feed):

@@ -6,11 +6,13 @@ from pathlib import Path
 
 from tallystream import schemas
 from tallystream.operators.messages import decode, screen
+from tallystream.reports.quality import missing_amount_origins
+from tallystream.reports.topic import shard_health
 from tallystream.sources.archive import read_archive
 from tallystream.sources.kafka import as_messages, kafka_options
 from tallystream.streaming.ingest import ingest
 from tests.comparison import records, tuples
-from tests.samples import Feed, frame, message, payload, raw_row
+from tests.samples import NAN, Feed, frame, message, payload, raw_row
 
 GOOD = payload(raw_row(1, "t"))
 
@@ -76,7 +78,8 @@ def test_archive_keeps_bad_messages_by_utc_day_even_if_their_keys_collide(spark,
     ingest(lake, topic.deliver(message(1, GOOD), message(2, bad, 61), message(3, bad, 61.5)))
     ingest(lake, topic.deliver(message(4, "?", 2 * 86400)))
 
-    assert tuples(read_archive(spark, lake.archive), "archive_date", "archive_key", "raw_event") == [
+    archived = read_archive(spark, lake.archive)
+    assert tuples(archived, "archive_date", "archive_key", "raw_event") == [
         (date(2024, 12, 30), "dlq/2024/12/30/t_000101.json", bad),
         (date(2024, 12, 30), "dlq/2024/12/30/t_000101.json", bad),
         (date(2025, 1, 1), "dlq/2025/01/01/unknown_000000.json", "?"),
@@ -98,3 +101,17 @@ def test_kafka_records_become_messages(spark):
     assert dict(messages.dtypes) == schemas.MESSAGE
     assert tuples(messages) == [(3, 7, datetime(1970, 1, 1), "é")]
     assert kafka_options("broker:9092", "events", batch_size=10)["maxOffsetsPerTrigger"] == "10"
+
+
+def test_gaps_in_a_shards_offsets_are_counted(spark):
+    topic = [message(offset, GOOD) for offset in (7, 8, 12)] + [message(3, GOOD, shard=1)]
+    found = shard_health(frame(spark, topic, schemas.MESSAGE))
+    assert tuples(found) == [(0, 7, 12, 3, 3, 0.75), (1, 3, 3, 0, 1, 0.25)]
+
+
+def test_a_missing_amount_is_traced_to_what_was_sent(spark):
+    sent = {"absent": "{}", "malformed_json": "[", "nan": '{"amount": NaN}'}
+    sent |= {"null": '{"amount": null}', "string": '{"amount": "NaN"}'}
+    rows = [raw_row(1, "t", amount=NAN, raw_payload=text) for text in sent.values()]
+    found = missing_amount_origins(frame(spark, [*rows, raw_row(2, "whole")]))
+    assert tuples(found) == [("nan", origin, 1) for origin in sent]

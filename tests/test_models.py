@@ -47,7 +47,8 @@ def test_the_classifier_beats_the_amount_and_reports_it(spark, folders, tmp_path
 
 def test_scores_ignore_later_arrivals_and_their_own_verdicts(spark, folders, lake):
     data_dir = folders["ordinary"]
-    transactions, reviews = read_clean(spark, data_dir), read_input(spark, data_dir, "fraud_reviews")
+    transactions = read_clean(spark, data_dir)
+    reviews = read_input(spark, data_dir, "fraud_reviews")
     everything = classifier.train_and_score(lake, transactions, reviews, CUTOFF)
 
     past = transactions.where(F.col("ingested_at") < CUTOFF)

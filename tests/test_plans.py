@@ -23,7 +23,7 @@ CASES += [
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders) -> Iterator[dict[tuple, Future]]:
-    """The selected cases, run ahead of their tests. Small runs are mostly planning, so they overlap."""
+    """The selected cases, run side by side ahead of their tests, as each is mostly planning."""
 
     def run(name: str, folder: str, batch_size: int | None):
         options = {"batch_size": batch_size} if batch_size else {}

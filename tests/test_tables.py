@@ -9,7 +9,8 @@ from tallystream.streaming.runner import LostProgressError, write_once
 from tests.comparison import tuples
 from tests.samples import frame
 
-SPEC = TableSpec("things", {"name": "string", "size": "bigint"}, "gold", "It's a test", key=["name"])
+COLUMNS = {"name": "string", "size": "bigint"}
+SPEC = TableSpec("things", COLUMNS, "gold", "It's a test", key=["name"])
 
 
 @pytest.fixture
@@ -99,7 +100,8 @@ def test_changes_are_folded_once_they_outweigh_the_table(lake, things, monkeypat
 def test_the_catalog_shows_comment_quality_and_added_columns(lake, things):
     table, name = lake.table(SPEC), f"{lake.database}.things"
     lake.register(table)
-    table.replace(things(("a", 1)).withColumn("note", F.lit("x")), "w", new_columns={"note": "string"})
+    widened = things(("a", 1)).withColumn("note", F.lit("x"))
+    table.replace(widened, "widened", new_columns={"note": "string"})
     lake.register(table)
 
     assert lake.spark.catalog.getTable(name).description == SPEC.comment
