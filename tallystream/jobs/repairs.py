@@ -10,7 +10,7 @@ from tallystream import schemas
 from tallystream.functions.rules import is_valid
 from tallystream.operators import silver
 from tallystream.operators.dedup import first_arrivals, first_per_key, last_per_key, without_ids_of
-from tallystream.operators.messages import decode
+from tallystream.operators.messages import decode, with_payload_keys
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
 from tallystream.streaming.medallion import SIDE_LOAD, in_clean_form
@@ -44,13 +44,14 @@ def replay_quarantine(lake: Lakehouse, raw: DataFrame, corrections: DataFrame) -
 
 
 def catch_up(lake: Lakehouse, raw: DataFrame, messages: DataFrame) -> DataFrame:
-    """Add the first message of each id that never landed, if valid, and return those added."""
-    identified = decode(messages).where("transaction_id IS NOT NULL")
-    unlanded = (
-        first_per_key(identified, ["transaction_id"], schemas.TOPIC_ORDER)
-        .where(is_valid())
-        .transform(without_ids_of, raw)
-    )
+    """Add the first message of each id that never landed, if valid, and return those added.
+
+    The messages are picked by their ids and positions alone, and only those are decoded in full.
+    """
+    ids = with_payload_keys(messages, ["transaction_id"], "payload").drop("payload")
+    firsts = first_per_key(ids, ["transaction_id"], schemas.TOPIC_ORDER)
+    picked = messages.join(without_ids_of(firsts, raw), list(schemas.TOPIC_POSITION), "left_semi")
+    unlanded = decode(picked).where(is_valid())
     no_origin = dict.fromkeys(["arrival_seq", "correction_id"], F.lit(None).cast("bigint"))
     return _admit(lake, unlanded.withColumns(no_origin))
 

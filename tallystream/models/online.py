@@ -23,7 +23,13 @@ from tallystream.sources.journal import Journal
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import KeyedTable, TableSpec
 from tallystream.streaming.playback import play_by
-from tallystream.streaming.runner import running, start_batches, start_filling, write_once
+from tallystream.streaming.runner import (
+    checkpoint_of,
+    running,
+    start_batches,
+    start_filling,
+    write_once,
+)
 
 EXAMPLES = TableSpec(
     "fraud_examples",
@@ -117,7 +123,7 @@ def start_learning(
         model = _fit(batch_id + 1, _recent(table, memory))
         _models(lake).record(_SERIES, model.number, asdict(model))
 
-    return start_batches(matched, table.checkpoint, learn, every, mode="update")
+    return start_batches(matched, checkpoint_of(table), learn, every, mode="update")
 
 
 def backtest(

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.session import materialize
+from tallystream.operators.dedup import per_key
+from tallystream.session import materialize, shuffle_partitions
 
 BLOCK = "_block"
 
@@ -40,13 +41,15 @@ class Ordering:
         sums: Measures | None = None,
         maxima: Measures | None = None,
         previous: Mapping[str, Sequence[str]] | None = None,
+        again: bool = False,
     ) -> DataFrame:
         """Add running values to rows that came from ``split``, or to any subset of them.
 
         ``sums`` and ``maxima`` run up to and including the row. Each entry of ``previous`` becomes
-        a struct of the named columns of the key's preceding row, null for its first row.
+        a struct of the named columns of the key's preceding row, null for its first row. Set
+        ``again`` for rows that come out of an earlier scan, which need no further shuffle.
         """
-        in_block = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
+        in_block = per_key([*self.keys, BLOCK], self.order)
         so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         by_block = Window.partitionBy(*self.keys).orderBy(BLOCK)
         earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -76,6 +79,9 @@ class Ordering:
             .where("_continues IS NOT NULL")
             .select(piece.alias("_piece"), F.struct(*handed_on).alias("_carry"))
         )
+        if not again:
+            # Hashing the block numbers would give some tasks several blocks and others none.
+            blocks = blocks.repartitionById(shuffle_partitions(blocks.sparkSession), BLOCK)
         # Only one key can straddle a border, so there are fewer carries than partitions.
         return (
             blocks.withColumns(local | {"_piece": piece})
@@ -85,13 +91,6 @@ class Ordering:
         )
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
-    """Number all rows consecutively in the given order, without a global window."""
-    ordering = Ordering([], order)
-    counted = ordering.scan(ordering.split(rows), sums={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + (first - 1)).drop(BLOCK)
-
-
 def sequenced(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
     """Number all rows in the given order, with gaps. This costs one shuffle and nothing else.
 
@@ -100,3 +99,16 @@ def sequenced(rows: DataFrame, order: Sequence[str], name: str, first: int = 0)
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.withColumn(name, F.monotonically_increasing_id() + first)
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
+    """Number all rows consecutively in the given order, by closing the gaps of ``sequenced``."""
+    blocks = materialize(sequenced(rows, order, name).withColumn(BLOCK, F.spark_partition_id()))
+    rows_before = F.sum(F.count("*")).over(Window.orderBy(BLOCK)) - F.count("*")
+    # One row per partition, within which the numbers are consecutive already.
+    shifts = blocks.groupBy(BLOCK).agg((rows_before - F.min(name) + first).alias("_shift"))
+    return (
+        blocks.join(F.broadcast(shifts), BLOCK)
+        .withColumn(name, F.col(name) + F.col("_shift"))
+        .drop(BLOCK, "_shift")
+    )

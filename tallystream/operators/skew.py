@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.operators import sketches
+from tallystream.session import shuffle_partitions
 
 _PIECES_PER_PARTITION = 4
 _MOST_PIECES = 20_000
@@ -27,8 +28,7 @@ class Salting:
 
         The counts are estimates. They only steer the balance of a join, never its result.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        budget = min(partitions * _PIECES_PER_PARTITION, _MOST_PIECES)
+        budget = min(shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION, _MOST_PIECES)
         summary = sketches.summarize(
             rows.select(F.lit("all").alias("scope"), F.xxhash64(*keys).alias("key")),
             ["scope"],

@@ -18,7 +18,7 @@ def profile_history(transactions: DataFrame) -> DataFrame:
     )
     # The row that opens a version also closes the one before it.
     return (
-        _BY_EVENT_TIME.scan(rows, sums={"own_version": F.col("opens").cast("int")})
+        _BY_EVENT_TIME.scan(rows, sums={"own_version": F.col("opens").cast("int")}, again=True)
         .selectExpr("*", "explode(sequence(own_version - int(opens), own_version)) AS version_no")
         .where("version_no > 0")
         .selectExpr("*", "version_no = own_version AS belongs")

@@ -34,7 +34,7 @@ def overdraft_episodes(transactions: DataFrame, opening: DataFrame) -> DataFrame
         .selectExpr("*", "NOT was_under AS opens")
     )
     return (
-        _BY_EVENT_TIME.scan(lines, sums={"episode": F.col("opens").cast("int")})
+        _BY_EVENT_TIME.scan(lines, sums={"episode": F.col("opens").cast("int")}, again=True)
         .groupBy("user_id", "episode")
         .agg(
             F.expr("max(IF(opens, transaction_id, NULL)) AS first_transaction_id"),

@@ -15,6 +15,7 @@ INPUT_TABLES = {
     "user_profiles": schemas.REGISTERED_PROFILE,
     "opening_balances": schemas.BALANCE,
 }
+_TOPIC = "transaction_events"
 # By default, Spark cuts no file into pieces of fewer bytes than this.
 _SMALLEST_SPLIT = 4 * 2**20
 
@@ -35,16 +36,8 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's messages, in enough partitions to decode them on all cores.
-
-    Payloads compress well and decode slowly, so a topic too small for Spark to split is dealt out.
-    A larger one is read as it lies.
-    """
-    messages = read_input(spark, data_dir, "transaction_events")
-    path, cores = _path(data_dir, "transaction_events"), spark.sparkContext.defaultParallelism
-    if Files(spark, path).size(path) < cores * _SMALLEST_SPLIT:
-        return messages.repartition(cores, *schemas.TOPIC_POSITION)
-    return messages
+    """The topic's messages, in enough partitions to decode them on all cores."""
+    return _on_all_cores(read_input(spark, data_dir, _TOPIC), data_dir)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,7 +50,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a pattern, but no plain file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return stream_files(spark, path, INPUT_TABLES[name], ignoreMissingFiles="true")
+    rows = stream_files(spark, path, INPUT_TABLES[name], ignoreMissingFiles="true")
+    return _on_all_cores(rows, data_dir) if name == _TOPIC else rows
 
 
 def stream_files(spark: SparkSession, path: str, columns: Columns, **options: str) -> DataFrame:
@@ -74,5 +68,14 @@ def stream_files(spark: SparkSession, path: str, columns: Columns, **options: st
     )
 
 
+def _on_all_cores(messages: DataFrame, data_dir: str) -> DataFrame:
+    """Deal out a topic that is too small for Spark to split, since payloads are slow to decode."""
+    spark, path = messages.sparkSession, _path(data_dir, _TOPIC)
+    cores = spark.sparkContext.defaultParallelism
+    if Files(spark, path).size(path) < cores * _SMALLEST_SPLIT:
+        return messages.repartition(cores, *schemas.TOPIC_POSITION)
+    return messages
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -27,6 +27,11 @@ from tallystream.sources.files import Files
 from tallystream.sources.inputs import stream_files
 
 _BATCH_PREFIX = "stream-"
+# These columns hardly ever repeat a value, so Parquet's attempt at a dictionary only costs time.
+_WRITE_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in ("arrival_seq", "transaction_id", "event_timestamp", "raw_payload")
+}
 
 
 @dataclass(frozen=True)
@@ -207,7 +212,8 @@ class Table:
         return self.spec.columns
 
     def _write(self, rows: DataFrame, columns: Columns, path: str) -> None:
-        rows.selectExpr(*_quoted(columns)).write.partitionBy(*self.spec.partition_by).parquet(path)
+        writer = rows.selectExpr(*_quoted(columns)).write.options(**_WRITE_OPTIONS)
+        writer.partitionBy(*self.spec.partition_by).parquet(path)
 
 
 class KeyedTable:
@@ -249,10 +255,9 @@ class KeyedTable:
         commits = self.changes.live_commits(version)
         rows = scan(commits[:1])
         if len(commits) > 1:
-            key = F.struct(*self.spec.key)
-            changed = last_per_key(scan(commits[1:]), self.spec.key, ["_version"])
-            changed_keys = changed.select(key.alias("_key"))
-            rows = rows.join(changed_keys, key == F.col("_key"), "left_anti").union(changed)
+            key, changes = F.struct(*self.spec.key), scan(commits[1:])
+            kept = rows.join(changes.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+            rows = kept.union(last_per_key(changes, self.spec.key, ["_version"]))
         return rows.where("NOT _removed").drop("_version", "_removed")
 
     def upsert(self, rows: DataFrame, label: str, *, removed: Column | None = None) -> Commit:

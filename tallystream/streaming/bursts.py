@@ -2,7 +2,7 @@
 
 A transaction may complete a burst however late it is, so nothing can be forgotten. The past is kept
 in a narrow table by day rather than in the state store, where a busy user's history would be one
-value. A batch reads back only the days that it touches and, of those, keeps the seconds around its
+value. A batch reads back only the hours that it touches and, of those, keeps the seconds around its
 own rows.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.functions.times import floor_div, micros, time_slot, utc_date
+from tallystream.functions.times import floor_div, micros, time_slot
 from tallystream.operators.trailing import trailing_counts
 from tallystream.reports.bursts import HIGH_FREQUENCY, REPEATED_AMOUNT, BurstPattern
 from tallystream.session import materialize
@@ -21,6 +21,7 @@ from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
 from tallystream.streaming.runner import start_filling
 
+_HOUR, _DAY = timedelta(hours=1), timedelta(days=1)
 _EVENT = {
     "transaction_id": "string",
     "user_id": "string",
@@ -29,10 +30,10 @@ _EVENT = {
 }
 ACTIVITY = TableSpec(
     "burst_activity",
-    _EVENT | {"event_date": "date"},
+    _EVENT | {"hour": "bigint", "day": "bigint"},
     "silver",
     "The transactions that the burst detector has seen",
-    partition_by=["event_date"],
+    partition_by=["day"],
 )
 BURST_ALERTS = TableSpec(
     "burst_alerts",
@@ -65,8 +66,7 @@ def start_burst_alerts(
             nearby = _around(activity.read_commits(earlier), batch, span)
             events = materialize(events.unionByName(nearby.withColumn("is_new", F.lit(False))))
         if earlier == stored:
-            dated = batch.withColumn("event_date", utc_date("event_timestamp"))
-            activity.append(dated.hint("rebalance", "event_date"), label)
+            activity.append(_by_hour(batch), label)
         raised = (_newly_qualified(events, pattern) for pattern in patterns)
         alerts.append(reduce(DataFrame.union, raised), label)
 
@@ -75,17 +75,23 @@ def start_burst_alerts(
     return start_filling(alerts, dated_events, write, every)
 
 
+def _by_hour(events: DataFrame) -> DataFrame:
+    """Lay events out by day and sorted by hour, so that a scan can skip folders and pages."""
+    slots = {"day": time_slot("event_timestamp", _DAY), "hour": time_slot("event_timestamp", _HOUR)}
+    return events.withColumns(slots).hint("rebalance", "day").sortWithinPartitions(*slots)
+
+
 def _around(history: DataFrame, batch: DataFrame, span: timedelta) -> DataFrame:
     """All earlier events within one span of a new event of their user, and a few more."""
-    instant, day = F.unix_micros("event_timestamp"), micros(timedelta(days=1))
-    reach = F.sequence(*(floor_div(instant + side * micros(span), day) for side in (-1, 1)))
-    touched_days = batch.select(F.explode(reach).alias("day")).distinct()
-    dates = [row[0] for row in touched_days.selectExpr("date_from_unix_date(day)").collect()]
+    ends = (F.unix_micros("event_timestamp") + side * micros(span) for side in (-1, 1))
+    reach = F.sequence(*(floor_div(end, micros(_HOUR)) for end in ends))
+    hours = [hour for (hour,) in batch.select(F.explode(reach)).distinct().collect()]
+    days = list({hour // (_DAY // _HOUR) for hour in hours})
 
     slot = time_slot("event_timestamp", span)
     touched_slots = batch.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
     return (
-        history.where(F.col("event_date").isin(dates))
+        history.where(F.col("day").isin(days) & F.col("hour").isin(hours))
         .withColumn("slot", slot)
         .join(touched_slots.distinct(), ["user_id", "slot"], "left_semi")
         .select(*_EVENT)

@@ -16,7 +16,7 @@ from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import Table
 from tallystream.streaming.health import FAILURE_COUNTS, BatchMeter, Listener, log_batch
 from tallystream.streaming.memory import first_copies, with_markers
-from tallystream.streaming.runner import start_batches, write_once
+from tallystream.streaming.runner import checkpoint_of, start_batches, write_once
 
 # The label of what batch jobs append to the clean table. Its stream learns those ids.
 SIDE_LOAD = "side-load"
@@ -133,4 +133,4 @@ def _start_appending(
         on_batch(meter.record(lake))
 
     lake.register(table)
-    return start_batches(rows, table.checkpoint, handle, every, mode)
+    return start_batches(rows, checkpoint_of(table), handle, every, mode)

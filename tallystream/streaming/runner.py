@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallystream.session import is_local
+from tallystream.sources.files import Files
 from tallystream.sources.tables import KeyedTable, Table, batch_label
 
 # Used for a job unless the session sets them itself. State outgrows the heap, hence RocksDB, where
 # counting the keys would cost a read per write. Timestamps in microseconds get Parquet statistics,
-# by which later batches skip old files.
+# by which later batches skip old files. A job without a class loader of its own reuses the code
+# that Spark has generated for earlier jobs.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +26,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # On a mounted file system, Hadoop's other interface starts a process for every rename.
 _MOUNTED_DEFAULTS = {
@@ -71,7 +74,15 @@ def start_filling(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(table, batch, batch_id, write)
 
-    return start_batches(rows, table.checkpoint, handle, every, mode)
+    return start_batches(rows, checkpoint_of(table), handle, every, mode)
+
+
+def checkpoint_of(table: Table | KeyedTable) -> str:
+    """The checkpoint of the stream that fills a table. It must still be there if that has run."""
+    is_there = Files(table.spark, table.checkpoint).exists(table.checkpoint)
+    if not is_there and table.last_batch() >= 0:
+        raise LostProgressError(f"{table.spec.name} holds batches, but its checkpoint is gone")
+    return table.checkpoint
 
 
 def write_once(

@@ -50,6 +50,13 @@ def test_running_values_carry_across_blocks(spark, rows):
     assert {seq: tuple(rest) for seq, *rest in tuples(found)} == expected
 
 
+def test_each_block_is_scanned_by_a_task_of_its_own(spark, rows):
+    ordering = Ordering([], ["seq"])
+    scanned = ordering.scan(ordering.split(frame(spark, rows, COLUMNS)), sums={"total": "value"})
+    loads = Counter(tuples(scanned.select(F.spark_partition_id())))
+    assert len(loads) == 4 and max(loads.values()) < len(rows) / 3
+
+
 def test_numbering_is_consecutive_and_in_order(spark, rows):
     found = numbered(frame(spark, rows, COLUMNS), ["value", "seq"], "place", first=5)
     in_order = sorted(rows, key=lambda row: (row["value"], row["seq"]))

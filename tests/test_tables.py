@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallystream.sources.tables import KeyedTable, TableSpec
-from tallystream.streaming.runner import LostProgressError, write_once
+from tallystream.streaming.runner import LostProgressError, checkpoint_of, write_once
 from tests.comparison import tuples
 from tests.samples import frame
 
@@ -75,6 +75,14 @@ def test_a_batch_is_written_once_even_across_a_rewrite(lake, things):
         write_once(table, things(("c", 3)), 0, table.append)
 
 
+def test_a_stream_whose_checkpoint_is_gone_does_not_start_over(lake, things):
+    table = lake.table(SPEC)
+    assert checkpoint_of(table) == table.checkpoint
+    write_once(table, things(("a", 1)), 0, table.append)
+    with pytest.raises(LostProgressError):
+        checkpoint_of(table)
+
+
 def test_upserts_update_insert_and_remove(lake, things):
     table = lake.keyed_table(SPEC)
     table.upsert(things(("a", 1), ("b", 2), (None, 3)), "first")
