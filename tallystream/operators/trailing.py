@@ -15,18 +15,36 @@ from tallystream.operators.dedup import per_key
 from tallystream.operators.ordered import Ordering
 
 _SPANS_PER_SLOT = 5
+_SALTS = 64
 
 
 def trailing_counts(
-    rows: DataFrame, keys: Sequence[str], span: timedelta, counts: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    span: timedelta,
+    counts: Mapping[str, Column],
+    keep: str = "TRUE",
 ) -> DataFrame:
-    """For each key and event time, how many rows in the window meet each condition."""
-    moments = (
-        rows.where("event_timestamp IS NOT NULL")
-        .groupBy(*keys, "event_timestamp")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    """Add to each transaction with an event time how many rows in its window meet each condition.
+
+    Rows are counted per instant, and only the instants whose counts pass ``keep`` are joined back.
+    That join is salted. An instant notes the salts of its rows as the bits of one number, so it is
+    copied no more often than it has rows.
+    """
+    moment = [*keys, "event_timestamp"]
+    salt = F.pmod(F.hash("transaction_id"), F.lit(_SALTS))
+    salted = rows.where("event_timestamp IS NOT NULL").withColumn("_salt", salt)
+    moments = salted.groupBy(*moment).agg(
+        F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),
+        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+    )
+    salts = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)")
+    windows = (
+        with_trailing_totals(moments, keys, span, {name: name for name in counts})
+        .where(keep)
+        .withColumn("_salt", F.explode(salts))
     )
-    return with_trailing_totals(moments, keys, span, {name: name for name in counts})
+    return salted.join(windows, [*moment, "_salt"]).select(*rows.columns, *counts)
 
 
 def with_trailing_totals(

@@ -25,11 +25,6 @@ class BurstPattern:
         """The columns in which transactions agree if they have the same window."""
         return [*self.keys, "event_timestamp"]
 
-    def bursts(self, transactions: DataFrame, count_name: str) -> DataFrame:
-        """The moments at which a burst ends, with the number of rows in the window."""
-        windows = trailing_counts(transactions, self.keys, self.span, {count_name: F.lit(True)})
-        return windows.where(F.col(count_name) >= self.min_rows)
-
     def with_hits(self, moments: DataFrame, name: str) -> DataFrame:
         """Add to moments of ``n`` transactions each how many of them end a burst: all or none."""
         windows = with_trailing_totals(moments, self.keys, self.span, {name: "n"})
@@ -42,7 +37,8 @@ REPEATED_AMOUNT = BurstPattern("repeated_amount", ("user_id", "amount"), 3)
 
 def burst_alerts(transactions: DataFrame, pattern: BurstPattern, count_name: str) -> DataFrame:
     """The transactions that end a burst, with the number of rows in their window."""
-    return transactions.join(pattern.bursts(transactions, count_name), pattern.moment).select(
+    counts, is_burst = {count_name: F.lit(True)}, f"{count_name} >= {pattern.min_rows}"
+    return trailing_counts(transactions, pattern.keys, pattern.span, counts, is_burst).select(
         "transaction_id", *pattern.keys, F.col("event_timestamp").alias("event_time"), count_name
     )
 

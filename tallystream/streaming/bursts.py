@@ -105,9 +105,8 @@ def _newly_qualified(events: DataFrame, pattern: BurstPattern) -> DataFrame:
     none, and so count the same before and after.
     """
     counts = {"now": F.lit(True), "before": ~F.col("is_new")}
-    windows = trailing_counts(events, pattern.keys, pattern.span, counts)
     return (
-        events.join(windows.where(f"now >= {pattern.min_rows}"), [*pattern.keys, "event_timestamp"])
+        trailing_counts(events, pattern.keys, pattern.span, counts, f"now >= {pattern.min_rows}")
         .where(f"is_new OR before < {pattern.min_rows}")
         .select(
             "transaction_id",

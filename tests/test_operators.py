@@ -108,7 +108,8 @@ def test_trailing_windows_include_both_ends(spark):
         own = (other for other in events if other["user_id"] == event["user_id"])
         return [other["cents"] for other in own if end - span <= other["event_timestamp"] <= end]
 
-    found = records(sums.join(counts, ["user_id", "event_timestamp"]))
+    found = records(sums.join(counts, ["transaction_id", "user_id", "event_timestamp"]))
+    assert len(found) == len(events)
     assert {row["transaction_id"]: (row["rows"], row["total"]) for row in found} == {
         event["transaction_id"]: (len(window(event)), sum(window(event))) for event in events
     }
