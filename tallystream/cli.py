@@ -4,14 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from tallystream.functions.rules import LARGE_AMOUNT, AlertRule, Policy
+from tallystream.functions.rules import Policy
 from tallystream.jobs.audits import reconcile, table_summary
 from tallystream.jobs.compaction import compact
-from tallystream.jobs.update import dashboard, follow, update
+from tallystream.jobs.update import dashboard, follow, last_policy, update
 from tallystream.plans.catalog import PLANS
 from tallystream.session import build_session
 from tallystream.sources.catalog import stream_raw_table
@@ -49,11 +50,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_list)
     command(_describe).add_argument("plan", choices=PLANS, metavar="plan")
     command(_run, _plan_options, _output_option)
-    command(_update, _lake_option, _source_options, _policy_options, _output_option)
+    command(_update, _lake_option, _source_options, _policy_options).add_argument(
+        "--incremental", action="store_true", help="upsert the balances instead of recomputing them"
+    )
     command(_follow, _lake_option, _source_options, _policy_options).add_argument(
         "--every", default="10 seconds", help="the interval between batches"
     )
     command(_sql, _lake_option, _output_option).add_argument("query")
+    command(_tables, _lake_option, _output_option)
     command(_dashboard, _lake_option, _output_option)
     command(_health, _lake_option, _output_option)
     command(_audit, _lake_option, _policy_options)
@@ -88,9 +92,11 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _policy_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--threshold", type=int, default=LARGE_AMOUNT, help="of large amounts")
-    parser.add_argument("--strict-alerts", action="store_true", help="only large withdrawals")
-    parser.add_argument("--lossless", action="store_true", help="keep null types and valid retries")
+    policy = parser.add_argument_group("policy", "What is not given stays as in the last update.")
+    switch = argparse.BooleanOptionalAction
+    policy.add_argument("--threshold", type=int, help="amounts above this are large")
+    policy.add_argument("--strict-alerts", action=switch, help="flag only large withdrawals")
+    policy.add_argument("--lossless", action=switch, help="keep null types and valid retries")
 
 
 def _output_option(parser: argparse.ArgumentParser) -> None:
@@ -114,7 +120,7 @@ def _describe(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one plan over a data folder."""
     plan = PLANS[options.plan]
-    given = {name: value for name in _PLAN_OPTIONS if (value := getattr(options, name)) is not None}
+    given = _given(**{name: getattr(options, name) for name in _PLAN_OPTIONS})
     for name in given.keys() - inspect.signature(plan).parameters.keys():
         options.refuse(f"{options.plan} takes no {_flag(name)}")
     _deliver(plan(build_session(), options.data_dir, **given), options)
@@ -125,8 +131,7 @@ def _update(options: argparse.Namespace) -> None:
     lake = _lake(options)
     if not options.raw_table:
         ingest.ingest(lake, _messages(lake, options))
-    update(lake, _raw_rows(lake, options), _policy(options))
-    _deliver(table_summary(lake), options)
+    update(lake, _raw_rows(lake, options), _policy(lake, options), incremental=options.incremental)
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -136,7 +141,7 @@ def _follow(options: argparse.Namespace) -> None:
         messages = _messages(lake, options)
         ingest.start_landing(lake, messages, every=options.every)
         ingest.start_archive(lake, messages, every=options.every)
-    follow(lake, _raw_rows(lake, options), options.every, _policy(options))
+    follow(lake, _raw_rows(lake, options), options.every, _policy(lake, options))
     lake.spark.streams.awaitAnyTermination()
 
 
@@ -146,6 +151,11 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(lake.sql(options.query, lake.keyed_table(LIVE_BALANCES)), options)
 
 
+def _tables(options: argparse.Namespace) -> None:
+    """Count each table's rows, users and money as of the last finished update."""
+    _deliver(table_summary(_lake(options)), options)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     """Show the five widgets as of the last finished update."""
     _deliver(dashboard(_lake(options)), options)
@@ -158,7 +168,8 @@ def _health(options: argparse.Namespace) -> None:
 
 def _audit(options: argparse.Namespace) -> None:
     """Check each table against the one above it, and fail if any differs."""
-    tables = reconcile(_lake(options), _policy(options)).collect()
+    lake = _lake(options)
+    tables = reconcile(lake, _policy(lake, options)).collect()
     for name, expected, missing, surplus in tables:
         print(f"{name}: {expected} rows expected, {missing} missing, {surplus} surplus")
     if any(table.missing_rows or table.surplus_rows for table in tables):
@@ -189,8 +200,15 @@ def _raw_rows(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     return stream_raw_table(lake.spark, options.raw_table)
 
 
-def _policy(options: argparse.Namespace) -> Policy:
-    return Policy(AlertRule(options.threshold, options.strict_alerts), options.lossless)
+def _policy(lake: Lakehouse, options: argparse.Namespace) -> Policy:
+    last = last_policy(lake)
+    alerts = _given(threshold=options.threshold, strict=options.strict_alerts)
+    rule = replace(last.alert_rule, **alerts)
+    return replace(last, **_given(alert_rule=rule, lossless=options.lossless))
+
+
+def _given(**options: object) -> dict[str, object]:
+    return {name: value for name, value in options.items() if value is not None}
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallystream.functions.money import cents, money
 from tallystream.functions.rules import Policy
 from tallystream.jobs.repairs import REPAIRS
-from tallystream.jobs.update import finished_tables, finished_updates, update
+from tallystream.jobs.update import finished_tables, finished_updates, last_policy, update
 from tallystream.operators import gold, silver
 from tallystream.operators.dedup import without_ids_of
 from tallystream.reports.duplicates import id_uniqueness, repeated_ids
@@ -67,14 +67,15 @@ def idempotency_proof(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     return id_uniqueness(raw, RAW.name).union(id_uniqueness(stored, lake.clean.spec.name))
 
 
-def reconcile(lake: Lakehouse, policy: Policy = Policy()) -> DataFrame:
+def reconcile(lake: Lakehouse, policy: Policy | None = None) -> DataFrame:
     """Derive each silver and gold table anew from the stored table above it, and compare the two.
 
     One row per table counts the rows that it should hold, those that it lacks and those that it
     shouldn't hold; a wrong value counts as one of each. Transactions that a repair job added don't
     come from the bronze table, and are left out of the clean table's comparison. Run this between
-    updates.
+    updates. Without a policy, the last update's applies.
     """
+    policy = policy or last_policy(lake)
     bronze, clean = lake.bronze.read(), lake.clean.read()
     repaired_ids = lake.table(REPAIRS).read().select("transaction_id")
 

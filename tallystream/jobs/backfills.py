@@ -71,14 +71,14 @@ def add_payload_column(lake: Lakehouse, raw: DataFrame, key: str) -> DataFrame:
     table don't see the rewrite.
     """
     if key not in lake.clean.columns():
-        # A repaired row's own payload is the logged one, which a null position puts first.
-        repaired = lake.table(REPAIRS).read().select("transaction_id", "raw_payload")
-        landed = raw.select("transaction_id", "raw_payload", "arrival_seq")
-        values = with_payload_keys(landed.unionByName(repaired, allowMissingColumns=True), [key])
-        own = first_arrivals(values).select("transaction_id", key)
+        row = ["transaction_id", "arrival_seq"]
+        # A repaired row is not among the raw ones under its id, but the log has its payload.
+        payloads = raw.unionByName(lake.table(REPAIRS).read(), allowMissingColumns=True)
+        values = with_payload_keys(payloads.select(*row, "raw_payload"), [key])
+        own = values.where(F.isnotnull(key)).groupBy(*row).agg(F.max(key).alias(key))
         stored = lake.clean.read()
         lake.clean.replace(
-            stored.join(own, "transaction_id", "left"),
+            stored.join(own, row, "left"),
             "backfill",
             new_columns={key: "string"},
             verify=lambda written: _same_count(written, stored),

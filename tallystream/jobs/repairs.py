@@ -10,14 +10,15 @@ from tallystream import schemas
 from tallystream.functions.rules import is_valid
 from tallystream.operators import silver
 from tallystream.operators.dedup import first_arrivals, first_per_key, last_per_key, without_ids_of
-from tallystream.operators.messages import decode, with_payload_keys
+from tallystream.operators.messages import with_payload_keys
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
+from tallystream.streaming.ingest import as_landed
 from tallystream.streaming.medallion import SIDE_LOAD, in_clean_form
 
 REPAIRS = TableSpec(
     "repaired_events",
-    schemas.without(schemas.RAW, "ingested_at") | {"correction_id": "bigint"},
+    schemas.RAW | {"correction_id": "bigint"},
     "silver",
     "Events that a repair job accepted, with their origin",
 )
@@ -47,18 +48,18 @@ def catch_up(lake: Lakehouse, raw: DataFrame, messages: DataFrame) -> DataFrame:
     """Add the first message of each id that never landed, if valid, and return those added.
 
     The messages are picked by their ids and positions alone, and only those are decoded in full.
+    They count as arriving now, after all raw rows.
     """
     ids = with_payload_keys(messages, ["transaction_id"], "payload").drop("payload")
     firsts = first_per_key(ids, ["transaction_id"], schemas.TOPIC_ORDER)
     picked = messages.join(without_ids_of(firsts, raw), list(schemas.TOPIC_POSITION), "left_semi")
-    unlanded = decode(picked).where(is_valid())
-    no_origin = dict.fromkeys(["arrival_seq", "correction_id"], F.lit(None).cast("bigint"))
-    return _admit(lake, unlanded.withColumns(no_origin))
+    rows = as_landed(picked, after=raw.agg(F.max("arrival_seq")).first()[0] or 0)
+    return _admit(lake, rows.where(is_valid()).selectExpr("*", "bigint(NULL) AS correction_id"))
 
 
 def still_quarantined(lake: Lakehouse) -> DataFrame:
     """The rows of the quarantine table that no replay has accepted."""
-    replayed = lake.table(REPAIRS).read().where("arrival_seq IS NOT NULL")
+    replayed = lake.table(REPAIRS).read().where("correction_id IS NOT NULL")
     return lake.quarantine.read().join(replayed, "arrival_seq", "left_anti")
 
 

@@ -1,10 +1,12 @@
 """One update of the five medallion tables, and reading them as an update left them."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.functions.rules import Policy
-from tallystream.jobs.balances import recompute_balances
+from tallystream.functions.rules import AlertRule, Policy
+from tallystream.jobs.balances import apply_new_transactions, recompute_balances
 from tallystream.reports.dashboard import widgets
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.streaming import medallion
@@ -16,32 +18,52 @@ _SERIES = "update"
 
 
 def update(
-    lake: Lakehouse, raw: DataFrame, policy: Policy = Policy(), *, on_batch: Listener = log_batch
+    lake: Lakehouse,
+    raw: DataFrame,
+    policy: Policy | None = None,
+    *,
+    incremental: bool = False,
+    on_batch: Listener = log_batch,
 ) -> int:
     """Carry the new rows of a raw stream through all five tables, and return the update's number.
 
     Each table is fed from the stored table above it, and tables that don't depend on each other
-    are updated side by side. After a failure, the next call finishes what was left.
+    are updated side by side. After a failure, the next call finishes what was left. Without a
+    policy, the last update's applies. The balances are recomputed from the whole clean table; an
+    ``incremental`` update reaches the same figures by upserting the accounts that new rows touch.
     """
+    policy = policy or last_policy(lake)
     lake.keep_to_source("silver", "bronze")
     medallion.start_bronze(lake, raw, on_batch=on_batch).awaitTermination()
     bronze = lake.bronze.stream()
     with running(medallion.start_quarantine(lake, bronze, policy, on_batch=on_batch)):
         medallion.start_clean(lake, bronze, policy, on_batch=on_batch).awaitTermination()
         with running(medallion.start_alerts(lake, policy.alert_rule, on_batch=on_batch)):
-            recompute_balances(lake)
+            if incremental:
+                apply_new_transactions(lake, lake.balances)
+            else:
+                recompute_balances(lake)
 
     previous = lake.updates.latest(_SERIES)
     number = previous["number"] + 1 if previous else 1
     versions = {table.spec.name: table.version() for table in lake.medallion}
-    lake.updates.record(_SERIES, number, {"number": number, "versions": versions})
+    entry = {"number": number, "versions": versions, "policy": asdict(policy)}
+    lake.updates.record(_SERIES, number, entry)
     return number
 
 
+def last_policy(lake: Lakehouse) -> Policy:
+    """The policy of the last finished update, or the default before the first."""
+    if finished := lake.updates.latest(_SERIES):
+        return Policy(AlertRule(**finished["policy"]["alert_rule"]), finished["policy"]["lossless"])
+    return Policy()
+
+
 def follow(
-    lake: Lakehouse, raw: DataFrame, every: str, policy: Policy = Policy()
+    lake: Lakehouse, raw: DataFrame, every: str, policy: Policy | None = None
 ) -> list[StreamingQuery]:
     """Keep the bronze and silver tables and the live balances current until the jobs stop."""
+    policy = policy or last_policy(lake)
     lake.keep_to_source("silver", "bronze")
     return [
         medallion.start_bronze(lake, raw, every=every),

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystream.jobs.update import last_policy
 from tallystream.plans.medallion import silver_deliveries, updated
 from tallystream.sources.inputs import read_raw, stream_input
 from tallystream.sources.lakehouse import Lakehouse
@@ -100,7 +101,7 @@ def stream_bounded_dedup(
     time. All other valid rows are ``late``, copies too, so none is lost.
     """
     lake = Lakehouse(spark, target)
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
+    for raw in silver_deliveries(lake, data_dir, batch_size):
         bounded_dedup.deduplicate(lake, raw)
     return bounded_dedup.routed_events(lake)
 
@@ -139,5 +140,5 @@ def _after_clean(
 ) -> None:
     """Run each delivery through the clean stream and then through a job that follows its table."""
     for raw in silver_deliveries(lake, data_dir, batch_size):
-        start_clean(lake, raw).awaitTermination()
+        start_clean(lake, raw, last_policy(lake)).awaitTermination()
         start_job(lake, *inputs).awaitTermination()

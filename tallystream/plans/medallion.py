@@ -9,10 +9,10 @@ from tallystream.functions.rules import Policy
 from tallystream.jobs import audits
 from tallystream.jobs.backfills import load_clean
 from tallystream.jobs.balances import recompute_balances
-from tallystream.jobs.update import dashboard, silver_source, update
+from tallystream.jobs.update import dashboard, last_policy, silver_source, update
 from tallystream.reports.topic import archive_by_day
 from tallystream.sources.archive import read_archive
-from tallystream.sources.inputs import read_raw
+from tallystream.sources.inputs import lakehouse_at, read_raw
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.streaming import ingest, medallion
 from tallystream.streaming.playback import deliveries
@@ -86,7 +86,7 @@ def quarantine_stream_job(
     """
     lake = Lakehouse(spark, target)
     for raw in silver_deliveries(lake, data_dir, batch_size):
-        medallion.start_quarantine(lake, raw).awaitTermination()
+        medallion.start_quarantine(lake, raw, last_policy(lake)).awaitTermination()
     return lake.quarantine.read().drop("failed_at")
 
 
@@ -100,8 +100,8 @@ def clean_stream_job(
     """
     lake = Lakehouse(spark, target)
     for raw in silver_deliveries(lake, data_dir, batch_size):
-        medallion.start_clean(lake, raw).awaitTermination()
-    return lake.clean.read().drop("processed_at")
+        medallion.start_clean(lake, raw, last_policy(lake)).awaitTermination()
+    return lake.clean.read().select(*schemas.EVENT)
 
 
 def fraud_alert_stream_job(
@@ -113,8 +113,8 @@ def fraud_alert_stream_job(
     """
     lake = Lakehouse(spark, target)
     for raw in silver_deliveries(lake, data_dir, batch_size):
-        medallion.start_clean(lake, raw).awaitTermination()
-        medallion.start_alerts(lake).awaitTermination()
+        medallion.start_clean(lake, raw, last_policy(lake)).awaitTermination()
+        medallion.start_alerts(lake, last_policy(lake).alert_rule).awaitTermination()
     return lake.alerts.read().drop("flagged_at")
 
 
@@ -207,7 +207,7 @@ def table_reconciliation(
 
 
 def updated(
-    lake: Lakehouse, data_dir: str, batch_size: int | None = None, policy: Policy = Policy()
+    lake: Lakehouse, data_dir: str, batch_size: int | None = None, policy: Policy | None = None
 ) -> Lakehouse:
     """The lakehouse, with all five tables brought up to the data folder's raw table."""
     for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
@@ -222,7 +222,7 @@ def with_clean_table(spark: SparkSession, data_dir: str, target: str | None) ->
         load_clean(lake, read_raw(spark, data_dir))
     else:
         for raw in silver_deliveries(lake, data_dir):
-            medallion.start_clean(lake, raw).awaitTermination()
+            medallion.start_clean(lake, raw, last_policy(lake)).awaitTermination()
     return lake
 
 
@@ -230,6 +230,9 @@ def silver_deliveries(
     lake: Lakehouse, data_dir: str, batch_size: int | None = None
 ) -> Iterator[DataFrame]:
     """The data folder's raw table, delivered to a silver job that runs on its own."""
+    if (source := lakehouse_at(lake.spark, data_dir)) and source.root == lake.root:
+        yield lake.bronze.stream()
+        return
     for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
         yield silver_source(lake, raw)
 

@@ -95,7 +95,7 @@ def clean_backfill_validate_first(
     returns it. It holds every row of the clean table and the shadowed retries.
     """
     rebuilt = backfills.rebuild_clean(Lakehouse(spark, target), read_raw(spark, data_dir))
-    return rebuilt.drop("processed_at")
+    return rebuilt.select(*schemas.EVENT, "event_date")
 
 
 def _replay(lake: Lakehouse, data_dir: str) -> DataFrame:

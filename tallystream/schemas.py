@@ -51,7 +51,12 @@ QUARANTINE = (
     | _EVENT_BRIEF
     | {"raw_payload": "string", "failed_at": "timestamp", "error_reason": "string"}
 )
-CLEAN = EVENT | {"event_timestamp": "timestamp", "processed_at": "timestamp"}
+CLEAN = EVENT | {
+    "event_timestamp": "timestamp",
+    "processed_at": "timestamp",
+    "arrival_seq": "bigint",
+    "ingested_at": "timestamp",
+}
 ALERT = _EVENT_BRIEF | {"fraud_reason": "string", "flagged_at": "timestamp"}
 BALANCE = dict.fromkeys(ACCOUNT_KEY, "string") | {
     "balance": "double",

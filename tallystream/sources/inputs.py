@@ -1,11 +1,16 @@
-"""Reading the input tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
+"""Reading the input tables. A data folder holds each as ``<name>.parquet``, a file or a folder.
+
+The root of a lakehouse is a data folder too. Its bronze table stands for the raw table, and its
+clean table is read as stored, so that history is deduplicated once and not by every report.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream import schemas
 from tallystream.operators import silver
-from tallystream.schemas import Columns, ddl
-from tallystream.sources.files import Files
+from tallystream.schemas import ddl
+from tallystream.sources.files import Files, stream_files
+from tallystream.sources.lakehouse import BRONZE, Lakehouse
 
 INPUT_TABLES = {
     "transactions_raw": schemas.RAW,
@@ -27,12 +32,23 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw landing table."""
+    if lake := lakehouse_at(spark, data_dir):
+        return lake.bronze.read()
     return read_input(spark, data_dir, "transactions_raw")
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean transactions of the raw landing table."""
-    return silver.clean(read_raw(spark, data_dir))
+    if lake := lakehouse_at(spark, data_dir):
+        return lake.clean.read()
+    return silver.clean(read_input(spark, data_dir, "transactions_raw"))
+
+
+def lakehouse_at(spark: SparkSession, data_dir: str) -> Lakehouse | None:
+    """The lakehouse that a data folder is, if it has a bronze table in place of a raw input."""
+    files, raw_input = Files(spark, data_dir), _path(data_dir, "transactions_raw")
+    is_lakehouse = not files.exists(raw_input) and files.exists(f"{data_dir}/{BRONZE.name}")
+    return Lakehouse(spark, data_dir) if is_lakehouse else None
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,20 +70,6 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _on_all_cores(rows, data_dir) if name == _TOPIC else rows
 
 
-def stream_files(spark: SparkSession, path: str, columns: Columns, **options: str) -> DataFrame:
-    """Follow the Parquet files below a folder or pattern.
-
-    Each batch takes every file that has appeared since the last one. Batches thus follow the order
-    of landing however the rows lie in the files, which a limit on files per batch would break. No
-    file is too old to be read.
-    """
-    return (
-        spark.readStream.schema(ddl(columns))
-        .options(recursiveFileLookup="true", maxFileAge="36500d", **options)
-        .parquet(path)
-    )
-
-
 def _on_all_cores(messages: DataFrame, data_dir: str) -> DataFrame:
     """Deal out a topic that is too small for Spark to split, since payloads are slow to decode."""
     spark, path = messages.sparkSession, _path(data_dir, _TOPIC)

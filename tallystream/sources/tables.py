@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from tallystream.operators.dedup import last_per_key
 from tallystream.schemas import Columns, ddl
-from tallystream.sources.files import Files
-from tallystream.sources.inputs import stream_files
+from tallystream.sources.files import Files, stream_files
 
 _BATCH_PREFIX = "stream-"
 # These columns hardly ever repeat a value, so Parquet's attempt at a dictionary only costs time.

@@ -14,20 +14,23 @@ from tallystream.sources.tables import Table
 from tallystream.streaming.runner import running, start, start_filling
 
 
+def as_landed(messages: DataFrame, after: int) -> DataFrame:
+    """Messages as raw rows that land now, with numbers above ``after``.
+
+    ``arrival_seq`` follows broker time, shard and offset. Messages are decoded after that sort, so
+    only the payload is shuffled, and a hot shard is decoded by all tasks.
+    """
+    arrivals = sequenced(messages, TOPIC_ORDER, "arrival_seq", after + 1)
+    return decode(arrivals).withColumn("ingested_at", iso_text(F.current_timestamp()))
+
+
 def start_landing(
     lake: Lakehouse, messages: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append every message, broken ones too, to the raw table.
-
-    ``arrival_seq`` rises from batch to batch; within one it follows broker time, shard and offset.
-    Messages are decoded after that sort, so only the payload is shuffled, and a hot shard is
-    decoded by all tasks.
-    """
+    """Append every message, broken ones too, to the raw table."""
 
     def land(batch: DataFrame, label: str) -> None:
-        arrivals = sequenced(batch, TOPIC_ORDER, "arrival_seq", _last_arrival(lake.raw) + 1)
-        rows = decode(arrivals).withColumn("ingested_at", iso_text(F.current_timestamp()))
-        lake.raw.append(rows, label)
+        lake.raw.append(as_landed(batch, after=_last_arrival(lake.raw)), label)
 
     lake.register(lake.raw)
     return start_filling(lake.raw, messages, land, every)

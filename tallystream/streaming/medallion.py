@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystream import schemas
 from tallystream.functions import rules
 from tallystream.functions.rules import AlertRule, Policy
-from tallystream.functions.times import parse_instant
 from tallystream.operators import silver
 from tallystream.operators.messages import with_payload_keys
 from tallystream.sources.lakehouse import Lakehouse
@@ -78,7 +77,7 @@ def start_clean(
 
     remembered = raw.where(rules.is_valid()) if policy.lossless else raw
     rows = with_markers(
-        in_clean_form(lake, raw).select(*lake.clean.columns(), "arrival_seq", "ingested_at"),
+        in_clean_form(lake, raw).select(*lake.clean.columns()),
         sightings=remembered.select("transaction_id"),
         known=lake.clean.stream(SIDE_LOAD).select("transaction_id"),
     )
@@ -104,9 +103,8 @@ def start_alerts(
 def in_clean_form(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """Give raw rows all columns of the clean table, also those added from the payload later on."""
     added = [name for name in lake.clean.columns() if name not in schemas.CLEAN]
-    return with_payload_keys(raw, added).withColumns(
-        {"event_timestamp": parse_instant("event_timestamp"), "processed_at": F.current_timestamp()}
-    )
+    typed = silver.typed(with_payload_keys(raw, added))
+    return typed.withColumn("processed_at", F.current_timestamp())
 
 
 def _start_appending(
@@ -119,10 +117,9 @@ def _start_appending(
     mode: str = "append",
 ) -> StreamingQuery:
     """Append what ``select`` makes of each batch, record its figures and tell ``on_batch``."""
-    landed = "ingested_at" if "ingested_at" in rows.columns else "processed_at"
     intake = {
-        "rows_read": F.count(landed),
-        "source_ms": F.expr(f"unix_millis(try_cast(max({landed}) AS TIMESTAMP))"),
+        "rows_read": F.count("arrival_seq"),
+        "source_ms": F.expr("unix_millis(try_cast(max(ingested_at) AS TIMESTAMP))"),
     }
 
     def handle(batch: DataFrame, batch_id: int) -> None:

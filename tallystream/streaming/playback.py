@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallystream.operators.ordered import numbered
 from tallystream.schemas import TOPIC_ORDER
-from tallystream.sources.files import Files
-from tallystream.sources.inputs import stream_files, stream_input
+from tallystream.sources.files import Files, stream_files
+from tallystream.sources.inputs import stream_input
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.streaming.runner import start_batches
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystream import schemas
 from tallystream.schemas import Columns, ddl
-from tallystream.sources.inputs import INPUT_TABLES, stream_files
+from tallystream.sources.files import stream_files
+from tallystream.sources.inputs import INPUT_TABLES
 
 START = datetime(2024, 12, 30, tzinfo=UTC)
 NAN = float("nan")

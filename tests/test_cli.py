@@ -58,14 +58,14 @@ def test_a_run_fills_a_lakehouse_that_sql_can_query(result_of, lake, data_dir, c
 
 
 def test_an_update_from_the_topic_can_be_shown_and_audited(result_of, lake, data_dir):
-    result_of("update", lake.root, "--data-dir", data_dir, "--threshold", "5")
+    main(["update", lake.root, "--data-dir", data_dir, "--threshold", "5"])
     assert ("alerts", 2.0) in tuples(result_of("dashboard", lake.root), "widget", "figure")
     assert ("fraud_alerts", 2) in tuples(result_of("health", lake.root), "table_name", "rows_read")
 
     main(["compact", lake.root])
-    main(["audit", lake.root, "--threshold", "5"])
+    main(["audit", lake.root])
     with pytest.raises(SystemExit, match="1"):
-        main(["audit", lake.root])
+        main(["audit", lake.root, "--threshold", "100000"])
 
 
 def test_an_update_takes_a_raw_table_from_the_catalog(result_of, lake, tmp_path):
@@ -74,5 +74,6 @@ def test_an_update_takes_a_raw_table_from_the_catalog(result_of, lake, tmp_path)
     landed = frame(lake.spark, [raw_row(0, "a"), raw_row(0, "b", type=None)], columns)
     landed.write.saveAsTable(name, "parquet", path=str(tmp_path / "landed"))
 
-    summary = result_of("update", lake.root, "--raw-table", name, "--lossless")
+    main(["update", lake.root, "--raw-table", name, "--lossless", "--incremental"])
+    summary = result_of("tables", lake.root)
     assert dict(tuples(summary, "table_name", "row_count"))["dlq_transactions"] == 1

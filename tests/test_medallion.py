@@ -73,16 +73,15 @@ def test_each_batch_reports_its_failures_and_duplicates(lake, feed):
 
 
 def test_a_lossless_update_books_a_later_retry_and_quarantines_a_null_type(lake, feed):
-    policy = Policy(lossless=True)
-    update(lake, feed.deliver(*FIRST), policy)
-    update(lake, feed.deliver(*SECOND), policy)
+    update(lake, feed.deliver(*FIRST), Policy(lossless=True))
+    update(lake, feed.deliver(*SECOND))
     assert tuples(lake.clean.read(), "transaction_id") == [("a",), ("b",), ("c",), ("e",)]
     assert tuples(lake.quarantine.read(), "arrival_seq") == [(3,), (5,)]
 
     batches = health.batch_health(lake).where("table_name = 'transactions_clean'")
     figures = ["rows_read", "rows_written", "duplicates_dropped", "failed_valid_type"]
     assert tuples(batches, "batch_id", *figures) == [(0, 5, 2, 1, 1), (1, 3, 2, 1, 0)]
-    assert set(tuples(audits.reconcile(lake, policy), "missing_rows", "surplus_rows")) == {(0, 0)}
+    assert set(tuples(audits.reconcile(lake), "missing_rows", "surplus_rows")) == {(0, 0)}
 
 
 @pytest.mark.parametrize("crashing", list(ROW_COUNTS)[:4])
@@ -104,6 +103,14 @@ def test_a_crash_after_any_write_doubles_and_loses_nothing(lake, feed, crashing)
     ]
 
 
+def test_an_incremental_update_writes_only_the_accounts_that_moved(lake, feed):
+    update(lake, feed.deliver(*FIRST, raw_row(0, "z", user_id="zed")))
+    update(lake, feed.deliver(*SECOND), incremental=True)
+    update(lake, feed.stream, incremental=True)
+    assert tuples(lake.balances.changes.read_added(0, 9), "user_id") == [("ada",)]
+    assert tuples(lake.balances.read(), "user_id", "balance") == [("ada", 200_006.0), ("zed", 10.0)]
+
+
 def test_redelivery_changes_only_bronze_and_quarantine(lake, feed):
     update(lake, feed.deliver(*FIRST, *SECOND))
     effects = audits.update_effects(lake, feed.deliver(*FIRST, *SECOND))
@@ -276,6 +283,16 @@ def test_an_added_column_is_backfilled_once_and_then_kept_by_the_stream(lake, fe
     assert lake.alerts.read().count() == 1
 
 
+def test_a_booked_retry_is_backfilled_from_its_own_payload(lake, feed):
+    rows = [
+        raw_row(1, "a", amount=None, raw_payload='{"device_id": "of the invalid copy"}'),
+        raw_row(2, "a", raw_payload='{"device_id": "own"}'),
+    ]
+    update(lake, feed.deliver(*rows, *rows), Policy(lossless=True))
+    widened = backfills.add_payload_column(lake, lake.bronze.read(), "device_id")
+    assert tuples(widened, "device_id") == [("own",)]
+
+
 def test_rebuilds_replace_their_output_in_folders(lake, tmp_path):
     for rows in (FIRST + SECOND, FIRST[:3] + [raw_row(9, "b", event_timestamp="n/a")]):
         rebuilt = backfills.rebuild_clean(lake, frame(lake.spark, rows))
