@@ -1,7 +1,9 @@
 """Scoring transactions as they stream in, with a model that follows the verdicts.
 
-Two independent jobs share a journal of models. The learner matches verdicts with their
-transactions, whichever comes first, and refits after each batch. The scorer applies the newest one.
+Two independent jobs share a journal of models. The scorer applies the newest model and logs each
+transaction's features with its score. The learner logs the reviews and, after each batch of them,
+refits on the recent part of both logs. Neither keeps stream state, and it doesn't matter whether a
+verdict or its transaction comes first.
 
 The features take a bounded number of combinations, and the verdicts counted per combination are all
 that a logistic regression depends on. Spark does the counting; the fit on those few thousand counts
@@ -18,31 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.functions.times import micros, time_slot
 from tallystream.models.features import OWN_FEATURES, feature_array, logistic, with_hour
+from tallystream.operators import silver
 from tallystream.schemas import REVIEW
 from tallystream.sources.journal import Journal
 from tallystream.sources.lakehouse import Lakehouse
-from tallystream.sources.tables import KeyedTable, TableSpec
+from tallystream.sources.tables import TableSpec
 from tallystream.streaming.playback import play_by
-from tallystream.streaming.runner import (
-    checkpoint_of,
-    running,
-    start_batches,
-    start_filling,
-    write_once,
-)
+from tallystream.streaming.runner import checkpoint_of, start_batches, start_filling, write_once
 
-EXAMPLES = TableSpec(
-    "fraud_examples",
-    {
-        "transaction_id": "string",
-        "features": "array<double>",
-        "is_fraud": "boolean",
-        "reviewed_at": "timestamp",
-    },
-    "silver",
-    "The features and the latest verdict of each reviewed transaction",
-    key=("transaction_id",),
-)
+REVIEWS = TableSpec("decided_reviews", REVIEW, "silver", "The reviews that the learner has seen")
 SCORES = TableSpec(
     "fraud_scores",
     {
@@ -51,9 +37,11 @@ SCORES = TableSpec(
         "fraud_score": "double",
         "model_no": "bigint",
         "model_examples": "bigint",
+        "ingested_at": "timestamp",
+        "features": "array<double>",
     },
     "gold",
-    "Each transaction's score by the model of its time",
+    "Each transaction's score by the model of its time, and what that model saw",
 )
 _SERIES = "model"
 _RIDGE = 1.0
@@ -77,19 +65,15 @@ def newest_model(lake: Lakehouse) -> OnlineModel:
 
 
 def start_scoring(
-    lake: Lakehouse,
-    transactions: DataFrame,
-    model: OnlineModel | None = None,
-    *,
-    every: str | None = None,
+    lake: Lakehouse, transactions: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append a score for each clean transaction, by ``model`` or else each batch's newest one."""
+    """Append a score for each clean transaction, by the newest model at the time of its batch."""
     table = lake.table(SCORES)
 
     def write(batch: DataFrame, label: str) -> None:
-        used = model or newest_model(lake)
-        scored = batch.withColumn("fraud_score", used.score()).selectExpr(
-            "*", f"{used.number}L AS model_no", f"{used.examples}L AS model_examples"
+        model = newest_model(lake)
+        scored = batch.withColumn("fraud_score", model.score()).selectExpr(
+            "*", f"{model.number}L AS model_no", f"{model.examples}L AS model_examples"
         )
         table.append(scored, label)
 
@@ -98,32 +82,23 @@ def start_scoring(
 
 def start_learning(
     lake: Lakehouse,
-    transactions: DataFrame,
     reviews: DataFrame,
     memory: timedelta = timedelta(days=90),
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """After each batch, refit on the latest verdicts given within ``memory`` of the newest."""
-    table = lake.keyed_table(EXAMPLES)
-    decisions = reviews.where("is_fraud IS NOT NULL").select(
-        "transaction_id", F.struct("reviewed_at", "review_id", "is_fraud").alias("verdict")
-    )
-    matched = (
-        _featured(transactions)
-        .unionByName(decisions, allowMissingColumns=True)
-        .groupBy("transaction_id")
-        .agg(F.max("features").alias("features"), F.max("verdict").alias("verdict"))
-        .where("features IS NOT NULL AND verdict IS NOT NULL")
-        .select("transaction_id", "features", "verdict.*")
-    )
+    """After each batch of reviews, refit on what landed within ``memory`` of the newest review.
+
+    A refit reads that much of the score log, so give this job a long interval.
+    """
+    table = lake.table(REVIEWS)
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        write_once(table, batch, batch_id, table.upsert)
-        model = _fit(batch_id + 1, _recent(table, memory))
+        write_once(table, batch, batch_id, table.append)
+        model = _fit(batch_id + 1, _recent_examples(lake, memory))
         _models(lake).record(_SERIES, model.number, asdict(model))
 
-    return start_batches(matched, checkpoint_of(table), learn, every, mode="update")
+    return start_batches(reviews.where("is_fraud IS NOT NULL"), checkpoint_of(table), learn, every)
 
 
 def backtest(
@@ -142,10 +117,9 @@ def backtest(
     )
     period = time_slot(F.coalesce("ingested_at", "reviewed_at"), refresh_every)
     for stream in play_by(timeline, f"{lake.root}/playback/fraud_timeline", period):
-        landed = stream.where("ingested_at IS NOT NULL")
-        with running(start_scoring(lake, landed, newest_model(lake))):
-            start_learning(lake, landed, stream).awaitTermination()
-    return lake.table(SCORES).read()
+        start_scoring(lake, stream.where("ingested_at IS NOT NULL")).awaitTermination()
+        start_learning(lake, stream.select(*REVIEW)).awaitTermination()
+    return lake.table(SCORES).read().drop("ingested_at", "features")
 
 
 def _models(lake: Lakehouse) -> Journal:
@@ -154,12 +128,16 @@ def _models(lake: Lakehouse) -> Journal:
 
 def _featured(transactions: DataFrame) -> DataFrame:
     features = feature_array(OWN_FEATURES).alias("features")
-    return with_hour(transactions).select("transaction_id", "user_id", features)
+    return with_hour(transactions).select("transaction_id", "user_id", "ingested_at", features)
 
 
-def _recent(table: KeyedTable, memory: timedelta) -> DataFrame:
-    newest = table.changes.read().agg(F.max(F.unix_micros("reviewed_at"))).scalar()
-    return table.read(reached=F.col("reviewed_at") >= F.timestamp_micros(newest - micros(memory)))
+def _recent_examples(lake: Lakehouse, memory: timedelta) -> DataFrame:
+    reviews = lake.table(REVIEWS).read()
+    since = reviews.agg(F.max(F.unix_micros("reviewed_at")) - micros(memory)).first()[0]
+    start = F.timestamp_micros(F.lit(since))
+    scored = lake.table(SCORES).read().where(F.col("ingested_at") >= start)
+    verdicts = silver.verdicts(reviews.where(F.col("reviewed_at") >= start))
+    return scored.join(verdicts, "transaction_id")
 
 
 def _fit(number: int, examples: DataFrame) -> OnlineModel:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.operators.dedup import per_key
-from tallystream.session import materialize, shuffle_partitions
+from tallystream.session import materialize
 
 BLOCK = "_block"
 
@@ -81,7 +81,7 @@ class Ordering:
         )
         if not again:
             # Hashing the block numbers would give some tasks several blocks and others none.
-            blocks = blocks.repartitionById(shuffle_partitions(blocks.sparkSession), BLOCK)
+            blocks = blocks.repartitionById(blocks.rdd.getNumPartitions(), BLOCK)
         # Only one key can straddle a border, so there are fewer carries than partitions.
         return (
             blocks.withColumns(local | {"_piece": piece})

@@ -211,8 +211,11 @@ class Table:
         return self.spec.columns
 
     def _write(self, rows: DataFrame, columns: Columns, path: str) -> None:
-        writer = rows.selectExpr(*_quoted(columns)).write.options(**_WRITE_OPTIONS)
-        writer.partitionBy(*self.spec.partition_by).parquet(path)
+        rows = rows.selectExpr(*_quoted(columns))
+        # One file of another type would make the whole table unreadable.
+        if wrong := {name: kind for name, kind in rows.dtypes if kind != columns[name]}:
+            raise TypeError(f"{self.spec.name} can't take {ddl(wrong)}")
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(*self.spec.partition_by).parquet(path)
 
 
 class KeyedTable:

@@ -9,14 +9,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallystream.models import anomalies, classifier, segments
+from tallystream import schemas
+from tallystream.models import anomalies, classifier, online, segments
 from tallystream.operators import silver
 from tallystream.plans import fraud
 from tallystream.plans.live import stream_health_metrics
 from tallystream.sources.inputs import read_clean, read_input, read_raw
 from tallystream.sources.lakehouse import Lakehouse
 from tests.comparison import records, tuples
-from tests.samples import frame, raw_row
+from tests.samples import Feed, at, frame, raw_row
 
 CUTOFF = datetime(2025, 1, 6, tzinfo=UTC)
 
@@ -69,6 +70,22 @@ def test_the_online_model_learns_as_verdicts_come_in(spark, folders):
     assert area_under_curve(informed, "fraud_score") > area_under_curve(informed, "amount") + 0.02
 
 
+def test_the_learner_waits_for_a_transaction_and_forgets_old_ones(lake, tmp_path):
+    raw = Feed(lake.spark, tmp_path / "raw")
+    reviews = Feed(lake.spark, tmp_path / "reviews", schemas.REVIEW)
+
+    def examples_after(review_id: int, reviewed: str, day: int) -> int:
+        review = dict(zip(schemas.REVIEW, [review_id, reviewed, True, at(86400 * day)]))
+        online.start_learning(lake, reviews.deliver(review)).awaitTermination()
+        return online.newest_model(lake).examples
+
+    assert examples_after(1, "a", 1) == 0
+    landed = raw.deliver(raw_row(1, "a"), raw_row(2, "b", 86400 * 50))
+    online.start_scoring(lake, silver.typed(landed)).awaitTermination()
+    assert examples_after(2, "b", 51) == 2
+    assert examples_after(3, "b", 100) == 1
+
+
 @pytest.mark.parametrize("folder", ["awkward", "empty"])
 @pytest.mark.parametrize(
     ("plan", "score", "highest"),

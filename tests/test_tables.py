@@ -53,6 +53,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(lake, things, method):
     assert (table.version(), tuples(table.read())) == (1, [("a", 1)])
 
 
+def test_a_column_of_another_type_is_refused(lake, things):
+    table = lake.table(SPEC)
+    with pytest.raises(TypeError, match="size"):
+        table.append(things(("a", 1)).withColumn("size", F.lit("large")), "first")
+    assert table.version() == 0
+
+
 def test_a_replacement_that_fails_its_check_is_not_published(lake, things):
     def refuse(written):
         raise ValueError(written.count())
