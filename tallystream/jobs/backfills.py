@@ -70,6 +70,8 @@ def add_payload_column(lake: Lakehouse, raw: DataFrame, key: str) -> DataFrame:
     From its next start on, the clean stream fills the column too. Streams that follow the clean
     table don't see the rewrite.
     """
+    if not key.isidentifier():
+        raise ValueError(f"{key!r} can't be the name of a column")
     if key not in lake.clean.columns():
         row = ["transaction_id", "arrival_seq"]
         # A repaired row is not among the raw ones under its id, but the log has its payload.

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream import schemas
-from tallystream.functions.rules import is_valid
+from tallystream.functions.rules import Policy, is_valid
+from tallystream.jobs.update import last_policy
 from tallystream.operators import silver
 from tallystream.operators.dedup import first_arrivals, first_per_key, last_per_key, without_ids_of
 from tallystream.operators.messages import with_payload_keys
@@ -24,12 +25,12 @@ REPAIRS = TableSpec(
 )
 
 
-def corrected_rows(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+def corrected_rows(raw: DataFrame, corrections: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The quarantined rows that have a correction, with the latest one's values in their place."""
     latest = last_per_key(corrections, ["arrival_seq"], ["submitted_at", "correction_id"])
     fix = F.struct(*schemas.JUDGED_COLUMNS).alias("fix")
     return (
-        silver.quarantined(raw)
+        silver.quarantined(raw, policy.faults)
         .join(latest.select("arrival_seq", "correction_id", fix), "arrival_seq")
         .withColumns({name: F.coalesce(f"fix.{name}", name) for name in schemas.JUDGED_COLUMNS})
         .drop("fix", "error_reason")
@@ -41,7 +42,8 @@ def replay_quarantine(lake: Lakehouse, raw: DataFrame, corrections: DataFrame) -
 
     The rows come from ``raw`` because the quarantine table lacks account and event time.
     """
-    return _admit(lake, first_arrivals(corrected_rows(raw, corrections).where(is_valid())))
+    corrected = corrected_rows(raw, corrections, last_policy(lake))
+    return _admit(lake, first_arrivals(corrected.where(is_valid())))
 
 
 def catch_up(lake: Lakehouse, raw: DataFrame, messages: DataFrame) -> DataFrame:

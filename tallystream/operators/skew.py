@@ -1,4 +1,4 @@
-"""Joining rows to a table with one row per key, when a few keys hold much of the data."""
+"""Joins in which a few keys hold much of the data."""
 
 import math
 from collections import defaultdict
@@ -45,15 +45,33 @@ class Salting:
             pieces = F.when(F.xxhash64(*keys).isin(hot_keys), size).otherwise(pieces)
         return cls(keys, pieces)
 
+    def deal(self, rows: DataFrame, spread: str, salt: str) -> DataFrame:
+        """Give each row one of its key's pieces as ``salt``, by the column ``spread``."""
+        return rows.withColumn(salt, F.pmod(F.hash(spread), self.pieces))
+
+    def copy(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row for all of its key's pieces."""
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.pieces - 1)))
+
     def join(self, rows: DataFrame, table: DataFrame, spread: str, how: str = "inner") -> DataFrame:
         """An inner or left join that deals out a hot key's rows by the column ``spread``."""
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(spread), self.pieces))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.pieces - 1)))
+        dealt, copied = self.deal(rows, spread, "_salt"), self.copy(table, "_salt")
         return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, cutting the keys that are hot in ``rows`` into pieces."""
+    """Join ``rows`` to a table with one row per key, cutting their hot keys into pieces."""
     return Salting.measure(rows, keys).join(rows, table, spread, how)
+
+
+def salted_matches(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_spread: str, right_spread: str
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    by_left, by_right = Salting.measure(left, keys), Salting.measure(right, keys)
+    salts = ["_left_salt", "_right_salt"]
+    left = by_right.copy(by_left.deal(left, left_spread, "_left_salt"), "_right_salt")
+    right = by_left.copy(by_right.deal(right, right_spread, "_right_salt"), "_left_salt")
+    return left.join(right, [*keys, *salts]).drop(*salts)

@@ -61,7 +61,7 @@ def stream_alert_cases(
     two.
     """
     lake = Lakehouse(spark, target)
-    _after_clean(lake, data_dir, batch_size, cases.start_alert_cases)
+    _after_clean(lake, data_dir, batch_size, cases.start_alert_cases, last_policy(lake).alert_rule)
     return lake.keyed_table(cases.ALERT_CASES).read()
 
 
@@ -87,8 +87,8 @@ def stream_alert_status(
     before its alert.
     """
     lake = Lakehouse(spark, target)
-    reviews = stream_input(spark, data_dir, "fraud_reviews")
-    _after_clean(lake, data_dir, batch_size, live_tables.start_review_queue, reviews)
+    reviews, rule = stream_input(spark, data_dir, "fraud_reviews"), last_policy(lake).alert_rule
+    _after_clean(lake, data_dir, batch_size, live_tables.start_review_queue, reviews, rule)
     return lake.keyed_table(live_tables.REVIEW_QUEUE).read()
 
 
@@ -136,9 +136,9 @@ def _after_clean(
     data_dir: str,
     batch_size: int | None,
     start_job: Callable[..., StreamingQuery],
-    *inputs: DataFrame,
+    *arguments: object,
 ) -> None:
     """Run each delivery through the clean stream and then through a job that follows its table."""
     for raw in silver_deliveries(lake, data_dir, batch_size):
         start_clean(lake, raw, last_policy(lake)).awaitTermination()
-        start_job(lake, *inputs).awaitTermination()
+        start_job(lake, *arguments).awaitTermination()

@@ -21,8 +21,9 @@ INPUT_TABLES = {
     "opening_balances": schemas.BALANCE,
 }
 _TOPIC = "transaction_events"
-# By default, Spark cuts no file into pieces of fewer bytes than this.
-_SMALLEST_SPLIT = 4 * 2**20
+# Compressed bytes: of a topic that Spark hardly splits, and of the messages worth a task.
+_SMALL_TOPIC = 32 * 2**20
+_WORTH_A_TASK = 256 * 2**10
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,7 +54,7 @@ def lakehouse_at(spark: SparkSession, data_dir: str) -> Lakehouse | None:
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages, in enough partitions to decode them on all cores."""
-    return _on_all_cores(read_input(spark, data_dir, _TOPIC), data_dir)
+    return spread_if_small(read_input(spark, data_dir, _TOPIC), data_dir)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,17 +67,17 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a pattern, but no plain file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    rows = stream_files(spark, path, INPUT_TABLES[name], ignoreMissingFiles="true")
-    return _on_all_cores(rows, data_dir) if name == _TOPIC else rows
+    return stream_files(spark, path, INPUT_TABLES[name], ignoreMissingFiles="true")
 
 
-def _on_all_cores(messages: DataFrame, data_dir: str) -> DataFrame:
-    """Deal out a topic that is too small for Spark to split, since payloads are slow to decode."""
+def spread_if_small(messages: DataFrame, data_dir: str) -> DataFrame:
+    """Deal out a topic that Spark would read with few tasks, since payloads are slow to decode."""
     spark, path = messages.sparkSession, _path(data_dir, _TOPIC)
-    cores = spark.sparkContext.defaultParallelism
-    if Files(spark, path).size(path) < cores * _SMALLEST_SPLIT:
-        return messages.repartition(cores, *schemas.TOPIC_POSITION)
-    return messages
+    size = Files(spark, path).size(path)
+    tasks = min(size // _WORTH_A_TASK + 1, spark.sparkContext.defaultParallelism)
+    if tasks == 1 or size >= _SMALL_TOPIC:
+        return messages
+    return messages.repartition(tasks, *schemas.TOPIC_POSITION)
 
 
 def _path(data_dir: str, name: str) -> str:

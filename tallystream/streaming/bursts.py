@@ -1,40 +1,18 @@
-"""High-frequency and repeated-amount alerts, raised as the transactions arrive.
+"""High-frequency and repeated-amount alerts, raised as the transactions arrive."""
 
-A transaction may complete a burst however late it is, so nothing can be forgotten. The past is kept
-in a narrow table by day rather than in the state store, where a busy user's history would be one
-value. A batch reads back only the hours that it touches and, of those, keeps the seconds around its
-own rows.
-"""
-
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.functions.times import floor_div, micros, time_slot
 from tallystream.operators.trailing import trailing_counts
 from tallystream.reports.bursts import HIGH_FREQUENCY, REPEATED_AMOUNT, BurstPattern
-from tallystream.session import materialize
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
+from tallystream.streaming.activity import ActivityLog, dated_events
 from tallystream.streaming.runner import start_filling
 
-_HOUR, _DAY = timedelta(hours=1), timedelta(days=1)
-_EVENT = {
-    "transaction_id": "string",
-    "user_id": "string",
-    "amount": "double",
-    "event_timestamp": "timestamp",
-}
-ACTIVITY = TableSpec(
-    "burst_activity",
-    _EVENT | {"hour": "bigint", "day": "bigint"},
-    "silver",
-    "The transactions that the burst detector has seen",
-    partition_by=["day"],
-)
 BURST_ALERTS = TableSpec(
     "burst_alerts",
     {
@@ -55,47 +33,16 @@ def start_burst_alerts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Follow the clean table and append each alert in the batch in which its window qualifies."""
-    alerts, activity = lake.table(BURST_ALERTS), lake.table(ACTIVITY)
-    span = max(pattern.span for pattern in patterns)
+    alerts = lake.table(BURST_ALERTS)
+    activity = ActivityLog(lake, "burst_activity", max(pattern.span for pattern in patterns))
 
     def write(batch: DataFrame, label: str) -> None:
-        events = batch.withColumn("is_new", F.lit(True))
-        stored = activity.live_commits()
-        earlier = [commit for commit in stored if commit.label != label]
-        if earlier:
-            nearby = _around(activity.read_commits(earlier), batch, span)
-            events = materialize(events.unionByName(nearby.withColumn("is_new", F.lit(False))))
-        if earlier == stored:
-            activity.append(_by_hour(batch), label)
+        events = activity.with_neighbours(batch, label)
         raised = (_newly_qualified(events, pattern) for pattern in patterns)
         alerts.append(reduce(DataFrame.union, raised), label)
 
     lake.register(alerts)
-    dated_events = lake.clean.stream().where("event_timestamp IS NOT NULL").select(*_EVENT)
-    return start_filling(alerts, dated_events, write, every)
-
-
-def _by_hour(events: DataFrame) -> DataFrame:
-    """Lay events out by day and sorted by hour, so that a scan can skip folders and pages."""
-    slots = {"day": time_slot("event_timestamp", _DAY), "hour": time_slot("event_timestamp", _HOUR)}
-    return events.withColumns(slots).hint("rebalance", "day").sortWithinPartitions(*slots)
-
-
-def _around(history: DataFrame, batch: DataFrame, span: timedelta) -> DataFrame:
-    """All earlier events within one span of a new event of their user, and a few more."""
-    ends = (F.unix_micros("event_timestamp") + side * micros(span) for side in (-1, 1))
-    reach = F.sequence(*(floor_div(end, micros(_HOUR)) for end in ends))
-    hours = [hour for (hour,) in batch.select(F.explode(reach)).distinct().collect()]
-    days = list({hour // (_DAY // _HOUR) for hour in hours})
-
-    slot = time_slot("event_timestamp", span)
-    touched_slots = batch.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    return (
-        history.where(F.col("day").isin(days) & F.col("hour").isin(hours))
-        .withColumn("slot", slot)
-        .join(touched_slots.distinct(), ["user_id", "slot"], "left_semi")
-        .select(*_EVENT)
-    )
+    return start_filling(alerts, dated_events(lake), write, every)
 
 
 def _newly_qualified(events: DataFrame, pattern: BurstPattern) -> DataFrame:

@@ -14,7 +14,7 @@ from tallystream.operators.messages import with_payload_keys
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import Table
 from tallystream.streaming.health import FAILURE_COUNTS, BatchMeter, Listener, log_batch
-from tallystream.streaming.memory import first_copies, with_markers
+from tallystream.streaming.memory import newcomers, with_blockers
 from tallystream.streaming.runner import checkpoint_of, start_batches, write_once
 
 # The label of what batch jobs append to the clean table. Its stream learns those ids.
@@ -65,7 +65,7 @@ def start_clean(
     }
 
     def firsts(batch: DataFrame) -> DataFrame:
-        return first_copies(batch, ["transaction_id"]).where("is_new")
+        return newcomers(batch, ["transaction_id"])
 
     def first_if_valid(batch: DataFrame, meter: BatchMeter) -> DataFrame:
         judged = meter.measure(firsts(batch), new_ids=F.count("*"), **failures)
@@ -76,7 +76,7 @@ def start_clean(
         return meter.measure(firsts(judged.where(rules.is_valid() | ~is_row)), new_ids=F.count("*"))
 
     remembered = raw.where(rules.is_valid()) if policy.lossless else raw
-    rows = with_markers(
+    rows = with_blockers(
         in_clean_form(lake, raw).select(*lake.clean.columns()),
         sightings=remembered.select("transaction_id"),
         known=lake.clean.stream(SIDE_LOAD).select("transaction_id"),

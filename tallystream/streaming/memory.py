@@ -3,7 +3,8 @@
 ``dropDuplicates`` keeps an arbitrary copy among those of one batch, and sends all copies of a key
 to one task. Here the state store holds, for each key, the times of the first and the last batch
 that saw it; Spark reduces those before the shuffle. A key is new while the two are the same. That
-verdict travels with the rows of the batch as one *marker* row per key.
+verdict travels with the rows of the batch as a *marker* row, which has no ``arrival_seq`` and so
+sorts before them.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.operators.dedup import per_key
+from tallystream.operators.dedup import first_per_key, per_key
 
 
 def with_markers(
@@ -31,11 +32,24 @@ def with_markers(
     return rows.unionByName(markers, allowMissingColumns=True)
 
 
+def with_blockers(rows: DataFrame, sightings: DataFrame, known: DataFrame) -> DataFrame:
+    """Like ``with_markers``, but only for the keys that are not new, which are usually few.
+
+    That is enough for a stream that forgets no key.
+    """
+    return with_markers(rows, sightings, known).where("_marker IS NOT TRUE")
+
+
+def newcomers(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each new key in a batch of ``with_blockers``."""
+    return first_per_key(batch, keys, ["arrival_seq"]).where("_marker IS NULL").drop("_marker")
+
+
 def first_copies(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key in a batch of ``with_markers``, and whether the key ``is_new``.
 
-    That is null for a key that a watermark has expired, which gets no marker. A marker has no
-    ``arrival_seq`` and so comes first. Each map task sends at most two rows per key.
+    That is null for a key that a watermark has expired, which gets no marker. Each map task sends
+    at most two rows per key.
     """
     arrivals = per_key(keys, ["arrival_seq"])
     so_far = arrivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)

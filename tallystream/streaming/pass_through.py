@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.functions.money import cents, is_deposit, money
 from tallystream.functions.times import floor_div, micros
+from tallystream.operators.skew import salted_matches
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
+from tallystream.streaming.activity import ActivityLog, dated_events
 from tallystream.streaming.runner import start_filling
 
 PASS_THROUGHS = TableSpec(
@@ -36,9 +38,28 @@ class PassThroughRule:
     min_percent: int = 90
     within: timedelta = timedelta(minutes=10)
 
+    def is_large_enough(self) -> Column:
+        """Whether a transaction's amount allows it to be in a pair at all."""
+        percent = F.when(is_deposit(), 100).otherwise(self.min_percent)
+        return cents() >= percent.cast("bigint") * self.min_deposit
 
-def pass_throughs(transactions: DataFrame, rule: PassThroughRule = PassThroughRule()) -> DataFrame:
-    """Pair deposits with the outflows that pass them on, in a batch or a stream.
+
+def start_pass_throughs(
+    lake: Lakehouse, rule: PassThroughRule = PassThroughRule(), *, every: str | None = None
+) -> StreamingQuery:
+    """Follow the clean table and append each pair when its second half arrives, however late."""
+    table = lake.table(PASS_THROUGHS)
+    activity = ActivityLog(lake, "pass_through_activity", rule.within)
+
+    def write(batch: DataFrame, label: str) -> None:
+        table.append(new_pairs(activity.with_neighbours(batch, label), rule), label)
+
+    lake.register(table)
+    return start_filling(table, dated_events(lake).where(rule.is_large_enough()), write, every)
+
+
+def new_pairs(events: DataFrame, rule: PassThroughRule = PassThroughRule()) -> DataFrame:
+    """Pair large deposits with the outflows that pass them on, if one of the two ``is_new``.
 
     The join key is the user, a slot of time and a band of amounts, both as wide as the rule's
     range. A deposit looks into the slots and bands that its range touches, so a busy user's rows
@@ -50,44 +71,34 @@ def pass_throughs(transactions: DataFrame, rule: PassThroughRule = PassThroughRu
     def band(whole_cents: Column) -> Column:
         return F.floor(F.log1p(whole_cents) / band_width)
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(
+    def side(belongs: Column, name: str) -> DataFrame:
+        return events.where(belongs & rule.is_large_enough()).select(
             "user_id",
             F.col("transaction_id").alias(f"{name}_id"),
             cents().alias(f"{name}_cents"),
             F.unix_micros("event_timestamp").alias(f"{name}_at"),
+            F.col("is_new").alias(f"{name}_is_new"),
         )
 
-    dated = transactions.where("event_timestamp IS NOT NULL")
     paid_in, paid_in_at = F.col("deposit_cents"), F.col("deposit_at")
     paid_out, paid_out_at = F.col("outflow_cents"), F.col("outflow_at")
     least = floor_div(paid_in * rule.min_percent + 99, 100)
     first_slot = floor_div(paid_in_at, reach)
     deposits = (
-        side(dated.where(is_deposit() & (F.col("amount") >= rule.min_deposit)), "deposit")
+        side(is_deposit(), "deposit")
         .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
         .withColumn("band", F.explode(F.sequence(band(least), band(paid_in))))
     )
     outflows = (
-        side(dated.where(~is_deposit()), "outflow")
-        .where(paid_out >= rule.min_deposit * rule.min_percent)
+        side(~is_deposit(), "outflow")
         .withColumns({"slot": floor_div(paid_out_at, reach), "band": band(paid_out)})
+        .withColumn("deposit_is_new", F.explode(F.lit([True, False])))
+        .where("deposit_is_new OR outflow_is_new")
     )
+    cell = ["user_id", "slot", "band", "deposit_is_new"]
     return (
-        deposits.join(outflows, ["user_id", "slot", "band"])
+        salted_matches(deposits, outflows, cell, "deposit_id", "outflow_id")
         .where((paid_out_at - paid_in_at).between(0, reach) & paid_out.between(least, paid_in))
         .withColumns({"deposit_amount": money(paid_in), "outflow_amount": money(paid_out)})
         .select(*PASS_THROUGHS.columns)
     )
-
-
-def start_pass_throughs(
-    lake: Lakehouse, rule: PassThroughRule = PassThroughRule(), *, every: str | None = None
-) -> StreamingQuery:
-    """Follow the clean table and append each pair when its second half arrives, however late.
-
-    The join's state holds only the rows that are large enough to be in a pair.
-    """
-    table = lake.table(PASS_THROUGHS)
-    lake.register(table)
-    return start_filling(table, pass_throughs(lake.clean.stream(), rule), table.append, every)

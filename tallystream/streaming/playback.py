@@ -15,15 +15,11 @@ from pyspark.sql import functions as F
 from tallystream.operators.ordered import numbered
 from tallystream.schemas import TOPIC_ORDER
 from tallystream.sources.files import Files, stream_files
-from tallystream.sources.inputs import stream_input
+from tallystream.sources.inputs import spread_if_small, stream_input
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.streaming.runner import start_batches
 
-_ARRIVAL_ORDER = {
-    "transactions_raw": ("arrival_seq",),
-    "transaction_events": TOPIC_ORDER,
-    "fraud_reviews": ("reviewed_at", "review_id"),
-}
+_ARRIVAL_ORDER = {"transactions_raw": ("arrival_seq",), "transaction_events": TOPIC_ORDER}
 
 
 def in_place(lake: Lakehouse, data_dir: str, name: str) -> DataFrame:
@@ -43,7 +39,7 @@ def deliveries(
     rows = stream_input(lake.spark, data_dir, name)
     folder = Files(lake.spark, data_dir).absolute(data_dir)
     if batch_size is None and lake.settle(name, folder) == folder:
-        return iter([rows])
+        return iter([spread_if_small(rows, data_dir) if name == "transaction_events" else rows])
     lake.keep_to_source(name, f"a playback of {folder}")
     return play_in_order(rows, f"{lake.root}/playback/{name}", _ARRIVAL_ORDER[name], batch_size)
 

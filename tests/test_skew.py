@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.operators import silver
 from tallystream.plans.catalog import PLANS
-from tests.samples import raw_row, write_folder
+from tallystream.streaming.pass_through import new_pairs
+from tests.samples import frame, raw_row, write_folder
 
 ROWS = 6000
 
@@ -56,3 +58,13 @@ def test_the_rows_of_a_hot_group_come_out_of_many_tasks(without_broadcasts, skew
     sizes = partition_sizes(PLANS[name](without_broadcasts, skewed))
     assert sum(sizes) > ROWS / 4
     assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize(("deposits", "outflows"), [(1, 2000), (2000, 1), (60, 60)])
+def test_the_pairs_of_one_moment_come_out_of_many_tasks(without_broadcasts, deposits, outflows):
+    kinds = ["deposit"] * deposits + ["transfer"] * outflows
+    rows = [raw_row(seq, str(seq), type=kind, amount=60_000.0) for seq, kind in enumerate(kinds)]
+    events = silver.typed(frame(without_broadcasts, rows)).withColumn("is_new", F.lit(True))
+    sizes = partition_sizes(new_pairs(events))
+    assert sum(sizes) == deposits * outflows
+    assert max(sizes) < sum(sizes) / 4
