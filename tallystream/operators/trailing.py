@@ -32,7 +32,8 @@ def trailing_counts(
     copied no more often than it has rows.
     """
     moment = [*keys, "event_timestamp"]
-    salt = F.pmod(F.hash("transaction_id"), F.lit(_SALTS))
+    # A remainder could be null. The check for that would keep the two sides from sharing a shuffle.
+    salt = F.hash("transaction_id").bitwiseAND(_SALTS - 1)
     salted = rows.where("event_timestamp IS NOT NULL").withColumn("_salt", salt)
     moments = salted.groupBy(*moment).agg(
         F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),

@@ -35,6 +35,14 @@ def test_copies_of_an_id_are_dropped_before_the_shuffle(explained):
     assert re.search(r"row_number\(\), 1, Partial", explained("transactions_clean"))
 
 
+@pytest.mark.parametrize("name", ["velocity_alerts", "repeated_amount_alerts"])
+def test_a_burst_detector_deduplicates_with_one_shuffle(spark, folders, capsys, name):
+    alerts = PLANS[name](spark, folders["awkward"])
+    alerts.collect()
+    alerts.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_validation_reaches_the_scan(explained):
     (filters,) = re.findall("PushedFilters: (.*)", explained("duplicate_rate"))
     assert "GreaterThan(amount,0.0)" in filters and "In(type" in filters
