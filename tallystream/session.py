@@ -1,11 +1,18 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import io
 import tempfile
 import uuid
-from collections.abc import Mapping
+import weakref
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystream.sources.files import Files
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +23,9 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_shipped_to = weakref.WeakSet()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -24,6 +34,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tallystream").config(map=merged).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")
@@ -57,10 +83,37 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write the rows to the shared folder as Parquet and read them back.
+    """Write the rows to a new folder in the shared folder as Parquet and read them back.
 
     Unlike a checkpoint, this shows the optimizer the true size and lets it prune, which loops need.
+    Spark frees the shuffles behind the rows at once, and the folder when the application ends.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    with configured(spark, _RELEASE_SHUFFLES):
+        rows.write.partitionBy(*partition_by).parquet(path)
+    _discard_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, whether or not it is installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_path(spark, package.name)}.zip"
+    Files(spark, path).write_bytes(path, content.getvalue())
+    _discard_at_exit(spark, path)
+    context.addPyFile(path)
+    _shipped_to.add(context)
+
+
+def _discard_at_exit(spark: SparkSession, own_path: str) -> None:
+    """Only for a scratch path that this module has just made."""
+    context = spark.sparkContext
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(own_path)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(path)

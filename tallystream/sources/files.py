@@ -54,12 +54,15 @@ class Files:
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self.new_draft(path.rpartition("/")[0])
-        stream = self._fs.create(self._path(draft), False)
+        self.write_bytes(draft, text.encode())
+        self.publish(draft, path)
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.publish(draft, path)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
