@@ -1,9 +1,9 @@
 """A small convolutional network over the bytes of a text, in numpy.
 
-A text is covered by overlapping chunks. Each byte is embedded, learned filters slide over a chunk,
-and each filter's responses are max-pooled over each third of it. A hidden layer reads the pooled
-responses and how much they change from third to third, so it sees what occurs in a chunk and whether
-the text moves on. Its mean over all chunks gives the probability.
+A text is covered by overlapping chunks. Each byte is embedded, learned filters slide over a chunk, and
+each filter's responses are max-pooled. A hidden layer reads the pooled responses, and its mean over
+all chunks gives the probability. A narrow filter can't see that a text repeats itself, so one input
+channel says whether the bytes from a position on have occurred earlier in the chunk.
 """
 
 from collections.abc import Sequence
@@ -18,14 +18,15 @@ CHUNK = 128
 # Chunks overlap by more than a filter's width, so every window of bytes lies within one.
 STRIDE = 120
 WIDTH = 6
-EMBEDDING = 8
+EMBEDDING = 7
+CHANNELS = EMBEDDING + 1
 FILTERS = 16
-POOLS = 3
 HIDDEN = 24
 
 # Fills up a text that is shorter than a chunk. UTF-8 never uses this byte.
 _PAD = b"\xff"
-_CHUNKS_PER_BLOCK = 32
+_REPEAT_SIGNAL = 3.0
+_CHUNKS_PER_BLOCK = 64
 _DOCS_PER_STEP = 48
 _CHUNKS_PER_DOC = 3
 _LEARNING_RATE = 0.01
@@ -47,7 +48,7 @@ def chunk_texts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ByteNetwork(NamedTuple):
-    """The weights, about 3,600 numbers."""
+    """The weights, about 3,000 numbers."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -62,9 +63,9 @@ class ByteNetwork(NamedTuple):
         """A network that gives every text 0.5."""
         weights = [
             random.normal(0, 0.5, (256, EMBEDDING)),
-            random.normal(0, (WIDTH * EMBEDDING) ** -0.5, (FILTERS, WIDTH * EMBEDDING)),
+            random.normal(0, (WIDTH * CHANNELS) ** -0.5, (FILTERS, WIDTH * CHANNELS)),
             np.zeros(FILTERS),
-            random.normal(0, FILTERS**-0.5, (2 * FILTERS, HIDDEN)),
+            random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN)),
             np.zeros(HIDDEN),
             np.zeros(HIDDEN),
             np.zeros(1),
@@ -74,11 +75,11 @@ class ByteNetwork(NamedTuple):
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each whole text, how likely its label is 1."""
         chunks, offsets = chunk_texts(texts)
-        pooled = np.empty((len(chunks), POOLS, FILTERS), np.float32)
+        pooled = np.empty((len(chunks), FILTERS), np.float32)
         for start in range(0, len(chunks), _CHUNKS_PER_BLOCK):
             block = slice(start, start + _CHUNKS_PER_BLOCK)
             pooled[block] = self._convolve(chunks[block])[1].max(axis=0)
-        hidden = self._read(pooled)[-1]
+        hidden = self._read(pooled)[1]
         means = np.add.reduceat(hidden, offsets[:-1], dtype=np.float64) / np.diff(offsets)[:, None]
         return _sigmoid(means @ self.output + self.output_bias)
 
@@ -87,28 +88,25 @@ class ByteNetwork(NamedTuple):
         texts, per_text, _ = chunks.shape
         chunks = chunks.reshape(-1, CHUNK)
         windows, responses = self._convolve(chunks)
-        features, inputs, hidden = self._read(responses.max(axis=0))
+        features, hidden = self._read(responses.max(axis=0))
         means = hidden.reshape(texts, per_text, HIDDEN).mean(axis=1)
         logits = means @ self.output + self.output_bias
         loss = np.mean(np.logaddexp(0, logits) - labels * logits)
 
         d_logits = (_sigmoid(logits) - labels) / texts
         d_hidden = np.outer(np.repeat(d_logits / per_text, per_text), self.output) * (1 - hidden**2)
-        d_level, d_change = np.split((d_hidden @ self.hidden.T)[:, None], 2, axis=2)
-        d_steps = d_change * np.sign(np.diff(features, axis=1))
-        d_features = d_level / POOLS - np.diff(d_steps, axis=1, prepend=0, append=0)
-        d_pooled = d_features * (1 - features**2)
+        d_pooled = (d_hidden @ self.hidden.T) * (1 - features**2)
         # Only the window in which a filter peaks takes part in its gradient.
-        peaks = (responses.argmax(axis=0), *np.indices(d_pooled.shape)[:2])
-        d_filters = np.einsum("cpf,cpfw->fw", d_pooled, windows[peaks])
-        peak_bytes = _byte_windows(chunks)[peaks].ravel()
-        d_bytes = (d_pooled[..., None] * self.filters).reshape(-1, EMBEDDING)
+        peaks, rows = responses.argmax(axis=0), np.arange(len(chunks))[:, None]
+        d_filters = np.einsum("cf,cfw->fw", d_pooled, windows[peaks, rows])
+        peak_bytes = sliding_window_view(chunks, WIDTH, axis=1)[rows, peaks].ravel()
+        d_bytes = (d_pooled[..., None] * self.filters).reshape(-1, CHANNELS)[:, :EMBEDDING]
         d_embedding = np.stack([np.bincount(peak_bytes, d, 256) for d in d_bytes.T], axis=1)
         return float(loss), (
             d_embedding,
             d_filters,
-            d_pooled.sum(axis=(0, 1)),
-            inputs.T @ d_hidden,
+            d_pooled.sum(axis=0),
+            features.T @ d_hidden,
             d_hidden.sum(axis=0),
             means.T @ d_logits,
             d_logits.sum(keepdims=True),
@@ -116,19 +114,20 @@ class ByteNetwork(NamedTuple):
 
     def centre(self, chunks: np.ndarray) -> None:
         """Set the filters' biases so that their pooled responses to the chunks average 0."""
-        self.filter_bias[:] = -self._convolve(chunks)[1].max(axis=0).mean(axis=(0, 1))
+        self.filter_bias[:] = -self._convolve(chunks)[1].max(axis=0).mean(axis=0)
 
     def _convolve(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The embedded windows and the filters' responses, as (position, chunk, pool, value)."""
-        embedded = self.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
-        windows = _by_pool(sliding_window_view(embedded, WIDTH * EMBEDDING, 1)[:, ::EMBEDDING]).copy()
-        responses = windows.reshape(-1, WIDTH * EMBEDDING) @ self.filters.T
-        return windows, responses.reshape(*windows.shape[:-1], FILTERS)
-
-    def _read(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The input windows and the filters' responses, both as (position, chunk, value)."""
+        inputs = np.pad(self.embedding, [(0, 0), (0, 1)]).take(chunks, axis=0)
+        inputs[:, :, EMBEDDING] = _repeats(chunks) * np.float32(_REPEAT_SIGNAL)
+        windows = sliding_window_view(inputs.reshape(len(chunks), -1), WIDTH * CHANNELS, axis=1)
+        windows = windows[:, ::CHANNELS].transpose(1, 0, 2).copy()
+        responses = windows.reshape(-1, WIDTH * CHANNELS) @ self.filters.T
+        return windows, responses.reshape(-1, len(chunks), FILTERS)
+
+    def _read(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.tanh(pooled + self.filter_bias)
-        inputs = np.hstack([features.mean(axis=1), np.abs(np.diff(features, axis=1)).sum(axis=1)])
-        return features, inputs, np.tanh(inputs @ self.hidden + self.hidden_bias)
+        return features, np.tanh(features @ self.hidden + self.hidden_bias)
 
 
 def fit(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
@@ -166,13 +165,15 @@ def _descend(network: ByteNetwork, gradient: tuple, moments: list, step: int, ra
         weights -= rate * (direction + _WEIGHT_DECAY * weights)
 
 
-def _byte_windows(chunks: np.ndarray) -> np.ndarray:
-    return _by_pool(sliding_window_view(chunks, WIDTH, axis=1))
-
-
-def _by_pool(windows: np.ndarray) -> np.ndarray:
-    """From (chunk, position, value) to (position within its pool, chunk, pool, value)."""
-    return windows.reshape(len(windows), POOLS, -1, windows.shape[-1]).transpose(2, 0, 1, 3)
+def _repeats(chunks: np.ndarray) -> np.ndarray:
+    """Whether the seven bytes from each position on also start at an earlier one of their chunk."""
+    # Of eight bytes read as a number, the lowest makes way for the position, so one sort will do.
+    eights = sliding_window_view(np.ascontiguousarray(chunks), 8, axis=1).view(">u8")[:, :, 0]
+    keys = np.sort(eights >> 8 << 8 | np.arange(eights.shape[1], dtype=np.uint64), axis=1)
+    repeats = np.zeros(chunks.shape, bool)
+    rows, places = np.nonzero(keys[:, 1:] ^ keys[:, :-1] < 256)
+    repeats[rows, keys[rows, places + 1] & 255] = True
+    return repeats
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
