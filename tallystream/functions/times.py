@@ -40,6 +40,11 @@ def parse_instant(text: str) -> Column:
     """)
 
 
+def has_clock(text: str) -> Column:
+    """Whether an ISO-8601 text gives a time of day, and not just a date."""
+    return F.col(text).rlike(_DATE + _CLOCK)
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
     step = F.lit(divisor)

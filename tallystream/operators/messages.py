@@ -2,34 +2,37 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.json_values import json_number
 from tallystream.functions.rules import FRONT_DOOR_FAULTS, MALFORMED_JSON, first_fault
-from tallystream.schemas import EVENT, JUDGED_COLUMNS, MESSAGE_KEYS, ddl
+from tallystream.schemas import EVENT, JUDGED_COLUMNS, MESSAGE_KEYS, Columns, ddl
 
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowNonNumericNumbers": "true",
-    "allowSingleQuotes": "false",
-}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+# How the parser prints a number whose spelling it may have changed, and JSON's strings and numbers.
+_REPRINTED_NUMBER = r'^(?:0|-?\d+\.\d+(?:E-?\d+)?|"NaN"|"-?Infinity")$'
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+|NaN|[+-]?Infinity)'
 
 
-def with_json_body(rows: DataFrame, text: str, body_type: str) -> DataFrame:
-    """Add ``body``: the text decoded to a struct or map type, null unless it is one JSON object.
+def with_json_body(rows: DataFrame, text: str, keys: Columns | None = None) -> DataFrame:
+    """Add ``body``, which is null unless the text is exactly one JSON object.
 
-    The text is wrapped in an envelope because the parser alone ignores whatever follows the first
-    value. Passing the result through a generator keeps the optimizer from copying the parse into
-    later filters, so each text is parsed once.
+    It is a struct of ``keys``, or without those a map of all keys to variants. The parser alone
+    ignores whatever follows the first value, so the text is parsed as an array's first element, with
+    its own SHA-256 as the second. A text that adds elements changes their number, and one that ends
+    the array early would have to contain its own hash. Passing the result through a generator keeps
+    the optimizer from copying the parse into later filters, so each text is parsed once.
     """
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"_closed":true}'))
-    schema = f"body {body_type}, _closed boolean, _corrupt string"
+    element = f"struct<{ddl(keys | {'_seal': 'string'})}>" if keys else "map<string, variant>"
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), "_seal", F.lit('"}]'))
+    parsed = F.from_json(sealed, f"array<{element}>", _JSON_OPTIONS)
+    is_one_value = F.expr("size(_parsed) = 2 AND string(get(_parsed, 1)['_seal']) = _seal")
     return (
-        rows.select("*", F.inline_outer(F.array(F.from_json(wrapped, schema, _JSON_OPTIONS))))
-        .withColumn("body", F.expr("IF(_closed AND _corrupt IS NULL, body, NULL)"))
-        .drop("_closed", "_corrupt")
+        rows.withColumn("_seal", F.sha2(text, 256))
+        .select("*", F.explode_outer(F.array(parsed)).alias("_parsed"))
+        .withColumn("body", F.when(is_one_value, F.get("_parsed", 0)))
+        .drop("_seal", "_parsed")
     )
 
 
@@ -40,10 +43,10 @@ def decode(messages: DataFrame, columns: Collection[str] = EVENT) -> DataFrame:
     keys of a payload that is no JSON object, give null.
     """
     keys = {MESSAGE_KEYS[column]: "string" for column in columns} | {"amount": "variant"}
-    fields = {column: F.col(f"body.{MESSAGE_KEYS[column]}") for column in columns}
+    fields = {column: _text_as_sent(MESSAGE_KEYS[column], "payload") for column in columns}
     fields |= {"amount": json_number("body.amount"), "is_object": F.isnotnull("body")}
     return (
-        with_json_body(messages, "payload", f"struct<{ddl(keys)}>")
+        with_json_body(messages, "payload", keys)
         .withColumns(fields)
         .drop("body")
         .withColumnRenamed("payload", "raw_payload")
@@ -60,8 +63,8 @@ def with_payload_keys(rows: DataFrame, keys: Sequence[str], text: str = "raw_pay
     """Add top-level keys of a JSON text as text columns of the same names."""
     if not keys:
         return rows
-    body_type = f"struct<{ddl(dict.fromkeys(keys, 'string'))}>"
-    return with_json_body(rows, text, body_type).select(*rows.columns, "body.*")
+    values = (_text_as_sent(key, text).alias(key) for key in keys)
+    return with_json_body(rows, text, dict.fromkeys(keys, "string")).select(*rows.columns, *values)
 
 
 def topic_ids(messages: DataFrame) -> DataFrame:
@@ -72,3 +75,15 @@ def topic_ids(messages: DataFrame) -> DataFrame:
         .groupBy("transaction_id")
         .agg(F.count("*").alias("messages"), F.min("broker_time").alias("first_broker_time"))
     )
+
+
+def _text_as_sent(key: str, text: str) -> Column:
+    """A text field of ``body``, with a number spelled as the sender did.
+
+    The parser turns ``1.50`` into ``1.5``. For such rare values, the text is read again with all its
+    numbers in quotes.
+    """
+    value = F.col("body")[key]
+    all_strings = F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+    as_sent = F.when(value.rlike(_REPRINTED_NUMBER), F.get_json_object(all_strings, f"$['{key}']"))
+    return F.coalesce(as_sent, value)

@@ -15,7 +15,7 @@ judged AS (
                  WHEN 'type' THEN type NOT IN ('deposit', 'withdrawal', 'transfer')
                  WHEN 'currency' THEN currency != 'NGN'
                  WHEN 'channel' THEN channel NOT IN ('mobile_app', 'ussd', 'web', 'pos', 'transfer')
-                 WHEN 'timestamp' THEN event_time IS NULL
+                 WHEN 'timestamp' THEN event_time IS NULL OR NOT contains(event_timestamp, ':')
              END THEN 'bad_value'
         END AS violation
     FROM fields

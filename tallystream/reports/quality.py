@@ -186,7 +186,7 @@ def missing_amount_origins(raw: DataFrame) -> DataFrame:
     landed_as = F.when(F.isnull("amount"), "null").otherwise("nan")
     missing = raw.where(rules.QUARANTINE_FAULTS["missing_amount"])
     return (
-        with_json_body(missing, "raw_payload", "map<string, variant>")
+        with_json_body(missing, "raw_payload")
         .groupBy(landed_as.alias("landed_as"), sent_as.alias("sent_as"))
         .agg(F.count("*").alias("row_count"))
     )

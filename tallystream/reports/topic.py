@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallystream import schemas
 from tallystream.functions.json_values import json_number, json_text, json_type
 from tallystream.functions.rules import MALFORMED_JSON
-from tallystream.functions.times import parse_instant
+from tallystream.functions.times import has_clock, parse_instant
 from tallystream.operators.messages import topic_ids, with_json_body, with_payload_keys
 from tallystream.reports.dashboard import with_shares
 
@@ -18,7 +18,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in use, since when, and whether the contract expects it."""
     expected = [f"{key}:{kind}" for key, kind in CONTRACT_TYPES.items()]
     return (
-        with_json_body(messages, "payload", "map<string, variant>")
+        with_json_body(messages, "payload")
         .select("broker_time", F.explode("body").alias("field_name", "value"))
         .groupBy("field_name", json_type("value").alias("json_type"))
         .agg(
@@ -39,7 +39,7 @@ def contract_breaches(messages: DataFrame) -> DataFrame:
         "type": ~json_text("body.type").isin(*schemas.TRANSACTION_TYPES),
         "amount": F.coalesce(F.nanvl(amount, F.lit(0)), F.lit(0)) <= 0,
         "currency": json_text("body.currency") != schemas.CURRENCY,
-        "timestamp": parse_instant("sent_time").isNull(),
+        "timestamp": parse_instant("sent_time").isNull() | ~has_clock("sent_time"),
         "channel": ~json_text("body.channel").isin(*schemas.CHANNELS),
     }
 
@@ -54,9 +54,8 @@ def contract_breaches(messages: DataFrame) -> DataFrame:
 
     malformed = F.expr(f"array(struct('payload' AS field_name, '{MALFORMED_JSON}' AS violation))")
     by_key = F.array(*(breach(key, kind) for key, kind in CONTRACT_TYPES.items()))
-    body_type = f"struct<{schemas.ddl(dict.fromkeys(CONTRACT_TYPES, 'variant'))}>"
     return (
-        with_json_body(messages, "payload", body_type)
+        with_json_body(messages, "payload", dict.fromkeys(CONTRACT_TYPES, "variant"))
         .withColumns({f"type_of_{key}": json_type(f"body.{key}") for key in CONTRACT_TYPES})
         .withColumn("sent_time", json_text("body.timestamp"))
         .select(
