@@ -1,21 +1,35 @@
-"""Money is stored as DOUBLE and added up as whole cents.
+"""Money is stored as DOUBLE and added up as whole cents, in a decimal of 38 digits.
 
-Floating-point sums depend on the order of the rows; integer sums don't. A balance therefore comes
-out the same however its rows were partitioned or batched.
+Floating-point sums depend on the order of the rows; these don't. A balance therefore comes out the
+same however its rows were partitioned or batched. No amount can make a sum fail: cents stand for an
+amount up to ``EXACT_LIMIT``, and the balance table adds any ``excess`` over that in floating point.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EXACT_LIMIT = 1e24
+_FITS_64_BITS = 9e16
+
 
 def cents(amount: str = "amount") -> Column:
-    """A finite amount as whole cents."""
-    return F.expr(f"CAST(rint({amount} * 100) AS BIGINT)")
+    """An amount as whole cents. The way through BIGINT is the same number, and much cheaper."""
+    return F.expr(f"""
+        IF(abs({amount}) >= {_FITS_64_BITS},
+           CAST(CAST({_within_limit(amount)} AS DECIMAL(25)) * 100 AS DECIMAL(28)),
+           CAST(CAST(rint({amount} * 100) AS BIGINT) AS DECIMAL(28)))
+    """)
+
+
+def excess(amount: str = "amount") -> Column:
+    """The part of an amount that its cents leave out, which is 0 for any real payment."""
+    return F.expr(f"{amount} - {_within_limit(amount)}")
 
 
 def money(whole_cents: Column | str) -> Column:
     """Whole cents as an amount."""
-    return (F.col(whole_cents) if isinstance(whole_cents, str) else whole_cents) / 100
+    whole_cents = F.col(whole_cents) if isinstance(whole_cents, str) else whole_cents
+    return whole_cents.cast("double") / 100
 
 
 def is_deposit() -> Column:
@@ -36,3 +50,7 @@ def outflow_cents() -> Column:
 def signed_cents() -> Column:
     """The cents by which a clean row moves its balance."""
     return F.when(is_deposit(), cents()).otherwise(-cents())
+
+
+def _within_limit(amount: str) -> str:
+    return f"least(greatest({amount}, -{EXACT_LIMIT}), {EXACT_LIMIT})"

@@ -1,26 +1,29 @@
 """How well fraud scores tell the analysts' verdicts apart."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# What is ranked, each rounded to a bounded number of steps: a ten-thousandth, and one percent.
-_STEPS = {"auc": "rint(10000 * fraud_score)", "amount_auc": "rint(100 * ln(amount))"}
+from tallystream.operators.ordered import Ordering
+
+_RANKED = {"auc": "fraud_score", "amount_auc": "amount"}
 
 
 def score_quality(scored: DataFrame) -> dict:
-    """The area under the ROC curve of ``fraud_score``, and of the bare amount to compare it with.
+    """The exact area under the ROC curve of ``fraud_score``, and of the bare amount to compare with.
 
-    Only rows with a verdict in ``is_fraud`` count, and the areas are none unless both verdicts
-    occur. Verdicts are counted per step in one pass; those of one step count as ties.
+    Only rows with a verdict in ``is_fraud`` count, and the areas are none unless both verdicts occur.
     """
-    rankings = ", ".join(f"'{name}', {step}" for name, step in _STEPS.items())
-    upwards = Window.partitionBy("measure").orderBy("step")
-    measures = (
+    rankings = ", ".join(f"'{name}', {column}" for name, column in _RANKED.items())
+    steps = (
         scored.where("is_fraud IS NOT NULL")
-        .selectExpr("is_fraud", f"stack({len(_STEPS)}, {rankings}) AS (measure, step)")
+        .selectExpr("is_fraud", f"stack({len(_RANKED)}, {rankings}) AS (measure, step)")
         .groupBy("measure", "step")
         .agg(F.expr("count_if(is_fraud) AS frauds"), F.expr("count_if(NOT is_fraud) AS others"))
-        .withColumn("outranked", F.sum("others").over(upwards) - F.col("others") / 2)
+    )
+    upwards = Ordering(["measure"], ["step"])
+    measures = (
+        upwards.scan(upwards.split(steps), sums={"others_so_far": "others"})
+        .withColumn("outranked", F.expr("others_so_far - others / 2"))
         .groupBy("measure")
         .agg(
             F.expr("sum(frauds + others) AS verdicts"),
@@ -28,7 +31,7 @@ def score_quality(scored: DataFrame) -> dict:
             F.expr("try_divide(sum(frauds * outranked), 1D * sum(frauds) * sum(others)) AS area"),
         )
     )
-    report = {"verdicts": 0, "frauds": 0} | dict.fromkeys(_STEPS)
+    report = {"verdicts": 0, "frauds": 0} | dict.fromkeys(_RANKED)
     for row in measures.collect():
         report |= {"verdicts": row.verdicts, "frauds": row.frauds, row.measure: row.area}
     return report

@@ -6,33 +6,29 @@ would be below zero after it, had nothing ever been declined; that is a plain ru
 outflow is declined exactly if its shortfall exceeds the sum declined before it. So deposits and
 covered outflows drop out, and the rest is sorted and packed into segments in parallel.
 
-Nearly all users have one segment, which is decided on the spot. The further segments of a long
-history cost one comparison per packed outflow, and are taken in legs of bounded size, one job after
-the other.
+Segments are folded in legs of bounded size, one job after the other, each starting from the totals of
+the last. Nearly all users end within the first leg. A segment whose greatest shortfall is covered by
+what was declined before it holds no decline, and is skipped.
 """
 
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import attrgetter
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.session import stage
 
-SEGMENT_LINES = 50_000
-SEGMENTS_PER_LEG = 400
+SEGMENT_LINES = 10_000
+SEGMENTS_PER_LEG = 100
 
-_DECIDE_SEGMENT = """
-    aggregate(
-        outflows,
-        struct(0L AS declined_count, 0L AS declined_cents),
-        (so_far, outflow) -> IF(
+_NOTHING_DECLINED = "struct(0L AS declined_count, CAST(0 AS DECIMAL(38)) AS declined_cents)"
+_DECIDE = """
+    aggregate(segments, totals, (before, segment) -> IF(
+        segment.greatest <= before.declined_cents,
+        before,
+        aggregate(segment.outflows, before, (so_far, outflow) -> IF(
             outflow.shortfall > so_far.declined_cents,
             struct(so_far.declined_count + 1 AS declined_count,
                    so_far.declined_cents + outflow.cents AS declined_cents),
-            so_far))
+            so_far))))
 """
 
 
@@ -49,48 +45,35 @@ def declined_totals(
     outflow = F.struct("line_no", "shortfall", "cents")
     segments = stage(
         shortfalls.groupBy("user_id", F.expr(f"line_no DIV {segment_lines}").alias("segment"))
-        .agg(F.sort_array(F.collect_list(outflow)).alias("outflows"))
-        .withColumn("leg", F.expr(f"(segment + {segments_per_leg - 1}) DIV {segments_per_leg}")),
+        .agg(
+            F.max("shortfall").alias("greatest"),
+            F.sort_array(F.collect_list(outflow)).alias("outflows"),
+        )
+        .withColumn("leg", F.expr(f"segment DIV {segments_per_leg}")),
         "leg",
     )
-    opening = segments.where("leg = 0").selectExpr("user_id", f"inline(array({_DECIDE_SEGMENT}))")
-    later = segments.where("leg > 0")
-    later_legs = sorted(row.leg for row in later.select("leg").distinct().collect())
-    if not later_legs:
-        return opening
-
-    opening = stage(opening)
-    long_histories = stage(later.select("user_id").distinct())
-    so_far = opening.join(long_histories, "user_id", "left_semi")
-    for leg in later_legs:
-        so_far = stage(_decide_leg(segments.where(f"leg = {leg}"), so_far))
-    return opening.join(long_histories, "user_id", "left_anti").unionByName(so_far)
-
-
-def _decide_leg(segments: DataFrame, so_far: DataFrame) -> DataFrame:
-    """Run through each user's segments in order, starting from the totals so far."""
-
-    def run_through(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def totals(user_id, pieces):
-            count = declined = 0
-            for piece in pieces:
-                count, declined = count + piece.declined_count, declined + piece.declined_cents
-                for shortfall, cents in zip(piece.shortfall.tolist(), piece.cents.tolist()):
-                    if shortfall > declined:
-                        count, declined = count + 1, declined + cents
-            return user_id, count, declined
-
-        rows = (row for frame in frames for row in frame.itertuples())
-        users = (totals(*user) for user in groupby(rows, key=attrgetter("user_id")))
-        while chunk := list(islice(users, 10_000)):
-            yield pd.DataFrame(chunk, columns=["user_id", "declined_count", "declined_cents"])
-
-    carried = so_far.selectExpr("*", "-1 AS segment", "array() AS shortfall", "array() AS cents")
-    return (
-        segments.select("user_id", "segment", "outflows.shortfall", "outflows.cents")
-        .selectExpr("*", "0L AS declined_count", "0L AS declined_cents")
-        .unionByName(carried)
-        .repartition("user_id")
-        .sortWithinPartitions("user_id", "segment")
-        .mapInPandas(run_through, "user_id string, declined_count bigint, declined_cents bigint")
+    open_users = (
+        segments.groupBy("user_id")
+        .agg(F.max("leg").alias("last_leg"))
+        .withColumn("totals", F.expr(_NOTHING_DECLINED))
+    )
+    finished = open_users.limit(0)
+    for leg in range((segments.agg(F.max("leg")).first()[0] or 0) + 1):
+        decided = stage(_decide_leg(segments.where(f"leg = {leg}"), open_users))
+        finished = finished.union(decided.where(f"last_leg = {leg}"))
+        open_users = decided.where(f"last_leg > {leg}")
+    return finished.select("user_id", "totals.*")
+
+
+def _decide_leg(segments: DataFrame, users: DataFrame) -> DataFrame:
+    """Carry each user's ``totals`` through their segments of one leg, in order."""
+    segment = F.struct("segment", "greatest", "outflows")
+    due = (
+        segments.join(users, "user_id")
+        .where("greatest > totals.declined_cents")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+    )
+    return users.join(due, "user_id", "left").selectExpr(
+        "user_id", "last_leg", f"coalesce({_DECIDE}, totals) AS totals"
     )

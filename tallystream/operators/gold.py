@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.functions.money import cents, inflow_cents, money, outflow_cents
+from tallystream.functions.money import cents, excess, is_deposit, money
 from tallystream.schemas import ACCOUNT_KEY
 
 
@@ -15,11 +15,12 @@ def balances(transactions: DataFrame, keys: Sequence[str] = ACCOUNT_KEY) -> Data
     ``total_withdrawals`` includes transfers. ``last_updated`` is the greatest event time, so a late
     event never moves it back. Rows are summed before the shuffle, which absorbs hot accounts.
     """
-    paid_in, paid_out = F.sum(inflow_cents()), F.sum(outflow_cents())
+    paid_in, paid_out = _by_direction(cents())
+    excess_in, excess_out = _by_direction(excess())
     return transactions.groupBy(*keys).agg(
-        money(paid_in - paid_out).alias("balance"),
-        money(paid_in).alias("total_deposits"),
-        money(paid_out).alias("total_withdrawals"),
+        (money(paid_in - paid_out) + (excess_in - excess_out)).alias("balance"),
+        (money(paid_in) + excess_in).alias("total_deposits"),
+        (money(paid_out) + excess_out).alias("total_withdrawals"),
         F.count("*").alias("transaction_count"),
         F.max("event_timestamp").alias("last_updated"),
     )
@@ -35,17 +36,28 @@ def with_earlier(accounts: DataFrame, earlier: DataFrame) -> DataFrame:
     return accounts.select("*", account).join(packed, "_account", "left").drop("_account")
 
 
-def moved_balances(stored: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The new rows of the accounts that further transactions touch; other accounts give none."""
+def merged_balances(stored: DataFrame, transactions: DataFrame) -> DataFrame:
+    """A balance table after further transactions. Accounts that they don't touch stay as they are."""
 
-    def added(name: str):
-        return money(cents(name) + cents(f"coalesce(earlier.{name}, 0)")).alias(name)
+    def added(name: str) -> Column:
+        total = money(F.sum(cents(name))) + F.sum(excess(name))
+        return F.when(F.count("*") == 1, F.max(name)).otherwise(total).alias(name)
 
-    return with_earlier(balances(transactions), stored).select(
-        *ACCOUNT_KEY,
-        added("balance"),
-        added("total_deposits"),
-        added("total_withdrawals"),
-        F.expr("transaction_count + coalesce(earlier.transaction_count, 0) AS transaction_count"),
-        F.greatest("last_updated", "earlier.last_updated").alias("last_updated"),
+    return (
+        stored.unionByName(balances(transactions))
+        .groupBy(*ACCOUNT_KEY)
+        .agg(
+            added("balance"),
+            added("total_deposits"),
+            added("total_withdrawals"),
+            F.sum("transaction_count").alias("transaction_count"),
+            F.max("last_updated").alias("last_updated"),
+        )
     )
+
+
+def _by_direction(value: Column) -> tuple[Column, Column]:
+    """The sums of a value over the deposits and over the other transactions."""
+    inwards = F.when(is_deposit(), value).otherwise(0)
+    outwards = F.when(is_deposit(), 0).otherwise(value)
+    return F.sum(inwards), F.sum(outwards)

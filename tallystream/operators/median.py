@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BAND_BITS = 16
+_BAND_WIDTH = 2**16
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, min_rows: int = 1) -> DataFrame:
@@ -14,7 +14,7 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, min_rows: in
     A histogram over bands of 65,536 values finds the band that holds the median, and the counts of
     the single values in that band find the median. Both windows run over counts, not over rows.
     """
-    banded = rows.withColumn("_band", F.shiftright(value, _BAND_BITS))
+    banded = rows.withColumn("_band", F.col(value) - F.pmod(value, F.lit(_BAND_WIDTH)))
     values = banded.groupBy(*keys, "_band", value).agg(F.count("*").alias("_rows"))
 
     whole_key = Window.partitionBy(*keys)

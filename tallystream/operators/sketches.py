@@ -34,9 +34,9 @@ def distinct_values(value: str, log_registers: int) -> Summary:
     return Summary(f"hll_sketch_agg(xxhash64({value}), {log_registers})", "hll_union_agg({})")
 
 
-def distribution(value: str, size: int = 8192) -> Summary:
-    """A KLL sketch of whole numbers. At the default size, ranks are good to about 0.04%."""
-    return Summary(f"kll_sketch_agg_bigint({value}, {size})", f"kll_merge_agg_bigint({{}}, {size})")
+def distribution(value: str, kind: str = "bigint", size: int = 8192) -> Summary:
+    """A KLL sketch of ``bigint`` or ``double`` values. By default, ranks are good to about 0.04%."""
+    return Summary(f"kll_sketch_agg_{kind}({value}, {size})", f"kll_merge_agg_{kind}({{}}, {size})")
 
 
 def frequent_values(value: str, tracked: int) -> Summary:
@@ -49,9 +49,9 @@ def frequent_values(value: str, tracked: int) -> Summary:
     )
 
 
-def quantile(sketch: str, rank: float) -> Column:
+def quantile(sketch: str, rank: float, kind: str = "bigint") -> Column:
     """The value at a rank between 0 and 1 of a ``distribution``; always one that occurred."""
-    return F.kll_sketch_get_quantile_bigint(sketch, F.lit(rank))
+    return F.expr(f"kll_sketch_get_quantile_{kind}({sketch}, {rank}D)")
 
 
 def most_frequent(sketch: str, limit: int) -> Column:

@@ -15,7 +15,7 @@ from tallystream.operators.dedup import per_key
 from tallystream.operators.ordered import Ordering
 
 _SPANS_PER_SLOT = 5
-_SALTS = 64
+_SALT_BITS = 64
 
 
 def trailing_counts(
@@ -28,18 +28,24 @@ def trailing_counts(
     """Add to each transaction with an event time how many rows in its window meet each condition.
 
     Rows are counted per instant, and only the instants whose counts pass ``keep`` are joined back.
-    That join is salted. An instant notes the salts of its rows as the bits of one number, so it is
-    copied no more often than it has rows.
+    That join is salted, at least as many ways as there are partitions. An instant notes the salts of
+    its rows as the bits of one number, so a quiet instant is copied for a few salts only.
     """
     moment = [*keys, "event_timestamp"]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = max(_SALT_BITS, 1 << (partitions - 1).bit_length())
     # A remainder could be null. The check for that would keep the two sides from sharing a shuffle.
-    salt = F.hash("transaction_id").bitwiseAND(_SALTS - 1)
+    salt = F.hash("transaction_id").bitwiseAND(ways - 1)
     salted = rows.where("event_timestamp IS NOT NULL").withColumn("_salt", salt)
     moments = salted.groupBy(*moment).agg(
-        F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),
+        F.expr(f"bit_or(shiftleft(1L, _salt & {_SALT_BITS - 1})) AS _salts"),
         *(F.count_if(condition).alias(name) for name, condition in counts.items()),
     )
-    salts = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)")
+    salts = F.expr(f"""
+        flatten(transform(
+            filter(sequence(0, {_SALT_BITS - 1}), bit -> getbit(_salts, bit) = 1),
+            bit -> sequence(bit, {ways - 1}, {_SALT_BITS})))
+    """)
     windows = (
         with_trailing_totals(moments, keys, span, {name: name for name in counts})
         .where(keep)

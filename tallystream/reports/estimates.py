@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.functions.money import cents, money
 from tallystream.functions.rules import is_valid
 from tallystream.functions.times import floor_div, micros_between, utc_date
 from tallystream.operators import sketches
@@ -52,12 +51,12 @@ def active_users(daily_sketches: DataFrame) -> DataFrame:
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The median and the 90th and 99th percentile of the amounts per type and channel."""
     summary = sketches.summarize(
-        transactions.withColumn("cents", cents()),
+        transactions,
         ["type", "channel"],
         transaction_count=sketches.row_count(),
-        amounts=sketches.distribution("cents"),
+        amounts=sketches.distribution("amount", "double"),
     )
-    quantiles = {f"p{p}": money(sketches.quantile("amounts", p / 100)) for p in (50, 90, 99)}
+    quantiles = {f"p{p}": sketches.quantile("amounts", p / 100, "double") for p in (50, 90, 99)}
     return summary.withColumns(quantiles).drop("amounts")
 
 

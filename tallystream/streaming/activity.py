@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.times import floor_div, micros, time_slot
 from tallystream.operators.skew import salted_join
-from tallystream.session import materialize
+from tallystream.session import materialize, stage
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
 
@@ -58,9 +58,13 @@ class ActivityLog:
     def _around(self, history: DataFrame, batch: DataFrame) -> DataFrame:
         ends = (F.unix_micros("event_timestamp") + side * micros(self._span) for side in (-1, 1))
         reach = F.sequence(*(floor_div(end, micros(_HOUR)) for end in ends))
-        hours = [hour for (hour,) in batch.select(F.explode(reach)).distinct().collect()]
-        days = list({hour // (_DAY // _HOUR) for hour in hours})
-        in_reach = history.where(F.col("day").isin(days) & F.col("hour").isin(hours))
+        hours = batch.select(F.explode(reach).alias("hour")).distinct()
+        hours = stage(hours.withColumn("day", floor_div(F.col("hour"), _DAY // _HOUR)))
+        # Only the outermost days are collected. They let the scan skip the folders of all others.
+        first_day, last_day = hours.agg(F.min("day"), F.max("day")).first()
+        in_reach = history.where(F.col("day").between(first_day, last_day)).join(
+            hours, hours.columns, "left_semi"
+        )
 
         slot = time_slot("event_timestamp", self._span)
         touched = batch.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))

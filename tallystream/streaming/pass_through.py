@@ -82,7 +82,7 @@ def new_pairs(events: DataFrame, rule: PassThroughRule = PassThroughRule()) -> D
 
     paid_in, paid_in_at = F.col("deposit_cents"), F.col("deposit_at")
     paid_out, paid_out_at = F.col("outflow_cents"), F.col("outflow_at")
-    least = floor_div(paid_in * rule.min_percent + 99, 100)
+    least = F.ceil(paid_in * rule.min_percent / 100)
     first_slot = floor_div(paid_in_at, reach)
     deposits = (
         side(is_deposit(), "deposit")
