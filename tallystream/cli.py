@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame
 
 from tallystream.functions.rules import Policy
 from tallystream.jobs.audits import reconcile, table_summary
-from tallystream.jobs.compaction import compact
-from tallystream.jobs.update import dashboard, follow, last_policy, update
+from tallystream.jobs.catalog_update import CatalogLayout, update_catalog
+from tallystream.jobs.update import dashboard, follow, follow_topic, last_policy, update
 from tallystream.plans.catalog import PLANS
 from tallystream.session import build_session
 from tallystream.sources.catalog import stream_raw_table
 from tallystream.sources.kafka import kafka_options, stream_kafka
 from tallystream.sources.lakehouse import Lakehouse
-from tallystream.streaming import ingest
+from tallystream.streaming import ingest, intake
 from tallystream.streaming.health import batch_health
 from tallystream.streaming.live_tables import LIVE_BALANCES
-from tallystream.streaming.playback import in_place
 
 _PLAN_OPTIONS = ("target", "archive", "batch_size", "moment", "cutoff", "key")
 _SHOWN_ROWS = 40
@@ -40,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(handle: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
-        name = handle.__name__.removeprefix("_")
+        name = handle.__name__.removeprefix("_").replace("_", "-")
         added = commands.add_parser(name, help=handle.__doc__, description=handle.__doc__)
         added.set_defaults(handle=handle, refuse=added.error)
         for add_options in option_groups:
@@ -51,17 +50,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_describe).add_argument("plan", choices=PLANS, metavar="plan")
     command(_run, _plan_options, _output_option)
     command(_update, _lake_option, _source_options, _policy_options).add_argument(
-        "--incremental", action="store_true", help="upsert the balances instead of recomputing them"
+        "--incremental", action="store_true", help="merge the new rows into the balances"
     )
     command(_follow, _lake_option, _source_options, _policy_options).add_argument(
         "--every", default="10 seconds", help="the interval between batches"
     )
+    command(_update_catalog, _catalog_options)
     command(_sql, _lake_option, _output_option).add_argument("query")
     command(_tables, _lake_option, _output_option)
     command(_dashboard, _lake_option, _output_option)
     command(_health, _lake_option, _output_option)
     command(_audit, _lake_option, _policy_options)
-    command(_compact, _lake_option)
     return parser
 
 
@@ -70,7 +69,7 @@ def _plan_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("data_dir", help="the folder with the input tables")
     parser.add_argument("--target", help="the lakehouse to write to, or to go on with")
     parser.add_argument("--archive", help="where bad messages go, if outside the lakehouse")
-    parser.add_argument("--batch-size", type=int, help="play the input back in such batches")
+    parser.add_argument("--batch-size", type=int, help="the most rows in a batch")
     parser.add_argument("--moment", type=_instant, help="the earlier moment of balances_as_of")
     parser.add_argument("--cutoff", type=_instant, help="where fraud_classifier stops learning")
     parser.add_argument("--key", help="the payload key of payload_field_backfill")
@@ -87,10 +86,25 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--data-dir", help="a folder whose transaction_events stand for the topic")
     source.add_argument("--raw-table", help="a catalog table in which the events have landed")
     parser.add_argument("--topic", default="transaction_events", help="the Kafka topic")
-    parser.add_argument("--batch-size", type=int, help="the most Kafka messages in a batch")
+    parser.add_argument("--batch-size", type=int, help="the most rows in a batch")
+    parser.add_argument(
+        "--start",
+        choices=["earliest", "latest"],
+        default="earliest",
+        help="where in the topic a first run starts",
+    )
     parser.add_argument("--archive", help="where bad messages go, if outside the lakehouse")
 
 
+def _catalog_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("work_dir", help="the folder in which the streams keep their progress")
+    parser.add_argument("--catalog", help="the catalog of all tables")
+    for layer in ("raw", "processed", "serving"):
+        parser.add_argument(f"--{layer}", help=f"the schema that stands for {layer}")
+    parser.add_argument("--format", help="the format of new tables, if not the session's default")
+    parser.add_argument("--batch-size", type=int, help="the most rows in a batch")
+
+
 def _policy_options(parser: argparse.ArgumentParser) -> None:
     policy = parser.add_argument_group("policy", "What is not given stays as in the last update.")
     switch = argparse.BooleanOptionalAction
@@ -130,21 +144,29 @@ def _update(options: argparse.Namespace) -> None:
     """Carry what has arrived since the last update through all tables, and stop."""
     lake = _lake(options)
     if not options.raw_table:
-        ingest.ingest(lake, _messages(lake, options))
+        ingest.ingest(lake, _messages(lake, options, every=None))
     update(lake, _raw_rows(lake, options), _policy(lake, options), incremental=options.incremental)
 
 
 def _follow(options: argparse.Namespace) -> None:
-    """Keep the silver tables and the live balances current until stopped."""
+    """Keep all tables and the dashboard current until stopped."""
     lake = _lake(options)
-    if not options.raw_table:
-        messages = _messages(lake, options)
-        ingest.start_landing(lake, messages, every=options.every)
-        ingest.start_archive(lake, messages, every=options.every)
-    follow(lake, _raw_rows(lake, options), options.every, _policy(lake, options))
+    policy = _policy(lake, options)
+    if options.raw_table:
+        follow(lake, _raw_rows(lake, options), options.every, policy)
+    else:
+        follow_topic(lake, _messages(lake, options, options.every), options.every, policy)
     lake.spark.streams.awaitAnyTermination()
 
 
+def _update_catalog(options: argparse.Namespace) -> None:
+    """Carry the new rows of the catalog's raw table through five catalog tables, and stop."""
+    names = ("catalog", "raw", "processed", "serving", "format")
+    layout = CatalogLayout(**_given(**{name: getattr(options, name) for name in names}))
+    work = Lakehouse(build_session(), options.work_dir, batch_size=options.batch_size)
+    update_catalog(work, layout)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Query the raw table, the five medallion tables and the live balances."""
     lake = _lake(options)
@@ -176,21 +198,17 @@ def _audit(options: argparse.Namespace) -> None:
         raise SystemExit(1)
 
 
-def _compact(options: argparse.Namespace) -> None:
-    """Rewrite the tables that consist mostly of small files."""
-    print("compacted:", *compact(_lake(options)) or ["nothing"])
-
-
 def _lake(options: argparse.Namespace) -> Lakehouse:
-    archive = getattr(options, "archive", None)
-    return Lakehouse(build_session(), options.target, database=options.database, archive=archive)
+    settings = {name: getattr(options, name, None) for name in ("database", "archive", "batch_size")}
+    return Lakehouse(build_session(), options.target, **settings)
 
 
-def _messages(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+def _messages(lake: Lakehouse, options: argparse.Namespace, every: str | None) -> DataFrame:
     if options.data_dir:
-        return in_place(lake, options.data_dir, "transaction_events")
+        return intake.topic_batches(lake, options.data_dir, options.start, every)
     lake.keep_to_source("transaction_events", f"the Kafka topic {options.topic}")
-    return stream_kafka(lake.spark, kafka_options(options.kafka, options.topic, options.batch_size))
+    settings = kafka_options(options.kafka, options.topic, options.batch_size, options.start)
+    return stream_kafka(lake.spark, settings)
 
 
 def _raw_rows(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:

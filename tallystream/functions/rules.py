@@ -109,3 +109,7 @@ class Policy:
     @property
     def faults(self) -> dict[str, str]:
         return STRICT_FAULTS if self.lossless else QUARANTINE_FAULTS
+
+    @property
+    def routing(self) -> str:
+        return "lossless" if self.lossless else "standard"

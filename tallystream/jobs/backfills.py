@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream import schemas
-from tallystream.functions.rules import is_valid
+from tallystream.functions.rules import Policy, is_valid
 from tallystream.functions.times import utc_date
 from tallystream.jobs.repairs import REPAIRS
 from tallystream.operators import silver
@@ -42,6 +42,7 @@ def load_clean(lake: Lakehouse, raw: DataFrame) -> None:
     """
     if lake.clean.version():
         raise ValueError(f"{lake.clean.path} is not empty")
+    lake.keep_to_routing(Policy().routing)
     lake.clean.append(first_arrivals(in_clean_form(lake, raw)).where(is_valid()), SIDE_LOAD)
     lake.register(lake.clean)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallystream.operators import gold
 from tallystream.schemas import ACCOUNT_KEY
 from tallystream.sources.lakehouse import BALANCES, Lakehouse
-from tallystream.sources.tables import KeyedTable
+from tallystream.sources.tables import Table
 
 CARRIED_BALANCES = replace(
     BALANCES, name="carried_balances", comment="Balances of older history plus the clean table"
@@ -22,26 +22,26 @@ _LABEL_PREFIX = "clean-"
 
 def recompute_balances(lake: Lakehouse) -> None:
     """Replace the balance table with the sums over the clean table, unless it is just that."""
-    version, latest = lake.clean.version(), lake.balances.changes.latest()
-    if not (latest and latest.replaces and latest.label == _label(version)):
+    version = lake.clean.version()
+    if _reflected(lake.balances) != version:
         lake.balances.replace(gold.balances(lake.clean.read(version)), _label(version))
     lake.register(lake.balances)
 
 
-def apply_new_transactions(lake: Lakehouse, balances: KeyedTable) -> DataFrame:
-    """Upsert the accounts that the clean rows not yet reflected in ``balances`` touch.
+def apply_new_transactions(lake: Lakehouse, balances: Table) -> DataFrame:
+    """Update or insert the accounts that the clean rows not yet reflected in ``balances`` touch.
 
-    Returns those accounts with the number of rows ``applied`` and the balance before and after.
+    Only those rows of the clean table are read, and the other accounts are carried over as they are.
+    Returns the moved accounts with the number of rows ``applied`` and the balance before and after.
     """
-    latest = balances.changes.latest()
-    reflected = int(latest.label.removeprefix(_LABEL_PREFIX)) if latest else 0
-    version = lake.clean.version()
-    before, written = balances.read(), []
+    reflected, version = _reflected(balances) or 0, lake.clean.version()
+    before = balances.read()
     if version > reflected:
         added = lake.clean.read_added(reflected, version) if reflected else lake.clean.read(version)
-        written.append(balances.upsert(gold.moved_balances(before, added), _label(version)))
-        lake.register(balances)
-    return gold.with_earlier(balances.changes.read_commits(written), before).select(
+        balances.replace(gold.merged_balances(before, added), _label(version))
+    lake.register(balances)
+    after = gold.with_earlier(balances.read(), before)
+    return after.where("transaction_count IS DISTINCT FROM earlier.transaction_count").select(
         *ACCOUNT_KEY,
         F.expr("transaction_count - coalesce(earlier.transaction_count, 0) AS applied"),
         F.expr("coalesce(earlier.balance, 0) AS balance_before"),
@@ -69,3 +69,9 @@ def merge_into_opening(lake: Lakehouse, opening: DataFrame) -> DataFrame:
 
 def _label(clean_version: int) -> str:
     return f"{_LABEL_PREFIX}{clean_version}"
+
+
+def _reflected(balances: Table) -> int | None:
+    """The version of the clean table that a balance table holds the sums of, if it holds any."""
+    latest = balances.latest()
+    return int(latest.label.removeprefix(_LABEL_PREFIX)) if latest else None

@@ -1,4 +1,4 @@
-"""Adding transactions to the clean table that its stream could not: corrected and lost ones.
+"""Adding transactions to the clean table that its stream could not: corrected, mended and lost ones.
 
 Run these between updates. The clean stream learns the added ids, so it won't book them again.
 """
@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream import schemas
-from tallystream.functions.rules import Policy, is_valid
+from tallystream.functions.rules import STRICT_FAULTS, Policy, first_fault, is_valid
+from tallystream.functions.times import iso_text
 from tallystream.jobs.update import last_policy
 from tallystream.operators import silver
 from tallystream.operators.dedup import first_arrivals, first_per_key, last_per_key, without_ids_of
+from tallystream.operators.mending import mended_messages
 from tallystream.operators.messages import with_payload_keys
+from tallystream.operators.ordered import numbered
+from tallystream.session import stage
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
 from tallystream.streaming.ingest import as_landed
@@ -25,13 +29,12 @@ REPAIRS = TableSpec(
 )
 
 
-def corrected_rows(raw: DataFrame, corrections: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def corrected_rows(quarantined: DataFrame, corrections: DataFrame) -> DataFrame:
     """The quarantined rows that have a correction, with the latest one's values in their place."""
     latest = last_per_key(corrections, ["arrival_seq"], ["submitted_at", "correction_id"])
     fix = F.struct(*schemas.JUDGED_COLUMNS).alias("fix")
     return (
-        silver.quarantined(raw, policy.faults)
-        .join(latest.select("arrival_seq", "correction_id", fix), "arrival_seq")
+        quarantined.join(latest.select("arrival_seq", "correction_id", fix), "arrival_seq")
         .withColumns({name: F.coalesce(f"fix.{name}", name) for name in schemas.JUDGED_COLUMNS})
         .drop("fix", "error_reason")
     )
@@ -42,7 +45,7 @@ def replay_quarantine(lake: Lakehouse, raw: DataFrame, corrections: DataFrame) -
 
     The rows come from ``raw`` because the quarantine table lacks account and event time.
     """
-    corrected = corrected_rows(raw, corrections, last_policy(lake))
+    corrected = corrected_rows(silver.quarantined(raw, last_policy(lake).faults), corrections)
     return _admit(lake, first_arrivals(corrected.where(is_valid())))
 
 
@@ -55,21 +58,62 @@ def catch_up(lake: Lakehouse, raw: DataFrame, messages: DataFrame) -> DataFrame:
     ids = with_payload_keys(messages, ["transaction_id"], "payload").drop("payload")
     firsts = first_per_key(ids, ["transaction_id"], schemas.TOPIC_ORDER)
     picked = messages.join(without_ids_of(firsts, raw), list(schemas.TOPIC_POSITION), "left_semi")
-    rows = as_landed(picked, after=raw.agg(F.max("arrival_seq")).first()[0] or 0)
+    rows = as_landed(picked, after=_last_arrival(raw))
     return _admit(lake, rows.where(is_valid()).selectExpr("*", "bigint(NULL) AS correction_id"))
 
 
+def recover_archive(lake: Lakehouse, raw: DataFrame, archive: DataFrame) -> DataFrame:
+    """Add the first archived message of each id that was only badly formatted, and return those added.
+
+    They count as arriving now, after all raw rows. The archive is left as it is.
+    """
+    messages = archive.selectExpr(
+        *schemas.TOPIC_POSITION, "failed_at AS broker_time", "raw_event AS payload"
+    )
+    firsts = first_per_key(mended_messages(messages), ["transaction_id"], schemas.TOPIC_ORDER)
+    rows = numbered(firsts, schemas.TOPIC_ORDER, "arrival_seq", _last_arrival(raw) + 1)
+    rows = rows.withColumn("ingested_at", iso_text(F.current_timestamp()))
+    return _admit(lake, rows.selectExpr("*", "bigint(NULL) AS correction_id"))
+
+
 def still_quarantined(lake: Lakehouse) -> DataFrame:
     """The rows of the quarantine table that no replay has accepted."""
     replayed = lake.table(REPAIRS).read().where("correction_id IS NOT NULL")
     return lake.quarantine.read().join(replayed, "arrival_seq", "left_anti")
 
 
+def open_quarantine(lake: Lakehouse, corrections: DataFrame) -> DataFrame:
+    """The rows that are still quarantined after these corrections were replayed, and why.
+
+    ``status`` is ``uncorrected``, ``still_invalid`` with a ``remaining_reason``, or ``id_taken``.
+    """
+    remaining = still_quarantined(lake)
+    outcomes = corrected_rows(remaining, corrections).select(
+        "arrival_seq", "correction_id", first_fault(STRICT_FAULTS).alias("remaining_reason")
+    )
+    status = (
+        F.when(F.isnull("correction_id"), "uncorrected")
+        .when(F.isnotnull("remaining_reason"), "still_invalid")
+        .otherwise("id_taken")
+    )
+    return remaining.join(outcomes.distinct(), "arrival_seq", "left").withColumn("status", status)
+
+
+def _last_arrival(raw: DataFrame) -> int:
+    return raw.agg(F.max("arrival_seq")).first()[0] or 0
+
+
 def _admit(lake: Lakehouse, candidates: DataFrame) -> DataFrame:
-    """Log and append the candidates whose id the clean table lacks. Their ids must be distinct."""
-    log = lake.table(REPAIRS)
-    logged = log.append(without_ids_of(candidates, lake.clean.read()), SIDE_LOAD)
-    admitted = in_clean_form(lake, log.read_commits([logged]))
-    lake.clean.append(admitted, SIDE_LOAD)
-    lake.register(lake.clean)
-    return admitted
+    """Log and append the candidates whose id the clean table lacks. Their ids must be distinct.
+
+    Once staged, few candidates are broadcast, so the clean ids are narrowed to theirs in the scan.
+    If none is left, nothing is committed, and the balances have nothing to catch up with.
+    """
+    log, candidates = lake.table(REPAIRS), stage(candidates)
+    booked = lake.clean.read().join(candidates, "transaction_id", "left_semi")
+    admitted = stage(without_ids_of(candidates, booked))
+    if not admitted.isEmpty():
+        log.append(admitted, SIDE_LOAD)
+        lake.clean.append(in_clean_form(lake, admitted), SIDE_LOAD)
+        lake.register(lake.clean)
+    return in_clean_form(lake, admitted)

@@ -2,46 +2,63 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.operators.bloom import BloomFilter
 from tallystream.reports.estimates import daily_user_sketches
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
+from tallystream.streaming.runner import start_filling
 
 DAILY_USERS = TableSpec(
     "daily_user_sketches",
     {"event_date": "date", "transaction_count": "bigint", "users": "binary"},
     "gold",
-    "Each day's transactions and a mergeable sketch of its users",
+    "Transactions and a mergeable sketch of their users, per day and batch",
 )
 SEEN_IDS = TableSpec(
     "seen_id_filter",
-    {"word_no": "bigint", "bits": "bigint", "word_count": "bigint"},
+    dict.fromkeys(["word_no", "bits", "word_count", "room"], "bigint"),
     "gold",
-    "A Bloom filter over the ids that have landed",
+    "A Bloom filter over the ids that have landed, and for how many more it has room",
 )
 
 
-def store_daily_users(lake: Lakehouse, transactions: DataFrame) -> DataFrame:
-    """Replace the daily sketches with those of the transactions, and return them as stored."""
+def start_daily_users(lake: Lakehouse, *, every: str | None = None) -> StreamingQuery:
+    """Follow the clean table, and append a sketch for each day that a batch touches."""
     table = lake.table(DAILY_USERS)
-    table.replace(daily_user_sketches(transactions), "history")
-    return table.read()
 
+    def write(batch: DataFrame, label: str) -> None:
+        table.append(daily_user_sketches(batch), label)
 
-def store_seen_ids(lake: Lakehouse, raw: DataFrame, headroom: int = 2) -> None:
-    """Replace the filter with one over the rows' ids, sized for ``headroom`` times as many."""
-    shape = BloomFilter.sized_for("transaction_id", headroom * raw.count())
-    lake.table(SEEN_IDS).replace(_words(shape, raw), "history")
+    return start_filling(table, lake.clean.stream().select("event_timestamp", "user_id"), write, every)
 
 
-def add_seen_ids(lake: Lakehouse, raw: DataFrame) -> None:
+def update_seen_ids(lake: Lakehouse, raw: DataFrame, history: DataFrame) -> None:
+    """Add the ids that are new in a raw stream to the stored filter.
+
+    ``history`` is all that the stream has brought. It is read only when the filter is full, to build
+    one of twice the size, so over time each row is read a constant number of times.
+    """
+
+    def write(batch: DataFrame, label: str) -> None:
+        add_seen_ids(lake, batch, history, label)
+
+    start_filling(lake.table(SEEN_IDS), raw.select("transaction_id"), write, None).awaitTermination()
+
+
+def add_seen_ids(lake: Lakehouse, new: DataFrame, history: DataFrame, label: str) -> None:
     """Add the ids of newly landed rows to the stored filter. Adding an id twice does no harm."""
-    table = lake.table(SEEN_IDS)
-    if shape := _stored_shape(table.read()):
-        table.append(_words(shape, raw), "landed")
-    else:
-        store_seen_ids(lake, raw)
+    table, arrivals = lake.table(SEEN_IDS), new.count()
+    word_count, room = table.read().agg(F.max("word_count"), F.min("room")).first()
+    if word_count and arrivals <= room:
+        table.append(_words(BloomFilter("transaction_id", word_count), new, room - arrivals), label)
+        return
+    ids = new.select("transaction_id")
+    if word_count:
+        ids = ids.union(history.select("transaction_id"))
+    held = ids.count()
+    table.replace(_words(BloomFilter.sized_for("transaction_id", 2 * held), ids, held), label)
 
 
 def screen_ids(lake: Lakehouse, ids: DataFrame) -> DataFrame:
@@ -57,8 +74,8 @@ def screen_ids(lake: Lakehouse, ids: DataFrame) -> DataFrame:
     return shape.probe(ids, words, "maybe_seen")
 
 
-def _words(shape: BloomFilter, raw: DataFrame) -> DataFrame:
-    return shape.build(raw).withColumn("word_count", F.lit(shape.word_count).cast("bigint"))
+def _words(shape: BloomFilter, ids: DataFrame, room: int) -> DataFrame:
+    return shape.build(ids).selectExpr("*", f"{shape.word_count}L AS word_count", f"{room}L AS room")
 
 
 def _stored_shape(words: DataFrame) -> BloomFilter | None:

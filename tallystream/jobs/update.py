@@ -1,25 +1,23 @@
-"""One update of the five medallion tables, and reading them as an update left them."""
+"""Updating the five medallion tables, once or for good, and reading them as an update left them."""
 
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.functions.rules import AlertRule, Policy
 from tallystream.jobs.balances import apply_new_transactions, recompute_balances
-from tallystream.reports.dashboard import widgets
+from tallystream.reports.dashboard import headline_figures, widgets
 from tallystream.sources.lakehouse import Lakehouse
-from tallystream.streaming import medallion
+from tallystream.streaming import ingest, medallion
 from tallystream.streaming.health import Listener, log_batch
-from tallystream.streaming.live_tables import start_live_balances
-from tallystream.streaming.runner import running
+from tallystream.streaming.runner import Chain, running
 
 _SERIES = "update"
 
 
 def update(
     lake: Lakehouse,
-    raw: DataFrame,
+    raw: DataFrame | None,
     policy: Policy | None = None,
     *,
     incremental: bool = False,
@@ -28,13 +26,14 @@ def update(
     """Carry the new rows of a raw stream through all five tables, and return the update's number.
 
     Each table is fed from the stored table above it, and tables that don't depend on each other
-    are updated side by side. After a failure, the next call finishes what was left. Without a
-    policy, the last update's applies. The balances are recomputed from the whole clean table; an
-    ``incremental`` update reaches the same figures by upserting the accounts that new rows touch.
+    are updated side by side. Each stream starts once, however many batches it takes. After a failure,
+    the next call finishes what was left, also without a raw stream. Without a policy, the last
+    update's applies. The balances are recomputed once, from the whole clean table; an ``incremental``
+    update reaches the same figures from the new rows alone.
     """
-    policy = policy or last_policy(lake)
-    lake.keep_to_source("silver", "bronze")
-    medallion.start_bronze(lake, raw, on_batch=on_batch).awaitTermination()
+    policy = _agreed(lake, policy)
+    if raw is not None:
+        medallion.start_bronze(lake, raw, on_batch=on_batch).awaitTermination()
     bronze = lake.bronze.stream()
     with running(medallion.start_quarantine(lake, bronze, policy, on_batch=on_batch)):
         medallion.start_clean(lake, bronze, policy, on_batch=on_batch).awaitTermination()
@@ -43,46 +42,63 @@ def update(
                 apply_new_transactions(lake, lake.balances)
             else:
                 recompute_balances(lake)
-
-    previous = lake.updates.latest(_SERIES)
-    number = previous["number"] + 1 if previous else 1
-    versions = {table.spec.name: table.version() for table in lake.medallion}
-    entry = {"number": number, "versions": versions, "policy": asdict(policy)}
-    lake.updates.record(_SERIES, number, entry)
-    return number
+    return _record(lake, policy)
 
 
 def last_policy(lake: Lakehouse) -> Policy:
-    """The policy of the last finished update, or the default before the first."""
-    if finished := lake.updates.latest(_SERIES):
-        return Policy(AlertRule(**finished["policy"]["alert_rule"]), finished["policy"]["lossless"])
-    return Policy()
+    """The routing that the lakehouse keeps to, with the alert rule of the last finished update."""
+    finished = lake.updates.latest(_SERIES)
+    rule = AlertRule(**finished["policy"]["alert_rule"]) if finished else AlertRule()
+    return Policy(rule, lossless=lake.settled("routing") == Policy(lossless=True).routing)
 
 
-def follow(
-    lake: Lakehouse, raw: DataFrame, every: str, policy: Policy | None = None
-) -> list[StreamingQuery]:
-    """Keep the bronze and silver tables and the live balances current until the jobs stop."""
-    policy = policy or last_policy(lake)
-    lake.keep_to_source("silver", "bronze")
-    return [
-        medallion.start_bronze(lake, raw, every=every),
-        medallion.start_quarantine(lake, lake.bronze.stream(), policy, every=every),
-        medallion.start_clean(lake, lake.bronze.stream(), policy, every=every),
-        medallion.start_alerts(lake, policy.alert_rule, every=every),
-        start_live_balances(lake, every=every),
-    ]
+def follow(lake: Lakehouse, raw: DataFrame, every: str, policy: Policy | None = None) -> Chain:
+    """Keep all five tables and the dashboard current until the jobs are stopped.
 
-
-def silver_source(lake: Lakehouse, raw: DataFrame) -> DataFrame:
+    Each batch of the bronze stream is one update. That stream waits until the silver streams have
+    taken the batch, merges it into the balances and records the state, before it takes the next.
+    """
+    policy = _agreed(lake, policy)
+    silver = Chain(
+        [
+            medallion.start_quarantine(lake, lake.bronze.stream(), policy, every=every),
+            medallion.start_clean(lake, lake.bronze.stream(), policy, every=every),
+            medallion.start_alerts(lake, policy.alert_rule, every=every),
+        ]
+    )
+
+    def serve(_: dict | None = None) -> None:
+        silver.catch_up()
+        apply_new_transactions(lake, lake.balances)
+        for table in lake.medallion:
+            lake.spark.catalog.refreshByPath(table.path)
+        _record(lake, policy)
+
+    serve()
+    return Chain([medallion.start_bronze(lake, raw, every=every, on_batch=serve), *silver])
+
+
+def follow_topic(
+    lake: Lakehouse, messages: DataFrame, every: str, policy: Policy | None = None
+) -> Chain:
+    """Land and archive messages as they come, and ``follow`` the landed rows."""
+    served = follow(lake, ingest.landed(lake), every, policy)
+    landing = ingest.start_landing(lake, messages, every=every)
+    return Chain([landing, ingest.start_archive(lake, messages, every=every), *served])
+
+
+def silver_source(lake: Lakehouse, raw: DataFrame | None) -> DataFrame:
     """The stream for a silver job that runs on its own.
 
-    In a lakehouse that keeps a bronze table, that is the bronze table, brought up to date first.
-    Elsewhere the job reads the raw rows themselves, which saves a copy of them.
+    In a lakehouse that keeps a bronze table or has a batch size, that is the bronze table, brought up
+    to date first. Elsewhere the job reads the raw rows themselves, which saves a copy of them.
     """
+    if lake.batch_size or raw is None:
+        lake.keep_to_source("silver", "bronze")
     if lake.settle("silver", "bronze" if lake.bronze.version() else "raw") == "raw":
         return raw
-    medallion.start_bronze(lake, raw).awaitTermination()
+    if raw is not None:
+        medallion.start_bronze(lake, raw).awaitTermination()
     return lake.bronze.stream()
 
 
@@ -107,3 +123,25 @@ def finished_tables(lake: Lakehouse) -> dict[str, DataFrame]:
 def dashboard(lake: Lakehouse) -> DataFrame:
     """The five widgets, all from the last finished update."""
     return widgets(*finished_tables(lake).values())
+
+
+def served_state(lake: Lakehouse) -> DataFrame:
+    """One row of the counts and totals behind the dashboard, all from the last finished update."""
+    return headline_figures(*finished_tables(lake).values())
+
+
+def _agreed(lake: Lakehouse, policy: Policy | None) -> Policy:
+    """The policy to go by. One that the stored rows contradict is refused before any write."""
+    policy = policy or last_policy(lake)
+    lake.keep_to_source("silver", "bronze")
+    lake.keep_to_routing(policy.routing)
+    return policy
+
+
+def _record(lake: Lakehouse, policy: Policy) -> int:
+    previous = lake.updates.latest(_SERIES)
+    number = previous["number"] + 1 if previous else 1
+    versions = {table.spec.name: table.version() for table in lake.medallion}
+    entry = {"number": number, "versions": versions, "policy": asdict(policy)}
+    lake.updates.record(_SERIES, number, entry)
+    return number

@@ -1,15 +1,17 @@
 """Scoring transactions as they stream in, with a model that follows the verdicts.
 
-Two independent jobs share a journal of models. The scorer applies the newest model and logs each
-transaction's features with its score. The learner logs the reviews and, after each batch of them,
-refits on the recent part of both logs. Neither keeps stream state, and it doesn't matter whether a
-verdict or its transaction comes first.
+Two independent jobs share a schedule of models, one for each week in which verdicts were given. The
+learner logs each batch of reviews and refits the weeks that it affects. A week's model knows what had
+landed and been reviewed by the end of that week, and the scorer applies it to the transactions that
+land afterwards. So no score knows a verdict of its future, whether the jobs keep up with live
+traffic or work off years of history in one batch.
 
 The features take a bounded number of combinations, and the verdicts counted per combination are all
 that a logistic regression depends on. Spark does the counting; the fit on those few thousand counts
 is exact and takes milliseconds.
 """
 
+import json
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
@@ -18,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.functions.times import micros, time_slot
-from tallystream.models.features import OWN_FEATURES, feature_array, logistic, with_hour
+from tallystream.functions.times import time_slot
+from tallystream.models.features import OWN_FEATURES, feature_array, with_hour
 from tallystream.operators import silver
 from tallystream.schemas import REVIEW
+from tallystream.session import materialize
 from tallystream.sources.journal import Journal
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import TableSpec
-from tallystream.streaming.playback import play_by
 from tallystream.streaming.runner import checkpoint_of, start_batches, start_filling, write_once
 
 REVIEWS = TableSpec("decided_reviews", REVIEW, "silver", "The reviews that the learner has seen")
@@ -37,114 +39,121 @@ SCORES = TableSpec(
         "fraud_score": "double",
         "model_no": "bigint",
         "model_examples": "bigint",
-        "ingested_at": "timestamp",
-        "features": "array<double>",
     },
     "gold",
     "Each transaction's score by the model of its time, and what that model saw",
 )
-_SERIES = "model"
+REFRESH_EVERY = timedelta(days=7)
+
+_SERIES = "schedule"
 _RIDGE = 1.0
 
 
 @dataclass(frozen=True)
 class OnlineModel:
-    """A logistic regression. Before any verdict it scores every transaction 0.5."""
+    """A logistic regression for what lands after ``week``. The default scores everything 0.5."""
 
-    number: int = 0
+    week: int = -(2**62)
     examples: int = 0
     intercept: float = 0.0
     weights: tuple[float, ...] = (0.0,) * len(OWN_FEATURES)
 
-    def score(self) -> Column:
-        return logistic(self.intercept, self.weights)
-
 
-def newest_model(lake: Lakehouse) -> OnlineModel:
-    return OnlineModel(**(_models(lake).latest(_SERIES) or {}))
+def schedule(lake: Lakehouse) -> list[OnlineModel]:
+    """All models in the order of their weeks, starting with the one that knows no verdict."""
+    stored = _schedules(lake).latest(_SERIES)
+    return [OnlineModel(**model) for model in stored["models"]] if stored else [OnlineModel()]
 
 
-def start_scoring(
-    lake: Lakehouse, transactions: DataFrame, *, every: str | None = None
-) -> StreamingQuery:
-    """Append a score for each clean transaction, by the newest model at the time of its batch."""
+def start_scoring(lake: Lakehouse, *, every: str | None = None) -> StreamingQuery:
+    """Follow the clean table, and append each transaction's score by the model of its landing."""
     table = lake.table(SCORES)
 
     def write(batch: DataFrame, label: str) -> None:
-        model = newest_model(lake)
-        scored = batch.withColumn("fraud_score", model.score()).selectExpr(
-            "*", f"{model.number}L AS model_no", f"{model.examples}L AS model_examples"
-        )
-        table.append(scored, label)
+        table.append(_scored(batch, schedule(lake)), label)
 
-    return start_filling(table, _featured(transactions), write, every)
+    return start_filling(table, _featured(lake.clean.stream()), write, every)
 
 
 def start_learning(
     lake: Lakehouse,
     reviews: DataFrame,
-    memory: timedelta = timedelta(days=90),
+    memory: timedelta = timedelta(days=91),
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """After each batch of reviews, refit on what landed within ``memory`` of the newest review.
+    """After each batch of reviews, refit the models of its first week and of all later ones.
 
-    A refit reads that much of the score log, so give this job a long interval.
+    A model learns from the clean transactions that landed within ``memory`` before its week ended. A
+    refit reads that much of the clean table, so give this job a long interval.
     """
-    table = lake.table(REVIEWS)
+    table, weeks_remembered = lake.table(REVIEWS), memory // REFRESH_EVERY
 
     def learn(batch: DataFrame, batch_id: int) -> None:
         write_once(table, batch, batch_id, table.append)
-        model = _fit(batch_id + 1, _recent_examples(lake, memory))
-        _models(lake).record(_SERIES, model.number, asdict(model))
+        first_week = batch.agg(F.min(_week("reviewed_at"))).first()[0]
+        if first_week is not None:
+            models = [model for model in schedule(lake) if model.week < first_week]
+            models += _refit(lake, first_week, weeks_remembered)
+            _schedules(lake).record(_SERIES, batch_id, {"models": list(map(asdict, models))})
 
     return start_batches(reviews.where("is_fraud IS NOT NULL"), checkpoint_of(table), learn, every)
 
 
-def backtest(
-    lake: Lakehouse,
-    transactions: DataFrame,
-    reviews: DataFrame,
-    refresh_every: timedelta = timedelta(days=7),
-) -> DataFrame:
-    """Run both jobs over history, period by period, and return the scores.
-
-    A period is scored by the model from before it, so no score knows a verdict of its future.
-    """
-    described = ["transaction_id", "user_id", "type", "amount", "channel", "event_timestamp"]
-    timeline = transactions.select(*described, "ingested_at").unionByName(
-        reviews.select(*REVIEW), allowMissingColumns=True
-    )
-    period = time_slot(F.coalesce("ingested_at", "reviewed_at"), refresh_every)
-    for stream in play_by(timeline, f"{lake.root}/playback/fraud_timeline", period):
-        start_scoring(lake, stream.where("ingested_at IS NOT NULL")).awaitTermination()
-        start_learning(lake, stream.select(*REVIEW)).awaitTermination()
-    return lake.table(SCORES).read().drop("ingested_at", "features")
+def _schedules(lake: Lakehouse) -> Journal:
+    return Journal(lake.spark, f"{lake.root}/online_models")
 
 
-def _models(lake: Lakehouse) -> Journal:
-    return Journal(lake.spark, f"{lake.root}/online_models")
+def _week(instant: str) -> Column:
+    return time_slot(instant, REFRESH_EVERY)
 
 
 def _featured(transactions: DataFrame) -> DataFrame:
     features = feature_array(OWN_FEATURES).alias("features")
-    return with_hour(transactions).select("transaction_id", "user_id", "ingested_at", features)
+    landed = _week("ingested_at").alias("week_landed")
+    return with_hour(transactions).select("transaction_id", "user_id", landed, features)
+
+
+def _scored(transactions: DataFrame, models: list[OnlineModel]) -> DataFrame:
+    model_type = "struct<week: bigint, examples: bigint, intercept: double, weights: array<double>>"
+    every_model = F.from_json(F.lit(json.dumps(list(map(asdict, models)))), f"array<{model_type}>")
+    known = F.filter(every_model["week"], lambda week: week < F.col("week_landed"))
+    terms = "zip_with(features, model.weights, (feature, weight) -> feature * weight)"
+    return (
+        transactions.withColumn("model_no", F.greatest(F.size(known), F.lit(1)).cast("bigint") - 1)
+        .withColumn("model", every_model[F.col("model_no")])
+        .selectExpr(
+            "*",
+            f"1 / (1 + exp(-aggregate({terms}, model.intercept, (a, b) -> a + b))) AS fraud_score",
+            "model.examples AS model_examples",
+        )
+    )
+
+
+def _refit(lake: Lakehouse, first_week: int, weeks_remembered: int) -> list[OnlineModel]:
+    """A model for each week with verdicts from ``first_week`` on."""
+    since = F.timestamp_seconds(
+        F.lit((first_week - weeks_remembered + 1) * int(REFRESH_EVERY.total_seconds()))
+    )
+    reviews = lake.table(REVIEWS).read().where(F.col("reviewed_at") >= since)
+    reviews = reviews.withColumn("week", _week("reviewed_at"))
+    landed = _featured(lake.clean.read().where(F.col("ingested_at") >= since))
+    reviewed = materialize(landed.join(reviews, "transaction_id", "left_semi"))
 
+    def model_of(week: int) -> OnlineModel:
+        remembered = f"BETWEEN {week - weeks_remembered + 1} AND {week}"
+        verdicts = silver.verdicts(reviews.where(f"week {remembered}"))
+        return _fit(week, reviewed.where(f"week_landed {remembered}").join(verdicts, "transaction_id"))
 
-def _recent_examples(lake: Lakehouse, memory: timedelta) -> DataFrame:
-    reviews = lake.table(REVIEWS).read()
-    since = reviews.agg(F.max(F.unix_micros("reviewed_at")) - micros(memory)).first()[0]
-    start = F.timestamp_micros(F.lit(since))
-    scored = lake.table(SCORES).read().where(F.col("ingested_at") >= start)
-    verdicts = silver.verdicts(reviews.where(F.col("reviewed_at") >= start))
-    return scored.join(verdicts, "transaction_id")
+    weeks = reviews.where(f"week >= {first_week}").select("week").distinct().collect()
+    return [model_of(week) for (week,) in sorted(weeks)]
 
 
-def _fit(number: int, examples: DataFrame) -> OnlineModel:
+def _fit(week: int, examples: DataFrame) -> OnlineModel:
     """Ridge logistic regression by Newton's method, on the counts per combination of features."""
     cells = sorted(examples.groupBy("features").agg(F.count("*"), F.count_if("is_fraud")).collect())
     if not cells:
-        return OnlineModel(number)
+        return OnlineModel(week)
     features, totals, frauds = (np.array(column, dtype=float) for column in zip(*cells))
     design = np.column_stack([np.ones(len(cells)), features])
     weights = np.zeros(design.shape[1])
@@ -157,4 +166,4 @@ def _fit(number: int, examples: DataFrame) -> OnlineModel:
         if np.abs(step).max() < 1e-9:
             break
     intercept, *rest = weights.tolist()
-    return OnlineModel(number, int(totals.sum()), intercept, tuple(rest))
+    return OnlineModel(week, int(totals.sum()), intercept, tuple(rest))

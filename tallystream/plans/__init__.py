@@ -2,7 +2,7 @@
 
 Plans that write tables also take ``target``, the root folder of a lakehouse. Without it they use a
 new folder below ``spark.checkpoint.dir``; with it, a second call goes on from the first. Plans that
-stream also take ``batch_size``, the rows per batch. Without it the input is read where it lies.
+stream also take ``batch_size``, the most rows in a batch, and start each stream once.
 
 A lakehouse that updates keep current can serve as the data folder. Reports then read its stored
 tables, and with the same folder as ``target``, repairs and live tables work on them.

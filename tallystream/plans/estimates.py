@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.jobs import summaries
 from tallystream.operators.messages import topic_ids
+from tallystream.plans.medallion import clean_up_to_date
 from tallystream.reports import estimates
 from tallystream.sources.inputs import read_clean, read_raw, read_topic
 from tallystream.sources.lakehouse import Lakehouse
+from tallystream.streaming.intake import raw_rows
 
 
 def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +25,12 @@ def approx_active_users(
     """Daily and trailing weekly active customers, from stored daily sketches.
 
     One row per UTC day, good to within 5%. The sketches combine into any longer period without
-    another look at the transactions.
+    another look at the transactions, and a later run sketches only the rows that are new.
     """
-    stored = summaries.store_daily_users(Lakehouse(spark, target), read_clean(spark, data_dir))
-    return estimates.active_users(stored)
+    lake = Lakehouse(spark, target)
+    clean_up_to_date(lake, data_dir)
+    summaries.start_daily_users(lake).awaitTermination()
+    return estimates.active_users(lake.table(summaries.DAILY_USERS).read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +64,11 @@ def approx_seen_ids(spark: SparkSession, data_dir: str, *, target: str | None =
     """Screen the topic's ids against a stored filter, so that only possible repeats need history.
 
     One row per id on the topic. ``maybe_seen`` is true for every id that has landed, and for under
-    1% of the others.
+    1% of the others. A later run adds only the rows that have landed since.
     """
     lake = Lakehouse(spark, target)
-    summaries.store_seen_ids(lake, read_raw(spark, data_dir))
+    raw = raw_rows(lake, data_dir)
+    landed = lake.bronze.stream() if raw is None else raw
+    summaries.update_seen_ids(lake, landed, history=read_raw(spark, data_dir))
     ids = topic_ids(read_topic(spark, data_dir)).drop("first_broker_time")
     return summaries.screen_ids(lake, ids)

@@ -5,8 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.models import anomalies, classifier, online, segments
+from tallystream.plans.medallion import with_clean_table
 from tallystream.reports import amounts, bursts, network, profiles
-from tallystream.sources.inputs import read_clean, read_input
+from tallystream.sources.inputs import read_clean, read_input, stream_input
 from tallystream.sources.lakehouse import Lakehouse
 
 
@@ -115,9 +116,13 @@ def online_fraud_model(
     """Score transactions as they stream in, while verdicts refresh the model week by week.
 
     One row per clean transaction, with its score, the model that gave it and the number of verdicts
-    which that model had seen. Before the first verdict, every score is 0.5.
+    which that model had seen. Before the first verdict, every score is 0.5. Each run takes up the
+    reviews and the raw rows that are new.
     """
-    return online.backtest(Lakehouse(spark, target), *_clean_and_reviews(spark, data_dir))
+    lake = with_clean_table(spark, data_dir, target)
+    online.start_learning(lake, stream_input(spark, data_dir, "fraud_reviews")).awaitTermination()
+    online.start_scoring(lake).awaitTermination()
+    return lake.table(online.SCORES).read()
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.jobs.update import last_policy
-from tallystream.plans.medallion import silver_deliveries, updated
-from tallystream.sources.inputs import read_raw, stream_input
+from tallystream.jobs.update import last_policy, silver_source
+from tallystream.plans.medallion import clean_up_to_date, updated
+from tallystream.sources.inputs import stream_input
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.streaming import bounded_dedup, bursts, cases, health, live_tables, pass_through
-from tallystream.streaming.medallion import start_clean
-from tallystream.streaming.playback import deliveries
+from tallystream.streaming.intake import raw_rows, topic_batches
 
 
 def stream_balance_upsert(
@@ -22,8 +21,8 @@ def stream_balance_upsert(
     The table ``live_balances`` equals the recomputed one, at a cost that goes with the batch rather
     than with history. Readers never see half a batch.
     """
-    lake = Lakehouse(spark, target)
-    _after_clean(lake, data_dir, batch_size, live_tables.start_live_balances)
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    _after_clean(lake, data_dir, live_tables.start_live_balances)
     return lake.keyed_table(live_tables.LIVE_BALANCES).read()
 
 
@@ -34,8 +33,8 @@ def stream_hourly_volume(
 
     Hours are UTC hours of event time, and a late row counts in its own hour however late it is.
     """
-    lake = Lakehouse(spark, target)
-    _after_clean(lake, data_dir, batch_size, live_tables.start_hourly_volume)
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    _after_clean(lake, data_dir, live_tables.start_hourly_volume)
     return lake.keyed_table(live_tables.HOURLY_VOLUME).read()
 
 
@@ -47,8 +46,8 @@ def stream_burst_alerts(
     One row per transaction and pattern: six transactions, or three of one amount, by a user within
     two seconds. A late row can raise alerts on rows that arrived before it.
     """
-    lake = Lakehouse(spark, target)
-    _after_clean(lake, data_dir, batch_size, bursts.start_burst_alerts)
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    _after_clean(lake, data_dir, bursts.start_burst_alerts)
     return lake.table(bursts.BURST_ALERTS).read()
 
 
@@ -60,8 +59,8 @@ def stream_alert_cases(
     One row per case. A pause of more than 30 minutes starts a new one, and a late alert may merge
     two.
     """
-    lake = Lakehouse(spark, target)
-    _after_clean(lake, data_dir, batch_size, cases.start_alert_cases, last_policy(lake).alert_rule)
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    _after_clean(lake, data_dir, cases.start_alert_cases, last_policy(lake).alert_rule)
     return lake.keyed_table(cases.ALERT_CASES).read()
 
 
@@ -73,8 +72,8 @@ def stream_pass_through(
     One row per deposit of at least 50,000 and outflow of 90% to 100% of it by the same user within
     ten minutes. Either may arrive first.
     """
-    lake = Lakehouse(spark, target)
-    _after_clean(lake, data_dir, batch_size, pass_through.start_pass_throughs)
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    _after_clean(lake, data_dir, pass_through.start_pass_throughs)
     return lake.table(pass_through.PASS_THROUGHS).read()
 
 
@@ -86,9 +85,9 @@ def stream_alert_status(
     One row per alert: confirmed, cleared or open, by the latest decided review. A review may come
     before its alert.
     """
-    lake = Lakehouse(spark, target)
+    lake = Lakehouse(spark, target, batch_size=batch_size)
     reviews, rule = stream_input(spark, data_dir, "fraud_reviews"), last_policy(lake).alert_rule
-    _after_clean(lake, data_dir, batch_size, live_tables.start_review_queue, reviews, rule)
+    _after_clean(lake, data_dir, live_tables.start_review_queue, reviews, rule)
     return lake.keyed_table(live_tables.REVIEW_QUEUE).read()
 
 
@@ -98,11 +97,11 @@ def stream_bounded_dedup(
     """Deduplicate with bounded memory, sending rows that come too late to a side output.
 
     Valid rows that land within four hours of their event time are ``accepted``, once per id and
-    time. All other valid rows are ``late``, copies too, so none is lost.
+    time. All other valid rows are ``late``, copies too, so none is lost. Between batches, only
+    the keys of the last four hours are remembered.
     """
-    lake = Lakehouse(spark, target)
-    for raw in silver_deliveries(lake, data_dir, batch_size):
-        bounded_dedup.deduplicate(lake, raw)
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    bounded_dedup.deduplicate(lake, silver_source(lake, raw_rows(lake, data_dir)))
     return bounded_dedup.routed_events(lake)
 
 
@@ -114,31 +113,25 @@ def stream_quality_monitor(
     One row per window that starts on a UTC quarter hour and has messages. Bad ones are those that
     the archive takes.
     """
-    lake = Lakehouse(spark, target)
-    for messages in deliveries(lake, data_dir, "transaction_events", batch_size):
-        live_tables.start_topic_quality(lake, messages).awaitTermination()
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    live_tables.start_topic_quality(lake, topic_batches(lake, data_dir)).awaitTermination()
     return lake.keyed_table(live_tables.TOPIC_QUALITY).read()
 
 
 def stream_health_metrics(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Run the bronze and silver streams, and return what each batch read, dropped and remembered.
+    """Update the stored tables, and return what every batch so far read, dropped and remembered.
 
-    The figures are about change from batch to batch, so by default history comes in three batches.
+    The figures come from the journal that the streams keep, so those of earlier runs on ``target``
+    are included, whichever job started them.
     """
-    batch_size = batch_size or read_raw(spark, data_dir).count() // 3 + 1
-    return health.batch_health(updated(Lakehouse(spark, target), data_dir, batch_size))
+    return health.batch_health(updated(Lakehouse(spark, target, batch_size=batch_size), data_dir))
 
 
 def _after_clean(
-    lake: Lakehouse,
-    data_dir: str,
-    batch_size: int | None,
-    start_job: Callable[..., StreamingQuery],
-    *arguments: object,
+    lake: Lakehouse, data_dir: str, start_job: Callable[..., StreamingQuery], *arguments: object
 ) -> None:
-    """Run each delivery through the clean stream and then through a job that follows its table."""
-    for raw in silver_deliveries(lake, data_dir, batch_size):
-        start_clean(lake, raw, last_policy(lake)).awaitTermination()
-        start_job(lake, *arguments).awaitTermination()
+    """Run the new rows through the clean stream, and then through a job that follows its table."""
+    clean_up_to_date(lake, data_dir)
+    start_job(lake, *arguments).awaitTermination()

@@ -1,21 +1,19 @@
 """The main flow: from the topic through the bronze and silver tables to the balances."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream import schemas
 from tallystream.functions.rules import Policy
-from tallystream.jobs import audits
+from tallystream.jobs import audits, catalog_update
 from tallystream.jobs.backfills import load_clean
 from tallystream.jobs.balances import recompute_balances
 from tallystream.jobs.update import dashboard, last_policy, silver_source, update
 from tallystream.reports.topic import archive_by_day
 from tallystream.sources.archive import read_archive
-from tallystream.sources.inputs import lakehouse_at, read_raw
+from tallystream.sources.inputs import read_raw
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.streaming import ingest, medallion
-from tallystream.streaming.playback import deliveries
+from tallystream.streaming.intake import raw_rows, topic_batches
 
 
 def topic_ingest_job(
@@ -31,9 +29,8 @@ def topic_ingest_job(
     One row per shard and offset. Resent, invalid and broken messages all land, so that any later
     rule can be applied to the whole history. A broken one has only its ``raw_payload``.
     """
-    lake = Lakehouse(spark, target, archive=archive)
-    for messages in deliveries(lake, data_dir, "transaction_events", batch_size):
-        ingest.ingest(lake, messages)
+    lake = Lakehouse(spark, target, archive=archive, batch_size=batch_size)
+    ingest.ingest(lake, topic_batches(lake, data_dir))
     return lake.raw.read().select(*schemas.TOPIC_POSITION, *schemas.EVENT, "raw_payload")
 
 
@@ -50,8 +47,8 @@ def bad_event_archive_job(
     One JSON record per bad message, with the verbatim payload and the first check that it failed,
     in folders by the UTC day on which the topic took it.
     """
-    lake = Lakehouse(spark, target, archive=archive)
-    return _archived(lake, data_dir, batch_size).drop("archive_date")
+    lake = Lakehouse(spark, target, archive=archive, batch_size=batch_size)
+    return _archived(lake, data_dir).drop("archive_date")
 
 
 def archive_daily_report(
@@ -71,8 +68,8 @@ def bronze_stream_job(
 
     Rows are appended unchanged. The copy shields the silver jobs from rewrites of the source.
     """
-    lake = Lakehouse(spark, target)
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    if (raw := raw_rows(lake, data_dir)) is not None:
         medallion.start_bronze(lake, raw).awaitTermination()
     return lake.bronze.read()
 
@@ -84,9 +81,8 @@ def quarantine_stream_job(
 
     A bad event that was sent twice is there twice, each time with its payload for a repair.
     """
-    lake = Lakehouse(spark, target)
-    for raw in silver_deliveries(lake, data_dir, batch_size):
-        medallion.start_quarantine(lake, raw, last_policy(lake)).awaitTermination()
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    quarantine_up_to_date(lake, data_dir)
     return lake.quarantine.read().drop("failed_at")
 
 
@@ -98,9 +94,8 @@ def clean_stream_job(
     An id's first arrival decides. Later copies are dropped however late they come and whatever
     they change, also after a restart.
     """
-    lake = Lakehouse(spark, target)
-    for raw in silver_deliveries(lake, data_dir, batch_size):
-        medallion.start_clean(lake, raw, last_policy(lake)).awaitTermination()
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    clean_up_to_date(lake, data_dir)
     return lake.clean.read().select(*schemas.EVENT)
 
 
@@ -111,10 +106,9 @@ def fraud_alert_stream_job(
 
     The alerts follow the stored clean table alone, so no invalid row or resend ever raises one.
     """
-    lake = Lakehouse(spark, target)
-    for raw in silver_deliveries(lake, data_dir, batch_size):
-        medallion.start_clean(lake, raw, last_policy(lake)).awaitTermination()
-        medallion.start_alerts(lake, last_policy(lake).alert_rule).awaitTermination()
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    clean_up_to_date(lake, data_dir)
+    medallion.start_alerts(lake, last_policy(lake).alert_rule).awaitTermination()
     return lake.alerts.read().drop("flagged_at")
 
 
@@ -138,7 +132,7 @@ def medallion_update_job(
     Bronze, quarantine, clean and alerts take only the raw rows that are new; the balances are
     recomputed. One row per table gives its quality tag and its stored rows, users and money.
     """
-    return audits.table_summary(updated(Lakehouse(spark, target), data_dir, batch_size))
+    return audits.table_summary(updated(Lakehouse(spark, target, batch_size=batch_size), data_dir))
 
 
 def lossless_update_job(
@@ -147,10 +141,26 @@ def lossless_update_job(
     """Update all five tables so that nothing but true repeats is dropped, and summarize them.
 
     Unlike ``medallion_update_job``, this quarantines rows with a null type, and books a valid retry
-    that follows an invalid first copy.
+    that follows an invalid first copy. It refuses a target whose earlier rows were not treated so.
     """
-    lake = updated(Lakehouse(spark, target), data_dir, batch_size, Policy(lossless=True))
-    return audits.table_summary(lake)
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    return audits.table_summary(updated(lake, data_dir, Policy(lossless=True)))
+
+
+def catalog_update_job(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, batch_size: int | None = None
+) -> DataFrame:
+    """Update five ordinary catalog tables from a raw one, and follow each customer through them.
+
+    The folder's raw table is entered in the catalog, and the schemas ``raw``, ``processed`` and
+    ``serving`` are created below ``target``. Where the catalog has others of these names, they get a
+    prefix. One row per user counts their rows in each table, read by name, and sums their balances.
+    """
+    work = Lakehouse(spark, target, batch_size=batch_size)
+    layout = catalog_update.layout_below(work)
+    catalog_update.attach_raw_table(spark, layout, data_dir)
+    catalog_update.update_catalog(work, layout)
+    return catalog_update.customer_trail(spark, layout)
 
 
 def topic_to_balances_job(
@@ -166,10 +176,9 @@ def topic_to_balances_job(
     This lands and archives the new messages, updates all five tables from the landed rows and
     returns the balance table. Copies of an id count in the order in which the topic took them.
     """
-    lake = Lakehouse(spark, target, archive=archive)
-    for messages in deliveries(lake, data_dir, "transaction_events", batch_size):
-        ingest.ingest(lake, messages)
-        update(lake, ingest.landed(lake))
+    lake = Lakehouse(spark, target, archive=archive, batch_size=batch_size)
+    ingest.ingest(lake, topic_batches(lake, data_dir))
+    update(lake, ingest.landed(lake))
     return lake.balances.read()
 
 
@@ -206,38 +215,39 @@ def table_reconciliation(
     return audits.reconcile(updated(Lakehouse(spark, target), data_dir))
 
 
-def updated(
-    lake: Lakehouse, data_dir: str, batch_size: int | None = None, policy: Policy | None = None
-) -> Lakehouse:
+def updated(lake: Lakehouse, data_dir: str, policy: Policy | None = None) -> Lakehouse:
     """The lakehouse, with all five tables brought up to the data folder's raw table."""
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
-        update(lake, raw, policy)
+    update(lake, raw_rows(lake, data_dir), policy)
     return lake
 
 
+def clean_up_to_date(lake: Lakehouse, data_dir: str) -> None:
+    """Run the clean stream over what is new in the data folder's raw table."""
+    raw = silver_source(lake, raw_rows(lake, data_dir))
+    medallion.start_clean(lake, raw, last_policy(lake)).awaitTermination()
+
+
+def quarantine_up_to_date(lake: Lakehouse, data_dir: str) -> None:
+    """Run the quarantine stream over what is new in the data folder's raw table."""
+    raw = silver_source(lake, raw_rows(lake, data_dir))
+    medallion.start_quarantine(lake, raw, last_policy(lake)).awaitTermination()
+
+
 def with_clean_table(spark: SparkSession, data_dir: str, target: str | None) -> Lakehouse:
     """The lakehouse at ``target``, with its clean table loaded or brought up to the raw table."""
     lake = Lakehouse(spark, target)
-    if lake.clean.version() == 0:
+    if lake.clean.version() == 0 and not last_policy(lake).lossless:
         load_clean(lake, read_raw(spark, data_dir))
     else:
-        for raw in silver_deliveries(lake, data_dir):
-            medallion.start_clean(lake, raw, last_policy(lake)).awaitTermination()
+        clean_up_to_date(lake, data_dir)
     return lake
 
 
-def silver_deliveries(
-    lake: Lakehouse, data_dir: str, batch_size: int | None = None
-) -> Iterator[DataFrame]:
-    """The data folder's raw table, delivered to a silver job that runs on its own."""
-    if (source := lakehouse_at(lake.spark, data_dir)) and source.root == lake.root:
-        yield lake.bronze.stream()
-        return
-    for raw in deliveries(lake, data_dir, "transactions_raw", batch_size):
-        yield silver_source(lake, raw)
+def archive_up_to_date(lake: Lakehouse, data_dir: str) -> None:
+    """Archive the bad ones among the messages that are new in the data folder's topic."""
+    ingest.start_archive(lake, topic_batches(lake, data_dir)).awaitTermination()
 
 
-def _archived(lake: Lakehouse, data_dir: str, batch_size: int | None = None) -> DataFrame:
-    for messages in deliveries(lake, data_dir, "transaction_events", batch_size):
-        ingest.start_archive(lake, messages).awaitTermination()
+def _archived(lake: Lakehouse, data_dir: str) -> DataFrame:
+    archive_up_to_date(lake, data_dir)
     return read_archive(lake.spark, lake.archive)

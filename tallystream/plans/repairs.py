@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tallystream import schemas
 from tallystream.jobs import backfills, balances, repairs
-from tallystream.plans.medallion import with_clean_table
+from tallystream.jobs.update import last_policy
+from tallystream.plans.medallion import archive_up_to_date, quarantine_up_to_date, with_clean_table
+from tallystream.sources.archive import read_archive
 from tallystream.sources.inputs import read_input, read_raw, read_topic
 from tallystream.sources.lakehouse import Lakehouse
+from tallystream.streaming.medallion import start_alerts
 
 
 def quarantine_replay(
@@ -24,12 +27,48 @@ def quarantine_replay(
     )
 
 
+def quarantine_after_replay(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Replay the corrections, and list what is still in the stored quarantine and why it stayed.
+
+    A row is ``uncorrected``, ``still_invalid`` for the reason given, or valid now with its
+    ``id_taken``. Its id, user and reason are those that it was quarantined with.
+    """
+    lake = with_clean_table(spark, data_dir, target)
+    _replay(lake, data_dir)
+    return repairs.open_quarantine(lake, read_input(spark, data_dir, "dlq_corrections")).select(
+        *("arrival_seq", "transaction_id", "user_id", "error_reason"),
+        *("correction_id", "status", "remaining_reason"),
+    )
+
+
+def archive_recovery_job(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, archive: str | None = None
+) -> DataFrame:
+    """Book the archived messages that were only badly formatted, each once, and return them mended.
+
+    Mended are an object wrapped in an array, a quoted amount, and a padded or recased type. The added
+    rows are carried through to the alerts and the balances.
+    """
+    lake = Lakehouse(spark, with_clean_table(spark, data_dir, target).root, archive=archive)
+    archive_up_to_date(lake, data_dir)
+    archived = read_archive(spark, lake.archive)
+    added = repairs.recover_archive(lake, read_raw(spark, data_dir), archived)
+    start_alerts(lake, last_policy(lake).alert_rule).awaitTermination()
+    balances.apply_new_transactions(lake, lake.balances)
+    return added.select(
+        *("transaction_id", *schemas.TOPIC_POSITION, "user_id", "type", "amount"),
+        F.col("event_timestamp").alias("event_time"),
+    )
+
+
 def balances_after_replay(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Carry a replay through to the balance table, and return its accounts before and after.
 
-    Only the accounts of replayed rows are upserted, and only those are returned.
+    Only the accounts of replayed rows are changed, and only those are returned.
     """
     lake = with_clean_table(spark, data_dir, target)
     balances.apply_new_transactions(lake, lake.balances)
@@ -99,5 +138,6 @@ def clean_backfill_validate_first(
 
 
 def _replay(lake: Lakehouse, data_dir: str) -> DataFrame:
+    quarantine_up_to_date(lake, data_dir)
     corrections = read_input(lake.spark, data_dir, "dlq_corrections")
     return repairs.replay_quarantine(lake, read_raw(lake.spark, data_dir), corrections)

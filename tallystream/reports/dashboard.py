@@ -57,6 +57,28 @@ def top_balances(balances: DataFrame, places: int = 10) -> DataFrame:
     return balances.orderBy(*order).limit(places).select(place, *ACCOUNT_KEY, "balance")
 
 
+def headline_figures(
+    raw: DataFrame,
+    quarantined: DataFrame,
+    transactions: DataFrame,
+    alerts: DataFrame,
+    balances: DataFrame,
+) -> DataFrame:
+    """One row that sums up the five tables: their rows, the duplicates, and the money held."""
+    rows, held = F.count("*"), money(F.coalesce(F.sum(cents("balance")), F.lit(0)))
+    figures = {
+        "quarantined": quarantined.agg(rows),
+        "duplicates": duplicate_rate(raw).select("duplicates"),
+        "processed": transactions.agg(rows),
+        "alerts": alerts.agg(rows),
+        "accounts": balances.agg(rows),
+        "balance_total": balances.agg(held),
+        "top_ten_total": top_balances(balances).agg(held),
+    }
+    named = (figure.scalar().alias(name) for name, figure in figures.items())
+    return raw.agg(rows.alias("received")).select("*", *named)
+
+
 def widgets(
     raw: DataFrame,
     quarantined: DataFrame,

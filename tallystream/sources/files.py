@@ -1,5 +1,6 @@
 """The few file operations that the library needs, on whichever file system a path names."""
 
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -35,6 +36,17 @@ class Files:
         """The bytes in and below a path."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def date_in_order(self, folder: str, after: str | None = None) -> None:
+        """Date the files that Spark has written to a folder in their order, after another folder's.
+
+        A file stream takes the oldest files first, whereas tasks end in any order.
+        """
+        earlier = self._fs.globStatus(self._path(f"{after}/part-*")) if after else None
+        moment = max([time.time_ns() // 10**6, *(f.getModificationTime() for f in earlier or [])])
+        written = self.glob_descending(f"{folder}/part-*")
+        for place, path in enumerate(sorted(written, key=_task_and_file_number), 1):
+            self._fs.setTimes(self._path(path), moment + place, -1)
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -75,12 +87,18 @@ class Files:
 def stream_files(spark: SparkSession, path: str, columns: Columns, **options: str) -> DataFrame:
     """Follow the Parquet files below a folder or pattern.
 
-    Each batch takes every file that has appeared since the last one. Batches thus follow the order
-    of landing however the rows lie in the files, which a limit on files per batch would break. No
-    file is too old to be read.
+    Unless the options set a limit, each batch takes every file that has appeared since the last one.
+    Batches then follow the order of landing however the rows lie in the files. No file is too old to
+    be read.
     """
     return (
         spark.readStream.schema(ddl(columns))
         .options(recursiveFileLookup="true", maxFileAge="36500d", **options)
         .parquet(path)
     )
+
+
+def _task_and_file_number(path: str) -> tuple[int, int]:
+    """From a name such as ``part-00007-<job>-c012.snappy.parquet``."""
+    _, task, *_, counter = path.rpartition("/")[2].partition(".")[0].split("-")
+    return int(task), int(counter.removeprefix("c"))

@@ -20,10 +20,6 @@ INPUT_TABLES = {
     "user_profiles": schemas.REGISTERED_PROFILE,
     "opening_balances": schemas.BALANCE,
 }
-_TOPIC = "transaction_events"
-# Compressed bytes: of a topic that Spark hardly splits, and of the messages worth a task.
-_SMALL_TOPIC = 32 * 2**20
-_WORTH_A_TASK = 256 * 2**10
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,31 +49,23 @@ def lakehouse_at(spark: SparkSession, data_dir: str) -> Lakehouse | None:
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's messages, in enough partitions to decode them on all cores."""
-    return spread_if_small(read_input(spark, data_dir, _TOPIC), data_dir)
+    """The topic's messages."""
+    return read_input(spark, data_dir, "transaction_events")
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream.
 
-    Its owner may rewrite its files. Files that have gone are skipped, and their successors are
-    delivered like new ones; deduplication absorbs the repeats.
+    The raw table's owner may rewrite its files. Those that have gone are skipped, and their
+    successors are delivered like new ones; deduplication absorbs the repeats. A file that vanishes
+    from any other table stops the stream.
     """
     path = _path(data_dir, name)
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a pattern, but no plain file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return stream_files(spark, path, INPUT_TABLES[name], ignoreMissingFiles="true")
-
-
-def spread_if_small(messages: DataFrame, data_dir: str) -> DataFrame:
-    """Deal out a topic that Spark would read with few tasks, since payloads are slow to decode."""
-    spark, path = messages.sparkSession, _path(data_dir, _TOPIC)
-    size = Files(spark, path).size(path)
-    tasks = min(size // _WORTH_A_TASK + 1, spark.sparkContext.defaultParallelism)
-    if tasks == 1 or size >= _SMALL_TOPIC:
-        return messages
-    return messages.repartition(tasks, *schemas.TOPIC_POSITION)
+    may_be_rewritten = str(name == "transactions_raw").lower()
+    return stream_files(spark, path, INPUT_TABLES[name], ignoreMissingFiles=may_be_rewritten)
 
 
 def _path(data_dir: str, name: str) -> str:

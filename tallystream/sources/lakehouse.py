@@ -9,16 +9,21 @@ from tallystream import schemas
 from tallystream.session import scratch_path
 from tallystream.sources.files import Files
 from tallystream.sources.journal import Journal
-from tallystream.sources.tables import KeyedTable, Table, TableSpec, sql_text
+from tallystream.sources.tables import DEFAULT_BATCH_SIZE, KeyedTable, Table, TableSpec, sql_text
 
 RAW = TableSpec(
     "transactions_raw",
     schemas.RAW | schemas.TOPIC_POSITION,
     "bronze",
     "Every message of the topic, once and unfiltered",
+    order=["arrival_seq"],
 )
 BRONZE = TableSpec(
-    "transactions_stream", schemas.RAW, "bronze", "Landed rows as the silver jobs receive them"
+    "transactions_stream",
+    schemas.RAW,
+    "bronze",
+    "Landed rows as the silver jobs receive them",
+    order=["arrival_seq"],
 )
 QUARANTINE = TableSpec(
     "dlq_transactions", schemas.QUARANTINE, "silver", "Invalid events and the first rule each broke"
@@ -30,11 +35,7 @@ ALERTS = TableSpec(
     "fraud_alerts", schemas.ALERT, "silver", "Clean transactions that an analyst should look at"
 )
 BALANCES = TableSpec(
-    "user_balances",
-    schemas.BALANCE,
-    "gold",
-    "Balance, totals and last activity of each account",
-    key=schemas.ACCOUNT_KEY,
+    "user_balances", schemas.BALANCE, "gold", "Balance, totals and last activity of each account"
 )
 
 
@@ -42,11 +43,16 @@ class ChangedSourceError(ValueError):
     """A job was pointed at another source than the one whose progress it has recorded."""
 
 
+class ChangedPolicyError(ValueError):
+    """A job was told to route rows otherwise than the rows that the silver tables hold already."""
+
+
 class Lakehouse:
     """The core tables and journals below ``root``, listed in the catalog under ``database``.
 
     Without a root, a new folder in the session's shared folder is used. ``archive`` is where bad
-    messages go if that is to be outside the root.
+    messages go if that is to be outside the root. Streams take its tables in batches of at most
+    ``batch_size`` rows, a billion by default.
     """
 
     def __init__(
@@ -56,16 +62,20 @@ class Lakehouse:
         *,
         database: str | None = None,
         archive: str | None = None,
+        batch_size: int | None = None,
     ):
+        if batch_size is not None and batch_size < 1:
+            raise ValueError("batch_size must be at least 1")
         root = root or scratch_path(spark, "lakehouse")
         self.spark = spark
         self.root = Files(spark, root).absolute(root)
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.database = database or f"tallystream_{digest[:12]}"
         self.archive = archive or f"{self.root}/dlq"
+        self.batch_size = batch_size
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.root, spec)
+        return Table(self.spark, self.root, spec, self.batch_size or DEFAULT_BATCH_SIZE)
 
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable(self.spark, self.root, spec)
@@ -91,11 +101,11 @@ class Lakehouse:
         return self.table(ALERTS)
 
     @cached_property
-    def balances(self) -> KeyedTable:
-        return self.keyed_table(BALANCES)
+    def balances(self) -> Table:
+        return self.table(BALANCES)
 
     @property
-    def medallion(self) -> list[Table | KeyedTable]:
+    def medallion(self) -> list[Table]:
         """The five tables that an update maintains, upstream first."""
         return [self.bronze, self.quarantine, self.clean, self.alerts, self.balances]
 
@@ -109,10 +119,25 @@ class Lakehouse:
         """What each batch of the streaming jobs read and wrote."""
         return Journal(self.spark, f"{self.root}/batches")
 
+    @cached_property
+    def _choices(self) -> Journal:
+        return Journal(self.spark, f"{self.root}/choices")
+
     def settle(self, choice: str, wish: str) -> str:
         """The value of a choice that holds for the life of the lakehouse. The first wish wins."""
-        choices = Journal(self.spark, f"{self.root}/choices")
-        return wish if choices.record(choice, 0, {choice: wish}) else choices.latest(choice)[choice]
+        return wish if self._choices.record(choice, 0, {choice: wish}) else self.settled(choice)
+
+    def settled(self, choice: str) -> str | None:
+        """The value of such a choice, if it has been made."""
+        return (self._choices.latest(choice) or {}).get(choice)
+
+    def keep_to_routing(self, routing: str) -> None:
+        """Record how rows are routed to the silver tables, or fail if they were routed otherwise."""
+        if (settled := self.settle("routing", routing)) != routing:
+            raise ChangedPolicyError(
+                f"The rows in {self.root} were given {settled} routing. For {routing} routing, fill a"
+                " new lakehouse, with this one as its data folder."
+            )
 
     def keep_to_source(self, consumer: str, source: str) -> None:
         """Record where some streams get their rows, or fail if they have got them elsewhere.

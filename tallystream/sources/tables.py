@@ -10,6 +10,9 @@ An ``add`` commit appends. An ``all`` commit replaces the contents and opens a n
 The label at the end says where a commit came from, which lets a retried job see that its work is
 done. Nothing is ever overwritten or deleted, so a failed write leaves the table as it was. A table
 has one writer at a time.
+
+Streams take a table in bounded batches, by Spark's limit on files per trigger. In a table with an
+``order``, each file holds the next range of rows, so those batches keep that order.
 """
 
 import json
@@ -25,6 +28,8 @@ from tallystream.operators.dedup import last_per_key
 from tallystream.schemas import Columns, ddl
 from tallystream.sources.files import Files, stream_files
 
+DEFAULT_BATCH_SIZE = 1_000_000_000
+_ROWS_PER_FILE = 1_000_000
 _BATCH_PREFIX = "stream-"
 # These columns hardly ever repeat a value, so Parquet's attempt at a dictionary only costs time.
 _WRITE_OPTIONS = {
@@ -43,6 +48,7 @@ class TableSpec:
     comment: str
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
     def describe(self) -> str:
         """The clauses that give a catalog entry its comment and quality tag."""
@@ -86,9 +92,13 @@ class Commit(NamedTuple):
 class Table:
     """A table that is appended to or replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, batch_size: int = DEFAULT_BATCH_SIZE
+    ):
         self.spark = spark
         self.spec = spec
+        self._rows_per_file = min(batch_size, _ROWS_PER_FILE)
+        self._files_per_batch = batch_size // self._rows_per_file
         self.path = f"{root}/{spec.name}"
         # The progress of the stream that fills a table lives and goes with the table.
         self.checkpoint = f"{self.path}/_checkpoint"
@@ -149,17 +159,33 @@ class Table:
             reader = reader.option("basePath", newest.version_folder)
         return reader.parquet(*(commit.path for commit in commits)).selectExpr(*_quoted(columns))
 
-    def stream(self, label: str = "*") -> DataFrame:
-        """Follow the appends whose label matches a pattern. Rewrites are not delivered."""
-        return stream_files(self.spark, f"{self.path}/v*/commit=*.add.{label}", self.spec.columns)
+    def stream(self) -> DataFrame:
+        """Follow the appends in bounded batches. Rewrites are not delivered.
+
+        Without an order, a batch's rows were written by all partitions, so it has that many more files.
+        """
+        spread = 1 if self.spec.order else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.stream_labelled("*", maxFilesPerTrigger=str(self._files_per_batch * spread))
+
+    def stream_labelled(self, label: str, **options: str) -> DataFrame:
+        """Follow the appends with a label, by default taking all that are there at once."""
+        commits = f"{self.path}/v*/commit=*.add.{label}"
+        return stream_files(self.spark, commits, self.spec.columns, **options)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Sort rows, across partitions, into the table's order if it has one."""
+        order = self.spec.order
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
 
     def append(self, rows: DataFrame, label: str) -> Commit:
-        """Add rows to the table."""
+        """Add rows to the table. If it has an order, they must come as ``arrange`` leaves them."""
         latest = self.latest()
         number = latest.number + 1 if latest else 1
         path = f"{self._folder_of(latest)}/commit={number:08d}.add.{label}"
         draft = self._files.new_draft(self.path)
         self._write(rows, self._columns_at(latest), draft)
+        if self.spec.order:
+            self._files.date_in_order(draft, after=latest and latest.path)
         self._files.publish(draft, path)
         return Commit.at(path)
 
@@ -215,7 +241,10 @@ class Table:
         # One file of another type would make the whole table unreadable.
         if wrong := {name: kind for name, kind in rows.dtypes if kind != columns[name]}:
             raise TypeError(f"{self.spec.name} can't take {ddl(wrong)}")
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(*self.spec.partition_by).parquet(path)
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*self.spec.partition_by)
+        if self.spec.order:
+            writer = writer.option("maxRecordsPerFile", self._rows_per_file)
+        writer.parquet(path)
 
 
 class KeyedTable:
@@ -242,8 +271,8 @@ class KeyedTable:
     def last_batch(self) -> int:
         return self.changes.last_batch()
 
-    def read(self, version: int | None = None, *, reached: Column | None = None) -> DataFrame:
-        """The table now, or as of an earlier version.
+    def read(self, *, reached: Column | None = None) -> DataFrame:
+        """The latest row of each key.
 
         Only the changes since the last fold are deduplicated; the bulk of the table is merely
         checked against their keys. ``reached`` is a filter that is applied in the scan. It must be
@@ -254,7 +283,7 @@ class KeyedTable:
             rows = self.changes.read_commits(commits)
             return rows if reached is None else rows.where(reached)
 
-        commits = self.changes.live_commits(version)
+        commits = self.changes.live_commits()
         rows = scan(commits[:1])
         if len(commits) > 1:
             key, changes = F.struct(*self.spec.key), scan(commits[1:])
@@ -268,12 +297,9 @@ class KeyedTable:
         base, *later = self.changes.live_commits()
         size = self.changes.size
         if len(later) % self.FOLD_AFTER == 0 and later and sum(map(size, later)) >= size(base):
-            self.replace(self.read(), label)
+            self.changes.replace(self._stamped(self.read()), label)
         return commit
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        self.changes.replace(self._stamped(rows), label)
-
     def register(self, database: str) -> None:
         """Enter the changes in the catalog, and a view of the current rows under the name."""
         self.changes.register(database)

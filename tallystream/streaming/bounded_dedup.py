@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystream.functions.rules import is_valid
 from tallystream.functions.times import micros, micros_between
 from tallystream.operators.silver import typed
-from tallystream.session import materialize
+from tallystream.session import configured, materialize
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import Table, TableSpec
 from tallystream.streaming.memory import first_copies, with_markers
@@ -53,7 +53,9 @@ def start_accepting(
         accepted.append(_unseen(first_copies(batch, _KEY), accepted), label)
 
     lake.register(accepted)
-    return start_filling(accepted, rows, write, every, mode="update")
+    # Keys are evicted in the batch after the one that moved the watermark, so that batch must run.
+    with configured(lake.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
+        return start_filling(accepted, rows, write, every, mode="update")
 
 
 def start_side_output(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.rules import EXPECTATIONS
 from tallystream.sources.lakehouse import Lakehouse
+from tallystream.sources.tables import Table
 
 _log = logging.getLogger(__name__)
 
@@ -17,7 +18,7 @@ Listener = Callable[[dict], None]
 FAILURE_COUNTS = {name: f"failed_{name}" for name in EXPECTATIONS}
 _ENTRY = {"table_name": "string"} | dict.fromkeys(
     ["batch_id", "rows_read", "rows_valid", "rows_written", "new_ids", "source_ms", "finished_ms"]
-    + list(FAILURE_COUNTS.values()),
+    + ["written_ms", "ids_stored", *FAILURE_COUNTS.values()],
     "bigint",
 )
 
@@ -50,10 +51,19 @@ class BatchMeter:
 def batch_health(lake: Lakehouse) -> DataFrame:
     """One row per table and batch. Figures about ids and rules exist for the clean table only.
 
-    ``remembered_ids`` counts the ids that the stream has met so far, the null id as one.
-    ``delay_seconds`` runs from the newest row's landing in the source to the end of the write.
+    ``remembered_ids`` is the size of the stream's state after the batch: the ids that it has met or
+    been told of, the null id as one. ``delay_seconds`` is how far the stream was then behind its
+    source: from the newest landing that it had taken to the newest that the table above it held.
     """
     so_far = Window.partitionBy("table_name").orderBy("batch_id")
+    taken = F.max("source_ms").over(so_far)
+
+    def newest_in(table: Table) -> Column:
+        written = F.when(F.col("table_name") == table.spec.name, F.col("written_ms"))
+        return F.max(written).over(Window.orderBy("finished_ms"))
+
+    follows_clean = F.col("table_name") == lake.alerts.spec.name
+    on_offer = F.when(follows_clean, newest_in(lake.clean)).otherwise(newest_in(lake.bronze))
     return lake.batches.read(_ENTRY).select(
         "table_name",
         "batch_id",
@@ -61,7 +71,7 @@ def batch_health(lake: Lakehouse) -> DataFrame:
         "rows_written",
         *FAILURE_COUNTS.values(),
         F.expr("coalesce(rows_valid, rows_read) - new_ids AS duplicates_dropped"),
-        F.sum("new_ids").over(so_far).alias("remembered_ids"),
+        F.sum("ids_stored").over(so_far).alias("remembered_ids"),
         F.timestamp_millis("source_ms").alias("source_time"),
-        F.expr("(finished_ms - source_ms) / 1000 AS delay_seconds"),
+        ((F.greatest(on_offer, taken) - taken) / 1000).alias("delay_seconds"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.functions.times import iso_text
 from tallystream.operators.messages import decode
-from tallystream.operators.ordered import sequenced
+from tallystream.operators.ordered import numbered
 from tallystream.schemas import TOPIC_ORDER
 from tallystream.sources.archive import archive_writer
 from tallystream.sources.lakehouse import Lakehouse
@@ -15,12 +15,12 @@ from tallystream.streaming.runner import running, start, start_filling
 
 
 def as_landed(messages: DataFrame, after: int) -> DataFrame:
-    """Messages as raw rows that land now, with numbers above ``after``.
+    """Messages as raw rows that land now, numbered without gaps from ``after`` on.
 
     ``arrival_seq`` follows broker time, shard and offset. Messages are decoded after that sort, so
     only the payload is shuffled, and a hot shard is decoded by all tasks.
     """
-    arrivals = sequenced(messages, TOPIC_ORDER, "arrival_seq", after + 1)
+    arrivals = numbered(messages, TOPIC_ORDER, "arrival_seq", after + 1)
     return decode(arrivals).withColumn("ingested_at", iso_text(F.current_timestamp()))
 
 

@@ -14,7 +14,7 @@ from tallystream.operators.messages import with_payload_keys
 from tallystream.sources.lakehouse import Lakehouse
 from tallystream.sources.tables import Table
 from tallystream.streaming.health import FAILURE_COUNTS, BatchMeter, Listener, log_batch
-from tallystream.streaming.memory import newcomers, with_blockers
+from tallystream.streaming.memory import newcomers, with_markers
 from tallystream.streaming.runner import checkpoint_of, start_batches, write_once
 
 # The label of what batch jobs append to the clean table. Its stream learns those ids.
@@ -24,7 +24,10 @@ SIDE_LOAD = "side-load"
 def start_bronze(
     lake: Lakehouse, raw: DataFrame, *, every: str | None = None, on_batch: Listener = log_batch
 ) -> StreamingQuery:
-    """Append a stream of raw rows, unchanged, to the bronze table."""
+    """Append a stream of raw rows, unchanged, to the bronze table.
+
+    They are sorted by arrival on the way, which lets the silver jobs take them in bounded batches.
+    """
     return _start_appending(lake, lake.bronze, raw, lambda batch, _: batch, every, on_batch)
 
 
@@ -42,6 +45,7 @@ def start_quarantine(
         invalid = silver.quarantined(batch, policy.faults)
         return invalid.withColumn("failed_at", F.current_timestamp())
 
+    lake.keep_to_routing(policy.routing)
     return _start_appending(lake, lake.quarantine, raw, rejects, every, on_batch)
 
 
@@ -64,22 +68,25 @@ def start_clean(
         name: F.count_if(is_row & ~rules.passes(rule)) for rule, name in FAILURE_COUNTS.items()
     }
 
-    def firsts(batch: DataFrame) -> DataFrame:
-        return newcomers(batch, ["transaction_id"])
+    def firsts(batch: DataFrame, meter: BatchMeter) -> DataFrame:
+        marked = meter.measure(batch, ids_stored=F.count_if("_entered"))
+        return newcomers(marked, ["transaction_id"])
 
     def first_if_valid(batch: DataFrame, meter: BatchMeter) -> DataFrame:
-        judged = meter.measure(firsts(batch), new_ids=F.count("*"), **failures)
+        judged = meter.measure(firsts(batch, meter), new_ids=F.count("*"), **failures)
         return judged.where(rules.is_valid())
 
     def first_valid(batch: DataFrame, meter: BatchMeter) -> DataFrame:
         judged = meter.measure(batch, rows_valid=F.count_if(rules.is_valid()), **failures)
-        return meter.measure(firsts(judged.where(rules.is_valid() | ~is_row)), new_ids=F.count("*"))
+        valid = judged.where(rules.is_valid() | ~is_row)
+        return meter.measure(firsts(valid, meter), new_ids=F.count("*"))
 
+    lake.keep_to_routing(policy.routing)
     remembered = raw.where(rules.is_valid()) if policy.lossless else raw
-    rows = with_blockers(
+    rows = with_markers(
         in_clean_form(lake, raw).select(*lake.clean.columns()),
         sightings=remembered.select("transaction_id"),
-        known=lake.clean.stream(SIDE_LOAD).select("transaction_id"),
+        known=lake.clean.stream_labelled(SIDE_LOAD).select("transaction_id"),
     )
     select = first_valid if policy.lossless else first_if_valid
     return _start_appending(lake, lake.clean, rows, select, every, on_batch, mode="update")
@@ -117,15 +124,13 @@ def _start_appending(
     mode: str = "append",
 ) -> StreamingQuery:
     """Append what ``select`` makes of each batch, record its figures and tell ``on_batch``."""
-    intake = {
-        "rows_read": F.count("arrival_seq"),
-        "source_ms": F.expr("unix_millis(try_cast(max(ingested_at) AS TIMESTAMP))"),
-    }
+    newest_landing = F.expr("unix_millis(try_cast(max(ingested_at) AS TIMESTAMP))")
+    intake = {"rows_read": F.count("arrival_seq"), "source_ms": newest_landing}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         meter = BatchMeter(table.spec.name, batch_id)
-        selected = select(meter.measure(batch, **intake), meter)
-        counted = meter.measure(selected, rows_written=F.count("*"))
+        selected = select(meter.measure(table.arrange(batch), **intake), meter)
+        counted = meter.measure(selected, rows_written=F.count("*"), written_ms=newest_landing)
         write_once(table, counted, batch_id, table.append)
         on_batch(meter.record(lake))
 

@@ -21,28 +21,27 @@ def with_markers(
     """Add to a stream a marker for each key that a batch sees. Write the result in update mode.
 
     All columns of ``sightings`` form the key. The keys that the stream ``known`` brings are never
-    new. A batch keeps its time when it is run again, so a restart repeats its verdicts.
+    new. ``_entered`` marks the keys, known or not, that the batch adds to the state. A batch keeps
+    its time when it is run again, so a restart repeats its verdicts.
     """
-    seen = sightings.withColumn("_batch_time", F.unix_millis(F.current_timestamp()))
+    now = F.unix_millis(F.current_timestamp())
+    seen = sightings.withColumn("_batch_time", now)
     if known is not None:
-        seen = seen.unionByName(known.withColumn("_batch_time", F.lit(-1)))
+        seen = seen.unionByName(known.withColumn("_batch_time", -now))
     markers = seen.groupBy(*sightings.columns).agg(
-        F.expr("min(_batch_time) = max(_batch_time) AS _marker")
+        F.expr("min(_batch_time) = max(_batch_time) AS _marker"),
+        F.expr("abs(min(_batch_time)) = abs(max(_batch_time)) AS _entered"),
     )
     return rows.unionByName(markers, allowMissingColumns=True)
 
 
-def with_blockers(rows: DataFrame, sightings: DataFrame, known: DataFrame) -> DataFrame:
-    """Like ``with_markers``, but only for the keys that are not new, which are usually few.
+def newcomers(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each new key in a batch of ``with_markers`` that forgets no key.
 
-    That is enough for a stream that forgets no key.
+    Only the markers of old keys, which are usually few, are shuffled with the rows.
     """
-    return with_markers(rows, sightings, known).where("_marker IS NOT TRUE")
-
-
-def newcomers(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each new key in a batch of ``with_blockers``."""
-    return first_per_key(batch, keys, ["arrival_seq"]).where("_marker IS NULL").drop("_marker")
+    firsts = first_per_key(batch.where("_marker IS NOT TRUE"), keys, ["arrival_seq"])
+    return firsts.where("_marker IS NULL").drop("_marker", "_entered")
 
 
 def first_copies(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,5 +57,5 @@ def first_copies(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
             {"_place": F.row_number().over(arrivals), "is_new": F.first("_marker").over(so_far)}
         )
         .where("_place <= 2 AND _place = IF(is_new IS NULL, 1, 2)")
-        .drop("_place", "_marker")
+        .drop("_place", "_marker", "_entered")
     )

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallystream.session import is_local
+from tallystream.session import configured, is_local
 from tallystream.sources.files import Files
 from tallystream.sources.tables import KeyedTable, Table, batch_label
 
@@ -42,12 +42,20 @@ class LostProgressError(RuntimeError):
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    every: str | None,
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Start a job that keeps its progress and state in ``checkpoint``."""
+    """Start a job that keeps its progress and state in ``checkpoint``, and may fill a catalog table.
+
+    The defaults apply while the job starts and takes its copy of the session's settings.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _stream_defaults(spark, checkpoint):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+    with configured(spark, _unset_defaults(spark, checkpoint)):
+        return writer.toTable(table) if table else writer.start()
 
 
 def start_batches(
@@ -115,17 +123,24 @@ def running(query: StreamingQuery) -> Iterator[None]:
         query.stop()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
-    """Apply the defaults while a job starts and takes its copy of the session's settings."""
+class Chain(list[StreamingQuery]):
+    """Running jobs, each after those that feed it. Leaving a ``with`` block stops them."""
+
+    def catch_up(self) -> None:
+        """Wait until all that has arrived by now has passed through all jobs, which keep running."""
+        for job in self:
+            job.processAllAvailable()
+
+    def __enter__(self) -> "Chain":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for job in self:
+            job.stop()
+
+
+def _unset_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     defaults = _STREAM_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoint.startswith("file:") else {})
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

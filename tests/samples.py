@@ -96,6 +96,14 @@ class Feed:
         return self.stream
 
 
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a checkpoint as a crash would, between a batch's write and the record of its end."""
+    commits = Path(checkpoint.removeprefix("file:"), "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for path in (commits / str(last), commits / f".{last}.crc"):
+        path.unlink(missing_ok=True)
+
+
 def awkward(seed: int = 7) -> dict[str, list[dict]]:
     """All six tables, full of what ordinary traffic has little of.
 
@@ -201,7 +209,28 @@ def _awkward_messages(draw: random.Random, raw: list[dict]) -> list[dict]:
         text = _mostly(draw, text, [*broken, text[:-1], text[:40], f" {text}\n", f"{text}x"])
         seconds = offset // 3 * 3150
         messages.append(message(offset, text, seconds, shard=draw.choice([0, 0, 1, 2])))
-    return messages
+    return messages + _badly_formatted(raw[0])
+
+
+def _badly_formatted(taken: dict) -> list[dict]:
+    """Messages that can be mended, and some that only look so."""
+
+    def sent(name: object, **changes) -> str:
+        return payload(raw_row(0, None), transaction_id=name, **changes)
+
+    texts = [
+        f" [ {sent('wrapped')} ]",
+        f"[{sent('all three', amount='7', type=' Withdrawal ')}]",
+        sent("quoted", amount="100000.01"),
+        sent("quoted", amount="2.5"),
+        sent("recased", type="TRANSFER"),
+        f"[{sent('pair')},{sent('pair')}]",
+        f"[[{sent('nested')}]]",
+        *(sent(f"amount {text}", amount=text) for text in ("1.234", "-1", "0", "1e3", "5\n", "5.")),
+        sent("tab", type="\tdeposit"),
+        *(sent(name, amount="1") for name in ("", 18, taken["transaction_id"])),
+    ]
+    return [message(offset, text, offset, shard=9) for offset, text in enumerate(texts)]
 
 
 def _awkward_corrections(draw: random.Random, raw: list[dict]) -> list[dict]:

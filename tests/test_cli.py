@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallystream import schemas
+from tallystream import cli, schemas
 from tallystream.cli import main
 from tallystream.plans.catalog import PLANS
 from tests.comparison import tuples
@@ -62,7 +62,6 @@ def test_an_update_from_the_topic_can_be_shown_and_audited(result_of, lake, data
     assert ("alerts", 2.0) in tuples(result_of("dashboard", lake.root), "widget", "figure")
     assert ("fraud_alerts", 2) in tuples(result_of("health", lake.root), "table_name", "rows_read")
 
-    main(["compact", lake.root])
     main(["audit", lake.root])
     with pytest.raises(SystemExit, match="1"):
         main(["audit", lake.root, "--threshold", "100000"])
@@ -77,3 +76,17 @@ def test_an_update_takes_a_raw_table_from_the_catalog(result_of, lake, tmp_path)
     main(["update", lake.root, "--raw-table", name, "--lossless", "--incremental"])
     summary = result_of("tables", lake.root)
     assert dict(tuples(summary, "table_name", "row_count"))["dlq_transactions"] == 1
+
+
+def test_an_update_lands_in_batches_of_the_given_size(lake, data_dir):
+    main(["update", lake.root, "--data-dir", data_dir, "--batch-size", "1"])
+    assert [lake.raw.read_commits([commit]).count() for commit in lake.raw.history()] == [1, 1, 1]
+
+
+def test_kafka_is_asked_for_the_given_start_and_batch_size(lake, monkeypatch):
+    def refuse(_, options: dict) -> None:
+        raise ConnectionRefusedError(options["startingOffsets"], options["maxOffsetsPerTrigger"])
+
+    monkeypatch.setattr(cli, "stream_kafka", refuse)
+    with pytest.raises(ConnectionRefusedError, match="latest.*10"):
+        main(["update", lake.root, "--kafka", "b:9092", "--start", "latest", "--batch-size", "10"])

@@ -6,11 +6,12 @@ from datetime import timedelta
 
 import pytest
 
+from tallystream import schemas
 from tallystream.jobs import summaries
 from tallystream.plans import estimates
 from tallystream.plans.sql import statement
 from tests.comparison import records, run_sql, tuples
-from tests.samples import frame, raw_row
+from tests.samples import Feed, message, payload, raw_row
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -101,11 +102,20 @@ def test_seen_ids(spark, data_dir):
     assert len(flagged - landed) <= 0.02 * len(sent.keys() - landed) + 3
 
 
-def test_the_stored_filter_learns_further_ids(lake):
-    def rows(*ids: str):
-        return frame(lake.spark, [raw_row(1, id_) for id_ in ids])
+def test_later_runs_add_new_rows_to_the_summaries_and_a_full_filter_grows(lake, tmp_path):
+    source = Feed(lake.spark, tmp_path / "transactions_raw.parquet")
+    topic = Feed(lake.spark, tmp_path / "transaction_events.parquet", schemas.MESSAGE)
+    topic.deliver(*(message(n, payload(raw_row(0, id_))) for n, id_ in enumerate("acz")))
 
-    summaries.add_seen_ids(lake, rows("a", "b"))
-    summaries.add_seen_ids(lake, rows("c"))
-    screened = summaries.screen_ids(lake, rows("a", "c", "z").select("transaction_id"))
-    assert tuples(screened) == [("a", True), ("c", True), ("z", False)]
+    def run(plan, ids: str):
+        source.deliver(*(raw_row(ord(id_), id_, user_id=id_) for id_ in ids))
+        return plan(lake.spark, str(tmp_path), target=lake.root)
+
+    for ids, seen, commits in [("ab", "a", 1), ("c", "ac", 2), ("dez", "acz", 1)]:
+        found = run(estimates.approx_seen_ids, ids).where("maybe_seen")
+        assert tuples(found, "transaction_id") == [(id_,) for id_ in seen]
+        assert len(lake.table(summaries.SEEN_IDS).live_commits()) == commits
+
+    for ids, users in [("", 6), ("af", 7)]:
+        assert tuples(run(estimates.approx_active_users, ids), "daily_users") == [(users,)]
+    assert tuples(lake.table(summaries.DAILY_USERS).read(), "transaction_count") == [(1,), (6,)]

@@ -41,6 +41,20 @@ def test_a_live_table_follows_the_stored_clean_table(spark, folders, root):
     assert_same(PLANS["stream_hourly_volume"](spark, root, target=root), expected)
 
 
+def test_the_dashboard_the_audit_and_the_health_report_work_in_place(spark, folders, root):
+    expected = run_sql(folders["awkward"], STATEMENTS["dashboard_refresh_job"])
+    assert_same(PLANS["dashboard_refresh_job"](spark, root, target=root), expected)
+    audit = PLANS["table_reconciliation"](spark, root, target=root)
+    assert set(tuples(audit, "missing_rows", "surplus_rows")) == {(0, 0)}
+    health = PLANS["stream_health_metrics"](spark, root, target=root)
+    assert tuples(health, "batch_id", "delay_seconds") == [(0, 0.0)] * 4
+
+
+def test_a_lakehouse_can_be_rebuilt_without_loss_from_another(spark, folders, root):
+    expected = run_sql(folders["awkward"], STATEMENTS["lossless_update_job"])
+    assert_same(PLANS["lossless_update_job"](spark, root), expected)
+
+
 def test_repairs_work_in_place_and_reach_the_statements(spark, folders, tmp_path):
     root = filled(spark, folders["awkward"], tmp_path / "lake")
     booked = tuples(PLANS["transactions_clean"](spark, root), "transaction_id")

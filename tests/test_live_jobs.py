@@ -1,14 +1,13 @@
 """The jobs that follow the clean table, when what belongs together arrives apart."""
 
-from pathlib import Path
-
 import pytest
 
 from tallystream import schemas
+from tallystream.plans.live import stream_bounded_dedup
 from tallystream.streaming import bounded_dedup, bursts, cases, live_tables, pass_through
 from tallystream.streaming.medallion import start_clean
 from tests.comparison import tuples
-from tests.samples import Feed, at, raw_row
+from tests.samples import Feed, at, forget_last_commit, raw_row, write_folder
 
 HOUR, DAY = 3600, 86400
 
@@ -25,14 +24,6 @@ def deliver(lake, tmp_path):
     return run
 
 
-def forget_last_commit(checkpoint: str) -> None:
-    """Leave a checkpoint as a crash would, between a batch's write and the record of its end."""
-    commits = Path(checkpoint.removeprefix("file:"), "commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for path in (commits / str(last), commits / f".{last}.crc"):
-        path.unlink(missing_ok=True)
-
-
 def test_an_upsert_writes_only_touched_accounts_and_survives_a_repeat(lake, deliver):
     table, start = lake.keyed_table(live_tables.LIVE_BALANCES), live_tables.start_live_balances
     deliver(start, raw_row(1, "a"), raw_row(2, "b", user_id="bo"))
@@ -118,3 +109,11 @@ def test_bounded_dedup_forgets_keys_without_booking_them_twice(lake, tmp_path):
     assert routes == dict.fromkeys([1, 3, 5, 7, 9], "accepted") | {6: "late"}
     state = lake.spark.read.format("statestore").load(lake.table(bounded_dedup.ACCEPTED).checkpoint)
     assert tuples(state, "key.transaction_id") == [("b",), ("c",), ("future",)]
+
+
+def test_the_bounded_plan_ends_with_only_the_keys_within_its_horizon(lake, tmp_path):
+    rows = [raw_row(hour, f"t{hour}", hour * HOUR) for hour in range(10, 40)]
+    data_dir = write_folder(tmp_path / "data", {"transactions_raw": rows})
+    assert stream_bounded_dedup(lake.spark, data_dir, target=lake.root).count() == len(rows)
+    state = lake.spark.read.format("statestore").load(lake.table(bounded_dedup.ACCEPTED).checkpoint)
+    assert tuples(state, "key.transaction_id") == [(f"t{hour}",) for hour in range(35, 40)]

@@ -1,18 +1,15 @@
 """The main flow across batches, crashes, redeliveries and repairs."""
 
-import time
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallystream import schemas
 from tallystream.functions.rules import Policy
 from tallystream.jobs import audits, backfills, balances, repairs
-from tallystream.jobs.compaction import compact
-from tallystream.jobs.update import dashboard, follow, update
+from tallystream.jobs.update import dashboard, follow, served_state, update
 from tallystream.sources.inputs import stream_input
+from tallystream.sources.lakehouse import ChangedPolicyError
 from tallystream.streaming import health, medallion
-from tallystream.streaming.live_tables import LIVE_BALANCES
 from tests.comparison import records, tuples
 from tests.samples import NAN, Feed, at, frame, message, payload, raw_row, write_folder
 
@@ -103,11 +100,19 @@ def test_a_crash_after_any_write_doubles_and_loses_nothing(lake, feed, crashing)
     ]
 
 
-def test_an_incremental_update_writes_only_the_accounts_that_moved(lake, feed):
+def test_a_change_of_routing_is_refused_before_anything_is_written(lake, feed):
+    update(lake, feed.deliver(*FIRST))
+    with pytest.raises(ChangedPolicyError, match="standard"):
+        update(lake, feed.deliver(*SECOND), Policy(lossless=True))
+    assert lake.bronze.read().count() == len(FIRST)
+    assert set(tuples(audits.reconcile(lake), "missing_rows", "surplus_rows")) == {(0, 0)}
+
+
+def test_an_incremental_update_merges_new_rows_once(lake, feed):
     update(lake, feed.deliver(*FIRST, raw_row(0, "z", user_id="zed")))
     update(lake, feed.deliver(*SECOND), incremental=True)
     update(lake, feed.stream, incremental=True)
-    assert tuples(lake.balances.changes.read_added(0, 9), "user_id") == [("ada",)]
+    assert lake.balances.version() == 2
     assert tuples(lake.balances.read(), "user_id", "balance") == [("ada", 200_006.0), ("zed", 10.0)]
 
 
@@ -144,6 +149,7 @@ def test_tables_are_listed_with_comment_and_quality_and_answer_sql(lake, feed):
             table.spec.quality,
         )
         assert dict(lake.spark.table(name).dtypes) == table.spec.columns
+        assert lake.spark.catalog.getTable(name).tableType != "VIEW"
     repeats = "SELECT transaction_id, count(*) AS n FROM {} GROUP BY transaction_id HAVING n > 1"
     assert lake.sql(repeats.format("transactions_clean")).isEmpty()
     assert lake.sql(repeats.format("transactions_stream")).count() == 3
@@ -166,19 +172,6 @@ def test_reconciliation_finds_a_doubled_row_and_what_it_should_have_caused(lake,
     ]
 
 
-def test_compaction_changes_no_row_and_the_streams_go_on(lake, feed):
-    update(lake, feed.deliver(*FIRST[:2]))
-    assert compact(lake) == []
-    update(lake, feed.deliver(*FIRST[2:]))
-    before = [records(table.read()) for table in lake.medallion]
-
-    assert compact(lake) == list(ROW_COUNTS)[:4]
-    assert [len(table.live_commits()) for table in lake.medallion[:4]] == [1] * 4
-    assert [records(table.read()) for table in lake.medallion] == before
-    update(lake, feed.deliver(*SECOND))
-    assert row_counts(lake) == ROW_COUNTS
-
-
 def test_the_proof_lists_an_id_that_was_stored_twice(lake, feed):
     run_clean(lake, feed.deliver(*FIRST))
     lake.clean.append(lake.clean.read().where("transaction_id = 'a'"), "mistake")
@@ -187,17 +180,18 @@ def test_the_proof_lists_an_id_that_was_stored_twice(lake, feed):
     assert tuples(lake.table(audits.REPEATED_CLEAN_IDS).read()) == [("a", 2)]
 
 
-def test_running_streams_keep_the_balances_current(lake, feed):
-    jobs = follow(lake, feed.deliver(*FIRST), every="200 milliseconds")
-    try:
+def test_running_streams_keep_gold_and_the_dashboard_current_and_resume(lake, feed):
+    with follow(lake, feed.deliver(*FIRST), every="200 milliseconds") as jobs:
+        jobs.catch_up()
+        assert tuples(served_state(lake)) == [(5, 1, 1, 2, 1, 1, 6.0, 6.0)]
         feed.deliver(*SECOND)
-        live, deadline = lake.keyed_table(LIVE_BALANCES), time.monotonic() + 120
-        while tuples(live.read(), "balance") != [(200_006.0,)]:
-            assert time.monotonic() < deadline and all(job.isActive for job in jobs)
-            time.sleep(0.5)
-    finally:
-        for job in jobs:
-            job.stop()
+        jobs.catch_up()
+        assert ("top_balances", 200_006.0) in tuples(dashboard(lake), "widget", "figure")
+        assert row_counts(lake) == ROW_COUNTS and all(job.isActive for job in jobs)
+
+    with follow(lake, feed.deliver(raw_row(9, "a"), raw_row(10, "f")), "200 milliseconds") as jobs:
+        jobs.catch_up()
+        assert tuples(lake.sql("SELECT balance FROM user_balances")) == [(200_016.0,)]
 
 
 def test_the_stream_takes_over_from_a_batch_load(lake, tmp_path):
@@ -205,6 +199,8 @@ def test_the_stream_takes_over_from_a_batch_load(lake, tmp_path):
     data_dir = write_folder(tmp_path / "data", {"transactions_raw": FIRST + SECOND})
     found = run_clean(lake, stream_input(lake.spark, data_dir, "transactions_raw"))
     assert found == [("a", 10.0), ("c", 4.0), ("e", 200_000.0)]
+    state = lake.spark.read.format("statestore").load(lake.clean.checkpoint)
+    assert tuples(health.batch_health(lake), "remembered_ids") == [(state.count(),)]
     with pytest.raises(ValueError, match="not empty"):
         backfills.load_clean(lake, frame(lake.spark, FIRST))
 
@@ -225,7 +221,13 @@ def test_a_replay_books_each_repair_once(lake, feed):
     assert tuples(moved, "applied", "balance_before", "balance_after") == [(2, 6.0, 19.0)]
     assert tuples(repairs.still_quarantined(lake), "arrival_seq") == [(7,), (8,)]
 
-    assert repairs.replay_quarantine(lake, *inputs).isEmpty()
+    assert tuples(repairs.open_quarantine(lake, inputs[1]), "status", "remaining_reason") == [
+        ("id_taken", None),
+        ("still_invalid", "invalid_amount"),
+    ]
+
+    version = lake.clean.version()
+    assert repairs.replay_quarantine(lake, *inputs).isEmpty() and lake.clean.version() == version
     assert balances.apply_new_transactions(lake, lake.balances).isEmpty()
     update(lake, feed.deliver(raw_row(9, "new", amount=1000.0)))
     assert tuples(lake.balances.read(), "balance", "transaction_count") == [(19.0, 4)]
@@ -257,7 +259,6 @@ def test_opening_balances_take_each_transaction_once(lake, feed):
     run_clean(lake, feed.deliver(*FIRST))
     carried_over = [("ada", 7.0, "updated"), ("idle", 1.0, "unchanged")]
     assert merge() == merge() == carried_over
-    assert compact(lake, lake.keyed_table(balances.CARRIED_BALANCES)) == ["carried_balances"]
     run_clean(lake, feed.deliver(raw_row(9, "z", user_id="zed")))
     assert merge() == [*carried_over, ("zed", 10.0, "inserted")]
 

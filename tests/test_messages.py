@@ -6,13 +6,14 @@ from pathlib import Path
 
 from tallystream import schemas
 from tallystream.operators.messages import decode, screen
+from tallystream.plans.medallion import topic_to_balances_job
 from tallystream.reports.quality import missing_amount_origins
-from tallystream.reports.topic import shard_health
+from tallystream.reports.topic import contract_breaches, shard_health
 from tallystream.sources.archive import read_archive
 from tallystream.sources.kafka import as_messages, kafka_options
 from tallystream.streaming.ingest import ingest
 from tests.comparison import records, tuples
-from tests.samples import NAN, Feed, frame, message, payload, raw_row
+from tests.samples import NAN, Feed, frame, message, payload, raw_row, write_folder
 
 GOOD = payload(raw_row(1, "t"))
 
@@ -23,6 +24,9 @@ def messages_of(spark, texts):
 
 def test_only_one_whole_object_is_an_event(spark):
     broken = [None, "", "null", "1", "[]", f"[{GOOD}]", GOOD[:-1], GOOD + "x", GOOD * 2, "{'a': 1}"]
+    # These try to pass for more than one value of whatever the payload is parsed within.
+    tails = [',"x":1', f',"body":{GOOD}', ',"_closed":true} x', f",{GOOD}", ",", "]", ',{"_seal":""}]']
+    broken += [f'null,"body":{GOOD}', f"null,{GOOD}", *(GOOD + tail for tail in tails)]
     decoded = decode(messages_of(spark, broken))
     assert {row for row in tuples(decoded, "is_object", *schemas.EVENT)} == {(False, *[None] * 11)}
     assert {row["error_reason"] for row in records(screen(messages_of(spark, broken)))} == {
@@ -55,6 +59,26 @@ def test_text_is_unescaped_and_other_values_stay_json(spark):
     ]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["12345678.0", "1.50", "1e2", "-0", "0", "1E400", "0.1000000000000000000001", "NaN"]
+    texts = [f'{{"bank": "\\"1.0", "account_number": {n}, "amount": NaN}}' for n in numbers]
+    decoded = tuples(decode(messages_of(spark, texts)), "shard_offset", "account_number", "bank")
+    assert decoded == [(offset, number, '"1.0') for offset, number in enumerate(numbers)]
+
+
+def test_the_contract_asks_for_a_time_of_day(spark):
+    texts = [payload(raw_row(1, "t"), timestamp=sent) for sent in ("2025-01-01", "2025-01-01T00:00")]
+    assert tuples(contract_breaches(messages_of(spark, texts))) == [(0, 0, "timestamp", "bad_value")]
+
+
+def test_neither_a_huge_amount_nor_a_smuggled_event_disturbs_other_balances(spark, tmp_path):
+    amounts = {"ada": 0.1, "large": 1e17, "absurd": 1e300}
+    texts = [payload(raw_row(0, user, user_id=user, amount=n)) for user, n in amounts.items()]
+    topic = [message(*numbered) for numbered in enumerate([*texts, f'null,"body":{GOOD}'])]
+    balances = topic_to_balances_job(spark, write_folder(tmp_path, {"transaction_events": topic}))
+    assert dict(tuples(balances, "user_id", "balance")) == amounts
+
+
 def test_nested_keys_do_not_count(spark):
     text = '{"client": {"type": "deposit", "amount": 5}, "type": "transfer"}'
     assert tuples(decode(messages_of(spark, [text])), "type", "amount") == [("transfer", None)]
@@ -68,7 +92,7 @@ def test_landing_numbers_messages_in_broker_order_across_runs(spark, lake, tmp_p
 
     landed = lake.raw.read().orderBy("arrival_seq").collect()
     assert [row.shard_offset for row in landed] == [8, 5, 9, 10]
-    assert len({row.arrival_seq for row in landed}) == 4
+    assert [row.arrival_seq for row in landed] == [1, 2, 3, 4]
     assert all(datetime.fromisoformat(row.ingested_at).utcoffset().seconds == 0 for row in landed)
 
 
@@ -101,6 +125,7 @@ def test_kafka_records_become_messages(spark):
     assert dict(messages.dtypes) == schemas.MESSAGE
     assert tuples(messages) == [(3, 7, datetime(1970, 1, 1), "é")]
     assert kafka_options("broker:9092", "events", batch_size=10)["maxOffsetsPerTrigger"] == "10"
+    assert kafka_options("broker:9092", "events", start="latest")["startingOffsets"] == "latest"
 
 
 def test_gaps_in_a_shards_offsets_are_counted(spark):

@@ -43,7 +43,7 @@ def test_the_classifier_beats_the_amount_and_reports_it(spark, folders, tmp_path
 
     report = classifier.quality_reports(Lakehouse(spark, str(tmp_path))).latest("model")
     assert report["verdicts"] == len(held_out)
-    assert report["auc"] == pytest.approx(area, abs=0.005)
+    assert report["auc"] == pytest.approx(area, abs=1e-9)
 
 
 def test_scores_ignore_later_arrivals_and_their_own_verdicts(spark, folders, lake):
@@ -70,20 +70,21 @@ def test_the_online_model_learns_as_verdicts_come_in(spark, folders):
     assert area_under_curve(informed, "fraud_score") > area_under_curve(informed, "amount") + 0.02
 
 
-def test_the_learner_waits_for_a_transaction_and_forgets_old_ones(lake, tmp_path):
-    raw = Feed(lake.spark, tmp_path / "raw")
-    reviews = Feed(lake.spark, tmp_path / "reviews", schemas.REVIEW)
+def test_each_run_scores_the_new_rows_by_the_verdicts_of_their_past(lake, tmp_path):
+    raw = Feed(lake.spark, tmp_path / "transactions_raw.parquet")
+    reviews = Feed(lake.spark, tmp_path / "fraud_reviews.parquet", schemas.REVIEW)
 
-    def examples_after(review_id: int, reviewed: str, day: int) -> int:
-        review = dict(zip(schemas.REVIEW, [review_id, reviewed, True, at(86400 * day)]))
-        online.start_learning(lake, reviews.deliver(review)).awaitTermination()
-        return online.newest_model(lake).examples
+    def run(landed: dict[str, int], reviewed: dict[str, int]) -> dict[str, int]:
+        raw.deliver(*(raw_row(day, name, 86400 * day) for name, day in landed.items()))
+        verdicts = ([day, name, True, at(86400 * day)] for name, day in reviewed.items())
+        reviews.deliver(*(dict(zip(schemas.REVIEW, verdict)) for verdict in verdicts))
+        scores = fraud.online_fraud_model(lake.spark, str(tmp_path), target=lake.root)
+        return dict(tuples(scores, "transaction_id", "model_examples"))
 
-    assert examples_after(1, "a", 1) == 0
-    landed = raw.deliver(raw_row(1, "a"), raw_row(2, "b", 86400 * 50))
-    online.start_scoring(lake, silver.typed(landed)).awaitTermination()
-    assert examples_after(2, "b", 51) == 2
-    assert examples_after(3, "b", 100) == 1
+    # The verdict on b comes before b itself, and by the end a is too old to be remembered.
+    assert run({"a": 0}, {"a": 1, "b": 2}) == {"a": 0}
+    later = run({"b": 50, "c": 60, "d": 110}, {"b": 51, "x": 100})
+    assert later == {"a": 0, "b": 1, "c": 2, "d": 1}
 
 
 @pytest.mark.parametrize("folder", ["awkward", "empty"])
@@ -147,11 +148,11 @@ def test_equal_users_share_a_segment_and_different_ones_use_all_there_are(spark,
 
 
 def test_health_metrics_account_for_every_row(spark, folders):
-    batches = records(stream_health_metrics(spark, folders["awkward"]))
+    batches = records(stream_health_metrics(spark, folders["awkward"], batch_size=500))
     clean = [batch for batch in batches if batch["table_name"] == "transactions_clean"]
     raw = read_raw(spark, folders["awkward"])
-    assert len(clean) == 3
+    assert max(batch["rows_read"] for batch in clean) <= 500
     assert sum(batch["rows_read"] for batch in clean) == raw.count()
     assert sum(batch["rows_written"] for batch in clean) == silver.clean(raw).count()
     assert clean[-1]["remembered_ids"] == raw.select("transaction_id").distinct().count()
-    assert all(batch["delay_seconds"] is not None for batch in batches)
+    assert clean[0]["delay_seconds"] > clean[-1]["delay_seconds"] == 0

@@ -1,17 +1,19 @@
-"""Where rows come from: played-back history, growing folders and tables in the catalog."""
+"""Where rows come from: bounded batches, growing folders and tables in the catalog."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallystream import schemas
+from tallystream.jobs import catalog_update
 from tallystream.jobs.update import update
 from tallystream.operators import silver
 from tallystream.plans import live, medallion
 from tallystream.sources.catalog import read_raw_table, stream_raw_table
-from tallystream.sources.lakehouse import ChangedSourceError
-from tallystream.streaming.playback import play_in_order
-from tallystream.streaming.runner import start_filling
+from tallystream.sources.lakehouse import ChangedSourceError, Lakehouse
+from tallystream.streaming import health, ingest, intake
 from tests.comparison import records, tuples
-from tests.samples import Feed, at, frame, raw_row
+from tests.samples import Feed, at, forget_last_commit, frame, message, payload, raw_row
 
 
 @pytest.fixture
@@ -25,25 +27,59 @@ def bronze_batches(lake) -> list[list[int]]:
     return [[row["arrival_seq"] for row in records(batch)] for batch in batches]
 
 
-def test_playback_goes_on_where_it_stopped_and_ends_with_a_partial_batch(lake, tmp_path):
-    history = frame(lake.spark, [raw_row(seq, "t") for seq in (50, 10, 40, 20, 30)])
+def test_silver_takes_bounded_batches_in_order_and_resumes_after_a_crash(spark, source, tmp_path):
+    def crash(batch: dict) -> None:
+        if (batch["table_name"], batch["batch_id"]) == ("transactions_clean", 1):
+            raise ConnectionError("made-up crash")
 
-    def play():
-        return play_in_order(history, str(tmp_path / "playback"), ["arrival_seq"], batch_size=2)
+    lake = Lakehouse(spark, str(tmp_path / "lake"), batch_size=2)
+    source.deliver(raw_row(5, "a", 50, amount=5.0), raw_row(4, "b", 40, amount=4.0))
+    source.deliver(raw_row(3, "c", 30), raw_row(2, "b", 20), raw_row(1, "a", 10))
+    with pytest.raises(StreamingQueryException):
+        update(lake, source.stream, on_batch=crash)
+    update(lake, source.stream)
+    assert tuples(lake.clean.read(), "arrival_seq") == [(1,), (2,), (3,)]
 
-    start_filling(lake.bronze, next(play()), lake.bronze.append, None).awaitTermination()
-    for stream in play():
-        start_filling(lake.bronze, stream, lake.bronze.append, None).awaitTermination()
-    assert bronze_batches(lake) == [[10, 20], [30, 40], [50]]
+    batches = records(health.batch_health(lake).where("table_name = 'transactions_clean'"))
+    assert sum(b["rows_read"] for b in batches) == 5 and max(b["rows_read"] for b in batches) == 2
+    assert batches[0]["delay_seconds"] >= 30 and batches[-1]["delay_seconds"] == 0
 
 
-def test_playback_takes_up_rows_that_were_added_to_its_source(lake, source, tmp_path):
-    for seqs, batch_size in [((3, 1, 2), 2), ((5, 4), 1), ((6, 7, 8), None)]:
-        source.deliver(*(raw_row(seq, "t") for seq in seqs))
-        medallion.bronze_stream_job(
-            lake.spark, str(tmp_path), target=lake.root, batch_size=batch_size
-        )
-    assert bronze_batches(lake) == [[1, 2], [3], [4], [5], [6, 7, 8]]
+def test_each_stream_starts_once_and_gold_is_computed_once(lake, tmp_path, monkeypatch):
+    start, started = DataStreamWriter.start, []
+    monkeypatch.setattr(DataStreamWriter, "start", lambda w: started.append(w) or start(w))
+    sent = (message(n, payload(raw_row(n, f"t{n % 3}", amount=n + 1.0)), n) for n in range(5))
+    Feed(lake.spark, tmp_path / "transaction_events.parquet", schemas.MESSAGE).deliver(*sent)
+
+    found = medallion.topic_to_balances_job(lake.spark, str(tmp_path), target=lake.root, batch_size=2)
+    assert tuples(found, "balance") == [(6.0,)]
+    assert (len(started), lake.balances.version()) == (7, 1)
+    assert max(lake.raw.read_commits([commit]).count() for commit in lake.raw.history()) == 2
+    assert tuples(lake.raw.read(), "shard_offset", "arrival_seq") == [(n, n + 1) for n in range(5)]
+
+
+def test_a_first_run_can_start_at_the_latest_message(lake, tmp_path):
+    topic = Feed(lake.spark, tmp_path / "transaction_events.parquet", schemas.MESSAGE)
+    for offset, start in enumerate(["latest", "latest", "earliest"]):
+        topic.deliver(message(offset, "{}"))
+        messages = intake.topic_batches(lake, str(tmp_path), start)
+        ingest.start_landing(lake, messages).awaitTermination()
+    assert tuples(lake.raw.read(), "shard_offset") == [(1,), (2,)]
+
+
+def test_catalog_tables_take_each_row_once_across_updates_and_crashes(lake, source, tmp_path):
+    def run(*rows: dict) -> list[tuple]:
+        source.deliver(*rows)
+        return tuples(medallion.catalog_update_job(lake.spark, str(tmp_path), target=lake.root))
+
+    assert run(raw_row(1, "a", type="withdrawal"), raw_row(2, None)) == [("ada", 2, 1, 1, 1, 1, -10.0)]
+    for checkpoint in (tmp_path / "lake/catalog_checkpoints").iterdir():
+        forget_last_commit(str(checkpoint))
+    assert run(raw_row(3, "a"), raw_row(4, "b", bank="South")) == [("ada", 4, 1, 2, 1, 2, 0.0)]
+
+    for table in lake.medallion:
+        listed = lake.spark.catalog.getTable(catalog_update.layout_below(lake).name(table.spec))
+        assert (listed.tableType, listed.description) == ("EXTERNAL", table.spec.comment)
 
 
 def test_a_change_of_source_that_would_double_rows_is_refused(lake, source, tmp_path):
@@ -51,7 +87,7 @@ def test_a_change_of_source_that_would_double_rows_is_refused(lake, source, tmp_
     arguments = lake.spark, str(tmp_path)
     medallion.quarantine_stream_job(*arguments, target=lake.root)
 
-    with pytest.raises(ChangedSourceError, match="playback"):
+    with pytest.raises(ChangedSourceError, match="bronze"):
         medallion.quarantine_stream_job(*arguments, target=lake.root, batch_size=1)
     with pytest.raises(ChangedSourceError, match="bronze"):
         medallion.medallion_update_job(*arguments, target=lake.root)
