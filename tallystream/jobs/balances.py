@@ -54,7 +54,7 @@ def merge_into_opening(lake: Lakehouse, opening: DataFrame) -> DataFrame:
 
     Returns the table with ``merge_action``, which compares each account with its opening row.
     """
-    table = lake.keyed_table(CARRIED_BALANCES)
+    table = lake.table(CARRIED_BALANCES)
     if table.version() == 0:
         table.replace(opening, _label(0))
     apply_new_transactions(lake, table)
