@@ -21,13 +21,8 @@ from pyspark.sql import DataFrame
 
 from tallystream.llm.batches import Batches, as_bytes, map_batches, offsets_of, ramps, text_slices
 from tallystream.llm.shards import DEFAULT_SHARD_BYTES, in_id_order
-from tallystream.llm.tokenizer import (
-    DEFAULT_END_ID,
-    ID_TYPE,
-    Encoder,
-    load_encoder,
-    share_tokenizer,
-)
+from tallystream.llm.tokenizer import DEFAULT_END_ID, Encoder, load_encoder, share_tokenizer
+from tallystream.llm.word_cache import ID_TYPE
 
 _RUN_TOKENS = 2**23
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
@@ -122,9 +117,8 @@ def allowed_cuts(
 
 def _pack_shard(tokenizer: Broadcast, packing: Packing, batches: Batches) -> Batches:
     encoder, made = load_encoder(tokenizer.value), 0
-    for shard, doc_ids, packed in _runs(batches, encoder, packing.end_id):
-        ids = np.frombuffer(b"".join(packed), ID_TYPE)
-        doc_offsets = offsets_of([len(doc) // ID_TYPE.itemsize for doc in packed])
+    for shard, doc_ids, encoded in _runs(batches, encoder, packing.end_id):
+        ids, doc_offsets = np.concatenate(encoded), offsets_of(list(map(len, encoded)))
         ends_sentence = encoder.sentence_ends[np.minimum(ids, len(encoder.sentence_ends) - 1)]
         positions, penalties = allowed_cuts(ends_sentence, doc_offsets[1:], packing)
         cuts = np.array(choose_cuts(positions.tolist(), penalties.tolist(), packing.window))
@@ -137,19 +131,20 @@ def _pack_shard(tokenizer: Broadcast, packing: Packing, batches: Batches) -> Bat
 
 
 def _runs(batches: Batches, encoder: Encoder, end_id: int) -> Iterator[tuple[int, list, list]]:
-    """A shard's documents as runs of their ``doc_id`` and packed ids, whatever the batches' sizes."""
-    doc_ids, packed, size = [], [], 0
+    """A shard's documents as runs of their ``doc_id`` and token ids, whatever the batches' sizes."""
+    doc_ids, encoded, size = [], [], 0
     for batch in text_slices(batches):
         shard = batch["shard"][0].as_py()
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"])):
+        ids, offsets = encoder.encode(as_bytes(batch["text"]), end_id)
+        for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
             doc_ids.append(doc_id)
-            packed.append(encoder.encode(text, end_id))
-            size += len(packed[-1]) // ID_TYPE.itemsize
+            encoded.append(own)
+            size += len(own)
             if size >= _RUN_TOKENS:
-                yield shard, doc_ids, packed
-                doc_ids, packed, size = [], [], 0
+                yield shard, doc_ids, encoded
+                doc_ids, encoded, size = [], [], 0
     if doc_ids:
-        yield shard, doc_ids, packed
+        yield shard, doc_ids, encoded
 
 
 def _padded(ids: np.ndarray, packing: Packing) -> bytes:

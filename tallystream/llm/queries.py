@@ -16,7 +16,7 @@ from tallystream.llm.batches import Batches, map_batches, offsets_of
 from tallystream.llm.byte_network import ByteNetwork
 from tallystream.llm.corpus import read_table
 from tallystream.llm.token_files import read_token_files, write_token_files
-from tallystream.llm.tokenizer import ID_TYPE
+from tallystream.llm.word_cache import ID_TYPE
 from tallystream.session import scratch_path
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), share=1.0, max_epochs=3)

@@ -22,9 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystream.llm.batches import Batches, as_bytes, map_batches, offsets_of, text_slices
+from tallystream.llm.batches import Batches, as_bytes, map_batches, text_slices
 from tallystream.llm.shards import DEFAULT_SHARD_BYTES, in_id_order
-from tallystream.llm.tokenizer import DEFAULT_END_ID, ID_TYPE, load_encoder, share_tokenizer
+from tallystream.llm.tokenizer import DEFAULT_END_ID, load_encoder, share_tokenizer
 
 _IDS = pa.list_(pa.field("element", pa.int32(), nullable=False))
 _TOKENS = pa.schema(
@@ -105,11 +105,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def _encode_shard(tokenizer: Broadcast, end_id: int, batches: Batches) -> Batches:
     encoder, written = load_encoder(tokenizer.value), 0
     for batch in text_slices(batches):
-        packed = [encoder.encode(text, end_id) for text in as_bytes(batch["text"])]
-        offsets = offsets_of([len(ids) // ID_TYPE.itemsize for ids in packed])
-        ids = pa.ListArray.from_arrays(
-            offsets.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"), _IDS
-        )
+        flat, offsets = encoder.encode(as_bytes(batch["text"]), end_id)
+        ids = pa.ListArray.from_arrays(offsets.astype(np.int32), flat.view("<i4"), _IDS)
         columns = [batch["doc_id"], batch["shard"], written + offsets[:-1], np.diff(offsets), ids]
         yield pa.record_batch(columns, schema=_TOKENS)
         written += offsets[-1]

@@ -1,16 +1,16 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library.
 
 The library spends microseconds on every word, and most words of a corpus are repeats. So where a
-tokenizer treats each word on its own, a worker remembers the ids that the library gave for it. Any
+tokenizer treats each word on its own, a worker caches the ids that the library gave for it. Any
 other tokenizer is handed whole texts. The ids are the library's either way.
 """
 
 import functools
+import itertools
 import os
 import re
 import string
-import struct
-from collections.abc import Callable
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -18,14 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-ID_TYPE = np.dtype("<u4")
+from tallystream.llm.batches import offsets_of
+from tallystream.llm.word_cache import ID_TYPE, WordCache
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 DEFAULT_END_ID = 2
 
-# About 150 MB. A full memory starts afresh once it has turned away so many times its size.
-_REMEMBERED_WORDS = 1_000_000
-_PATIENCE = 4
-
 # A plain word is a run of ASCII and Latin-1 letters, with punctuation after it or without.
 _LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 _MARKS = "!#$%&*,.:;?"
@@ -50,20 +48,24 @@ def load_encoder(definition: str) -> "Encoder":
 
 
 class Encoder:
-    """Turns a whole UTF-8 text into ids, packed as ``ID_TYPE``, adding no special tokens."""
+    """Turns whole UTF-8 texts into ids, adding no special tokens."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _WordMemory(self._tokenizer, self._encode_whole)
-        probe = _PROBE.encode()
-        self.by_word = self._words.encode(probe) == self._encode_whole(probe)
+        self._merge = self._tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _LETTERS}
+        self._encode_marks = functools.lru_cache(maxsize=4096)(self._encode_text)
+
+        word_by_word = [i for word in _PROBE.encode().split() for i in self._encode_word(word)]
+        self.by_word = word_by_word == self._encode_text(_PROBE)
+        self._encode_all = WordCache(self._encode_word).encode if self.by_word else self._encode_texts
 
-    def encode(self, text: bytes, end_id: int) -> bytes:
-        """The ids of a text, followed by ``end_id``."""
-        ids = self._words.encode(text) if self.by_word else self._encode_whole(text)
-        return ids + _pack([end_id])
+    def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of one or more texts, each followed by ``end_id``, and the offsets of each text's."""
+        ids, offsets = self._encode_all(texts)
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     @functools.cached_property
     def sentence_ends(self) -> np.ndarray:
@@ -77,49 +79,27 @@ class Encoder:
             )
         return ends
 
-    def _encode_whole(self, text: bytes) -> bytes:
-        return _pack(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-
-class _WordMemory(dict):
-    """The packed ids of words. New plain words skip the tokenizer's regular expressions."""
-
-    def __init__(self, tokenizer: Tokenizer, encode_whole: Callable[[bytes], bytes]):
-        super().__init__()
-        self._encode_whole = encode_whole
-        self._merge = tokenizer.model.tokenize
-        self._spelling = {ord(letter): _as_model_sees(tokenizer, letter) for letter in _LETTERS}
-        self._turned_away = 0
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def _encode_texts(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._encode_text(text.decode()) for text in texts]
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), ID_TYPE)
+        return ids, offsets_of(list(map(len, encoded)))
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _encode_word(self, word: bytes) -> list[int]:
+        """A plain word goes straight to the tokenizer's model, past its regular expressions."""
         text = word.decode()
         if not (plain := _PLAIN_WORD.fullmatch(text)):
-            ids = self._encode_whole(word)
-        elif (stem := plain[1].lower()) != text:
-            ids = self[stem.encode()] + self[plain[2].encode()]
-        else:
-            ids = _pack([token.id for token in self._merge(stem.translate(self._spelling))])
-
-        if len(self) < _REMEMBERED_WORDS:
-            self[word] = ids
-        elif self._turned_away < _PATIENCE * _REMEMBERED_WORDS:
-            self._turned_away += 1
-        else:
-            self.clear()
-            self._turned_away = 0
-        return ids
-
-
-def _as_model_sees(tokenizer: Tokenizer, text: str) -> str:
-    if tokenizer.normalizer is not None:
-        text = tokenizer.normalizer.normalize_str(text)
-    if tokenizer.pre_tokenizer is not None:
-        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
-    return text
-
-
-def _pack(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+            return self._encode_text(text)
+        letters, marks = plain.groups()
+        ids = [token.id for token in self._merge(letters.translate(self._spelling))]
+        return ids + self._encode_marks(marks)
+
+    def _as_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text

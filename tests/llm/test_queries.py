@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tallystream.llm import queries
 from tallystream.llm.corpus import read_table
-from tallystream.llm.tokenizer import DEFAULT_TOKENIZER, ID_TYPE
+from tallystream.llm.tokenizer import DEFAULT_TOKENIZER
+from tallystream.llm.word_cache import ID_TYPE
 from tallystream.session import stage
 from tests.llm.rows import bag, documents, run_sql
 

@@ -13,11 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallystream.llm import tokenizer
 from tallystream.llm.packing import Packing, allowed_cuts, choose_cuts, pack_sequences
 from tallystream.llm.shards import in_id_order
 from tallystream.llm.token_files import Layout, read_token_files, write_token_files
-from tallystream.llm.tokenizer import DEFAULT_TOKENIZER, ID_TYPE, Encoder
+from tallystream.llm.tokenizer import DEFAULT_TOKENIZER, Encoder
+from tallystream.llm.word_cache import ID_TYPE, WordCache
 from tests.llm.rows import ODD_TEXTS, bag, documents, prose
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -40,7 +40,7 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
 
 
 def encoded(encoder: Encoder, text: str) -> list[int]:
-    return np.frombuffer(encoder.encode(text.encode(), 2), ID_TYPE).tolist()
+    return encoder.encode([text.encode()], 2)[0].tolist()
 
 
 def corpus() -> list[tuple]:
@@ -53,15 +53,20 @@ def corpus() -> list[tuple]:
 
 @REPEATABLE
 @given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join))
-def test_remembered_words_give_the_librarys_ids(library, encoder, text):
+def test_cached_words_give_the_librarys_ids(library, encoder, text):
     assert encoder.by_word
     assert encoded(encoder, text) == ids_of(library, text)
 
 
-def test_a_full_memory_changes_no_id(library, encoder, monkeypatch):
-    monkeypatch.setattr(tokenizer, "_REMEMBERED_WORDS", 10)
-    text = prose(random.Random(5), 50)
-    assert encoded(encoder, text) == ids_of(library, text)
+def test_neither_shared_slots_nor_a_full_pool_change_an_id():
+    cache, draw = WordCache(list, slot_bits=3, pool=200), random.Random(5)
+    alike = [stem + end for stem in (b"", b"a" * 7, b"a" * 14, b"a" * 15) for end in (b"a", b"a\0", b"b")]
+    for _ in range(300):
+        texts = [b" ".join(draw.choices(alike, k=draw.randrange(4))) for _ in range(3)]
+        ids, offsets = cache.encode(texts)
+        assert [bytes(own.tolist()) for own in np.split(ids, offsets[1:-1])] == [
+            text.replace(b" ", b"") for text in texts
+        ]
 
 
 def test_a_tokenizer_that_encodes_white_space_is_given_whole_texts():
