@@ -3,8 +3,8 @@
 One page can mislead, as when its comments are longer than its article. But the pages of a host share
 templates. So each page scores its containers and votes for the generalised tag-class path of the best
 one. Spark counts the votes per host, and each page is then extracted again from the container whose
-path has won most. The same count finds the paths that say the same on all of a host's pages, such as
-notices without a telling class, and those are left out.
+path has won the greatest share of the pages that have it. The same count finds the paths that say the
+same on all of a host's pages, such as notices without a telling class, and those are left out.
 
 A page without a host, or with none of its host's paths, goes by its own scores. Null html, or html
 without prose, gives the empty text. Each repeated row votes and is returned, and other columns are
@@ -68,7 +68,10 @@ def host_of(url: str) -> Column:
 
 
 def host_consensus(pages: DataFrame) -> DataFrame:
-    """Per ``host``, its leading ``paths`` with their ``votes`` and whether they are ``unchanging``."""
+    """Per ``host``, its leading ``paths`` with their ``support`` and whether they are ``unchanging``.
+
+    Support is the share of a path's pages that voted for it, counting one more page against it.
+    """
     ballots = map_batches(pages.where("host != ''").select("host", "html"), _vote, _BALLOTS)
     one_text = F.min("text_hash") == F.max("text_hash")
     witnessed = F.approx_count_distinct("page_hash", 0.1) >= _WITNESSES
@@ -85,8 +88,9 @@ def host_consensus(pages: DataFrame) -> DataFrame:
         .where("votes > 0 OR unchanging")
         .withColumn("place", F.row_number().over(leading))
         .where(F.col("place") <= _PATHS_PER_HOST)
+        .withColumn("support", F.expr("votes / (pages + 1)"))
         .groupBy("host")
-        .agg(F.collect_list(F.struct("path", "votes", "unchanging")).alias("paths"))
+        .agg(F.collect_list(F.struct("path", "support", "unchanging")).alias("paths"))
     )
 
 
@@ -110,7 +114,7 @@ def _ballots(markup: str) -> Iterator[tuple[int, bool, int, int]]:
     for element in reversed(tree.elements):
         if element in below and not element.traits.clutter:
             below[element.parent] += below[element]
-            if element is best or element.tag in CONTAINERS or element.traits.step != element.tag:
+            if element.parent is None or element.tag in CONTAINERS or element.traits.step != element.tag:
                 of_path[element.path] += below[element]
     page_hash = (below[tree.elements[0]] + below[best]) % 2**63
     for path, text_hash in of_path.items():
@@ -133,10 +137,10 @@ def _main_text(markup: str, paths: list[dict]) -> str:
     if not scores:
         return ""
     template = {entry["path"] for entry in paths if entry["unchanging"]}
-    votes = {entry["path"]: entry["votes"] for entry in paths}
+    support = {entry["path"]: entry["support"] for entry in paths}
 
     def standing(container: Element) -> tuple:
-        won = votes.get(container.path, 0)
+        won = support.get(container.path, 0)
         return won > 0 and container.path not in template, won, scores[container]
 
     winner = max(scores, key=standing)

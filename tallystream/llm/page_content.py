@@ -1,12 +1,13 @@
 """Scoring the containers of one page, and reading the text under a chosen one."""
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Set
 
 from tallystream.llm.page_tree import CONTAINERS, HEADINGS, Element, PageTree
 
 # A container inherits so much from its strongest child, and so much from the others. Children that
-# repeat, such as the sections of an article, count in full and as one.
+# repeat, such as the sections of an article, count as one.
 _FROM_STRONGEST = 0.7
 _FROM_OTHERS = 0.2
 # Being an article, or having the headline, makes up for one such step.
@@ -19,9 +20,10 @@ _MENUS = CONTAINERS - {"td"} | {"ul", "ol"}
 
 def score_containers(tree: PageTree) -> dict[Element, float]:
     """How much each container with any prose looks like the article. The root is one of them."""
-    own, children = Counter(), defaultdict(lambda: defaultdict(list))
+    own, blocks, children = Counter(), Counter(), defaultdict(lambda: defaultdict(list))
     for element, text, prose in tree.blocks:
         own[element] += len(text) * prose
+        blocks[element] += 1
 
     headlined, masses = set(), {}
     for element in reversed(tree.elements):
@@ -29,13 +31,15 @@ def score_containers(tree: PageTree) -> dict[Element, float]:
         parent, traits = element.parent, element.traits
         if parent is None or traits.clutter or traits.hidden:
             continue
+        blocks[parent] += blocks[element]
         part_of_text = element.tag not in CONTAINERS
         if element.tag == "h1" and mass or element in headlined and (traits.header or part_of_text):
             headlined.add(parent)
         if part_of_text:
             own[parent] += mass
         elif mass and not traits.header:
-            children[parent][element.path].append(mass)
+            is_record = element.tag != "section" and blocks[element] > 1
+            children[parent][element.path].append((mass, is_record))
 
     scores, trust = {}, {None: 1.0}
     for element in tree.elements:
@@ -86,9 +90,16 @@ def text_under(tree: PageTree, container: Element, template_paths: Set[int] = fr
     )
 
 
-def _inherited(masses_by_path: dict[int, list[float]] | None) -> float:
-    if not masses_by_path:
+def _inherited(children_by_path: dict[int, list[tuple[float, bool]]] | None) -> float:
+    if not children_by_path:
         return 0.0
-    strongest = max(masses_by_path.values(), key=sum)
-    others = sum(map(sum, masses_by_path.values())) - sum(strongest)
-    return sum(strongest) * (1 if len(strongest) > 1 else _FROM_STRONGEST) + others * _FROM_OTHERS
+    groups = [(_joint_mass(group), len(group)) for group in children_by_path.values()]
+    strongest, repeats = max(groups)
+    others = sum(mass for mass, _ in groups) - strongest
+    return strongest * (1 if repeats > 1 else _FROM_STRONGEST) + others * _FROM_OTHERS
+
+
+def _joint_mass(siblings: list[tuple[float, bool]]) -> float:
+    """Sections and paragraphs add up. Records, such as comments or teasers, only a little."""
+    masses, are_records = zip(*siblings)
+    return math.hypot(*masses) if all(are_records) else sum(masses)

@@ -225,7 +225,7 @@ def _named_traits(tag: str, names: str, roles: str, hidden: bool) -> Traits:
     general = {"-".join(_words(name)).lower() or name for name in lasting if not name.isdigit()}
     return Traits(
         step=".".join([tag, *sorted(general)]),
-        clutter=tag in _CLUTTER_TAGS or not words.isdisjoint(_CLUTTER_WORDS),
+        clutter=tag in _CLUTTER_TAGS or tag != "main" and not words.isdisjoint(_CLUTTER_WORDS),
         header=tag == "header" or tag in CONTAINERS and "header" in words,
         hidden=hidden,
         article=tag == "article" or "article" in roles,

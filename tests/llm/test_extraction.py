@@ -23,6 +23,8 @@ LAYOUTS = [
     f"<form id=page><div><ul>{MENU}</ul></div><div><h1>Title</h1>{BODY}</div><div>Legal</div></form>",
     "<div id=story><h1>Title</h1><section><p>{0}</section><section><p>{1}</section>"
     f"<div class=more><ul>{MENU}</ul></div><p hidden>{{2}}</p><p style='display: none'>{{2}}</p></div>",
+    f"<main class=sidebar-left><div class=a><h1>Title</h1>{BODY}</div><div class=b>"
+    + "<div class=c><p>A reader</p><p>{2}</p></div>" * 4,
     f"<nav>{MENU}</nav><h1>Title</h1>{BODY}<footer>{{2}}</footer>",
 ]
 
@@ -79,6 +81,14 @@ def test_the_host_outvotes_a_misleading_page_and_drops_its_unnamed_notice(spark)
     assert bag(extract_main_text(pages(spark, rows))) == bag(expected)
 
 
+def test_a_rare_template_is_not_overruled_by_a_common_one(spark):
+    draw = random.Random(10)
+    texts = [prose(draw, 8) for _ in range(9)]
+    layouts = ["<p>{0}</p>"] * 5 + ["<div class=a><p>{0}</p></div><div class=b>Aside {1}</div>"] * 4
+    rows = [(n, "//a.example", layouts[n].format(text, n)) for n, text in enumerate(texts)]
+    assert [row.text for row in sorted(extract_main_text(pages(spark, rows)).collect())] == texts
+
+
 def test_odd_rows_and_hosts_of_copies_keep_their_text(spark):
     long = prose(random.Random(9), 5000)
     texts = [(1, None, "no url"), (2, "not a url", "text"), (None, "http://a.example", long)]
