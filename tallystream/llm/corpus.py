@@ -31,3 +31,13 @@ def row_key() -> Column:
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
     )
+
+
+def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """Up to ``limit`` rows, those with the lowest ``draw``, which is a 64-bit hash.
+
+    A plain limit would have every task send that many rows to one. So the draws are first cut off at
+    the value below which four times the limit is to be expected.
+    """
+    share = (4 * limit + 64) / max(rows.count(), 1)
+    return rows.where(draw.cast("double") <= (2 * share - 1) * 2.0**63).orderBy(draw).limit(limit)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.llm.batches import Batches, from_rows, map_batches, ramps, slices
+from tallystream.llm.corpus import bounded_sample
 from tallystream.session import stage
 
 _MAX_SQUARED_NORM = 9.2e18
@@ -96,8 +97,8 @@ def top_k_inner_products(
     """
     context, queries, data = data.sparkSession.sparkContext, _usable(queries), _usable(data)
     rows, dimension = data.union(queries).agg(F.count("*"), F.max(F.size("vector"))).first()
-    sample = data.orderBy(F.xxhash64("id", "vector"))
-    sample = sample.limit(min(math.isqrt(rows) + 1, partitioning.max_pivots)).toArrow()
+    pivot_count = min(math.isqrt(rows) + 1, partitioning.max_pivots)
+    sample = bounded_sample(data, F.xxhash64("id", "vector"), pivot_count).toArrow()
     pivots = _matrix(sample["vector"].combine_chunks(), dimension or 1)
     pivots = np.unique(pivots, axis=0) if len(pivots) else np.zeros((1, dimension or 1), np.int64)
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tallystream.llm import byte_network
 from tallystream.llm.batches import Batches, as_bytes, map_batches, text_slices
 from tallystream.llm.byte_network import CHUNK, ByteNetwork
+from tallystream.llm.corpus import bounded_sample
+from tallystream.session import stage
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -45,14 +47,13 @@ def train_classifier(
     Null labels, null ids and labels without a document are ignored, and several labels of an id are
     averaged. Without labels of both kinds, all texts get the same score: 0.5 if there are none.
     """
-    chosen = (
+    usable = stage(
         labels.where(F.col("quality").isNotNull())
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
-        .limit(training.max_docs)
     )
+    chosen = bounded_sample(usable, F.xxhash64("doc_id", F.lit(training.seed)), training.max_docs)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = map_batches(
         labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text"),
