@@ -101,7 +101,7 @@ def test_a_return_to_an_earlier_profile_is_a_new_version(run):
 
 
 def test_a_valid_copy_outranks_a_correction_and_seven_days_are_not_over_seven(run):
-    raw = [raw_row(seq, id_, seconds, amount=NAN) for seq, id_, seconds in zip(range(4), "abcd", (0, 0, 0, -TICK))]
+    raw = [raw_row(seq, id_, -TICK * (id_ == "d"), amount=NAN) for seq, id_ in enumerate("abcd")]
     raw += [raw_row(5, "a", 7 * DAY), raw_row(6, "c", type=None)]
     corrections = [{"correction_id": seq, "arrival_seq": seq, "submitted_at": at(9)} for seq in (0, 1)]
     assert run("quarantine_backlog", raw, dlq_corrections=corrections) == {
