@@ -9,7 +9,9 @@
    reaches the threshold is the group opened, and the overlaps counted by a matrix product.
 5. Links leave a task as counts and a spanning forest, from which the components are computed.
 
-No partner is capped. A family of ``m`` different near copies costs ``(m / group_size)²`` products.
+No partner is capped. Counting the links in a family of ``m`` different near copies therefore takes
+``(m / group_size)²`` products. If only components are wanted, such a family is first connected through
+one of its groups, which is linear, and its groups are then never compared with each other.
 
 A text without words, or null, has an empty set and no link. Each repeated row counts as a document,
 null ids sort last, and other columns are ignored or passed on. No rows give no rows.
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.llm import token_groups
@@ -30,6 +32,9 @@ from tallystream.operators.components import component_roots
 from tallystream.operators.skew import salted_join, salted_matches
 from tallystream.session import stage
 
+# A rare token that more groups than this have in common points to a large family of near copies.
+_CROWD = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,20 +57,22 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10_000)
 
 
-def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_components(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and, if they are counted, ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of other rows
     that the row itself is linked with.
     """
-    return _components(docs, similarity).selectExpr(
-        "key.doc_id AS doc_id", "size AS n_shingles", "root.doc_id AS component_id", "n_links"
-    )
+    columns = ["key.doc_id AS doc_id", "size AS n_shingles", "root.doc_id AS component_id"]
+    return _components(docs, similarity, count_links).selectExpr(columns + ["n_links"] * count_links)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that with the smallest id, with all its columns."""
-    dropped = stage(_components(docs, similarity).where("key != root").select("key").distinct())
+    components = _components(docs, similarity, count_links=False)
+    dropped = stage(components.where("key != root").select("key").distinct())
     return (
         docs.select(whole_row(), row_key().alias("key"))
         .join(dropped, "key", "left_anti")
@@ -75,64 +82,112 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     )
 
 
-def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     sets = shingle_sets(docs, similarity.width, similarity.fraction, similarity.chunk_bytes)
     linkable = sets.where("fingerprint IS NOT NULL")
-    groups = _groups(linkable, similarity)
-    open_groups = partial(token_groups.open_groups, similarity.fraction)
-    links = stage(map_batches(_visits(groups), open_groups, token_groups.LINKS))
-
-    nodes = (
+    same_in_all = [F.first(column).alias(column) for column in ("size", "pivot", "tokens")]
+    nodes = linkable.groupBy("fingerprint").agg(
+        F.min("key").alias("node"), F.count("*").alias("copies"), *same_in_all
+    )
+    groups = _groups(nodes, similarity)
+    families = None if count_links else _large_families(groups, similarity)
+    if families is not None:
+        groups = _groups(_by_family(nodes, families), similarity)
+
+    links = _open(_across(_candidates(groups), groups).union(_within(groups)), similarity)
+    edges = links.select("node", "anchor")
+    outcomes = (
         groups.select(F.inline("members"))
-        .join(component_roots(links.select("node", "anchor")), "node", "left")
+        .join(component_roots(edges if families is None else edges.union(families)), "node", "left")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr(
-            "fingerprint",
-            "coalesce(root, node) AS root",
-            "coalesce(links, 0) + copies - 1 AS n_links",
+            "fingerprint", "coalesce(root, node) AS root", "coalesce(links, 0) + copies - 1 AS n_links"
         )
     )
-    linked = salted_join(linkable.select("fingerprint", "key", "size"), nodes, ["fingerprint"], "key")
+    linked = salted_join(linkable.select("fingerprint", "key", "size"), outcomes, ["fingerprint"], "key")
     alone = sets.where("fingerprint IS NULL").selectExpr("key", "size", "key AS root", "0 AS n_links")
     return linked.drop("fingerprint").unionByName(alone)
 
 
-def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Ranges cut a pivot of any size into groups, and put sets of like size together."""
-    same_in_all = [F.first(column).alias(column) for column in ("size", "pivot", "tokens")]
+def _groups(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Ranges cut a pivot of any size into groups, and put sets of like size together.
+
+    The groups of a negative pivot are known to be connected, and have a ``family`` in common. Any other
+    group is a family of its own.
+    """
     order = ["pivot", "size", "fingerprint"]
-    nodes = (
-        sets.groupBy("fingerprint")
-        .agg(F.min("key").alias("node"), F.count("*").alias("copies"), *same_in_all)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
+    ranged = nodes.repartitionByRange(*order).sortWithinPartitions(*order)
     build = partial(token_groups.build_groups, similarity.fraction, similarity.group_size)
-    return stage(map_batches(nodes, build, token_groups.GROUPS))
+    groups = stage(map_batches(ranged, build, token_groups.GROUPS))
+    return groups.withColumn("family", F.expr("IF(pivot < 0, binary(string(pivot)), group)"))
 
 
-def _visits(groups: DataFrame) -> DataFrame:
-    """Each group as ``queries``, with itself and with each ``target`` that the matrix leads it to."""
-    content = F.struct("members", "union", "bits")
-    across = (
-        _candidates(groups)
-        .join(groups.select(F.col("group").alias("one"), content.alias("queries")), "one")
-        .join(groups.select(F.col("group").alias("other"), content.alias("target")), "other")
-        .select("queries", "target")
-    )
-    within = groups.where(F.size("members") > 1).select(content.alias("queries"))
-    return across.unionByName(within, allowMissingColumns=True)
+def _matrix(groups: DataFrame) -> DataFrame:
+    """The entries of the token-group matrix by which it is looked up."""
+    entries = F.inline(F.arrays_zip("rare_tokens", "reaches")).alias("token", "reach")
+    return groups.select("group", "family", F.size("members").alias("sets"), "smallest", entries)
 
 
 def _candidates(groups: DataFrame) -> DataFrame:
-    """The pairs of groups that share a rare token whose reach, on both sides, admits the other."""
-    matrix = groups.select("group", "smallest", F.inline(F.arrays_zip("rare_tokens", "reaches")))
-    matrix = matrix.toDF("group", "smallest", "token", "reach")
+    """The pairs of groups of different families that share a rare token whose reach admits both."""
+    matrix = _matrix(groups)
     # The smaller set of a pair must reach a partner of its own size, which few of its tokens do.
-    smaller = matrix.where("reach >= smallest").toDF("partner", "its_smallest", "token", "its_reach")
+    smaller = (
+        matrix.where("reach >= smallest")
+        .groupBy("token", F.col("family").alias("partners"))
+        .agg(F.min("smallest").alias("their_smallest"), F.max("reach").alias("their_reach"))
+    )
     return (
-        salted_matches(matrix, smaller, ["token"], "group", "partner")
-        .where("group != partner AND its_smallest <= reach AND smallest <= its_reach")
+        salted_matches(matrix, smaller, ["token"], "group", "partners")
+        .where("family != partners AND their_smallest <= reach AND smallest <= their_reach")
+        .select("group", "partners")
+        .distinct()
+        .join(groups.selectExpr("family AS partners", "group AS partner"), "partners")
         .selectExpr("least(group, partner) AS one", "greatest(group, partner) AS other")
         .distinct()
     )
+
+
+def _large_families(groups: DataFrame, similarity: Similarity) -> DataFrame | None:
+    """``node`` and ``root`` for the sets that the largest group of a crowded token connects, if any."""
+    matrix = _matrix(groups)
+    leaders = stage(
+        matrix.groupBy("token")
+        .agg(F.count("*").alias("groups"), F.max(F.struct("sets", "group")).alias("leader"))
+        .where(F.col("groups") > _CROWD)
+    )
+    if leaders.isEmpty():
+        return None
+    pairs = salted_join(matrix, leaders, ["token"], "group").selectExpr(
+        "group AS one", "leader.group AS other"
+    )
+    links = _open(_across(pairs.where("one != other").distinct(), groups), similarity)
+    return component_roots(links.select("node", "anchor"))
+
+
+def _by_family(nodes: DataFrame, families: DataFrame) -> DataFrame:
+    """Give the nodes of each family a negative pivot of their own."""
+    pivot = F.when(F.isnull("root"), F.col("pivot")).otherwise(F.xxhash64("root").bitwiseOR(-(2**63)))
+    return nodes.join(families, "node", "left").withColumn("pivot", pivot).drop("root")
+
+
+def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """For pairs of groups, ``one`` as the queries and the ``other`` as their target."""
+    return (
+        pairs.join(groups.select(F.col("group").alias("one"), _content("queries")), "one")
+        .join(groups.select(F.col("group").alias("other"), _content("target")), "other")
+        .select("queries", "target")
+    )
+
+
+def _within(groups: DataFrame) -> DataFrame:
+    return groups.where(F.size("members") > 1).select(_content("queries"), F.lit(None).alias("target"))
+
+
+def _content(name: str) -> Column:
+    return F.struct("members", "union", "bits").alias(name)
+
+
+def _open(visits: DataFrame, similarity: Similarity) -> DataFrame:
+    open_groups = partial(token_groups.open_groups, similarity.fraction)
+    return stage(map_batches(visits, open_groups, token_groups.LINKS))

@@ -27,6 +27,7 @@ _MEMBER = pa.struct(
 GROUPS = pa.schema(
     {
         "group": pa.binary(),
+        "pivot": pa.int64(),
         "members": pa.list_(_MEMBER),
         "union": pa.binary(),
         "bits": pa.binary(),
@@ -97,6 +98,7 @@ def _build(members: list[dict], threshold: Fraction) -> Iterator[tuple]:
     np.maximum.at(reaches, columns[rare], reach[rare])
     yield (
         members[0]["fingerprint"],
+        members[0]["pivot"],
         members,
         union.tobytes(),
         np.packbits(has).tobytes(),

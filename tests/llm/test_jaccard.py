@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from tallystream.llm import jaccard
 from tallystream.llm.jaccard import Similarity, drop_near_copies, jaccard_components
 from tests.llm.rows import ODD_TEXTS, bag, documents, words
 
@@ -58,6 +59,22 @@ def test_components_and_link_counts_match_brute_force(spark, similarity):
     assert bag(jaccard_components(documents(spark, rows), similarity)) == bag(expected)
 
 
+def test_without_link_counts_a_large_family_costs_no_pairs_of_its_groups(spark, monkeypatch):
+    open_groups, visited = jaccard._open, []
+
+    def counting(visits, similarity):
+        visited.append(visits.count())
+        return open_groups(visits, similarity)
+
+    monkeypatch.setattr(jaccard, "_open", counting)
+    text = " ".join(words(random.Random(3), 60))
+    family = [(2000 + n, f"{text} {n}") for n in range(1200)]
+    found = jaccard_components(documents(spark, corpus() + family), Similarity(group_size=4), False)
+    expected = [row[:3] for row in by_brute_force(corpus(), 5, Fraction(3, 4))]
+    assert bag(found) == bag(expected + [(doc_id, 57, 2000) for doc_id, _ in family])
+    assert sum(visited) < len(family)
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     text = " ".join(words(random.Random(2), 100))
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, ""), (9, None)]
