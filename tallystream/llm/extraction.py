@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.llm.batches import Batches, from_rows, map_batches, text_slices
+from tallystream.llm.batches import Batches, as_bytes, from_rows, map_batches, text_slices
 from tallystream.llm.corpus import or_empty
 from tallystream.llm.page_content import score_containers, text_under
 from tallystream.llm.page_tree import CONTAINERS, Element, parse_page
@@ -94,9 +94,14 @@ def host_consensus(pages: DataFrame) -> DataFrame:
     )
 
 
+def _markup(batch: pa.RecordBatch) -> list[str]:
+    """Crawled pages are not always the UTF-8 that they claim to be."""
+    return [page.decode(errors="replace") for page in as_bytes(batch["html"])]
+
+
 def _vote(batches: Batches) -> Batches:
     for batch in text_slices(batches, "html"):
-        pages = zip(batch["host"].to_pylist(), batch["html"].to_pylist())
+        pages = zip(batch["host"].to_pylist(), _markup(batch))
         yield from_rows(((host, *b) for host, page in pages for b in _ballots(page)), _BALLOTS)
 
 
@@ -124,10 +129,10 @@ def _ballots(markup: str) -> Iterator[tuple[int, bool, int, int]]:
 def _extract(batches: Batches) -> Batches:
     for batch in text_slices(batches, "html"):
         known, texts = {}, []
-        for host, page, paths in zip(batch["host"].to_pylist(), batch["html"], batch["paths"]):
+        for host, page, paths in zip(batch["host"].to_pylist(), _markup(batch), batch["paths"]):
             if host not in known:
                 known[host] = paths.as_py() or []
-            texts.append(_main_text(page.as_py(), known[host]))
+            texts.append(_main_text(page, known[host]))
         yield pa.record_batch([batch["page_id"], batch["url"], texts], schema=_TEXTS)
 
 

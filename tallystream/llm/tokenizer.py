@@ -83,13 +83,13 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_texts(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._encode_text(text.decode()) for text in texts]
+        encoded = [self._encode_text(text.decode(errors="replace")) for text in texts]
         ids = np.fromiter(itertools.chain.from_iterable(encoded), ID_TYPE)
         return ids, offsets_of(list(map(len, encoded)))
 
     def _encode_word(self, word: bytes) -> list[int]:
         """A plain word goes straight to the tokenizer's model, past its regular expressions."""
-        text = word.decode()
+        text = word.decode(errors="replace")
         if not (plain := _PLAIN_WORD.fullmatch(text)):
             return self._encode_text(text)
         letters, marks = plain.groups()
