@@ -1,6 +1,7 @@
 """Tables that streams keep current. No result depends on batch sizes, stops or restarts."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystream.jobs.update import last_policy, silver_source
 from tallystream.plans.medallion import clean_up_to_date, updated
 from tallystream.sources.inputs import stream_input
-from tallystream.sources.lakehouse import Lakehouse
+from tallystream.sources.lakehouse import ChangedSourceError, Lakehouse
 from tallystream.streaming import bounded_dedup, bursts, cases, health, live_tables, pass_through
 from tallystream.streaming.intake import raw_rows, topic_batches
 
@@ -124,9 +125,12 @@ def stream_health_metrics(
     """Update the stored tables, and return what every batch so far read, dropped and remembered.
 
     The figures come from the journal that the streams keep, so those of earlier runs on ``target``
-    are included, whichever job started them.
+    are included, whichever job started them. A target that is fed in another way is only reported on.
     """
-    return health.batch_health(updated(Lakehouse(spark, target, batch_size=batch_size), data_dir))
+    lake = Lakehouse(spark, target, batch_size=batch_size)
+    with suppress(ChangedSourceError):
+        updated(lake, data_dir)
+    return health.batch_health(lake)
 
 
 def _after_clean(

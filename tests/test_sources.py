@@ -92,6 +92,8 @@ def test_a_change_of_source_that_would_double_rows_is_refused(lake, source, tmp_
     with pytest.raises(ChangedSourceError, match="bronze"):
         medallion.medallion_update_job(*arguments, target=lake.root)
     assert lake.quarantine.read().count() == 1
+    reported = live.stream_health_metrics(*arguments, target=lake.root)
+    assert tuples(reported, "table_name", "rows_written") == [("dlq_transactions", 1)]
 
 
 def test_single_jobs_go_on_from_a_whole_update_through_its_bronze_table(lake, source, tmp_path):
