@@ -123,9 +123,10 @@ def customer_trail(spark: SparkSession, layout: CatalogLayout = CatalogLayout())
 
 def layout_below(work: Lakehouse) -> CatalogLayout:
     """Schemas in a work folder: under the usual names, or with a prefix if others have those."""
-    catalog, layout = work.spark.catalog, CatalogLayout(location=f"{work.root}/catalog")
-    taken = (catalog.getDatabase(n) for n in layout.schemas.values() if catalog.databaseExists(n))
-    if all(schema.locationUri.startswith(f"{layout.location}/") for schema in taken):
+    layout = CatalogLayout(location=f"{work.root}/catalog")
+    _create_schemas(work.spark, layout)
+    listed = map(work.spark.catalog.getDatabase, layout.schemas.values())
+    if all(schema.locationUri.startswith(f"{layout.location}/") for schema in listed):
         return layout
     return replace(layout, **{name: f"{work.database}_{name}" for name in layout.schemas.values()})
 

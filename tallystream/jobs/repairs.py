@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream import schemas
-from tallystream.functions.rules import STRICT_FAULTS, Policy, first_fault, is_valid
+from tallystream.functions.rules import STRICT_FAULTS, first_fault, is_valid
 from tallystream.functions.times import iso_text
 from tallystream.jobs.update import last_policy
 from tallystream.operators import silver

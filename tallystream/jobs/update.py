@@ -1,5 +1,6 @@
 """Updating the five medallion tables, once or for good, and reading them as an update left them."""
 
+from contextlib import ExitStack
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -59,13 +60,7 @@ def follow(lake: Lakehouse, raw: DataFrame, every: str, policy: Policy | None =
     taken the batch, merges it into the balances and records the state, before it takes the next.
     """
     policy = _agreed(lake, policy)
-    silver = Chain(
-        [
-            medallion.start_quarantine(lake, lake.bronze.stream(), policy, every=every),
-            medallion.start_clean(lake, lake.bronze.stream(), policy, every=every),
-            medallion.start_alerts(lake, policy.alert_rule, every=every),
-        ]
-    )
+    silver = Chain()
 
     def serve(_: dict | None = None) -> None:
         silver.catch_up()
@@ -74,8 +69,15 @@ def follow(lake: Lakehouse, raw: DataFrame, every: str, policy: Policy | None =
             lake.spark.catalog.refreshByPath(table.path)
         _record(lake, policy)
 
-    serve()
-    return Chain([medallion.start_bronze(lake, raw, every=every, on_batch=serve), *silver])
+    with ExitStack() as unless_all_start:
+        unless_all_start.enter_context(silver)
+        silver.append(medallion.start_quarantine(lake, lake.bronze.stream(), policy, every=every))
+        silver.append(medallion.start_clean(lake, lake.bronze.stream(), policy, every=every))
+        silver.append(medallion.start_alerts(lake, policy.alert_rule, every=every))
+        serve()
+        bronze = medallion.start_bronze(lake, raw, every=every, on_batch=serve)
+        unless_all_start.pop_all()
+    return Chain([bronze, *silver])
 
 
 def follow_topic(
