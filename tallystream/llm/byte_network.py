@@ -3,7 +3,7 @@
 A text is covered by overlapping chunks. Each byte is embedded, learned filters slide over a chunk, and
 each filter's responses are max-pooled. A hidden layer reads the pooled responses, and its mean over
 all chunks gives the probability. A narrow filter can't see that a text repeats itself, so one input
-channel says whether the bytes from a position on have occurred earlier in the chunk.
+channel says whether the bytes from a position on have occurred twice before in the chunk.
 """
 
 from collections.abc import Sequence
@@ -166,13 +166,13 @@ def _descend(network: ByteNetwork, gradient: tuple, moments: list, step: int, ra
 
 
 def _repeats(chunks: np.ndarray) -> np.ndarray:
-    """Whether the seven bytes from each position on also start at an earlier one of their chunk."""
+    """Whether the seven bytes from each position on also start at two earlier ones of their chunk."""
     # Of eight bytes read as a number, the lowest makes way for the position, so one sort will do.
     eights = sliding_window_view(np.ascontiguousarray(chunks), 8, axis=1).view(">u8")[:, :, 0]
     keys = np.sort(eights >> 8 << 8 | np.arange(eights.shape[1], dtype=np.uint64), axis=1)
     repeats = np.zeros(chunks.shape, bool)
-    rows, places = np.nonzero(keys[:, 1:] ^ keys[:, :-1] < 256)
-    repeats[rows, keys[rows, places + 1] & 255] = True
+    rows, places = np.nonzero(keys[:, 2:] ^ keys[:, :-2] < 256)
+    repeats[rows, keys[rows, places + 2] & 255] = True
     return repeats
 
 

@@ -69,6 +69,12 @@ def test_the_end_of_a_long_text_counts(network):
     assert clean > 0.9 and spoiled < quality.DEFAULT_THRESHOLD
 
 
+def test_a_line_that_comes_twice_is_no_junk(network):
+    draw = random.Random(4)
+    texts = [f"{line}\n{line}".encode() for line in (prose(draw, 1) for _ in range(50))]
+    assert network.probabilities(texts).min() >= quality.DEFAULT_THRESHOLD
+
+
 def test_odd_rows_get_a_score_that_depends_on_their_text_alone(spark, network):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
     found = quality.score_documents(documents(spark, rows), network).collect()
