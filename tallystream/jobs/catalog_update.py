@@ -26,8 +26,9 @@ from tallystream.sources.lakehouse import ALERTS, BALANCES, BRONZE, CLEAN, QUARA
 from tallystream.sources.tables import TableSpec, sql_text
 from tallystream.streaming.intake import queued
 from tallystream.streaming.memory import newcomers, with_markers
-from tallystream.streaming.runner import running, start, start_batches
+from tallystream.streaming.runner import LostProgressError, running, start, start_batches
 
+_FILES_PER_BATCH = 1000
 # The five tables that an update fills, by what their rows say about a customer.
 _FILLED = {
     "received": BRONZE,
@@ -75,6 +76,12 @@ def update_catalog(
     """
     spark = work.spark
     create_tables(spark, layout)
+    has_run = Files(spark, work.root).exists(_checkpoint(work, BRONZE))
+    if not has_run and not _current(spark, layout.name(BRONZE)).isEmpty():
+        raise LostProgressError(f"{layout.name(BRONZE)} has rows, but {work.root} knows nothing of them")
+
+    def in_any_order(table: TableSpec) -> DataFrame:
+        return spark.readStream.option("maxFilesPerTrigger", _FILES_PER_BATCH).table(layout.name(table))
 
     def appending(rows: DataFrame, table: TableSpec, stamp: str | None = None) -> StreamingQuery:
         name = layout.name(table)
@@ -85,9 +92,9 @@ def update_catalog(
     raw = queued(work, "raw_queue", stream_raw_table(spark, layout.name(RAW)), ["arrival_seq"])
     appending(raw, BRONZE).awaitTermination()
     bronze = spark.readStream.table(layout.name(BRONZE))
-    with running(appending(silver.quarantined(bronze), QUARANTINE, "failed_at")):
+    with running(appending(silver.quarantined(in_any_order(BRONZE)), QUARANTINE, "failed_at")):
         _start_clean(work, bronze, layout.name(CLEAN)).awaitTermination()
-        flagged = silver.alerts(spark.readStream.table(layout.name(CLEAN)), rule)
+        flagged = silver.alerts(in_any_order(CLEAN), rule)
         with running(appending(flagged, ALERTS, "flagged_at")):
             balances = gold.balances(_current(spark, layout.name(CLEAN)))
             balances.write.insertInto(layout.name(BALANCES), overwrite=True)

@@ -89,21 +89,6 @@ def follow_topic(
     return Chain([landing, ingest.start_archive(lake, messages, every=every), *served])
 
 
-def silver_source(lake: Lakehouse, raw: DataFrame | None) -> DataFrame:
-    """The stream for a silver job that runs on its own.
-
-    In a lakehouse that keeps a bronze table or has a batch size, that is the bronze table, brought up
-    to date first. Elsewhere the job reads the raw rows themselves, which saves a copy of them.
-    """
-    if lake.batch_size or raw is None:
-        lake.keep_to_source("silver", "bronze")
-    if lake.settle("silver", "bronze" if lake.bronze.version() else "raw") == "raw":
-        return raw
-    if raw is not None:
-        medallion.start_bronze(lake, raw).awaitTermination()
-    return lake.bronze.stream()
-
-
 def finished_updates(lake: Lakehouse, count: int) -> dict[int, dict[str, DataFrame]]:
     """For each of the last ``count`` finished updates, the five tables by name as it left them."""
     return {
@@ -135,7 +120,6 @@ def served_state(lake: Lakehouse) -> DataFrame:
 def _agreed(lake: Lakehouse, policy: Policy | None) -> Policy:
     """The policy to go by. One that the stored rows contradict is refused before any write."""
     policy = policy or last_policy(lake)
-    lake.keep_to_source("silver", "bronze")
     lake.keep_to_routing(policy.routing)
     return policy
 

@@ -6,12 +6,12 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.jobs.update import last_policy, silver_source
-from tallystream.plans.medallion import clean_up_to_date, updated
+from tallystream.jobs.update import last_policy
+from tallystream.plans.medallion import bronze_up_to_date, clean_up_to_date, updated
 from tallystream.sources.inputs import stream_input
 from tallystream.sources.lakehouse import ChangedSourceError, Lakehouse
 from tallystream.streaming import bounded_dedup, bursts, cases, health, live_tables, pass_through
-from tallystream.streaming.intake import raw_rows, topic_batches
+from tallystream.streaming.intake import topic_batches
 
 
 def stream_balance_upsert(
@@ -102,7 +102,7 @@ def stream_bounded_dedup(
     the keys of the last four hours are remembered.
     """
     lake = Lakehouse(spark, target, batch_size=batch_size)
-    bounded_dedup.deduplicate(lake, silver_source(lake, raw_rows(lake, data_dir)))
+    bounded_dedup.deduplicate(lake, bronze_up_to_date(lake, data_dir))
     return bounded_dedup.routed_events(lake)
 
 

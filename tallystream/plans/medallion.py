@@ -7,7 +7,7 @@ from tallystream.functions.rules import Policy
 from tallystream.jobs import audits, catalog_update
 from tallystream.jobs.backfills import load_clean
 from tallystream.jobs.balances import recompute_balances
-from tallystream.jobs.update import dashboard, last_policy, silver_source, update
+from tallystream.jobs.update import dashboard, last_policy, update
 from tallystream.reports.topic import archive_by_day
 from tallystream.sources.archive import read_archive
 from tallystream.sources.inputs import read_raw
@@ -69,8 +69,7 @@ def bronze_stream_job(
     Rows are appended unchanged. The copy shields the silver jobs from rewrites of the source.
     """
     lake = Lakehouse(spark, target, batch_size=batch_size)
-    if (raw := raw_rows(lake, data_dir)) is not None:
-        medallion.start_bronze(lake, raw).awaitTermination()
+    bronze_up_to_date(lake, data_dir)
     return lake.bronze.read()
 
 
@@ -221,16 +220,21 @@ def updated(lake: Lakehouse, data_dir: str, policy: Policy | None = None) -> Lak
     return lake
 
 
+def bronze_up_to_date(lake: Lakehouse, data_dir: str) -> DataFrame:
+    """Bring the bronze table up to the data folder's raw table, and return it as a stream."""
+    if (raw := raw_rows(lake, data_dir)) is not None:
+        medallion.start_bronze(lake, raw).awaitTermination()
+    return lake.bronze.stream()
+
+
 def clean_up_to_date(lake: Lakehouse, data_dir: str) -> None:
     """Run the clean stream over what is new in the data folder's raw table."""
-    raw = silver_source(lake, raw_rows(lake, data_dir))
-    medallion.start_clean(lake, raw, last_policy(lake)).awaitTermination()
+    medallion.start_clean(lake, bronze_up_to_date(lake, data_dir), last_policy(lake)).awaitTermination()
 
 
 def quarantine_up_to_date(lake: Lakehouse, data_dir: str) -> None:
     """Run the quarantine stream over what is new in the data folder's raw table."""
-    raw = silver_source(lake, raw_rows(lake, data_dir))
-    medallion.start_quarantine(lake, raw, last_policy(lake)).awaitTermination()
+    medallion.start_quarantine(lake, bronze_up_to_date(lake, data_dir), last_policy(lake)).awaitTermination()
 
 
 def with_clean_table(spark: SparkSession, data_dir: str, target: str | None) -> Lakehouse:

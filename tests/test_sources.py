@@ -12,8 +12,9 @@ from tallystream.plans import live, medallion
 from tallystream.sources.catalog import read_raw_table, stream_raw_table
 from tallystream.sources.lakehouse import ChangedSourceError, Lakehouse
 from tallystream.streaming import health, ingest, intake
+from tallystream.streaming.runner import LostProgressError
 from tests.comparison import records, tuples
-from tests.samples import Feed, at, forget_last_commit, frame, message, payload, raw_row
+from tests.samples import Feed, at, forget_last_commit, frame, message, payload, raw_row, write_folder
 
 
 @pytest.fixture
@@ -80,20 +81,22 @@ def test_catalog_tables_take_each_row_once_across_updates_and_crashes(lake, sour
     for table in lake.medallion:
         listed = lake.spark.catalog.getTable(catalog_update.layout_below(lake).name(table.spec))
         assert (listed.tableType, listed.description) == ("EXTERNAL", table.spec.comment)
+    with pytest.raises(LostProgressError):
+        catalog_update.update_catalog(Lakehouse(lake.spark), catalog_update.layout_below(lake))
 
 
-def test_a_change_of_source_that_would_double_rows_is_refused(lake, source, tmp_path):
-    source.deliver(raw_row(1, None))
-    arguments = lake.spark, str(tmp_path)
-    medallion.quarantine_stream_job(*arguments, target=lake.root)
+def test_a_change_of_source_that_would_double_rows_is_refused(spark, lake, tmp_path):
+    tables = {"transactions_raw": [raw_row(1, None)], "transaction_events": [message(1, "?")]}
+    here, copy = (write_folder(tmp_path / name, tables) for name in ("here", "copy"))
+    medallion.quarantine_stream_job(spark, here, target=lake.root)
+    medallion.bad_event_archive_job(spark, here, target=lake.root)
 
-    with pytest.raises(ChangedSourceError, match="bronze"):
-        medallion.quarantine_stream_job(*arguments, target=lake.root, batch_size=1)
-    with pytest.raises(ChangedSourceError, match="bronze"):
-        medallion.medallion_update_job(*arguments, target=lake.root)
+    with pytest.raises(ChangedSourceError, match="here"):
+        medallion.quarantine_stream_job(spark, copy, target=lake.root)
+    with pytest.raises(ChangedSourceError, match="queue"):
+        medallion.bad_event_archive_job(spark, here, target=lake.root, batch_size=1)
     assert lake.quarantine.read().count() == 1
-    reported = live.stream_health_metrics(*arguments, target=lake.root)
-    assert tuples(reported, "table_name", "rows_written") == [("dlq_transactions", 1)]
+    assert tuples(live.stream_health_metrics(spark, copy, target=lake.root), "rows_written") == [(1,), (1,)]
 
 
 def test_single_jobs_go_on_from_a_whole_update_through_its_bronze_table(lake, source, tmp_path):
