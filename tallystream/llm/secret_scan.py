@@ -30,6 +30,11 @@ _PRIVATE_KEY = (
 )
 _URL_USER = r"://[^\s:/@]{1,64}+:"
 _ASSIGNMENT = r"""[=:][ \t]{0,8}+["']?+"""
+# Not the start of a path, a URL, a key or a further assignment, and ending before a URL's next parameter.
+_VALUE = (
+    r"(?![/=]|-----|Bearer |[A-Za-z_.+-]{1,40}+[\"']?[ \t]{0,8}+[=:][ \t]{0,8}+[^=\s])"
+    r"(?:[^\s\"',;&]|&(?!\w{1,40}+=)){6,}+"
+)
 _LONG_TOKEN = (
     r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-])|[A-Z]++(?![\w+/-]))"
     r"[\w+/-]++(?:\.[\w-]{8,}+){0,2}+(?:={1,2}+(?![^\s,;\"'])(?![\"']\w))?+(?![ \t]{0,8}[=:])"
@@ -38,7 +43,7 @@ _CANDIDATE = "|".join(
     [
         _PRIVATE_KEY,
         rf"{_URL_USER}[^\s/@]++(?=@)",
-        rf"""{_ASSIGNMENT}(?![/=]|[a-z+]{{2,16}}://|-----|Bearer )[^\s"',;]{{6,}}+""",
+        _ASSIGNMENT + _VALUE,
         _LONG_TOKEN,
     ]
 )
