@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.llm.corpus import row_key
+from tallystream.llm.corpus import bounded_sample, row_key
 from tallystream.llm.secret_features import DICTIONARY, features, format_of
 from tallystream.session import stage
 
@@ -101,13 +101,9 @@ def train_forest(
     """
     named = features(dictionary)
     draw = F.xxhash64("path", "before", "value", "after", "is_secret", F.lit(seed))
-    sample = stage(
-        findings.select("path", "before", "value", "after", "is_secret")
-        .where("is_secret IS NOT NULL")
-        .orderBy(draw)
-        .limit(max_findings)
-        .select(F.col("is_secret").cast("double"), *(c.alias(name) for name, c in named.items()))
-    )
+    judged = bounded_sample(findings.where("is_secret IS NOT NULL"), draw, max_findings)
+    columns = (column.alias(name) for name, column in named.items())
+    sample = stage(judged.select(F.col("is_secret").cast("double"), *columns))
     if sample.isEmpty():
         return SecretForest("1D", dictionary)
     forest = RandomForestClassifier(
@@ -120,9 +116,10 @@ def train_forest(
 def judge(findings: DataFrame, forest: SecretForest) -> DataFrame:
     """The findings with the forest's ``score``, from 0 to 1, which replaces any of that name."""
     named = [column.alias(name) for name, column in features(forest.dictionary).items()]
+    # The generator keeps the optimizer from copying a feature into every node that tests it.
     return (
         findings.drop("score")
-        .select(F.struct("*").alias("finding"), *named)
+        .select(F.struct("*").alias("finding"), F.inline_outer(F.array(F.struct(*named))))
         .select("finding.*", F.expr(forest.vote_sql).alias("score"))
     )
 
