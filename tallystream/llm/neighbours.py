@@ -156,9 +156,10 @@ def _replicate(requests: DataFrame, placed: DataFrame, summary: _Summary) -> Dat
         .agg(F.collect_list(F.struct("id", "distance", "vector", "copies")).alias("members"))
     )
     needed = F.filter("members", lambda member: member["distance"] >= F.col("least_distance"))
+    # Spark can't estimate the size of the requests, and would broadcast them without the hint.
     return (
         requests.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .join(blocks, ["cell", "block"])
+        .join(blocks.hint("merge"), ["cell", "block"])
         .select("queries", needed.alias("members"))
     )
 
