@@ -7,8 +7,8 @@ path has won the greatest share of the pages that have it. The same count finds
 same on all of a host's pages, such as notices without a telling class, and those are left out.
 
 A page without a host, or with none of its host's paths, goes by its own scores. Null html, or html
-without prose, gives the empty text. Each repeated row votes and is returned, and other columns are
-ignored. No rows give no rows.
+with no prose beyond the template, gives the empty text. Each repeated row votes and is returned, and
+other columns are ignored. No rows give no rows.
 """
 
 from collections import defaultdict
@@ -149,4 +149,7 @@ def _main_text(markup: str, paths: list[dict]) -> str:
         return won > 0 and container.path not in template, won, scores[container]
 
     winner = max(scores, key=standing)
-    return text_under(tree, winner, set() if winner.path in template else template)
+    if winner.path not in template:
+        return text_under(tree, winner, template)
+    # Either the page has no article, or most pages of its host are copies of one.
+    return text_under(tree, winner) if support[winner.path] > 0.5 else ""

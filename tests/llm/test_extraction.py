@@ -89,6 +89,14 @@ def test_a_rare_template_is_not_overruled_by_a_common_one(spark):
     assert [row.text for row in sorted(extract_main_text(pages(spark, rows)).collect())] == texts
 
 
+def test_a_page_with_nothing_but_its_hosts_template_has_no_text(spark):
+    draw = random.Random(11)
+    texts = ["", *(prose(draw, 8) for _ in range(5))]
+    layout = "<div class=a><p>{}</p></div><div class=b>All rights reserved.</div>"
+    rows = [(n, "//a.example", layout.format(text)) for n, text in enumerate(texts)]
+    assert [row.text for row in sorted(extract_main_text(pages(spark, rows)).collect())] == texts
+
+
 def test_odd_rows_and_hosts_of_copies_keep_their_text(spark):
     long = prose(random.Random(9), 5000)
     texts = [(1, None, "no url"), (2, "not a url", "text"), (None, "http://a.example", long)]
