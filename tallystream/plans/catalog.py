@@ -14,5 +14,6 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(plan)
     and plan.__module__ == module.__name__
     and not name.startswith("_")
+    and list(inspect.signature(plan).parameters)[:2] == ["spark", "data_dir"]
     and inspect.signature(plan).return_annotation is DataFrame
 }
