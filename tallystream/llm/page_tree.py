@@ -38,21 +38,26 @@ _IMPLIED_ENDS = {
 
 # Tags, and words in classes, ids and roles, that mark an element as something around the article.
 _CLUTTER_TAGS = frozenset("aside dialog footer form menu nav".split())
-_CLUTTER_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog"
-    " discussion disqus foot footer gdpr login masthead menu menubar modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo recommended related replies reply respond"
-    " search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"
-    " widget".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
 )
+_CLUTTER_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent"
+    " contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login masthead"
+    " menu menubar modal nav navbar navigation newsletter notice pager pagination popup recommended"
+    " related replies reply respond search share sharing sidebar signup social subscribe toolbar"
+    " topbar widget".split()
+)
+# Tags that may wrap a whole page, whatever they are called.
+_WRAPPERS = frozenset("article div form section".split())
 # Classes that name a state or a topic, and so differ between the pages of one template.
 _INCIDENTAL = re.compile(r"(?:has|is|no|with|category|tag|topic|lang)[-_].*|active|current|odd|even")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|iframe)(?=[\s>])(?:[^<]++|<(?!/\1[\s>]))*+(?:<[^>]*+>?)?"
+    r"""|(script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^>]*+(?<=[\s"']/)>)"""
+    r"(?:[^<]++|<(?!/\1[\s>]))*+(?:<[^>]*+>?)?"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -67,6 +72,7 @@ class Traits(NamedTuple):
 
     step: str
     clutter: bool
+    advert: bool
     header: bool
     hidden: bool
     article: bool
@@ -125,6 +131,7 @@ class _Reader:
         # An open inline element is its tag, its block's depth, and whether it is muted and linked.
         self._inline = [("", 0, False, False)]
         self._inline_tags = Counter()
+        self._landmarks = set()
         self._run, self._linked, self._line_is_empty = [], 0, False
 
     def text(self, text: str) -> None:
@@ -137,6 +144,10 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._start_block(tag, _traits(tag, attributes))
+            if tag == "main" or tag == "h1" and self._depths.get("article"):
+                self._clear_wrappers(tag)
+            elif tag == "h1" and not self._depths.get("header"):
+                self._landmarks.add(tag)
         elif tag == "hr" or tag == "br" and self._line_is_empty:
             self.end_block()
         elif tag == "br":
@@ -144,8 +155,7 @@ class _Reader:
             self._line_is_empty = True
         elif tag not in _EMPTY and (tag == "a" or not attributes.endswith("/")):
             traits, (_, _, muted, linked) = _traits(tag, attributes), self._inline[-1]
-            in_code = self._depths.get("pre") or self._inline_tags["code"]
-            muted = muted or tag in _UNREAD or traits.hidden or traits.clutter and not in_code
+            muted = muted or tag in _UNREAD or traits.hidden or self._is_inline_clutter(traits)
             linked = linked or tag == "a" and "href" in attributes.lower()
             self._inline.append((tag, len(self._open), muted, linked))
             self._inline_tags[tag] += 1
@@ -185,6 +195,22 @@ class _Reader:
         self._open.append(Element(tag, traits, parent, path))
         self.tree.elements.append(self._open[-1])
 
+    def _clear_wrappers(self, landmark: str) -> None:
+        """What holds the first ``main``, or an article with the page's first headline, is no clutter."""
+        if landmark not in self._landmarks:
+            self._landmarks.add(landmark)
+            for element in self._open:
+                if element.traits.clutter and element.tag in _WRAPPERS:
+                    element.traits = element.traits._replace(clutter=element.traits.advert)
+
+    def _is_inline_clutter(self, traits: Traits) -> bool:
+        """Names mean nothing in code, and only an advert's does in the middle of a sentence."""
+        if not traits.clutter or self._depths.get("pre") or self._inline_tags["code"]:
+            return False
+        in_text = self._run and self._open[-1].tag not in CONTAINERS
+        last = self._run[-1].rstrip()[-1:] if in_text else ""
+        return traits.advert or not (last.isalnum() or last == ",")
+
     def _deepest(self, tags: tuple[str, ...]) -> int:
         return max((self._depths.get(tag) or [0])[-1] for tag in tags)
 
@@ -221,11 +247,13 @@ def _traits(tag: str, attributes: str) -> Traits:
 @functools.lru_cache(maxsize=2**14)
 def _named_traits(tag: str, names: str, roles: str, hidden: bool) -> Traits:
     lasting = [name for name in names.split() if not _INCIDENTAL.fullmatch(name)]
-    words = {word.lower() for name in [*lasting, *roles.split()] for word in _words(name)}
+    custom_tag = [tag] if "-" in tag else []
+    words = {word.lower() for name in [*lasting, *custom_tag, *roles.split()] for word in _words(name)}
     general = {"-".join(_words(name)).lower() or name for name in lasting if not name.isdigit()}
     return Traits(
         step=".".join([tag, *sorted(general)]),
         clutter=tag in _CLUTTER_TAGS or tag != "main" and not words.isdisjoint(_CLUTTER_WORDS),
+        advert=not words.isdisjoint(_ADVERT_WORDS),
         header=tag == "header" or tag in CONTAINERS and "header" in words,
         hidden=hidden,
         article=tag == "article" or "article" in roles,

@@ -12,6 +12,7 @@ from tests.llm.rows import bag, cluttered, prose, table
 
 MENU = "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8))
 BODY = "<p>{0}</p><p>{1}</p>"
+LEGAL = "<div>All rights reserved by the publisher of this site.</div>"
 LAYOUTS = [
     f"<header><h1>Site</h1><nav><ul>{MENU}</ul></nav></header><main><article><header><h1>Title</h1>"
     f"<p>By someone</p></header>{BODY}<footer>{{2}}</footer></article><section id=comments>"
@@ -26,6 +27,11 @@ LAYOUTS = [
     f"<main class=sidebar-left><div class=a><h1>Title</h1>{BODY}</div><div class=b>"
     + "<div class=c><p>A reader</p><p>{2}</p></div>" * 4,
     f"<nav>{MENU}</nav><h1>Title</h1>{BODY}<footer>{{2}}</footer>",
+    f"<div class=content-sidebar-wrap><main><h1>Title</h1>{BODY}</main><aside>{{2}}</aside></div>{LEGAL}",
+    f"<form><article><h1>Title</h1>{BODY}</article></form>{LEGAL}",
+    f"<header><h1>Site</h1></header><article class='post comments-open'><h1>Title</h1>{BODY}</article>",
+    f"<div class=post><h1>Title</h1>{BODY}<div id=comments><article><h1>Reply</h1><p>{{2}} {{2}} {{2}}",
+    "<article><h1>Title</h1><p>{0}</p><ad-slot>{2}</ad-slot><p>{1}</p><share-bar>Share</share-bar>",
 ]
 
 
@@ -54,6 +60,9 @@ def test_common_layouts_give_the_article_alone(layout):
         ("<script>var t='</p><p>no'</SCRIPT ><style>p{}</style><!-- <p>no --><p>yes", "yes"),
         ("<p title='a > b' data-x=\"<p>\">1 < 2</div></span>, too", "1 < 2\n\n, too"),
         ("<p>A <a href=x>link</a> stays<button>Share</button></p>", "A link stays"),
+        ("<p>See <a class=related href=x>this</a> too. <a class=share>Share</a>", "See this too."),
+        ("<p>One <span class=ad>Buy now</span> sentence", "One sentence"),
+        ("<script src='x'/><p>after an empty script", "after an empty script"),
         ("<p>cut off<script>never closed", "cut off"),
         (f"<p>big &#{'9' * 5000};", "big �"),
         ("no markup", "no markup"),
@@ -61,7 +70,7 @@ def test_common_layouts_give_the_article_alone(layout):
         ("<div>" * 20_000 + "deep", "deep"),
         ("<b>" * 20_000 + "<p>wide</i></p>" * 20_000, "\n\n".join(["wide"] * 20_000)),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_broken_and_extreme_markup(markup, text):
     assert alone(markup) == text
