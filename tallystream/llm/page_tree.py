@@ -41,12 +41,15 @@ _CLUTTER_TAGS = frozenset("aside dialog footer form menu nav".split())
 _ADVERT_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
 )
-_CLUTTER_WORDS = _ADVERT_WORDS | frozenset(
+# A layout is often named after one of its parts, as in "layout-sidebar" or "sticky-footer".
+_LAYOUT_WORDS = frozenset(
+    "foot footer menu menubar nav navbar navigation sidebar toolbar topbar widget".split()
+)
+_CLUTTER_WORDS = _ADVERT_WORDS | _LAYOUT_WORDS | frozenset(
     "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent"
-    " contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login masthead"
-    " menu menubar modal nav navbar navigation newsletter notice pager pagination popup recommended"
-    " related replies reply respond search share sharing sidebar signup social subscribe toolbar"
-    " topbar widget".split()
+    " contentinfo cookie cookies copyright dialog discussion disqus gdpr login masthead modal"
+    " newsletter notice pager pagination popup recommended related replies reply respond search"
+    " share sharing signup social subscribe".split()
 )
 # Tags that may wrap a whole page, whatever they are called.
 _WRAPPERS = frozenset("article div form section".split())
@@ -73,6 +76,7 @@ class Traits(NamedTuple):
     step: str
     clutter: bool
     advert: bool
+    layout: bool
     header: bool
     hidden: bool
     article: bool
@@ -117,9 +121,45 @@ def parse_page(markup: str) -> PageTree:
         if text:
             reader.text(text)
     reader.end_block()
+    if not _has_landmark(reader.tree):
+        _clear_layouts(reader.tree)
     return reader.tree
 
 
+def _has_landmark(tree: PageTree) -> bool:
+    """Whether a ``main``, an article or a headline lies outside all clutter and headers."""
+    trusted = {None}
+    for element in tree.elements:
+        traits = element.traits
+        if element.parent in trusted and not (traits.clutter or traits.header or traits.hidden):
+            if traits.article or element.tag in ("main", "h1"):
+                return True
+            trusted.add(element)
+    return False
+
+
+def _clear_layouts(tree: PageTree) -> None:
+    """What may be a layout is no clutter if it holds a headline and most of the page's prose."""
+    prose, headlined, layouts = Counter(), set(), []
+    for element, text, share in tree.blocks:
+        if element.tag == "h1":
+            headlined.add(element)
+        else:
+            prose[element] += len(text) * share
+    for element in reversed(tree.elements):
+        traits = element.traits
+        if traits.hidden or traits.clutter and not (traits.layout and element in headlined):
+            continue
+        prose[element.parent] += prose[element]
+        if element in headlined:
+            headlined.add(element.parent)
+        if traits.clutter:
+            layouts.append(element)
+    for element in layouts:
+        if 2 * prose[element] > prose[tree.elements[0]]:
+            element.traits = element.traits._replace(clutter=False)
+
+
 class _Reader:
     """Block and inline elements are stacked apart, so that a misplaced inline tag ends no block."""
 
@@ -128,18 +168,27 @@ class _Reader:
         self.tree = PageTree([root])
         self._open = [root]
         self._depths: dict[str, list[int]] = {}
-        # An open inline element is its tag, its block's depth, and whether it is muted and linked.
-        self._inline = [("", 0, False, False)]
+        # An open inline element: its tag, its block's depth, and if it is muted, doubted and linked.
+        self._inline = [("", 0, False, False, False)]
         self._inline_tags = Counter()
         self._landmarks = set()
+        # Text that is named like clutter waits here, and is read only if its sentence goes on.
+        self._doubted = []
         self._run, self._linked, self._line_is_empty = [], 0, False
 
     def text(self, text: str) -> None:
-        _, _, muted, linked = self._inline[-1]
-        if text and not muted:
-            self._run.append(_decode(text) if "&" in text else text)
-            self._linked += len(text.strip()) * linked
-            self._line_is_empty &= text.isspace()
+        _, _, muted, doubted, linked = self._inline[-1]
+        if muted or not text:
+            return
+        decoded = _decode(text) if "&" in text else text
+        if doubted:
+            self._doubted.append(decoded)
+            return
+        if self._doubted:
+            self._settle_doubt(decoded)
+        self._run.append(decoded)
+        self._linked += len(text.strip()) * linked
+        self._line_is_empty &= text.isspace()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -152,12 +201,14 @@ class _Reader:
             self.end_block()
         elif tag == "br":
             self._run.append(" ")
+            self._doubted.clear()
             self._line_is_empty = True
         elif tag not in _EMPTY and (tag == "a" or not attributes.endswith("/")):
-            traits, (_, _, muted, linked) = _traits(tag, attributes), self._inline[-1]
-            muted = muted or tag in _UNREAD or traits.hidden or self._is_inline_clutter(traits)
+            traits, (_, _, muted, doubted, linked) = _traits(tag, attributes), self._inline[-1]
+            clutter = self._is_inline_clutter(traits)
+            muted = muted or tag in _UNREAD or traits.hidden or clutter and traits.advert
             linked = linked or tag == "a" and "href" in attributes.lower()
-            self._inline.append((tag, len(self._open), muted, linked))
+            self._inline.append((tag, len(self._open), muted, doubted or clutter, linked))
             self._inline_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -170,6 +221,7 @@ class _Reader:
                 pass
 
     def end_block(self) -> None:
+        self._doubted.clear()
         if self._run:
             if text := " ".join("".join(self._run).split()):
                 prose = max(0.0, 1 - self._linked / len(text))
@@ -211,6 +263,15 @@ class _Reader:
         last = self._run[-1].rstrip()[-1:] if in_text else ""
         return traits.advert or not (last.isalnum() or last == ",")
 
+    def _settle_doubt(self, following: str) -> None:
+        first = following.lstrip()[:1]
+        if not first:
+            self._doubted.append(following)
+            return
+        if first.islower() or first in ",;'’":
+            self._run += self._doubted
+        self._doubted.clear()
+
     def _deepest(self, tags: tuple[str, ...]) -> int:
         return max((self._depths.get(tag) or [0])[-1] for tag in tags)
 
@@ -254,6 +315,7 @@ def _named_traits(tag: str, names: str, roles: str, hidden: bool) -> Traits:
         step=".".join([tag, *sorted(general)]),
         clutter=tag in _CLUTTER_TAGS or tag != "main" and not words.isdisjoint(_CLUTTER_WORDS),
         advert=not words.isdisjoint(_ADVERT_WORDS),
+        layout=tag in _WRAPPERS and words & _CLUTTER_WORDS <= _LAYOUT_WORDS,
         header=tag == "header" or tag in CONTAINERS and "header" in words,
         hidden=hidden,
         article=tag == "article" or "article" in roles,

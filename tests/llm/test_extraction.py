@@ -32,6 +32,12 @@ LAYOUTS = [
     f"<header><h1>Site</h1></header><article class='post comments-open'><h1>Title</h1>{BODY}</article>",
     f"<div class=post><h1>Title</h1>{BODY}<div id=comments><article><h1>Reply</h1><p>{{2}} {{2}} {{2}}",
     "<article><h1>Title</h1><p>{0}</p><ad-slot>{2}</ad-slot><p>{1}</p><share-bar>Share</share-bar>",
+    f"<div class=layout-sidebar><h1>Title</h1>{BODY}<div class=sidebar>{{2}}</div></div>{LEGAL}",
+    "<div class=navbar><h1>Site</h1>A motto</div><div class=sticky-footer><div class=sidebar-right>"
+    f"<div class=post><h1>Title</h1>{BODY}</div><div class=widget>{{2}}</div></div></div>{LEGAL}",
+    f"<form><h1>Title</h1>{BODY}</form>{LEGAL}",
+    f"<div class=post><h1>Title</h1>{BODY}</div><div class=sidebar><h1>About</h1>{{2}} {{2}} {{2}}</div>",
+    f"<div class=cookie-menu><h1>Privacy</h1>{{2}} {{2}} {{2}}</div><div><h2>Title</h2>{BODY}</div>",
 ]
 
 
@@ -62,6 +68,10 @@ def test_common_layouts_give_the_article_alone(layout):
         ("<p>A <a href=x>link</a> stays<button>Share</button></p>", "A link stays"),
         ("<p>See <a class=related href=x>this</a> too. <a class=share>Share</a>", "See this too."),
         ("<p>One <span class=ad>Buy now</span> sentence", "One sentence"),
+        ("<p><span class=search-hit>Tea</span> is hot. <b class=search>It</b>'s ok", "Tea is hot. It's ok"),
+        ("<p><span class=search-hit>Tea</span> <i>is</i> hot", "Tea is hot"),
+        ("<p><a class=share>Share</a> Tea is hot. <a class=share>Share</a><p>or not", "Tea is hot.\n\nor not"),
+        ("<p><span class=ad>Buy now</span> or never", "or never"),
         ("<script src='x'/><p>after an empty script", "after an empty script"),
         ("<p>cut off<script>never closed", "cut off"),
         (f"<p>big &#{'9' * 5000};", "big �"),
@@ -70,7 +80,7 @@ def test_common_layouts_give_the_article_alone(layout):
         ("<div>" * 20_000 + "deep", "deep"),
         ("<b>" * 20_000 + "<p>wide</i></p>" * 20_000, "\n\n".join(["wide"] * 20_000)),
     ],
-    ids=range(14),
+    ids=range(18),
 )
 def test_broken_and_extreme_markup(markup, text):
     assert alone(markup) == text
