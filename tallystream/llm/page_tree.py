@@ -66,6 +66,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING = re.compile(r"class|hidden|id|itemprop|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -223,7 +224,7 @@ class _Reader:
     def end_block(self) -> None:
         self._doubted.clear()
         if self._run:
-            if text := " ".join("".join(self._run).split()):
+            if text := _single_spaced("".join(self._run)):
                 prose = max(0.0, 1 - self._linked / len(text))
                 self.tree.blocks.append(Block(self._open[-1], text, prose))
             self._run, self._linked, self._line_is_empty = [], 0, False
@@ -287,11 +288,18 @@ class _Reader:
         return tag
 
 
+def _single_spaced(text: str) -> str:
+    """The space is the only white space that is printable, so most texts need not be split."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _decode(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
 
 
 def _traits(tag: str, attributes: str) -> Traits:
+    if not (attributes and _TELLING.search(attributes)):
+        return _named_traits(tag, "", "", False)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = (
         "hidden" in values
