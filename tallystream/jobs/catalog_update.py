@@ -89,9 +89,11 @@ def update_catalog(
         writer = rows.select(*table.columns).writeStream.format(_format_of(spark, name))
         return start(spark, writer, _checkpoint(work, table), every=None, table=name)
 
-    raw = queued(work, "raw_queue", stream_raw_table(spark, layout.name(RAW)), ["arrival_seq"])
+    landed = stream_raw_table(spark, layout.name(RAW))
+    raw = queued(work, "raw_queue", landed, ["arrival_seq"])
     appending(raw, BRONZE).awaitTermination()
-    bronze = spark.readStream.table(layout.name(BRONZE))
+    # Bronze files are in no order, so only a queue can hand out their rows in bounded batches.
+    bronze = spark.readStream.table(layout.name(BRONZE)) if raw is landed else raw
     with running(appending(silver.quarantined(in_any_order(BRONZE)), QUARANTINE, "failed_at")):
         _start_clean(work, bronze, layout.name(CLEAN)).awaitTermination()
         flagged = silver.alerts(in_any_order(CLEAN), rule)

@@ -85,6 +85,21 @@ def test_catalog_tables_take_each_row_once_across_updates_and_crashes(lake, sour
         catalog_update.update_catalog(Lakehouse(lake.spark), catalog_update.layout_below(lake))
 
 
+def test_the_catalogs_clean_table_is_filled_in_bounded_batches_in_order(lake, source, tmp_path):
+    def run(*rows: dict) -> list[tuple]:
+        source.deliver(*rows)
+        trail = medallion.catalog_update_job(lake.spark, str(tmp_path), target=lake.root, batch_size=2)
+        return tuples(trail, "received", "clean", "balance")
+
+    checkpoint = tmp_path / "lake/catalog_checkpoints" / lake.clean.spec.name
+    resend = raw_row(5, "a", amount=99.0)
+    assert run(resend, *(raw_row(n, name) for n, name in enumerate("abcd", 1))) == [(5, 4, 40.0)]
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) >= 3
+
+    forget_last_commit(str(checkpoint))
+    assert run(raw_row(6, "b", amount=99.0), raw_row(7, "e")) == [(7, 5, 50.0)]
+
+
 def test_a_change_of_source_that_would_double_rows_is_refused(spark, lake, tmp_path):
     tables = {"transactions_raw": [raw_row(1, None)], "transaction_events": [message(1, "?")]}
     here, copy = (write_folder(tmp_path / name, tables) for name in ("here", "copy"))
