@@ -16,18 +16,16 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.llm.batches import Batches, as_bytes, from_rows, map_batches, text_slices
 from tallystream.llm.corpus import or_empty
 from tallystream.llm.page_content import score_containers, text_under
 from tallystream.llm.page_tree import CONTAINERS, Element, parse_page
-from tallystream.operators.skew import Salting
+from tallystream.operators.skew import salted_join
 from tallystream.session import stage
 
-# So many winning and so many unchanging paths of a host travel with each of its pages.
-_PATHS_PER_HOST = 64
 # A path is part of the template once so many different pages agree on its text.
 _WITNESSES = 3
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(?i:www\.)?([^/?#:]*)"
@@ -35,6 +33,7 @@ _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(?i:www\.)?([^/?#:]*)
 _BALLOTS = pa.schema(
     {
         "host": pa.string(),
+        "page_key": pa.int64(),
         "path": pa.int64(),
         "vote": pa.bool_(),
         "text_hash": pa.int64(),
@@ -47,18 +46,20 @@ _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for each row of ``page_id``, ``url`` and ``html``.
 
-    Pages are never gathered by host. They are shuffled only if Spark finds the consensus too large to
-    broadcast, and a hot host is then salted.
+    Pages are never gathered by host. Each is joined to the verdicts on its own paths, however many its
+    host has. That shuffles the pages once, unless Spark finds the verdicts small enough to broadcast.
     """
     hosted = pages.select(
         F.col("page_id").cast("long"),
         "url",
         or_empty("html").alias("html"),
         host_of("url").alias("host"),
-        F.xxhash64("page_id", "url").alias("spread"),
+        F.xxhash64("page_id", "url", "html").alias("page_key"),
     )
-    consensus = stage(host_consensus(hosted))
-    informed = Salting.measure(hosted, ["host"]).join(hosted, consensus, "spread", "left")
+    voters = hosted.where("host != ''").select("host", "page_key", "html")
+    ballots = stage(map_batches(voters, _vote, _BALLOTS))
+    verdicts = _page_verdicts(ballots, stage(host_consensus(ballots)))
+    informed = hosted.join(verdicts, ["host", "page_key"], "left")
     return map_batches(informed, _extract, _TEXTS)
 
 
@@ -67,17 +68,13 @@ def host_of(url: str) -> Column:
     return F.lower(F.regexp_extract(or_empty(url), _HOST, 1))
 
 
-def host_consensus(pages: DataFrame) -> DataFrame:
-    """Per ``host``, its leading ``paths`` with their ``support`` and whether they are ``unchanging``.
+def host_consensus(ballots: DataFrame) -> DataFrame:
+    """Each ``host`` and ``path`` that has a vote or is ``unchanging``, with its ``support``.
 
     Support is the share of a path's pages that voted for it, counting one more page against it.
     """
-    ballots = map_batches(pages.where("host != ''").select("host", "html"), _vote, _BALLOTS)
     one_text = F.min("text_hash") == F.max("text_hash")
     witnessed = F.approx_count_distinct("page_hash", 0.1) >= _WITNESSES
-    leading = Window.partitionBy("host", "unchanging").orderBy(
-        F.desc("votes"), F.desc("pages"), "path"
-    )
     return (
         ballots.groupBy("host", "path")
         .agg(
@@ -86,11 +83,19 @@ def host_consensus(pages: DataFrame) -> DataFrame:
             (one_text & witnessed).alias("unchanging"),
         )
         .where("votes > 0 OR unchanging")
-        .withColumn("place", F.row_number().over(leading))
-        .where(F.col("place") <= _PATHS_PER_HOST)
-        .withColumn("support", F.expr("votes / (pages + 1)"))
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("path", "support", "unchanging")).alias("paths"))
+        .selectExpr("host", "path", "votes / (pages + 1) AS support", "unchanging")
+    )
+
+
+def _page_verdicts(ballots: DataFrame, consensus: DataFrame) -> DataFrame:
+    """Per ``host`` and ``page_key``, the consensus on that page's own ``paths``.
+
+    Pages of a host that share a key get each other's paths too, which changes neither's text.
+    """
+    return (
+        salted_join(ballots, consensus, ["host", "path"], "page_key")
+        .groupBy("host", "page_key")
+        .agg(F.collect_set(F.struct("path", "support", "unchanging")).alias("paths"))
     )
 
 
@@ -101,8 +106,8 @@ def _markup(batch: pa.RecordBatch) -> list[str]:
 
 def _vote(batches: Batches) -> Batches:
     for batch in text_slices(batches, "html"):
-        pages = zip(batch["host"].to_pylist(), _markup(batch))
-        yield from_rows(((host, *b) for host, page in pages for b in _ballots(page)), _BALLOTS)
+        pages = zip(batch["host"].to_pylist(), batch["page_key"].to_pylist(), _markup(batch))
+        yield from_rows(((host, key, *b) for host, key, page in pages for b in _ballots(page)), _BALLOTS)
 
 
 def _ballots(markup: str) -> Iterator[tuple[int, bool, int, int]]:
@@ -128,11 +133,8 @@ def _ballots(markup: str) -> Iterator[tuple[int, bool, int, int]]:
 
 def _extract(batches: Batches) -> Batches:
     for batch in text_slices(batches, "html"):
-        known, texts = {}, []
-        for host, page, paths in zip(batch["host"].to_pylist(), _markup(batch), batch["paths"]):
-            if host not in known:
-                known[host] = paths.as_py() or []
-            texts.append(_main_text(page, known[host]))
+        pages = zip(_markup(batch), batch["paths"])
+        texts = [_main_text(page, paths.as_py() or []) for page, paths in pages]
         yield pa.record_batch([batch["page_id"], batch["url"], texts], schema=_TEXTS)
 
 

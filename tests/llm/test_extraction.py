@@ -1,6 +1,7 @@
 """Main-text extraction, for single pages and by the consensus of a host. All pages are made up."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -108,6 +109,39 @@ def test_a_rare_template_is_not_overruled_by_a_common_one(spark):
     assert [row.text for row in sorted(extract_main_text(pages(spark, rows)).collect())] == texts
 
 
+def test_every_template_of_a_host_with_many_keeps_its_article(spark):
+    draw = random.Random(12)
+    names = ["".join(letters) for letters in product("klmnopqrs", "tuvwxyzj")]
+    layouts = [f"<div class={name}><p>{{0}}</p></div>" for name in names] * 2
+    # The reply box wins more pages than the rarest template does, but a smaller share of its own.
+    layouts = [f"{layout}<div class=y>Reply {{1}}</div>" for layout in [*layouts, "<main>{0}</main>"]]
+    layouts += ["<div class=y>{0}</div>"] * 3
+    texts = [prose(draw, 8) for _ in layouts]
+    rows = [(n, "//a.example", layouts[n].format(text, n)) for n, text in enumerate(texts)]
+    assert [row.text for row in sorted(extract_main_text(pages(spark, rows)).collect())] == texts
+
+
+def test_every_unnamed_notice_of_a_host_with_many_is_dropped(spark):
+    draw = random.Random(13)
+    names = ["".join(letters) for letters in product("klmnopqrs", "tuvwxyzj")]
+    notices = "".join(f"<p class={name}>Notice {name}.</p>" for name in names)
+    texts = [prose(draw, 8) for _ in range(6)]
+    rows = [(n, "//a.example", f"<article><p>{text}</p>{notices}") for n, text in enumerate(texts)]
+    assert [row.text for row in sorted(extract_main_text(pages(spark, rows)).collect())] == texts
+
+
+def test_pages_that_share_an_id_and_a_url_go_by_their_own_host_and_paths(spark):
+    draw, rows, expected = random.Random(14), [], []
+    for n in range(12):
+        text = prose(draw, 8)
+        markup = f"<div class={'ab'[n % 2]}><p>{text}</p><p class=q>Thank you.</p></div>"
+        rows += [(None, "//a.example", markup)] * 2
+        expected += [(None, "//a.example", text)] * 2
+    rows.append((None, "//b.example", markup))
+    expected.append((None, "//b.example", f"{text}\n\nThank you."))
+    assert bag(extract_main_text(pages(spark, rows))) == bag(expected)
+
+
 def test_a_page_with_nothing_but_its_hosts_template_has_no_text(spark):
     draw = random.Random(11)
     texts = ["", *(prose(draw, 8) for _ in range(5))]
