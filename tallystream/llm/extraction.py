@@ -72,14 +72,21 @@ def host_consensus(ballots: DataFrame) -> DataFrame:
     """Each ``host`` and ``path`` that has a vote or is ``unchanging``, with its ``support``.
 
     Support is the share of a path's pages that voted for it, counting one more page against it.
+    Copies of a page all vote, but are one witness.
     """
-    one_text = F.min("text_hash") == F.max("text_hash")
-    witnessed = F.approx_count_distinct("page_hash", 0.1) >= _WITNESSES
+    witnesses = ballots.groupBy("host", "path", "page_hash").agg(
+        F.count("*").alias("pages"),
+        F.count_if("vote").alias("votes"),
+        F.min("text_hash").alias("least_hash"),
+        F.max("text_hash").alias("greatest_hash"),
+    )
+    one_text = F.min("least_hash") == F.max("greatest_hash")
+    witnessed = F.count("*") >= _WITNESSES
     return (
-        ballots.groupBy("host", "path")
+        witnesses.groupBy("host", "path")
         .agg(
-            F.count("*").alias("pages"),
-            F.count_if("vote").alias("votes"),
+            F.sum("pages").alias("pages"),
+            F.sum("votes").alias("votes"),
             (one_text & witnessed).alias("unchanging"),
         )
         .where("votes > 0 OR unchanging")

@@ -142,6 +142,16 @@ def test_pages_that_share_an_id_and_a_url_go_by_their_own_host_and_paths(spark):
     assert bag(extract_main_text(pages(spark, rows))) == bag(expected)
 
 
+def test_three_different_pages_always_make_a_template_and_two_never_do(spark):
+    draw, rows, expected = random.Random(15), [], []
+    for host in range(400):
+        different = 3 if host % 10 else 2
+        for text in [prose(draw, 4) for _ in range(different)] * 2:
+            rows.append((len(rows), f"//h{host}.example", f"<article><p>{text}<p class=q>Thank you."))
+            expected.append((*rows[-1][:2], text if different == 3 else f"{text}\n\nThank you."))
+    assert bag(extract_main_text(pages(spark, rows))) == bag(expected)
+
+
 def test_a_page_with_nothing_but_its_hosts_template_has_no_text(spark):
     draw = random.Random(11)
     texts = ["", *(prose(draw, 8) for _ in range(5))]
