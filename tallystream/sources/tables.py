@@ -264,6 +264,7 @@ class KeyedTable:
         changes = replace(spec, name=f"{spec.name}_changes", columns=columns)
         self.changes = Table(spark, root, changes)
         self.checkpoint = self.changes.checkpoint
+        self._listed_in: set[str] = set()
 
     def version(self) -> int:
         return self.changes.version()
@@ -298,11 +299,15 @@ class KeyedTable:
         size = self.changes.size
         if len(later) % self.FOLD_AFTER == 0 and later and sum(map(size, later)) >= size(base):
             self.changes.replace(self._stamped(self.read()), label)
+            # The catalog still names the old version folder, which gets no further changes.
+            for database in self._listed_in:
+                self.changes.register(database)
         return commit
 
     def register(self, database: str) -> None:
         """Enter the changes in the catalog, and a view of the current rows under the name."""
         self.changes.register(database)
+        self._listed_in.add(database)
         self.spark.sql(f"""
             CREATE VIEW IF NOT EXISTS {database}.{self.spec.name} {self.spec.describe()} AS
             SELECT {", ".join(self.spec.columns)} FROM (

@@ -112,6 +112,16 @@ def test_changes_are_folded_once_they_outweigh_the_table(lake, things, monkeypat
     assert tuples(table.read()) == [("0", 0), ("1", 0), ("2", 0), ("a", 2)]
 
 
+def test_the_catalog_shows_upserts_that_come_after_a_fold(lake, things):
+    table, last = lake.keyed_table(SPEC), KeyedTable.FOLD_AFTER + 1
+    lake.register(table)
+    for batch_id in range(last + 1):
+        write_once(table, things(("a", batch_id)), batch_id, table.upsert)
+    assert len(table.changes.live_commits()) == 2
+    lake.spark.catalog.refreshTable(f"{lake.database}.things_changes")
+    assert tuples(lake.spark.table(f"{lake.database}.things")) == [("a", last)]
+
+
 def test_the_catalog_shows_comment_quality_and_added_columns(lake, things):
     table, name = lake.table(SPEC), f"{lake.database}.things"
     lake.register(table)
